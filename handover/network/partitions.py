@@ -1,0 +1,145 @@
+"""Two ways to divide a graph: into connected components, and into communities.
+
+Both work by contraction. Nodes are given labels, the nodes of one label become a single node of a
+smaller graph, and at the end the labels of all levels are traced back to the original nodes.
+"""
+
+from collections.abc import Sequence
+from itertools import count
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from handover.storage.scratch import materialize
+
+# If all nodes moved at once, neighbours would swap communities for ever.
+_MOVING_PERCENT = 70
+_MAX_SWEEPS = 30
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A `label` per `node` of undirected (`source`, `target`) edges, equal within a component.
+
+    This is randomised contraction (Bögeholz, Brand and Todor, 2020): every node takes the name of
+    whichever of itself and its neighbours has the lowest hash. The graph shrinks by a constant
+    factor each time, so even a long chain needs only logarithmically many passes.
+    """
+    edges = materialize(edges.select("source", "target"))
+    levels = []
+    for level in count():
+        neighbours = edges.selectExpr("explode(array(source, target)) AS node", "source", "target")
+        lots = [
+            F.struct(F.xxhash64(F.lit(level), end).alias("lot"), F.col(end).alias("name"))
+            for end in ("source", "target")
+        ]
+        winner = F.min(F.least(*lots))["name"].alias("label")
+        levels.append(materialize(neighbours.groupBy("node").agg(winner)))
+        edges = materialize(_relabel(edges, levels[-1]).where("source <> target").distinct())
+        if edges.isEmpty():
+            break
+    return _trace(levels)
+
+
+def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
+    """A `label` per `node` of undirected (`source`, `target`, `weight`) edges, of high modularity.
+
+    This is the Louvain method (Blondel and others, 2008) with simultaneous moves. It stops when
+    modularity rises by less than the fraction `min_gain`. Hashes stand in for chance, so the same
+    graph always gives the same communities.
+    """
+    arcs = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
+    levels: list[DataFrame] = []
+    reached = None
+    while True:
+        arcs = materialize(_with_loops(arcs))
+        labels, modularity = _move_nodes(arcs, len(levels), min_gain)
+        levels.append(labels.select("node", "label"))
+        if reached is not None and modularity - reached <= min_gain * abs(reached):
+            return _trace(levels)
+        reached = modularity
+        arcs = _relabel(arcs, levels[-1])
+
+
+def name_groups(labels: DataFrame) -> DataFrame:
+    """Each `node` with the `first_node` and the `size` of the group that shares its `label`."""
+    labels = materialize(labels)
+    groups = labels.groupBy("label").agg(F.min("node").alias("first_node"), F.count("*").alias("size"))
+    return labels.join(materialize(groups), "label").drop("label")
+
+
+def _move_nodes(arcs: DataFrame, level: int, min_gain: float) -> tuple[DataFrame, float]:
+    """Starting from one community per node, sweep until it stops paying; keep the best labels."""
+    degrees = arcs.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
+    labels = materialize(degrees.withColumn("label", F.col("node")))
+    total = labels.agg(F.sum("degree")).first()[0]
+    if not total:
+        return labels, 0.0
+
+    best, best_modularity = labels, -1.0
+    for sweep in range(_MAX_SWEEPS):
+        moved = materialize(_sweep(arcs, labels, total, seed=level * _MAX_SWEEPS + sweep))
+        inside, expected = moved.agg(F.sum("inside"), F.sum("expected")).first()
+        modularity = inside / total - int(expected) / total**2
+        gain = modularity - best_modularity
+        if gain > 0:
+            best, best_modularity = labels, modularity
+        if gain <= min_gain * abs(best_modularity):
+            break
+        labels = moved
+    return best, best_modularity
+
+
+def _sweep(arcs: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFrame:
+    """Move nodes to the neighbouring community that raises modularity most.
+
+    `inside` and `expected` are each node's exact terms of the modularity before the moves.
+    """
+    volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
+    is_loop = F.col("source") == F.col("target")
+    options = (
+        arcs.join(labels.select(F.col("node").alias("target"), "label", "degree"), "target")
+        .groupBy(F.col("source").alias("node"), "label")
+        .agg(
+            F.sum("weight").alias("weight"),
+            F.max(F.when(is_loop, F.col("weight"))).alias("loop"),
+        )
+        .join(labels.select("node", "degree"), "node")
+        .join(volumes, "label")
+    )
+    weight, degree, volume = F.col("weight"), F.col("degree"), F.col("volume")
+    is_own = F.isnotnull("loop")
+    others = F.when(is_own, volume - degree).otherwise(volume)
+    gain = weight - F.zeroifnull("loop") - degree * (others / total)
+    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < _MOVING_PERCENT
+    return (
+        options.where(is_own | may_move)
+        .groupBy("node", "degree")
+        .agg(
+            F.max(F.struct(gain, is_own, "label"))["label"].alias("label"),
+            F.max(F.when(is_own, weight)).alias("inside"),
+            F.max(F.when(is_own, degree.cast("decimal(19,0)") * volume)).alias("expected"),
+        )
+    )
+
+
+def _with_loops(arcs: DataFrame) -> DataFrame:
+    """Merge parallel arcs and give every node a loop, so its own community is always an option."""
+    both = "stack(2, target, weight, source, 0L) AS (target, weight)"
+    merged = arcs.selectExpr("source", both).groupBy("source", "target")
+    return merged.agg(F.sum("weight").alias("weight"))
+
+
+def _relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
+    for end in ("source", "target"):
+        named = edges.join(labels.toDF(end, "label"), end)
+        edges = named.drop(end).withColumnRenamed("label", end)
+    return edges
+
+
+def _trace(levels: Sequence[DataFrame]) -> DataFrame:
+    """Follow the first level's nodes to their last label, joining the smallest levels first."""
+    final = levels[-1]
+    for labels in reversed(levels[:-1]):
+        onward = labels.join(final.toDF("label", "final"), "label", "left")
+        final = onward.select("node", F.coalesce("final", "label").alias("label"))
+    return final
