@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from handover.storage.scratch import materialize
 
-# If all nodes moved at once, neighbours would swap communities for ever.
-_MOVING_PERCENT = 70
-_MAX_SWEEPS = 30
+# Any node may join a larger community, but in one sweep only this share of them may join a smaller
+# one. Otherwise neighbours that move at the same time would swap places for ever.
+_FREE_PERCENT = 30
+_MAX_IDLE_SWEEPS = 2
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -47,16 +48,16 @@ def communities(edges: DataFrame, min_gain: float = 0.01) -> DataFrame:
     modularity rises by less than the fraction `min_gain`. Hashes stand in for chance, so the same
     graph always gives the same communities.
     """
-    arcs = edges.selectExpr("stack(2, source, target, target, source) AS (source, target)", "weight")
+    both_ways = "stack(2, source, target, target, source) AS (source, target)"
+    arcs = edges.selectExpr(both_ways, "weight")
+    total = arcs.agg(F.sum("weight")).first()[0] or 1
     levels: list[DataFrame] = []
-    reached = None
     while True:
         arcs = materialize(_with_loops(arcs))
-        labels, modularity = _move_nodes(arcs, len(levels), min_gain)
+        labels, improved = _move_nodes(arcs, total, min_gain)
         levels.append(labels.select("node", "label"))
-        if reached is not None and modularity - reached <= min_gain * abs(reached):
+        if not improved:
             return _trace(levels)
-        reached = modularity
         arcs = _relabel(arcs, levels[-1])
 
 
@@ -67,59 +68,57 @@ def name_groups(labels: DataFrame) -> DataFrame:
     return labels.join(materialize(groups), "label").drop("label")
 
 
-def _move_nodes(arcs: DataFrame, level: int, min_gain: float) -> tuple[DataFrame, float]:
-    """Starting from one community per node, sweep until it stops paying; keep the best labels."""
+def _move_nodes(arcs: DataFrame, total: int, min_gain: float) -> tuple[DataFrame, bool]:
+    """The best labels found by sweeping, and whether they beat one community per node."""
     degrees = arcs.groupBy(F.col("source").alias("node")).agg(F.sum("weight").alias("degree"))
-    labels = materialize(degrees.withColumn("label", F.col("node")))
-    total = labels.agg(F.sum("degree")).first()[0]
-    if not total:
-        return labels, 0.0
-
-    best, best_modularity = labels, -1.0
-    for sweep in range(_MAX_SWEEPS):
-        moved = materialize(_sweep(arcs, labels, total, seed=level * _MAX_SWEEPS + sweep))
-        inside, expected = moved.agg(F.sum("inside"), F.sum("expected")).first()
-        modularity = inside / total - int(expected) / total**2
-        gain = modularity - best_modularity
+    best = labels = degrees.withColumn("label", F.col("node"))
+    scores: list[float] = []
+    idle_sweeps = 0
+    while idle_sweeps < _MAX_IDLE_SWEEPS:
+        moved = materialize(_sweep(arcs, labels, total, seed=len(scores)))
+        sums = moved.groupBy().sum("inside", "expected", "untapped").first()
+        inside, expected, untapped = (float(value or 0) / total for value in sums)
+        modularity = inside - expected / total
+        gain, worthwhile = modularity - max(scores, default=-1), min_gain * abs(modularity)
+        scores.append(modularity)
         if gain > 0:
-            best, best_modularity = labels, modularity
-        if gain <= min_gain * abs(best_modularity):
+            best = labels
+        if untapped <= worthwhile:
             break
+        idle_sweeps = 0 if gain > worthwhile else idle_sweeps + 1
         labels = moved
-    return best, best_modularity
+    return best, max(scores) - scores[0] > min_gain * abs(max(scores))
 
 
 def _sweep(arcs: DataFrame, labels: DataFrame, total: int, seed: int) -> DataFrame:
     """Move nodes to the neighbouring community that raises modularity most.
 
-    `inside` and `expected` are each node's exact terms of the modularity before the moves.
+    `inside` and `expected` are a node's terms of the modularity before the moves, and `untapped`
+    is what its best move would add. They are exact numbers, so their sums don't depend on order.
     """
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    is_loop = F.col("source") == F.col("target")
+    members = labels.join(volumes, "label").select("node", "degree", "label", "volume")
+    neighbours = members.selectExpr("node AS target", "label", "volume")
     options = (
-        arcs.join(labels.select(F.col("node").alias("target"), "label", "degree"), "target")
-        .groupBy(F.col("source").alias("node"), "label")
-        .agg(
-            F.sum("weight").alias("weight"),
-            F.max(F.when(is_loop, F.col("weight"))).alias("loop"),
+        arcs.join(neighbours, "target")
+        .groupBy(F.col("source").alias("node"), "label", "volume")
+        .agg(F.expr("sum(weight) AS weight"), F.expr("sum(if(source = target, 0, weight)) AS pull"))
+        .join(members.toDF("node", "degree", "own_label", "own_volume"), "node")
+        .selectExpr(
+            "*",
+            "label = own_label AS is_own",
+            f"pull - degree * (if(is_own, volume - degree, volume) / {total}) AS gain",
+            f"pmod(xxhash64({seed}, node), 100) < {_FREE_PERCENT} AS is_free",
+            "is_free OR (volume, label) >= (own_volume, own_label) AS is_allowed",
         )
-        .join(labels.select("node", "degree"), "node")
-        .join(volumes, "label")
     )
-    weight, degree, volume = F.col("weight"), F.col("degree"), F.col("volume")
-    is_own = F.isnotnull("loop")
-    others = F.when(is_own, volume - degree).otherwise(volume)
-    gain = weight - F.zeroifnull("loop") - degree * (others / total)
-    may_move = F.pmod(F.xxhash64(F.lit(seed), "node"), 100) < _MOVING_PERCENT
-    return (
-        options.where(is_own | may_move)
-        .groupBy("node", "degree")
-        .agg(
-            F.max(F.struct(gain, is_own, "label"))["label"].alias("label"),
-            F.max(F.when(is_own, weight)).alias("inside"),
-            F.max(F.when(is_own, degree.cast("decimal(19,0)") * volume)).alias("expected"),
-        )
+    figures = (
+        "max_by(label, (gain, is_own, label)) FILTER (WHERE is_allowed) AS label",
+        "max(weight) FILTER (WHERE is_own) AS inside",
+        "CAST(degree AS DECIMAL(19, 0)) * max(own_volume) AS expected",
+        "CAST(2 * (max(gain) - max(gain) FILTER (WHERE is_own)) AS DECIMAL(24, 6)) AS untapped",
     )
+    return options.groupBy("node", "degree").agg(*map(F.expr, figures))
 
 
 def _with_loops(arcs: DataFrame) -> DataFrame:

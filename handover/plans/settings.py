@@ -61,7 +61,8 @@ class RunSettings:
 
     def __post_init__(self) -> None:
         for name in ("input_root", "output_root", "build_tag", "cutoff_days"):
-            if getattr(self, name) in (None, ""):
+            value = getattr(self, name)
+            if value is None or (value == "" and name.endswith("_root")):
                 raise InvalidSettingsError(f"{name} is required")
         for name in ("cutoff_days", "number_of_days", "number_of_months"):
             value = getattr(self, name)

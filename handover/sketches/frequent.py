@@ -25,7 +25,8 @@ def frequent_values(frame: DataFrame, column: str, share: float) -> DataFrame:
             F.count("*").alias("total"),
         )
     )
-    merged = partial.agg(
+    # Grouping by a constant gives no row for no input, where there would be no sketch to combine.
+    merged = partial.groupBy(F.lit("all")).agg(
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
         F.sum("total").alias("total"),
     )

@@ -26,6 +26,10 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(sql: str, data_dir: str) -> list[tuple]:
+    return _sorted_rows(run_sql(sql, data_dir))
+
+
 def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     """Columns, types and rows must agree. Row order and the last digits of doubles may differ."""
     found = actual.toArrow()

@@ -1,0 +1,28 @@
+"""Every query gives the rows of its plain SQL: on sample data, on awkward data and on none."""
+
+import pytest
+
+from handover.catalog import all_queries, equivalent_sql
+from tests.builders import write_tables
+from tests.comparison import assert_same_rows, run_sql
+
+QUERIES = all_queries()
+EXACT = [name for name, query in QUERIES.items() if equivalent_sql(query)]
+OPEN_ENDED = [name for name in QUERIES if name not in EXACT]
+
+
+@pytest.fixture(scope="module")
+def no_data(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.mark.parametrize("name", EXACT)
+@pytest.mark.parametrize("data", ["medium_data", "awkward_data", "no_data"])
+def test_query_agrees_with_its_sql(spark, request, data, name):
+    query, data_dir = QUERIES[name], request.getfixturevalue(data)
+    assert_same_rows(query(spark, data_dir), run_sql(equivalent_sql(query), data_dir))
+
+
+@pytest.mark.parametrize("name", OPEN_ENDED)
+def test_query_without_sql_gives_nothing_for_no_rows(spark, no_data, name):
+    assert QUERIES[name](spark, no_data).collect() == []
