@@ -51,12 +51,13 @@ def code_associations(transfers: DataFrame, rarest: int = 1000, max_size: int =
 
     Among the transfers that have any code, a set must occur twice and in one of every `rarest`.
     """
-    with_codes = transfers.select(all_codes().alias("items")).where(F.array_size("items") > 0)
-    baskets = materialize(with_codes.groupBy("items").count())
+    baskets = materialize(transfers.groupBy(all_codes().alias("items")).count())
+    baskets = baskets.where(F.array_size("items") > 0)
     total = baskets.agg(F.sum("count")).first()[0] or 0
     min_support = max(2, (total + rarest - 1) // rarest)
     rules = association_rules(frequent_sets(baskets, min_support, max_size), total)
-    return rules.withColumn("antecedent", F.array_join(F.col("antecedent").cast("array<string>"), ","))
+    as_text = F.array_join(F.col("antecedent").cast("array<string>"), ",")
+    return rules.withColumn("antecedent", as_text)
 
 
 def top_causes(transfers: DataFrame, codes: CodeBook, places: int = 5) -> DataFrame:
@@ -93,7 +94,7 @@ def top_causes(transfers: DataFrame, codes: CodeBook, places: int = 5) -> DataFr
 
 def new_codes(transfers: DataFrame, codes: CodeBook, days: int = 14) -> DataFrame:
     """Codes that a pathway first showed in the last `days` of the data: a sign of a bad release."""
-    sightings = transfers.select(*PATHWAY, "file_date", SENDER, F.explode(all_codes()).alias("code"))
+    sightings = transfers.withColumn("code", F.explode(all_codes()))
     history = sightings.groupBy(*PATHWAY, "code").agg(
         F.min("file_date").alias("first_seen"),
         F.count("*").alias("transfer_count"),

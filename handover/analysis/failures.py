@@ -8,7 +8,14 @@ from handover.functions import clock
 from handover.functions.outcomes import has_status
 from handover.functions.ratios import percent
 from handover.model import PATHWAY, REQUESTER, REQUESTER_SYSTEM, SENDER_SYSTEM
-from handover.operators.aggregates import count_failures, fails_often, failure_pct, named, sums
+from handover.operators.aggregates import (
+    count_failures,
+    fails_often,
+    failure_pct,
+    named,
+    sum_where,
+    sums,
+)
 from handover.operators.ordering import with_nearest
 from handover.operators.rows import technical_failures
 from handover.storage.scratch import materialize
@@ -63,23 +70,25 @@ def explain_rate_change(transfers: DataFrame) -> DataFrame:
     becoming more or less reliable. A month's points add up to its overall change.
     """
     # A month's figures serve twice: as its own, and as the next month's point of comparison.
-    cells = count_failures(transfers, clock.month_start(), *PATHWAY).withColumn(
-        "months_ago", F.explode(F.lit([1, 0]))
+    is_own = F.col("months_ago") == 0
+    pairs = materialize(
+        count_failures(transfers, clock.month_start(), *PATHWAY)
+        .withColumn("months_ago", F.explode(F.lit([0, 1])))
+        .groupBy(F.add_months("month_start", "months_ago").alias("month_start"), *PATHWAY)
+        .agg(
+            sum_where(~is_own, "transfer_count").alias("rows_before"),
+            sum_where(is_own, "transfer_count").alias("rows_now"),
+            sum_where(~is_own, "technical_failures").alias("failures_before"),
+            sum_where(is_own, "technical_failures").alias("failures_now"),
+        )
     )
-    figures = {
-        f"{name}_{when}": F.sum(F.when(F.col("months_ago") == ago, F.col(count)).otherwise(0))
-        for when, ago in (("before", 1), ("now", 0))
-        for name, count in (("rows", "transfer_count"), ("failures", "technical_failures"))
-    }
-    month = F.add_months("month_start", "months_ago").alias("month_start")
-    pairs = materialize(cells.groupBy(month, *PATHWAY).agg(*named(figures)))
     totals = pairs.groupBy("month_start").agg(
         F.sum("rows_before").alias("all_before"), F.sum("rows_now").alias("all_now")
     )
-    weight_before, weight_now = (F.try_divide(f"rows_{w}", f"all_{w}") for w in ("before", "now"))
-    rate_before, rate_now = (
-        F.zeroifnull(F.try_divide(f"failures_{w}", f"rows_{w}")) for w in ("before", "now")
-    )
+    weight_before = F.try_divide("rows_before", "all_before")
+    weight_now = F.try_divide("rows_now", "all_now")
+    rate_before = F.zeroifnull(F.try_divide("failures_before", "rows_before"))
+    rate_now = F.zeroifnull(F.try_divide("failures_now", "rows_now"))
     return pairs.join(totals.where("all_before > 0 AND all_now > 0"), "month_start").select(
         "month_start",
         *PATHWAY,
@@ -119,7 +128,7 @@ def outage_episodes(transfers: DataFrame, min_failures: int = 2, min_pct: int =
 
 
 def retries(transfers: DataFrame, within_hours: int = 48) -> DataFrame:
-    """Each technical failure with the next request between the same two systems, if it came soon."""
+    """Each technical failure with the next request between the same systems, if one came soon."""
     systems, order = [REQUESTER_SYSTEM, SENDER_SYSTEM], ["date_requested", "tie_breaker"]
     requests = transfers.dropna(subset=[*systems, "date_requested"]).select(
         *systems, "date_requested", F.col("source_row").alias("tie_breaker"), "status"

@@ -7,7 +7,7 @@ from handover.functions.clock import month_start, seconds_between, week_start
 from handover.functions.outcomes import missed_target
 from handover.functions.ratios import percent
 from handover.model import DAY_SECONDS, EIGHT_DAYS, REQUESTER, REQUESTER_LOCATION, SETTLED_CUTOFF
-from handover.operators.aggregates import integration_counts, named, sums
+from handover.operators.aggregates import integration_counts, named, sum_where, sums
 from handover.operators.quantiles import exact_percentiles
 from handover.operators.rows import received, timed
 
@@ -33,7 +33,7 @@ def location_rollup(transfers: DataFrame) -> DataFrame:
 
 
 def monthly_trend(transfers: DataFrame) -> DataFrame:
-    """Each practice's monthly share of missed targets, beside last month's and its share to date."""
+    """Each practice's share of missed targets in each month, in the one before, and to date."""
     known = _received(transfers).where(F.isnotnull("practice_code"))
     months = _count_breaches(known, "practice_code", month_start())
     so_far = Window.partitionBy("practice_code").orderBy("month_start")
@@ -77,19 +77,18 @@ def duration_percentiles(transfers: DataFrame) -> DataFrame:
 def day_curve(transfers: DataFrame, days: int = SETTLED_CUTOFF) -> DataFrame:
     """Per week and requesting supplier, the share of records integrated after each day."""
     seconds, cohort = F.col("sla_duration"), ["week_start", "requesting_supplier"]
-    day_taken = F.when(seconds <= days * DAY_SECONDS, F.ceil(F.greatest(seconds, F.lit(1)) / DAY_SECONDS))
-    histogram = received(transfers).groupBy(week_start(), cohort[1], day_taken.alias("taken")).count()
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("count")).otherwise(0))
-
+    whole_days = F.ceil(F.greatest(seconds, F.lit(1)) / DAY_SECONDS)
+    days_taken = F.when(seconds <= days * DAY_SECONDS, whole_days).alias("days_taken")
     curve = (
-        histogram.withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(days))))
+        received(transfers)
+        .groupBy(week_start(), "requesting_supplier", days_taken)
+        .count()
+        .withColumn("day_no", F.explode(F.sequence(F.lit(1), F.lit(days))))
         .groupBy(*cohort, "day_no")
         .agg(
             F.sum("count").alias("received"),
-            rows_where(F.col("taken") == F.col("day_no")).alias("integrated_on_day"),
-            rows_where(F.col("taken") <= F.col("day_no")).alias("integrated_by_day"),
+            sum_where(F.col("days_taken") == F.col("day_no")).alias("integrated_on_day"),
+            sum_where(F.col("days_taken") <= F.col("day_no")).alias("integrated_by_day"),
         )
     )
     return curve.withColumn("integrated_pct", percent("integrated_by_day", "received"))
@@ -102,34 +101,30 @@ def open_backlog(transfers: DataFrame) -> DataFrame:
     wait is reduced to the midnights that it spans, and equal spans are counted before they are
     expanded into days.
     """
-    longest_wait = SETTLED_CUTOFF * DAY_SECONDS
+    longest_wait = F.lit(SETTLED_CUTOFF * DAY_SECONDS)
+    wait = F.least(F.coalesce("sla_duration", longest_wait), longest_wait)
     arrived = F.col("last_sender_message_timestamp")
     arrival_date = arrived.cast("date")
-    waits = _received(transfers).select(
-        "location_code",
-        arrival_date.alias("arrival_date"),
-        # Rounded up, a time of day compares with whole seconds exactly as it did with fractions.
-        F.ceil(seconds_between(arrival_date.cast("timestamp_ntz"), arrived)).cast("long").alias("at"),
-        F.least("sla_duration", F.lit(longest_wait)).alias("wait"),
-    )
-    at, wait = F.col("at"), F.col("wait")
+    # Rounded up, a time of day compares with whole seconds exactly as it did with fractions.
+    time_of_day = F.ceil(seconds_between(arrival_date.cast("timestamp_ntz"), arrived)).cast("long")
     spans = (
-        waits.where(at.isNotNull() & (wait > 0))
+        _received(transfers)
+        .where(arrived.isNotNull() & (wait > 0))
         .groupBy(
             "location_code",
-            "arrival_date",
-            F.ceil(at / DAY_SECONDS).cast("int").alias("first_night"),
-            (F.ceil((at + wait) / DAY_SECONDS) - 1).cast("int").alias("last_night"),
+            arrival_date.alias("arrival_date"),
+            F.ceil(time_of_day / DAY_SECONDS).cast("int").alias("first_night"),
+            (F.ceil((time_of_day + wait) / DAY_SECONDS) - 1).cast("int").alias("last_night"),
         )
         .count()
         .where("first_night <= last_night")
     )
     # The ninth midnight after the day of arrival is the first that is more than 8 days after it.
-    overdue = F.when(F.col("night") > EIGHT_DAYS // DAY_SECONDS, F.col("count")).otherwise(0)
+    is_overdue = F.col("night") > EIGHT_DAYS // DAY_SECONDS
     return (
         spans.withColumn("night", F.explode(F.sequence("first_night", "last_night")))
         .groupBy("location_code", F.date_add("arrival_date", "night").alias("backlog_date"))
-        .agg(F.sum("count").alias("waiting"), F.sum(overdue).alias("overdue"))
+        .agg(F.sum("count").alias("waiting"), sum_where(is_overdue).alias("overdue"))
     )
 
 

@@ -36,8 +36,9 @@ def sender_scorecard(transfers: DataFrame, codes: CodeBook) -> DataFrame:
     code_counts = senders.select("practice_code", code).groupBy("practice_code", "code").count()
     commonest = F.min_by("code", F.struct(-F.col("count"), "code")).alias("top_code")
     top_codes = code_counts.groupBy("practice_code").agg(commonest)
-    scorecard = codes.describe(join_groups(figures, top_codes, ["practice_code"], "left"), "top_code")
-    return scorecard.withColumnRenamed("description", "top_description").drop("is_known")
+    scorecard = join_groups(figures, top_codes, ["practice_code"], "left")
+    described = codes.describe(scorecard, "top_code")
+    return described.withColumnRenamed("description", "top_description").drop("is_known")
 
 
 def failure_outliers(transfers: DataFrame) -> DataFrame:
@@ -85,7 +86,7 @@ def silent_spells(transfers: DataFrame, min_days: int = 14) -> DataFrame:
 
 
 def supplier_switches(transfers: DataFrame) -> DataFrame:
-    """Months in which a practice's main supplier changed, with its failure rate before and after."""
+    """Months in which a practice's main supplier changed, with failure rates before and after."""
     supplier = F.col("requesting_supplier")
     known = transfers.where(F.isnotnull(REQUESTER) & (supplier != ""))
     cells = count_failures(known, F.col(REQUESTER).alias("practice_code"), month_start(), supplier)
@@ -123,4 +124,5 @@ def location_flows(transfers: DataFrame) -> DataFrame:
     both_ways = Window.partitionBy(F.least(source, target), F.greatest(source, target))
     way_back = F.when(source == target, count).otherwise(F.sum(count).over(both_ways) - count)
     shared = with_share(routes, "transfer_count", "pct_of_intake", within=["to_location"])
-    return shared.select(*routes.columns, (count - way_back).alias("net_transfers"), "pct_of_intake")
+    net = (count - way_back).alias("net_transfers")
+    return shared.select(*routes.columns, net, "pct_of_intake")

@@ -88,7 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         "publish", parents=[store], argument_default=argparse.SUPPRESS, help="publish reports"
     )
     publish.set_defaults(command=_publish)
-    publish.add_argument("reports", nargs="+", choices=REPORTS, metavar="REPORT", help="%(choices)s")
+    publish.add_argument("reports", nargs="+", choices=REPORTS, metavar="NAME", help="%(choices)s")
     publish.add_argument("--start-datetime", type=datetime.fromisoformat, help="first midnight")
     publish.add_argument("--end-datetime", type=datetime.fromisoformat, help="excluded midnight")
     publish.add_argument("--number-of-days", type=int, help="trailing days, before the cutoff")

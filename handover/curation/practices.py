@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from handover.functions.clock import month_start
+from handover.functions.positions import source_position
 from handover.model import REQUESTER, REQUESTER_LOCATION, REQUESTER_NAME, SOURCE_ORDER
 from handover.operators.aggregates import last_per_key, sums
 from handover.operators.rows import both_sides
@@ -32,14 +33,14 @@ class PracticeDirectory:
 
     def merge(self, load_id: str, transfers: DataFrame) -> None:
         """Merge both sides of some transfers, unless a load with this id was merged before."""
-        self._merge(load_id, _daily_entries(transfers))
+        self._merge(load_id, _entries(transfers))
 
     def merge_months(self, transfers: DataFrame) -> None:
         """Merge complete months of files, one load each, skipping months merged before.
 
         The transfers are scanned once, however many months they cover.
         """
-        monthly = materialize(_combine(_daily_entries(transfers), "month_start"))
+        monthly = materialize(_entries(transfers))
         months = sorted(month for (month,) in monthly.select("month_start").distinct().collect())
         for month in months:
             self._merge(f"month-{month:%Y-%m}", monthly.where(F.col("month_start") == month))
@@ -90,35 +91,33 @@ def attribute_history(transfers: DataFrame) -> DataFrame:
     )
 
 
-def _daily_entries(transfers: DataFrame) -> DataFrame:
-    """A directory entry for each practice, day, side and variant of the attributes."""
+def _entries(transfers: DataFrame) -> DataFrame:
+    """A directory entry for each practice, month and variant of the attributes."""
     attributes = list(_ATTRIBUTES.values())
-    columns = {"practice_ods_code": "practice_code", **_ATTRIBUTES}
+    requesting = F.col("side") == "requesting"
+    # Within one row the requesting side counts as the later sighting.
+    position = source_position() * 2 + requesting.cast("int")
     variants = (
-        both_sides(transfers, columns, *SOURCE_ORDER)
+        both_sides(transfers, {"practice_ods_code": "practice_code", **_ATTRIBUTES}, *SOURCE_ORDER)
         .where(F.isnotnull("practice_code"))
-        .groupBy("practice_code", "file_date", "side", *attributes)
-        .agg(F.max("source_row").alias("source_row"), F.count("*").alias("sightings"))
-    )
-    # Within one row the requesting side counts as the later sighting.
-    requesting, sightings = F.col("side") == "requesting", F.col("sightings")
-    position = [*SOURCE_ORDER, requesting.alias("requesting")]
-    return variants.select(
-        month_start(),
-        "practice_code",
-        *(
-            F.when(F.isnotnull(name), F.struct(*position, F.col(name).alias("value"))).alias(name)
-            for name in attributes
-        ),
-        F.col("file_date").alias("first_seen"),
-        F.col("file_date").alias("last_seen"),
-        F.when(requesting, sightings).otherwise(0).alias("times_requesting"),
-        F.when(~requesting, sightings).otherwise(0).alias("times_sending"),
+        .groupBy(month_start(), "practice_code", *attributes)
+        .agg(
+            F.max(position).alias("position"),
+            F.min("file_date").alias("first_seen"),
+            F.max("file_date").alias("last_seen"),
+            F.count_if(requesting).alias("times_requesting"),
+            F.count_if(~requesting).alias("times_sending"),
+        )
     )
+    dated_values = {
+        name: F.when(F.isnotnull(name), F.struct("position", F.col(name).alias("value")))
+        for name in attributes
+    }
+    return variants.withColumns(dated_values).drop("position")
 
 
-def _combine(entries: DataFrame, *keys: str) -> DataFrame:
-    return entries.groupBy(*keys, "practice_code").agg(
+def _combine(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("practice_code").agg(
         *(F.max(name).alias(name) for name in _ATTRIBUTES.values()),
         F.min("first_seen").alias("first_seen"),
         F.max("last_seen").alias("last_seen"),

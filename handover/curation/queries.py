@@ -1,4 +1,4 @@
-"""Curated tables built from a data folder. Each is stored below `root`, or in the scratch folder."""
+"""Curated tables built from a data folder, stored below `root` or else in the scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 

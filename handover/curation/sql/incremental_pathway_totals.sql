@@ -19,7 +19,7 @@ totals AS (
 )
 SELECT
     *,
-    number_of_transfers / nullif(
-        sum(number_of_transfers) OVER (PARTITION BY month_start, requesting_supplier, sending_supplier), 0
-    ) * 100 AS pct_of_supplier_pathway
+    number_of_transfers / nullif(sum(number_of_transfers) OVER (
+        PARTITION BY month_start, requesting_supplier, sending_supplier
+    ), 0) * 100 AS pct_of_supplier_pathway
 FROM totals

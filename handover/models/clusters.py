@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from handover.functions.literals import array_literal
 from handover.functions.outcomes import late_conditions, on_time_conditions
 from handover.model import REQUESTER
 from handover.operators.ordering import with_rank
@@ -39,7 +40,7 @@ def cluster_practices(transfers: DataFrame, clusters: int = 4, min_received: int
     centres, means = _fit(points, size, clusters)
     return (
         points.drop("sort_rank")
-        .withColumn("cluster_no", _nearest(centres))
+        .withColumn("cluster_no", _nearest(_distances(centres)))
         .withColumn("squared_distance", F.get(_distances(means), F.col("cluster_no")))
     )
 
@@ -66,8 +67,9 @@ def _fit(points: DataFrame, size: int, clusters: int) -> tuple[Centres, Centres]
     centres = [group.mean for group in _describe(points, assignment, assignment, F.lit(0.0))]
     previous: Centres = []
     for _ in range(_MAX_PASSES):
-        before, assignment = assignment, _nearest(centres)
-        groups = _describe(points, assignment, before, F.array_min(_distances(centres)))
+        distances = _distances(centres)
+        before, assignment = assignment, _nearest(distances)
+        groups = _describe(points, assignment, before, F.array_min(distances))
         if previous and sum(group.moved for group in groups) <= _SETTLED_FRACTION * size:
             break
         previous, centres = centres, [group.mean for group in groups]
@@ -78,6 +80,7 @@ def _fit(points: DataFrame, size: int, clusters: int) -> tuple[Centres, Centres]
 
 
 def _describe(points: DataFrame, cluster: Column, before: Column, distance: Column) -> list[Row]:
+    """Each cluster's mean, its farthest point, and how many points were in another `before`."""
     assigned = points.withColumns({"cluster": cluster, "before": before, "distance": distance})
     groups = assigned.groupBy("cluster").agg(
         F.array(*map(F.avg, _SHARES)).alias("mean"),
@@ -89,13 +92,12 @@ def _describe(points: DataFrame, cluster: Column, before: Column, distance: Colu
 
 def _distances(centres: Centres) -> Column:
     """A point's squared distance from each centre."""
-    terms = [
-        " + ".join(f"pow({share} - {value!r}D, 2)" for share, value in zip(_SHARES, centre))
-        for centre in centres
-    ]
-    return F.array(*map(F.expr, terms))
 
+    def from_centre(centre: Column) -> Column:
+        return sum((F.col(share) - centre[axis]) ** 2 for axis, share in enumerate(_SHARES))
 
-def _nearest(centres: Centres) -> Column:
-    distances = _distances(centres)
+    return F.transform(array_literal(centres, "array<double>"), from_centre)
+
+
+def _nearest(distances: Column) -> Column:
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -9,6 +9,7 @@ from handover import model
 from handover.functions.outcomes import is_technical_failure, missed_target
 from handover.model import PATHWAY, REQUESTER, REQUESTER_SYSTEM, SENDER_SYSTEM
 from handover.models.effects import EffectsModel
+from handover.operators.joins import join_groups
 from handover.operators.rows import identified, received, timed
 from handover.storage.scratch import materialize
 
@@ -18,9 +19,8 @@ def failure_risk(transfers: DataFrame, split: date) -> DataFrame:
 
     The risk depends on the supplier pathway, both systems and the hour of the day.
     """
-    rows = transfers.withColumns(
-        {"failed": F.coalesce(is_technical_failure(), F.lit(False)), "hour": F.hour("date_requested")}
-    )
+    failed = F.coalesce(is_technical_failure(), F.lit(False))
+    rows = transfers.withColumns({"failed": failed, "hour": F.hour("date_requested")})
     training, later = _split(rows, split)
     factors = [PATHWAY, [SENDER_SYSTEM], [REQUESTER_SYSTEM], ["hour"]]
     fitted = EffectsModel.fit(training, "failed", factors, rate=True)
@@ -52,9 +52,10 @@ def breach_risk(transfers: DataFrame, early_transfers: DataFrame, split: date) -
         (F.col("cutoff_days") == 3) & (F.col("failure_reason") == model.NOT_INTEGRATED)
     )
     breached = F.coalesce(missed_target(), F.lit(False))
-    verdicts = identified(transfers).groupBy("conversation_id").agg(F.max(breached).alias("breached"))
+    conversations = identified(transfers).groupBy("conversation_id")
+    verdicts = conversations.agg(F.max(breached).alias("breached"))
     columns = ["source_row", "conversation_id", "file_date", REQUESTER, *PATHWAY, "breached"]
-    labelled = pending.join(materialize(verdicts), "conversation_id", "left")
+    labelled = join_groups(pending, verdicts, ["conversation_id"], "left")
     training, later = _split(materialize(labelled.select(columns)), split)
 
     training = training.where(F.isnotnull("breached"))

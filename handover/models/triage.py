@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from handover.functions.outcomes import has_status, is_technical_failure
 from handover.model import CODE_LISTS, UNCLASSIFIED_FAILURE
+from handover.operators.joins import join_groups
 from handover.operators.rows import failed
 from handover.operators.shares import overall
 from handover.storage.scratch import materialize
@@ -47,7 +48,8 @@ def suggest_reasons(transfers: DataFrame, split: date) -> DataFrame:
     for depth, evidence in enumerate(_EVIDENCE, start=1):
         keys = _EVIDENCE[:depth]
         chances = materialize(_refine(chances, counts, keys))
-        scored = scored.join(chances.groupBy(keys).agg(likeliest.alias(f"by_{evidence}")), keys, "left")
+        suggestions = chances.groupBy(keys).agg(likeliest.alias(f"by_{evidence}"))
+        scored = join_groups(scored, suggestions, keys, "left")
 
     finest = F.coalesce(*(f"by_{evidence}" for evidence in reversed(_EVIDENCE)))
     return scored.select(
@@ -71,11 +73,10 @@ def _prior(counts: DataFrame) -> DataFrame:
 
 
 def _refine(coarser: DataFrame, counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The `chance` of each reason given `keys`: its count there, smoothed by the coarser chance."""
     totals = counts.groupBy(keys).agg(F.sum("count").alias("total"))
     seen = counts.groupBy(*keys, "reason").agg(F.sum("count").alias("seen"))
+    cases = coarser.join(totals, [key for key in keys if key in coarser.columns], "left")
     weight = F.zeroifnull("seen") + F.col("chance") * _PRIOR_ROWS
-    return (
-        coarser.join(totals, [key for key in keys if key in coarser.columns], "left")
-        .join(seen, [*keys, "reason"], "left")
-        .select(*keys, "reason", (weight / (F.zeroifnull("total") + _PRIOR_ROWS)).alias("chance"))
-    )
+    chance = (weight / (F.zeroifnull("total") + _PRIOR_ROWS)).alias("chance")
+    return join_groups(cases, seen, [*keys, "reason"], "left").select(*keys, "reason", chance)

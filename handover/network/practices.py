@@ -4,9 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handover.model import REQUESTER, REQUESTER_LOCATION, SENDER, SENDER_LOCATION
-from handover.network.partitions import communities, connected_components, name_groups
+from handover.network.communities import communities
+from handover.network.contraction import connected_components, name_groups
 from handover.network.propagation import Step, page_rank, run_steps
 from handover.operators.aggregates import count_failures, sums
+from handover.operators.joins import join_groups
 from handover.operators.rows import both_sides, technical_failures
 from handover.storage.scratch import materialize
 
@@ -42,8 +44,9 @@ def exchange_communities(transfers: DataFrame) -> DataFrame:
         .groupBy(SENDER, REQUESTER, SENDER_LOCATION, REQUESTER_LOCATION)
         .count()
     )
-    sides = {"practice_ods_code": "node", "practice_sicbl_ods_code": "location"}
-    practices = both_sides(flows, sides, "count").groupBy("node").agg(F.sum("count"), F.min("location"))
+    attributes = {"practice_ods_code": "node", "practice_sicbl_ods_code": "location"}
+    ends = both_sides(flows, attributes, "count")
+    practices = ends.groupBy("node").agg(F.sum("count"), F.min("location"))
     edges = flows.select(SENDER, REQUESTER, "count").toDF("source", "target", "weight")
     members = practices.join(name_groups(communities(edges)).drop("size"), "node")
     return members.toDF("practice_code", "exchanges", "location_code", "community_code")
@@ -64,24 +67,20 @@ def side_attribution(transfers: DataFrame, iterations: int = 10) -> DataFrame:
 
     def refit(side: str, partner: str) -> Step:
         return lambda partners: (
-            pairs.join(partners.select(partner, "fault_factor"), partner)
+            join_groups(pairs, partners.select(partner, "fault_factor"), [partner])
             .groupBy(side)
             .agg(*sums("transfer_count", "technical_failures"), factor)
         )
 
+    def as_side(factors: DataFrame, code: str, side: str) -> DataFrame:
+        party = F.col(code).alias("practice_code"), F.lit(side).alias("side")
+        return factors.select(*party, "transfer_count", "technical_failures", "fault_factor")
+
     *steps, last_step = [refit(SENDER, REQUESTER), refit(REQUESTER, SENDER)] * iterations
     neutral = pairs.select(REQUESTER).distinct().withColumn("fault_factor", F.lit(1.0))
     senders = run_steps(neutral, steps)
-    sending, requesting = (
-        factors.select(
-            F.col(code).alias("practice_code"), F.lit(side).alias("side"), *factors.columns[1:]
-        )
-        for side, code, factors in (
-            ("sending", SENDER, senders),
-            ("requesting", REQUESTER, last_step(senders)),
-        )
-    )
-    return sending.unionByName(requesting)
+    requesters = last_step(senders)
+    return as_side(senders, SENDER, "sending").union(as_side(requesters, REQUESTER, "requesting"))
 
 
 def _between_practices(transfers: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from handover.operators.joins import join_groups
 from handover.storage.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -44,7 +45,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
     receiver = F.col("to_id").alias("id")
 
     def step(ranks: DataFrame) -> DataFrame:
-        return links.join(ranks, "id").groupBy(receiver).agg(new_rank)
+        return join_groups(links, ranks, ["id"]).groupBy(receiver).agg(new_rank)
 
     uniform = links.where(F.col("id") == _POOL).select("to_id", "share").toDF("id", "rank")
     return nodes.join(run_steps(uniform, [step] * iterations), "id").drop("id")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from handover import model
 from handover.functions import clock, outcomes
 from handover.functions.codes import code_set
+from handover.functions.positions import source_position
 from handover.functions.ratios import percent, rounded_percent
 from handover.operators.code_book import CodeBook
 
@@ -28,6 +29,11 @@ def sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
+def sum_where(condition: Column, column: str = "count") -> Column:
+    """`count_if` for rows that are already counted: their sum where the condition holds, or 0."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
 def count_failures(transfers: DataFrame, *keys: Column | str) -> DataFrame:
     """Per group, its rows as `transfer_count` and its `technical_failures`."""
     return transfers.groupBy(*keys).agg(
@@ -118,14 +124,14 @@ def first_seen(
 ) -> DataFrame:
     """Per key, the attributes of its first row in source order, even if null, and any `counts`.
 
-    Picking text with `min_by` needs a sort, so rows are first reduced by hashing to one per key,
-    day and variant of the attributes. Only those are sorted.
+    Picking text with `min_by` needs a sort, so rows are first reduced by hashing to one per key
+    and variant of the attributes. Only those are sorted.
     """
     counts = counts or {}
-    variants = transfers.groupBy(key, "file_date", *attributes).agg(
-        F.min("source_row").alias("source_row"), *named(counts)
+    variants = transfers.groupBy(key, *attributes).agg(
+        F.min(source_position()).alias("position"), *named(counts)
     )
-    first = F.min_by(F.struct(*attributes), F.struct(*model.SOURCE_ORDER)).alias("first")
+    first = F.min_by(F.struct(*attributes), "position").alias("first")
     return variants.groupBy(key).agg(first, *sums(*counts)).select(key, "first.*", *counts)
 
 

@@ -76,8 +76,9 @@ class InlineCodeBook(CodeBook):
         return labelled.withColumnsRenamed(dict(labels))
 
     def flag_unlisted(self, frame: DataFrame, codes: Column, name: str) -> DataFrame:
-        unlisted = F.array_except(codes, F.map_keys(self._map()))
-        return frame.withColumn(name, F.array_size(unlisted) > 0)
+        unlisted = F.array_except(name, F.map_keys(self._map()))
+        flag = (F.array_size(name) > 0) & (F.array_size(unlisted) > 0)
+        return frame.withColumn(name, codes).withColumn(name, flag)
 
     def _look_up(self, frame: DataFrame, code: str) -> DataFrame:
         return frame.withColumn("description", F.try_element_at(self._map(), F.col(code)))

@@ -9,7 +9,11 @@ from pyspark.sql import functions as F
 def join_groups(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner, left, semi or anti join that matches keys as `groupBy` does: null equals null."""
+    """An inner, left, semi or anti join that matches keys as `groupBy` does: null equals null.
+
+    It also suits rows that are joined back to their own aggregate. A plain join would reuse the
+    aggregate's partitioning, and adaptive execution then can't split a hot key; here it can.
+    """
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.equal_null(key, right_key) for key, right_key in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())

@@ -5,14 +5,16 @@ holds a third of them is spread over a third of the slices. Windows run inside e
 summary row per slice carries the answer across the borders.
 """
 
-import json
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from operator import and_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from handover.functions.literals import array_literal
 from handover.storage.scratch import materialize
 
 
@@ -33,17 +35,14 @@ def sort_columns(order: Order) -> list[Column]:
 def with_rank(frame: DataFrame, order: Order, name: str = "sort_rank") -> DataFrame:
     """Add 1 plus the number of rows in the whole frame that sort strictly earlier."""
     columns = sort_columns(order)
-    in_slice = F.rank().over(Window.partitionBy("_slice").orderBy(*columns))
-    ranked = materialize(_in_slices(frame, columns).withColumn(name, in_slice))
-    rows_before = _by_slice(list(accumulate(_count_per_slice(ranked, F.lit(True)), initial=0)))
+    rank_in_slice = F.rank().over(Window.partitionBy("_slice").orderBy(*columns))
+    ranked = materialize(_in_slices(frame, columns).withColumn(name, rank_in_slice))
+    rows_before = _per_slice(list(accumulate(_count_per_slice(ranked, "*"), initial=0)))
     return ranked.withColumn(name, rows_before + F.col(name)).drop("_slice")
 
 
 def with_nearest(
-    probes: DataFrame,
-    candidates: DataFrame,
-    on: Sequence[str],
-    order: Sequence[str],
+    probes: DataFrame, candidates: DataFrame, on: Sequence[str], order: Sequence[str]
 ) -> DataFrame:
     """As-of join: give each probe its nearest candidates, as the structs `earlier` and `later`.
 
@@ -51,63 +50,69 @@ def with_nearest(
     the last one at or before the probe in `order`, and `later` the first one strictly after it.
     Either is null if there is none. `order` should tell the candidates of one key apart.
     """
-    position = [*on, *order]
-    tagged = [
-        frame.select(*position, F.lit(is_probe).alias("_is_probe"), F.struct("*").alias(name))
-        for frame, name, is_probe in ((probes, "_probe", True), (candidates, "_candidate", False))
-    ]
-    columns = sort_columns([*position, "_is_probe"])
+    rows = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        candidates.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
+    )
+    columns = sort_columns([*on, *order, "_is_probe"])
     in_slice = Window.partitionBy("_slice").orderBy(*columns)
-    scanned = _in_slices(tagged[0].unionByName(tagged[1], allowMissingColumns=True), columns).select(
-        "_slice",
-        "_probe",
-        "_candidate",
-        F.expr("lag(_candidate) IGNORE NULLS").over(in_slice).alias("earlier"),
-        F.expr("lead(_candidate) IGNORE NULLS").over(in_slice).alias("later"),
+    scanned = (
+        _in_slices(rows, columns)
+        .withColumn("_candidate", F.when(~F.col("_is_probe"), F.struct(*candidates.columns)))
+        .withColumn("earlier", F.expr("lag(_candidate) IGNORE NULLS").over(in_slice))
+        .withColumn("later", F.expr("lead(_candidate) IGNORE NULLS").over(in_slice))
     )
     # Of the candidates, only the first and the last of each slice are needed from here on.
-    kept = materialize(scanned.where("_probe IS NOT NULL OR earlier IS NULL OR later IS NULL"))
-    counts = _count_per_slice(kept, F.isnotnull("_candidate"))
-
-    matched = kept.where(F.isnotnull("_probe"))
-    for side, slices in (("earlier", range(len(counts))), ("later", range(len(counts))[::-1])):
-        opposite = "later" if side == "earlier" else "earlier"
-        one_per_slice = kept.where(F.isnotnull("_candidate") & F.isnull(opposite)).select(
-            F.col("_slice").alias("_lender"), F.col("_candidate").alias("_lent")
-        )
-        lender = _by_slice(_last_filled_slices(counts, slices))
-        nearest = F.coalesce(side, "_lent")
-        for key in on:
-            nearest = F.when(F.coalesce(side, "_lent")[key] == F.col("_probe")[key], nearest)
-        matched = (
-            matched.join(F.broadcast(one_per_slice), lender == F.col("_lender"), "left")
-            .withColumn(side, nearest)
-            .drop("_lender", "_lent")
-        )
-    return matched.select("_probe.*", "earlier", "later")
+    kept = materialize(scanned.where("_is_probe OR earlier IS NULL OR later IS NULL"))
+    counts = _count_per_slice(kept, "_candidate")
+    slices = range(len(counts))
+    last_of_slice = kept.where("NOT _is_probe AND later IS NULL")
+    first_of_slice = kept.where("NOT _is_probe AND earlier IS NULL")
+
+    def if_same_key(side: str) -> Column:
+        same_key = reduce(and_, (F.col(side)[key] == F.col(key) for key in on))
+        return F.when(same_key, F.col(side)).alias(side)
+
+    return (
+        kept.where("_is_probe")
+        .transform(_borrow, "earlier", last_of_slice, _lenders(counts, slices))
+        .transform(_borrow, "later", first_of_slice, _lenders(counts, slices[::-1]))
+        .select(*probes.columns, if_same_key("earlier"), if_same_key("later"))
+    )
 
 
 def _in_slices(frame: DataFrame, columns: Sequence[Column]) -> DataFrame:
     """Number the slices. Their borders are sampled, so materialize before using them twice."""
-    return frame.repartitionByRange(*columns).withColumn("_slice", F.spark_partition_id())
+    sliced = frame.repartitionByRange(*columns).withColumn("_slice", F.spark_partition_id())
+    # Left to itself, a window would hash the slice numbers and put several slices in one task.
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return sliced.repartitionById(partitions, "_slice")
 
 
-def _count_per_slice(sliced: DataFrame, condition: Column) -> list[int]:
+def _count_per_slice(sliced: DataFrame, column: str) -> list[int]:
     """One number per slice, so no more of them than the session has shuffle partitions."""
-    counts = dict(sliced.groupBy("_slice").agg(F.count_if(condition)).collect())
+    counts = dict(sliced.groupBy("_slice").agg(F.count(column)).collect())
     return [counts.get(number, 0) for number in range(max(counts, default=-1) + 1)]
 
 
-def _last_filled_slices(counts: Sequence[int], walk: Sequence[int]) -> list[int | None]:
+def _lenders(counts: Sequence[int], walk: Sequence[int]) -> list[int | None]:
     """For each slice, the last one before it on the walk whose count isn't 0."""
-    found: list[int | None] = [None] * len(counts)
-    filled = None
+    lenders: list[int | None] = [None] * len(counts)
+    last_filled = None
     for number in walk:
-        found[number] = filled
+        lenders[number] = last_filled
         if counts[number]:
-            filled = number
-    return found
+            last_filled = number
+    return lenders
+
+
+def _borrow(
+    probes: DataFrame, side: str, one_per_slice: DataFrame, lenders: Sequence[int | None]
+) -> DataFrame:
+    """Where a probe has no candidate on this side in its slice, take that of the slice's lender."""
+    offers = F.broadcast(one_per_slice.select("_slice", "_candidate").toDF("_lender", "_offer"))
+    joined = probes.join(offers, _per_slice(lenders) == F.col("_lender"), "left")
+    return joined.withColumn(side, F.coalesce(side, "_offer")).drop("_lender", "_offer")
 
 
-def _by_slice(values: Sequence[int | None]) -> Column:
-    return F.get(F.from_json(F.lit(json.dumps(values)), "array<bigint>"), F.col("_slice"))
+def _per_slice(values: Sequence[int | None]) -> Column:
+    return F.get(array_literal(values, "bigint"), F.col("_slice"))

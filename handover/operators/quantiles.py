@@ -2,13 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from handover.operators.joins import join_groups
 from handover.storage.scratch import materialize
 
-_BINS_PER_DOUBLING = 64
+_BINS_PER_DOUBLING = 16
 
 
 def exact_percentiles(
@@ -16,31 +16,35 @@ def exact_percentiles(
 ) -> DataFrame:
     """Per key, `value_count` and named nearest-rank percentiles of a non-negative integer column.
 
-    A histogram with logarithmic bins (at most 4,033 per key) shows which bin holds each wanted
-    rank. Only the distinct values of those bins are then put in order.
+    A first scan builds a histogram with logarithmic bins, about a thousand per key at most, which
+    shows the bin that holds each wanted rank. A second puts only the values of those bins in order.
     """
-    bin_no = F.floor(F.log2(F.col(value) + F.lit(1.0)) * _BINS_PER_DOUBLING).alias("bin")
-    values = materialize(frame.groupBy(key, value).count().select("*", bin_no))
+    bin_no = F.floor(F.log2(F.col(value) + 1.0) * _BINS_PER_DOUBLING)
+    binned = frame.select(key, value, bin_no.alias("bin"))
+    ranks = {name: F.expr(f"({p} * value_count + 99) DIV 100") for name, p in percentiles.items()}
+
+    def is_in_bin(rank: Column) -> Column:
+        return (rank - F.col("before_bin")).between(1, F.col("in_bin"))
 
     group = Window.partitionBy(key)
-    histogram = values.groupBy(key, "bin").agg(F.sum("count").alias("in_bin"))
-    through_bin = F.sum("in_bin").over(group.orderBy("bin"))
-    bins = histogram.withColumns(
-        {"before_bin": through_bin - F.col("in_bin"), "value_count": F.sum("in_bin").over(group)}
+    wanted_bins = materialize(
+        binned.groupBy(key, "bin")
+        .agg(F.count("*").alias("in_bin"))
+        .withColumn("before_bin", F.sum("in_bin").over(group.orderBy("bin")) - F.col("in_bin"))
+        .withColumn("value_count", F.sum("in_bin").over(group))
+        .where(F.exists(F.array(*ranks.values()), is_in_bin))
     )
-    ranks = {name: F.expr(f"({p} * value_count + 99) DIV 100") for name, p in percentiles.items()}
-    holds_a_rank = F.exists(
-        F.array(*ranks.values()), lambda rank: (rank - F.col("before_bin")).between(1, F.col("in_bin"))
-    )
-    wanted_bins = materialize(bins.where(holds_a_rank))
 
     within_bin = F.sum("count").over(Window.partitionBy(key, "bin").orderBy(value))
-    ranked = join_groups(values, wanted_bins, [key, "bin"]).withColumn(
-        "at_or_below", F.col("before_bin") + within_bin
-    )
-    return ranked.groupBy(key, "value_count").agg(
-        *(
-            F.min(F.when(F.col("at_or_below") >= rank, F.col(value))).alias(name)
-            for name, rank in ranks.items()
-        )
+    first_to_reach = [
+        F.min(F.when(F.col("at_or_below") >= rank, F.col(value))).alias(name)
+        for name, rank in ranks.items()
+    ]
+    return (
+        join_groups(binned, wanted_bins, [key, "bin"])
+        .groupBy(key, "bin", value, "before_bin", "value_count")
+        .count()
+        .withColumn("at_or_below", F.col("before_bin") + within_bin)
+        .groupBy(key, "value_count")
+        .agg(*first_to_reach)
     )

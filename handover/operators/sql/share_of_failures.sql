@@ -22,6 +22,7 @@ outcomes AS (
 SELECT
     *,
     CASE WHEN status = 'Technical failure' THEN
-        number_of_transfers / nullif(sum(number_of_transfers) OVER (PARTITION BY status), 0) * 100
+        number_of_transfers
+            / nullif(sum(number_of_transfers) OVER (PARTITION BY status), 0) * 100
     END AS pct_of_technical_failures
 FROM outcomes

@@ -106,7 +106,8 @@ class DailyReports:
         folder, headings, order = self.store.folder, HOURLY_VOLUMES.headings, HOURLY_VOLUMES.order
 
         with folder.staging() as staging:
-            hours = count_by_hour(transfers, "file_date").repartition(len(days), "file_date")
+            tasks = min(len(days), transfers.sparkSession.sparkContext.defaultParallelism)
+            hours = count_by_hour(transfers, "file_date").repartition(tasks, "file_date")
             write_csv_per_group(hours, folder.uri(f"{staging}/days"), headings, order, "file_date")
             if len(metrics) < len(days):
                 write_csv(self._no_hours(), folder.uri(f"{staging}/header"), headings, order)

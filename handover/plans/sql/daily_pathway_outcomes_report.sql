@@ -24,9 +24,10 @@ SELECT
     *,
     number_of_transfers / nullif(sum(number_of_transfers) OVER (), 0) * 100 AS pct_of_transfers,
     CASE WHEN status = 'Technical failure' THEN
-        number_of_transfers / nullif(sum(number_of_transfers) OVER (PARTITION BY status), 0) * 100
+        number_of_transfers
+            / nullif(sum(number_of_transfers) OVER (PARTITION BY status), 0) * 100
     END AS pct_of_technical_failures,
-    number_of_transfers / nullif(
-        sum(number_of_transfers) OVER (PARTITION BY requesting_supplier, sending_supplier), 0
-    ) * 100 AS pct_of_supplier_pathway
+    number_of_transfers / nullif(sum(number_of_transfers) OVER (
+        PARTITION BY requesting_supplier, sending_supplier
+    ), 0) * 100 AS pct_of_supplier_pathway
 FROM outcomes

@@ -27,7 +27,8 @@ sizes AS (
     SELECT 'TRANSFER_LEVEL_TECHNICAL_FAILURES', count(*)
     FROM labelled WHERE status IN ('Technical failure', 'Unclassified failure')
     UNION ALL
-    SELECT 'SUB_ICB_LOCATION_LEVEL_INTEGRATION_TIMES', count(DISTINCT [requesting_practice_ods_code])
+    SELECT 'SUB_ICB_LOCATION_LEVEL_INTEGRATION_TIMES',
+        count(DISTINCT [requesting_practice_ods_code])
     FROM labelled WHERE status IN ('Integrated on time', 'Process failure')
     UNION ALL
     SELECT 'TRANSFER_DETAILS_BY_HOUR', count(DISTINCT [date_trunc('hour', date_requested)])

@@ -2,7 +2,8 @@
 WITH unlisted AS (
     SELECT source_row
     FROM transfers,
-        unnest(list_concat(final_error_codes, sender_error_codes, intermediate_error_codes)) AS entry(code)
+        unnest(list_concat(final_error_codes, sender_error_codes, intermediate_error_codes))
+            AS entry(code)
     WHERE code IS NOT NULL AND code NOT IN (SELECT code FROM error_codes)
 ),
 judged AS (

@@ -26,8 +26,8 @@ def with_problems(transfers: DataFrame, codes: CodeBook) -> DataFrame:
     """Add `problems`, the names of all the rules that a row breaks."""
     flagged = codes.flag_unlisted(transfers, all_codes(), "_has_unlisted_code")
     rules = _rules() | {"unknown_code": F.col("_has_unlisted_code")}
-    broken = F.array_compact(F.array(*(F.when(rule, name) for name, rule in rules.items())))
-    return flagged.withColumn("problems", broken).drop("_has_unlisted_code")
+    verdicts = F.array(*(F.when(rule, name).otherwise("") for name, rule in rules.items()))
+    return flagged.withColumn("problems", F.array_remove(verdicts, "")).drop("_has_unlisted_code")
 
 
 def validate(transfers: DataFrame, codes: CodeBook, root: str) -> Validated:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from handover.model import SOURCE_ORDER
 from handover.storage.folder import Folder
 
 
@@ -18,6 +19,6 @@ def publish_table(rows: DataFrame, root: str, name: str, *partition_by: str) ->
 def publish_by_day(rows: DataFrame, root: str, name: str) -> DataFrame:
     """`publish_table` with a folder per `file_date`, so that readers open only the days they need.
 
-    Rebalancing gathers a small day into one file and splits a large one over many tasks.
+    Ranges of the source order keep a small day together and split a large one over many tasks.
     """
-    return publish_table(rows.hint("rebalance", "file_date"), root, name, "file_date")
+    return publish_table(rows.repartitionByRange(*SOURCE_ORDER), root, name, "file_date")

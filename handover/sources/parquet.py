@@ -39,16 +39,17 @@ def read_parquet(spark: SparkSession, uris: Sequence[str], declared: StructType)
 
     Unsigned integers become signed. One too large for that becomes the greatest signed value.
     """
-    found = spark.read.parquet(uris[0]).schema
-    check_schema(found, declared, uris[0])
-    unsigned = _unsigned_columns(found)
-    stored = [StructField(f.name, _UNSIGNED) if f.name in unsigned else f for f in declared]
-    rows = spark.read.schema(StructType(stored)).parquet(*uris)
+    rows = spark.read.parquet(uris[0])
+    check_schema(rows.schema, declared, uris[0])
+    unsigned = _unsigned_columns(rows.schema)
+    if len(uris) > 1:
+        stored = [StructField(f.name, _UNSIGNED) if f.name in unsigned else f for f in declared]
+        rows = spark.read.schema(StructType(stored)).parquet(*uris)
     for name in unsigned:
         value = F.col(name)
         capped = F.when(value > _GREATEST_LONG, _GREATEST_LONG).otherwise(value.cast("long"))
         rows = rows.withColumn(name, capped)
-    return rows
+    return rows if rows.columns == declared.names else rows.select(declared.names)
 
 
 def _unsigned_columns(schema: StructType) -> list[str]:

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from functools import cached_property
 from itertools import islice
 from typing import Any, TypeVar
 from uuid import uuid4
@@ -72,11 +73,7 @@ class Folder:
 
     def parquet_layout(self, key: str) -> str:
         """The column layout in a Parquet file's footer, as text. No rows are read."""
-        parquet = self._apache.parquet
-        schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
-        reader = parquet.hadoop.ParquetFileReader
-        footer = reader.readFooter(self._conf, self._path(key), schema_only)
-        return footer.getFileMetaData().getSchema().toString()
+        return self._read_footer(self._path(key)).getFileMetaData().getSchema().toString()
 
     def read_json(self, key: str) -> Any:
         """Load a small JSON document."""
@@ -138,5 +135,12 @@ class Folder:
         finally:
             self._fs.delete(self._path(key), True)
 
+    @cached_property
+    def _read_footer(self) -> Callable:
+        parquet = self._apache.parquet
+        read = parquet.hadoop.ParquetFileReader.readFooter
+        schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+        return lambda path: read(self._conf, path, schema_only)
+
     def _path(self, key: str):
         return self._hadoop_path(self.uri(key))

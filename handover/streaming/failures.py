@@ -82,7 +82,11 @@ def keep_failure_bursts(
 
 
 def _chain_slots(slots: DataFrame, gap_hours: int) -> DataFrame:
-    span = F.min("first_failure").alias("first_failure"), F.max("last_failure").alias("last_failure")
+    """Join each sender's slots into bursts. Its window sees one row per slot, not per failure."""
+    span = (
+        F.min("first_failure").alias("first_failure"),
+        F.max("last_failure").alias("last_failure"),
+    )
     in_order = Window.partitionBy(SENDER_SYSTEM).orderBy("slot")
     pause = seconds_between(F.lag("last_failure").over(in_order), F.col("first_failure"))
     numbered = (

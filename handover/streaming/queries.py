@@ -1,4 +1,7 @@
-"""Each streaming job, replayed over the tables of a data folder. Returns what the job has stored."""
+"""Each streaming job, replayed over the tables of a data folder. Returns what the job has stored.
+
+A replay copies its input into arriving files, so it is given only the columns that the job reads.
+"""
 
 from collections.abc import Callable
 from functools import partial
@@ -6,63 +9,72 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from handover.model import CODE_LISTS, PATHWAY, REQUESTER, REQUESTER_SYSTEM, SENDER, SENDER_SYSTEM
 from handover.sources.tables import Tables
 from handover.storage.scratch import scratch_uri
 from handover.storage.table_store import TableStore
 from handover.streaming import closed_days, conversations, failures, totals
 from handover.streaming.replay import replay
 
+_EVENT = ("file_date", "date_requested", "status")
+_OUTCOME = (*_EVENT, "conversation_id", "failure_reason")
+
 
 def stream_hourly_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly report, with past hours corrected as their late rows arrive."""
-    store = _replay(totals.keep_hourly_volumes, Tables(spark, data_dir).transfers)
-    return store.read(totals.HOURS)
+    transfers = Tables(spark, data_dir).transfers.select(*_EVENT, "conversation_id")
+    return _replay(totals.keep_hourly_volumes, transfers).read(totals.HOURS)
 
 
 def stream_pathway_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pathway report, from counts that every batch updates."""
     tables = Tables(spark, data_dir)
-    store = _replay(totals.keep_pathway_outcomes, tables.transfers)
+    transfers = tables.transfers.select(*_OUTCOME, *PATHWAY, *CODE_LISTS)
+    store = _replay(totals.keep_pathway_outcomes, transfers)
     return totals.read_pathway_outcomes(store, tables.code_book)
 
 
 def stream_failure_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pathways and six-hour windows in which a quarter or more of the transfers failed."""
-    store = _replay(totals.keep_failure_rate_alerts, Tables(spark, data_dir).transfers)
-    return store.read(totals.ALERTS)
+    transfers = Tables(spark, data_dir).transfers.select(*_EVENT, *PATHWAY)
+    return _replay(totals.keep_failure_rate_alerts, transfers).read(totals.ALERTS)
 
 
 def stream_closed_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure metrics of each day of requests whose cutoff has passed."""
-    store = _replay(closed_days.keep_closed_day_metrics, Tables(spark, data_dir).transfers)
-    return store.read(closed_days.CLOSED_DAYS)
+    transfers = Tables(spark, data_dir).transfers
+    return _replay(closed_days.keep_closed_day_metrics, transfers).read(closed_days.CLOSED_DAYS)
 
 
 def stream_failure_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct failure once, with its errors in words."""
     tables = Tables(spark, data_dir)
+    transfers = tables.transfers.select(*_OUTCOME, *PATHWAY, REQUESTER, SENDER, *CODE_LISTS)
     job = partial(failures.keep_failure_feed, codes=tables.code_book)
-    return _replay(job, tables.transfers).read(failures.FEED)
+    return _replay(job, transfers).read(failures.FEED)
 
 
 def stream_sender_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sending system's bursts of technical failures: one incident, one row."""
-    store = _replay(failures.keep_failure_bursts, Tables(spark, data_dir).transfers)
-    return store.read(failures.BURSTS)
+    transfers = Tables(spark, data_dir).transfers.select(*_EVENT, SENDER_SYSTEM, REQUESTER_SYSTEM)
+    return _replay(failures.keep_failure_bursts, transfers).read(failures.BURSTS)
 
 
 def stream_pending_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that still await integration according to their best-informed row."""
-    tables = Tables(spark, data_dir)
-    store = _replay(conversations.keep_pending_worklist, tables.early_transfers, tables.transfers)
+    store = _replay(conversations.keep_pending_worklist, *_both_views(spark, data_dir))
     return conversations.read_pending_worklist(store)
 
 
 def stream_early_failure_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each early technical failure with how it settled: confirmed, or a false alarm."""
-    tables = Tables(spark, data_dir)
-    job = conversations.keep_failure_settlements
-    return _replay(job, tables.early_transfers, tables.transfers).read(conversations.SETTLEMENTS)
+    store = _replay(conversations.keep_failure_settlements, *_both_views(spark, data_dir))
+    return store.read(conversations.SETTLEMENTS)
+
+
+def _both_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    tables, columns = Tables(spark, data_dir), [*_OUTCOME, "source_row", REQUESTER]
+    return tables.early_transfers.select(*columns, "cutoff_days"), tables.transfers.select(columns)
 
 
 def _replay(job: Callable[..., DataStreamWriter], *tables: DataFrame) -> TableStore:

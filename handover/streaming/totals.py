@@ -32,7 +32,7 @@ def keep_pathway_outcomes(transfers: DataFrame, store: TableStore) -> DataStream
 
 
 def read_pathway_outcomes(store: TableStore, codes: CodeBook = STANDARD_CODES) -> DataFrame:
-    """The pathway report on everything seen. Every batch moves all shares, so they aren't stored."""
+    """The pathway report so far. Every batch moves all shares, so they aren't stored."""
     return codes.label_sets(with_outcome_shares(store.read(OUTCOMES)))
 
 

@@ -32,14 +32,15 @@ _NAMES = [
     "carriage\rreturn\r\n",
     "#tab\t",
     "null",
-    "﻿mark",
-    "￮",
+    "\ufeffmark",
+    "\uffee",
     "\U0001f3e5",
 ]
-_SUPPLIERS = ["Alder", "Birch, Ltd", "", "Alder ", "é", "é"]
+_SUPPLIERS = ["Alder", "Birch, Ltd", "", "Alder ", "\u00e9", "e\u0301"]
 _PRACTICES = ["P1", "p1", "", *(f"P{number}" for number in range(2, 12))]
-_LOCATIONS = ["L1", "l1", "", "01", "a/b=c%", "é*", "x" * 300]
-_STATUSES = [*model.FAILED_STATUSES, *model.RECEIVED_STATUSES * 4, "technical failure", "", "absent"]
+_LOCATIONS = ["L1", "l1", "", "01", "a/b=c%", "\u00e9*", "x" * 300]
+_ODD_STATUSES = ["technical failure", "", "absent"]
+_STATUSES = [*model.FAILED_STATUSES, *model.RECEIVED_STATUSES * 4, *_ODD_STATUSES]
 _REASONS = [model.NOT_INTEGRATED, model.INTEGRATED_LATE, "Final error", "integrated late", "", None]
 _DURATIONS = [259200, 259201, 691200, 691201, 1209600, 1209601, 86400, 1, 0, -5, 2**40, 2**63 - 1]
 _CODES = [30, 6, 7, 99, 100, 0, -1, 2**40, None]
@@ -48,15 +49,16 @@ _CODES = [30, 6, 7, 99, 100, 0, -1, 2**40, None]
 def awkward_tables(seed: int, rows: int = 900) -> dict[str, list[Record]]:
     draw = _Draw(seed)
     deliveries = [datetime(2024, 3, 31, 1, 30), datetime(2024, 3, 31, 2, 15), datetime(2024, 1, 1)]
-    redelivered_days = [*_DAYS[:3], date(2024, 4, 9)]
+    resent_days = [*_DAYS[:3], date(2024, 4, 9)]
     requests = [draw.request(number) for number in range(rows // 3)]
     return {
         "transfers": draw.transfers(rows),
         "early_transfers": [
-            row | {"cutoff_days": draw.choice([0, 0, 3, 3, 14, 20])} for row in draw.transfers(rows // 2)
+            row | {"cutoff_days": draw.choice([0, 0, 3, 3, 14, 20])}
+            for row in draw.transfers(rows // 2)
         ],
         "redelivered_transfers": [
-            row | {"delivered_at": draw.choice(deliveries), "file_date": draw.choice(redelivered_days)}
+            row | {"delivered_at": draw.choice(deliveries), "file_date": draw.choice(resent_days)}
             for row in draw.transfers(rows // 3)
         ],
         "report_requests": requests + requests[::7],
@@ -92,9 +94,10 @@ class _Draw(Random):
         )
         pauses = [timedelta(0), timedelta(seconds=-1), timedelta(hours=1, microseconds=5)]
         rare_codes = [1000 + day.toordinal() % 50] * 2
+        ids = ["hot", "HOT", *[""] * 18, *map(str, range(conversations))]
         record = {
             "file_date": day,
-            "conversation_id": self.value(["hot", "HOT", *["", ""] * 9, *map(str, range(conversations))]),
+            "conversation_id": self.value(ids),
             "date_requested": self.value([requested]),
             "last_sender_message_timestamp": self.value([requested + pause for pause in pauses]),
             "sla_duration": self.value([*_DURATIONS, *self.sample(range(250_000, 260_000), 5)]),
@@ -102,7 +105,8 @@ class _Draw(Random):
             "failure_reason": self.value(_REASONS),
         }
         for codes in model.CODE_LISTS:
-            record[codes] = self.value([[], self.choices(_CODES + rare_codes, k=self.randint(1, 4))])
+            some_codes = self.choices(_CODES + rare_codes, k=self.randint(1, 4))
+            record[codes] = self.value([[], some_codes])
         for side in model.SIDES:
             record |= {
                 f"{side}_practice_asid": self.value(["001", "1", "", "002", "003"]),

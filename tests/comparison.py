@@ -1,4 +1,4 @@
-"""Comparing a query's result with what its SQL gives in DuckDB."""
+"""Looking at a query: its plan, and its result beside what its SQL gives in DuckDB."""
 
 from pathlib import Path
 
@@ -30,9 +30,8 @@ def sql_rows(sql: str, data_dir: str) -> list[tuple]:
     return _sorted_rows(run_sql(sql, data_dir))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(found: pa.Table, expected: pa.Table) -> None:
     """Columns, types and rows must agree. Row order and the last digits of doubles may differ."""
-    found = actual.toArrow()
     assert _columns(found) == _columns(expected)
     found_rows, expected_rows = _sorted_rows(found), _sorted_rows(expected)
     for row, expected_row in zip(found_rows, expected_rows):
@@ -41,6 +40,11 @@ def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
     assert len(found_rows) == len(expected_rows)
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text. Once the frame has been collected, it is the one that really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _columns(table: pa.Table) -> list[tuple[str, str]]:
     return [
         (field.name, f"{field.type.value_type}[]" if pa.types.is_list(field.type) else field.type)

@@ -54,7 +54,8 @@ def test_numbers_have_no_needless_digits(spark, tmp_path):
 def test_export_has_an_ordered_folder_per_location(spark, tmp_path, many_partitions):
     location = "requesting_practice_sicbl_ods_code"
     large = [LATE | {"file_date": date(2024, 1, 2 - n % 2)} for n in range(40)]
-    rows = transfers(spark, *large, PENDING | {location: None}, LATE | {location: ""}, TECHNICAL, {})
+    small = [PENDING | {location: None}, LATE | {location: ""}]
+    rows = transfers(spark, *large, *small, TECHNICAL, {})
     exported = export_late_integrations(rows, str(tmp_path))
 
     assert values(exported, "source_row") == [(n,) for n in range(42)]

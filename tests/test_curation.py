@@ -26,7 +26,7 @@ def test_latest_state_does_not_depend_on_the_order_of_loads(spark, awkward_data,
     state.merge("early", tables.early_transfers, settled=False)
     state.merge("early, sent again", tables.early_transfers, settled=False)
     expected = run_sql(equivalent_sql(queries.merge_latest_transfer_state), awkward_data)
-    assert_same_rows(state.read(), expected)
+    assert_same_rows(state.read().toArrow(), expected)
 
 
 def test_a_failed_merge_leaves_the_earlier_state_and_can_be_run_again(spark, tmp_path):
@@ -67,7 +67,7 @@ def test_directory_does_not_depend_on_how_loads_are_split(spark, awkward_data, t
     directory.merge("older", rows.where(~is_recent))
     directory.merge("recent", rows.where(is_recent))
     expected = run_sql(equivalent_sql(queries.practice_directory_upsert), awkward_data)
-    assert_same_rows(directory.read(), expected)
+    assert_same_rows(directory.read().toArrow(), expected)
 
 
 def test_directory_skips_finished_months_and_keeps_known_values(spark, tmp_path):

@@ -56,8 +56,8 @@ def test_every_missing_day_is_named(files, tmp_path):
         (lambda table: table.drop_columns("status"), "status is missing"),
         (lambda table: table.append_column("note", table["status"]), "note is unexpected"),
         (
-            lambda table: table.drop_columns("status").append_column("status", table["sla_duration"]),
-            "status is bigint, not string",
+            lambda table: table.set_column(0, "conversation_id", table["sla_duration"]),
+            "conversation_id is bigint, not string",
         ),
     ],
 )
@@ -70,10 +70,9 @@ def test_a_day_with_other_columns_is_rejected_even_if_empty(files, tmp_path, alt
 
 
 def test_signed_and_unsigned_durations_can_be_mixed(files, tmp_path):
-    unsigned = [{"sla_duration": seconds} for seconds in (None, 2**40, 2**64 - 1)]
     table = arrow_table(complete([{}] * 3), model.DAILY_FILE_SCHEMA).drop_columns("sla_duration")
-    durations = pa.array([row["sla_duration"] for row in unsigned], pa.uint64())
-    write_parquet(tmp_path / daily_file_key(14, MONDAY), table.append_column("sla_duration", durations))
+    unsigned = table.append_column("sla_duration", pa.array([None, 2**40, 2**64 - 1], pa.uint64()))
+    write_parquet(tmp_path / daily_file_key(14, MONDAY), unsigned)
     signed = arrow_table(complete([{"sla_duration": -1}]), model.DAILY_FILE_SCHEMA)
     write_parquet(tmp_path / daily_file_key(14, TUESDAY), signed)
 

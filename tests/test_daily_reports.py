@@ -48,7 +48,7 @@ def test_each_day_gets_a_report_and_an_empty_day_just_a_header(daily, tmp_path):
     assert (tmp_path / daily.key(DAYS[1])).read_text().startswith("Date/Time,")
 
 
-def test_a_stopped_backfill_resumes_and_ends_like_an_unbroken_one(spark, daily, tmp_path, monkeypatch):
+def test_a_resumed_backfill_ends_like_an_unbroken_one(spark, daily, tmp_path, monkeypatch):
     move = Folder.move
 
     def stop_at_the_third_day(folder, source, target):

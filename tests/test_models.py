@@ -116,7 +116,9 @@ def test_forecast_beats_repeating_the_last_week(spark, large_data, settled):
         (suggest_reasons, "failure_reason", "Never seen", "confidence"),
     ],
 )
-def test_later_outcomes_change_no_prediction(spark, awkward_data, predict, outcome, changed, prediction):
+def test_later_outcomes_change_no_prediction(
+    spark, awkward_data, predict, outcome, changed, prediction
+):
     rows = Tables(spark, awkward_data).transfers
     rewritten = F.when(F.col("file_date") >= SPLIT, changed).otherwise(F.col(outcome))
     before = by_row(predict(rows, SPLIT))[prediction]
@@ -160,7 +162,9 @@ def test_clusters_are_settled_and_tighter_than_a_cut_by_speed(spark, large_data)
     assert found.squared_distance.sum() < cut
 
 
-@pytest.mark.parametrize("late_counts", [[3], [0] * 9 + [10], [1] * 20 + [2, 3, 9], [0] * 9 + [1, 2, 9, 10]])
+@pytest.mark.parametrize(
+    "late_counts", [[3], [0] * 9 + [10], [1] * 20 + [2, 3, 9], [0] * 9 + [1, 2, 9, 10]]
+)
 def test_equal_points_share_a_cluster_and_none_is_empty(spark, late_counts):
     rows = [
         {"requesting_practice_ods_code": f"P{practice}"} | (LATE if number < late else {})

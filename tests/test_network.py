@@ -7,7 +7,8 @@ from random import Random
 import pytest
 
 from handover.network import practices, queries
-from handover.network.partitions import communities, connected_components, name_groups
+from handover.network.communities import communities
+from handover.network.contraction import connected_components, name_groups
 from tests.builders import frame, transfers, values
 from tests.comparison import sql_rows
 
@@ -23,7 +24,8 @@ def edges(spark, pairs):
 
 
 def flows_in(data_dir):
-    return [(sender, requester) for sender, requester, _ in sql_rows(PAIRS, data_dir) if sender != requester]
+    rows = sql_rows(PAIRS, data_dir)
+    return [(sender, requester) for sender, requester, _ in rows if sender != requester]
 
 
 def plain_page_rank(flows):
@@ -62,7 +64,10 @@ def test_flow_rank_with_dead_ends_pure_senders_and_odd_rows(spark):
 @pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
 def test_side_attribution(spark, request, data):
     data_dir = request.getfixturevalue(data)
-    rows = [((s, "sending"), (r, "requesting"), failed) for s, r, failed in sql_rows(PAIRS, data_dir)]
+    rows = [
+        ((sender, "sending"), (requester, "requesting"), failed)
+        for sender, requester, failed in sql_rows(PAIRS, data_dir)
+    ]
     counts = Counter(party for row in rows for party in row[:2])
     failures = Counter(party for row in rows for party in row[:2] if row[2])
     rate = sum(row[2] for row in rows) / len(rows)

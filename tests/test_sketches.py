@@ -26,7 +26,8 @@ def test_percentiles_are_within_one_percent_of_their_rank(spark, data_dir):
         GROUP BY ALL""",
         data_dir,
     )
-    found = {row[:3]: row[3:] for row in values(queries.approx_duration_percentiles(spark, data_dir))}
+    estimated = queries.approx_duration_percentiles(spark, data_dir)
+    found = {row[:3]: row[3:] for row in values(estimated)}
     assert len(found) == len(exact)
     for *group, durations in exact:
         count, *estimates = found[tuple(group)]
@@ -88,7 +89,7 @@ def test_audit_sample_covers_every_stratum_evenly(spark, data_dir):
         data_dir,
     )
     sample = queries.failure_audit_sample(spark, data_dir)
-    drawn = {row[0]: row[1:] for row in values(sample, "source_row", "stratum_size", "sample_weight")}
+    drawn = {row.source_row: (row.stratum_size, row.sample_weight) for row in sample.collect()}
     assert len(drawn) == sample.count()
     in_lower_half = []
     for (members,) in strata:
@@ -105,4 +106,5 @@ def test_a_sample_depends_on_its_seed_but_not_on_the_partitioning(spark):
     def sample(frame, seed):
         return values(stratified_sample(frame, ["stratum"], "id", size=5, seed=seed))
 
-    assert sample(rows, 1) == sample(rows.orderBy(F.desc("id")).repartition(7), 1) != sample(rows, 2)
+    rearranged = rows.orderBy(F.desc("id")).repartition(7)
+    assert sample(rows, 1) == sample(rearranged, 1) != sample(rows, 2)

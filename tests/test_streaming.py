@@ -95,7 +95,8 @@ def test_a_failure_is_fed_once_unless_it_returns_changed(settled, store):
     job = failures.keep_failure_feed(settled.stream, store)
     settled.deliver(job, failure, failure, anonymous, {})
     settled.deliver(job, anonymous)
-    settled.deliver(job, failure | {"final_error_codes": [6, 25, 6]}, failure | {"failure_reason": "x"})
+    reordered = failure | {"final_error_codes": [6, 25, 6]}
+    settled.deliver(job, reordered, failure | {"failure_reason": "x"})
 
     fed = values(store.read(failures.FEED), "conversation_id", "failure_reason")
     assert fed == [(None, "Final error"), ("a", "Final error"), ("a", "x")]
