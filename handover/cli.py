@@ -70,8 +70,8 @@ def _list() -> None:
 
 
 def _session() -> SparkSession:
-    """The running session, or a new one with whatever `spark-submit` has configured."""
-    return SparkSession.builder.getOrCreate()
+    """A session as `spark-submit` configured it. Unattended jobs serve no web page."""
+    return SparkSession.builder.config("spark.ui.enabled", "false").getOrCreate()
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -10,11 +10,17 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # The layouts that upstream jobs write and downstream jobs read. The first segment is a version.
-_DAILY_FILE = "v11/cutoff-%s/%s/%s-transfers.parquet"
+_DATA_SET = "v11/cutoff-%s"
+_DAILY_FILE = _DATA_SET + "/%s/%s-transfers.parquet"
 _REPORT = "v5/%s/%s/%s-to-%s-%s--%s-days-cutoff.csv"
 _REPORT_IN_URI = r"(v5/[^/]+/\d+/\d\d/\d\d/[^/]+-days-cutoff\.csv)[^/]*(/[^/]+)?$"
 
 
+def data_set_key(cutoff_days: int) -> str:
+    """The folder of all daily files with one cutoff."""
+    return _DATA_SET % cutoff_days
+
+
 def daily_file_key(cutoff_days: int, day: date) -> str:
     """The path of one day's transfers in the data set of a cutoff."""
     return _DAILY_FILE % (cutoff_days, day.isoformat().replace("-", "/"), day)

@@ -35,21 +35,28 @@ def check_schema(found: StructType, declared: StructType, source: str) -> None:
 
 
 def read_parquet(spark: SparkSession, uris: Sequence[str], declared: StructType) -> DataFrame:
-    """Scan files or folders that share one layout, which is checked on the first of them.
-
-    Unsigned integers become signed. One too large for that becomes the greatest signed value.
-    """
+    """Scan files or folders that share one layout, which is checked on the first of them."""
     rows = spark.read.parquet(uris[0])
     check_schema(rows.schema, declared, uris[0])
     unsigned = _unsigned_columns(rows.schema)
     if len(uris) > 1:
-        stored = [StructField(f.name, _UNSIGNED) if f.name in unsigned else f for f in declared]
-        rows = spark.read.schema(StructType(stored)).parquet(*uris)
-    for name in unsigned:
+        rows = spark.read.schema(allow_unsigned(declared, unsigned)).parquet(*uris)
+    return as_signed(rows, unsigned).select(declared.names)
+
+
+def allow_unsigned(declared: StructType, columns: Sequence[str]) -> StructType:
+    """A schema that reads the given 64-bit columns whether they are stored signed or unsigned."""
+    widened = {name: StructField(name, _UNSIGNED) for name in columns}
+    return StructType([widened.get(field.name, field) for field in declared])
+
+
+def as_signed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Undo `allow_unsigned`. A value too large to be signed becomes the greatest signed one."""
+    for name in columns:
         value = F.col(name)
-        capped = F.when(value > _GREATEST_LONG, _GREATEST_LONG).otherwise(value.cast("long"))
-        rows = rows.withColumn(name, capped)
-    return rows if rows.columns == declared.names else rows.select(declared.names)
+        signed = F.when(value > _GREATEST_LONG, _GREATEST_LONG).otherwise(value.cast("long"))
+        rows = rows.withColumn(name, signed)
+    return rows
 
 
 def _unsigned_columns(schema: StructType) -> list[str]:

@@ -52,6 +52,11 @@ class TableStore:
             commit["loads"].append(load_id)
             self._commit(commit, staging)
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many loads have appended to as one folder of larger files."""
+        with self.load(f"compaction-{unique_name()}") as load:
+            load.replace(name, self.read(name))
+
     def obsolete_folders(self) -> list[str]:
         """Addresses of data that the latest commit no longer uses, for a retention job."""
         tables = self._latest_commit()["tables"].values()

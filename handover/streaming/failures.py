@@ -39,14 +39,14 @@ def keep_failure_feed(
     """
 
     def append_new(load: Load, batch: DataFrame) -> None:
-        failures = load.stage(codes.label(failed(batch).select(*_FEED_COLUMNS)).distinct())
+        failures = load.stage(codes.label(batch).distinct())
         requested = F.col("date_requested")
         earliest, latest = (overall(failures, bound(requested)) for bound in (F.min, F.max))
         fed = load.read(FEED, like=failures)
         nearby = fed.where(requested.isNull() | requested.between(earliest, latest))
         load.append(FEED, join_groups(failures, nearby, failures.columns, "anti"))
 
-    return into_store(transfers, store, append_new)
+    return into_store(failed(transfers).select(*_FEED_COLUMNS), store, append_new)
 
 
 def keep_failure_bursts(
@@ -63,10 +63,7 @@ def keep_failure_bursts(
         slot = F.floor(hour_number() / gap_hours).alias("slot")
         arrived = load.append(
             _SLOTS,
-            technical_failures(batch)
-            .dropna(subset=[SENDER_SYSTEM, "date_requested"])
-            .groupBy(SENDER_SYSTEM, slot, REQUESTER_SYSTEM)
-            .agg(
+            batch.groupBy(SENDER_SYSTEM, slot, REQUESTER_SYSTEM).agg(
                 F.min("date_requested").alias("first_failure"),
                 F.max("date_requested").alias("last_failure"),
                 F.count("*").alias("failures"),
@@ -78,7 +75,9 @@ def keep_failure_bursts(
         untouched = load.read(BURSTS, like=rebuilt).join(senders, SENDER_SYSTEM, "anti")
         load.replace(BURSTS, untouched.unionByName(rebuilt))
 
-    return into_store(transfers, store, update_bursts)
+    placed = technical_failures(transfers).dropna(subset=[SENDER_SYSTEM, "date_requested"])
+    failures = placed.select(SENDER_SYSTEM, REQUESTER_SYSTEM, "date_requested")
+    return into_store(failures, store, update_bursts)
 
 
 def _chain_slots(slots: DataFrame, gap_hours: int) -> DataFrame:

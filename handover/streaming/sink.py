@@ -15,6 +15,7 @@ def into_store(
     """Apply each batch as one load of the store, which also holds the stream's checkpoint.
 
     After a stop Spark may repeat its last batch. The store knows the batch's id and ignores it.
+    Filter and narrow the stream first: nothing that `apply` does to a batch reaches the file scan.
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:

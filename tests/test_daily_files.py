@@ -12,6 +12,7 @@ from handover import model
 from handover.functions.paths import daily_file_key
 from handover.sources.daily_files import DailyFiles, Day, MissingDaysError
 from handover.sources.parquet import SchemaMismatchError
+from handover.streaming.replay import catch_up
 from tests.builders import arrow_table, complete, transfers, values, write_daily_file, write_parquet
 
 MONDAY, TUESDAY, WEDNESDAY = (date(2024, 1, day) for day in (1, 2, 3))
@@ -80,6 +81,19 @@ def test_signed_and_unsigned_durations_can_be_mixed(files, tmp_path):
     assert values(scan, "sla_duration") == [(None,), (-1,), (2**40,), (2**63 - 1,)]
 
 
+def test_a_stream_of_the_store_has_the_rows_of_a_scan(spark, files, tmp_path):
+    unsigned = write_daily_file(tmp_path, MONDAY, {}, {"sla_duration": 2**40})
+    signed = settled(spark, *[{"file_date": TUESDAY, "sla_duration": -1}] * 4)
+    files.write(signed, max_rows_per_file=2)
+    for stray in ("2024-01-09-transfers.parquet", f"{unsigned.name}.tmp", "part-0.parquet"):
+        unsigned.with_name(stray).write_bytes(unsigned.read_bytes())
+
+    copy = str(tmp_path / "copy")
+    catch_up(files.stream(14).writeStream.options(path=copy, checkpointLocation=f"{copy}-state"))
+    streamed = spark.read.parquet(copy).drop("cutoff_days")
+    assert values(streamed) == values(files.scan(14, [MONDAY, TUESDAY]))
+
+
 def test_a_stored_day_is_one_plain_file_in_source_order(spark, files, tmp_path):
     skipped_hour = datetime(2024, 3, 31, 1, 30, 0, 7)
     numbers = Random(1).sample(range(100), 100)

@@ -71,6 +71,16 @@ def test_tables_of_a_load_change_together_or_not_at_all(spark, tmp_path):
         apply("second", 3)
 
 
+def test_compaction_keeps_the_rows_and_frees_the_appended_folders(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in range(2):
+        with store.load(str(number)) as load:
+            load.append("log", spark.range(number, number + 1))
+    store.compact("log")
+    assert values(store.read("log")) == [(0,), (1,)]
+    assert len(store.obsolete_folders()) == 2 and store.has_applied("0")
+
+
 def test_of_two_overlapping_loads_the_later_commit_fails(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
     with pytest.raises(FileExistsError), store.load("slow") as slow:
