@@ -19,33 +19,28 @@ Factor = Sequence[str]
 
 @dataclass(frozen=True)
 class EffectsModel:
-    """A fitted model. Effects are added to the mean or, for a `rate` from 0 to 1, scale it."""
+    """Effects are added to the mean or, for a `rate` from 0 to 1, scale it. Unfitted, it says 0.
 
-    mean: float
-    rate: bool
+    `correlation` is how alike the outcomes of rows that agree in all factors are taken to be. Many
+    such rows weigh no more than `1 / correlation`, so a flood of repeats can't dominate the fit.
+    """
+
+    rate: bool = False
+    correlation: float = 0.0
+    mean: float = 0.0
     effects: tuple[tuple[Factor, DataFrame], ...] = ()
 
-    @classmethod
-    def fit(
-        cls, training: DataFrame, target: str, factors: Sequence[Factor], rate: bool = False
-    ) -> "EffectsModel":
-        """Learn from one scan of the training rows. Without any, the model always predicts 0."""
-        value = F.col(target).cast("double")
-        columns = dict.fromkeys(column for factor in factors for column in factor)
-        cells = materialize(
-            training.groupBy(*columns).agg(
-                F.count("*").alias("rows"),
-                F.sum(value).alias("total"),
-                F.sum(value * value).alias("squares"),
-            )
-        )
+    def fit(self, training: DataFrame, target: str, factors: Sequence[Factor]) -> "EffectsModel":
+        """A model that adds to this one what it learns from one scan of the training rows."""
+        cells = materialize(self._cells(training, target, factors))
         rows, total, squares = cells.groupBy().sum("rows", "total", "squares").first()
         if not rows:
-            return cls(0.0, rate)
-        model = cls(total / rows, rate)
-        variance = squares / rows - model.mean**2
+            return self
+        mean = total / rows
+        variance = squares / rows - mean**2
+        model = self if self.effects else replace(self, mean=mean)
         if variance > 0:
-            noise = variance / model.mean if rate else variance
+            noise = variance / mean if self.rate else variance
             for factor in factors:
                 effects = materialize(model._fit_factor(cells, factor, noise))
                 model = replace(model, effects=(*model.effects, (factor, effects)))
@@ -61,6 +56,17 @@ class EffectsModel:
             rows = joined.withColumn(name, updated).drop("_effect")
         return rows
 
+    def _cells(self, training: DataFrame, target: str, factors: Sequence[Factor]) -> DataFrame:
+        """The weight, and the weighted sums of the target, of each combination of the factors."""
+        value, count = F.col(target).cast("double"), F.count("*")
+        weight = count / ((count - 1) * self.correlation + 1)
+        columns = dict.fromkeys(column for factor in factors for column in factor)
+        return training.groupBy(*columns).agg(
+            weight.alias("rows"),
+            (weight * F.avg(value)).alias("total"),
+            (weight * F.avg(value * value)).alias("squares"),
+        )
+
     def _fit_factor(self, cells: DataFrame, factor: Factor, noise: float) -> DataFrame:
         predicted = F.col("rows") * F.col("prediction")
         levels = (

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from handover.analysis.volumes import fill_hours, supplier_hours
@@ -11,6 +11,7 @@ from handover.operators.shares import overall
 from handover.storage.scratch import materialize
 
 _LEVEL_WEEKS = 4
+_SURGE_FACTOR = 5
 # A supplier's own shape outweighs the one shared by all once it rests on this many requests.
 _SHARED_SHAPE_ROWS = 20_000
 
@@ -25,9 +26,9 @@ def forecast_volumes(transfers: DataFrame, start: date, weeks: int = 2) -> DataF
     first, hour, count = first_hour_of(start), F.col("hour"), F.col("transfer_count")
     slot = F.pmod(hour, WEEK_HOURS).alias("slot")
     counts = materialize(supplier_hours(transfers))
-    past = counts.where(hour < first)
+    past = materialize(_without_surges(counts.where(hour < first), first))
 
-    weeks_seen = F.least(F.ceil((first - F.min(hour)) / WEEK_HOURS), F.lit(_LEVEL_WEEKS))
+    weeks_seen = F.least(F.max("weeks_seen"), F.lit(_LEVEL_WEEKS))
     recent = F.sum(F.when(hour >= first - _LEVEL_WEEKS * WEEK_HOURS, count).otherwise(0))
     suppliers = past.groupBy("sending_supplier").agg(
         (recent / weeks_seen).alias("level"), F.sum(count).alias("own_total")
@@ -50,3 +51,13 @@ def forecast_volumes(transfers: DataFrame, start: date, weeks: int = 2) -> DataF
             F.floor(mean + 1 / 3).cast("double").alias("forecast_count"),
         )
     )
+
+
+def _without_surges(past: DataFrame, end: int) -> DataFrame:
+    """Hold each hour to a multiple of the same hour in other weeks, so one-offs aren't learned."""
+    count, supplier = F.col("transfer_count"), "sending_supplier"
+    weeks_seen = F.ceil((end - F.min("hour").over(Window.partitionBy(supplier))) / WEEK_HOURS)
+    same_slot = Window.partitionBy(supplier, F.pmod("hour", WEEK_HOURS))
+    usual = F.try_divide(F.sum(count).over(same_slot) - count, F.col("weeks_seen") - 1)
+    held = F.least(count, (usual + 1) * _SURGE_FACTOR)
+    return past.withColumn("weeks_seen", weeks_seen).withColumn("transfer_count", held)

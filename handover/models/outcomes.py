@@ -13,6 +13,8 @@ from handover.operators.joins import join_groups
 from handover.operators.rows import identified, received, timed
 from handover.storage.scratch import materialize
 
+_RISK_MODEL = EffectsModel(rate=True, correlation=0.02)
+
 
 def failure_risk(transfers: DataFrame, split: date) -> DataFrame:
     """For each request filed from `split` on, its `risk` of technical failure and if it `failed`.
@@ -23,7 +25,7 @@ def failure_risk(transfers: DataFrame, split: date) -> DataFrame:
     rows = transfers.withColumns({"failed": failed, "hour": F.hour("date_requested")})
     training, later = _split(rows, split)
     factors = [PATHWAY, [SENDER_SYSTEM], [REQUESTER_SYSTEM], ["hour"]]
-    fitted = EffectsModel.fit(training, "failed", factors, rate=True)
+    fitted = _RISK_MODEL.fit(training, "failed", factors)
     return fitted.predict(later, "risk").select("source_row", "failed", "risk")
 
 
@@ -37,7 +39,7 @@ def integration_time(transfers: DataFrame, split: date) -> DataFrame:
         {"log_seconds": F.log1p("sla_duration"), "weekday": F.weekday("date_requested")}
     )
     training, later = _split(rows, split)
-    fitted = EffectsModel.fit(training, "log_seconds", [[REQUESTER], ["weekday"], PATHWAY])
+    fitted = EffectsModel().fit(training, "log_seconds", [[REQUESTER], ["weekday"], PATHWAY])
     seconds = F.greatest(F.expm1("prediction"), F.lit(0.0)).alias("predicted_seconds")
     return fitted.predict(later).select("source_row", "sla_duration", seconds)
 
@@ -46,7 +48,8 @@ def breach_risk(transfers: DataFrame, early_transfers: DataFrame, split: date) -
     """For each record pending after 3 days and filed from `split` on, its risk of missing day 8.
 
     `breached` is what the settled data says, or null if it lacks the conversation. The 3-day data
-    set is short, so training adds older settled records that must also have been pending then.
+    set is short, so the model first learns from all settled records before `split` that must have
+    been pending after 3 days, and is then corrected by the pending records whose end is known.
     """
     pending = early_transfers.where(
         (F.col("cutoff_days") == 3) & (F.col("failure_reason") == model.NOT_INTEGRATED)
@@ -58,14 +61,12 @@ def breach_risk(transfers: DataFrame, early_transfers: DataFrame, split: date) -
     labelled = join_groups(pending, verdicts, ["conversation_id"], "left")
     training, later = _split(materialize(labelled.select(columns)), split)
 
-    training = training.where(F.isnotnull("breached"))
-    first_day = training.agg(F.min("file_date")).first()[0] or split
-    older, _ = _split(received(transfers), first_day)
+    older, _ = _split(received(transfers), split)
     was_pending = breached | (F.col("sla_duration") > model.THREE_DAYS)
-    history = older.where(was_pending).withColumn("breached", breached).select(columns)
-
-    factors = [[REQUESTER], PATHWAY]
-    fitted = EffectsModel.fit(training.unionByName(history), "breached", factors, rate=True)
+    history = older.where(was_pending).withColumn("breached", breached)
+    known = training.where(F.isnotnull("breached"))
+    fitted = _RISK_MODEL.fit(history, "breached", [[REQUESTER]])
+    fitted = fitted.fit(known, "breached", [PATHWAY, [REQUESTER]])
     scored = fitted.predict(later, "breach_risk")
     return scored.select("source_row", "conversation_id", "breached", "breach_risk")
 

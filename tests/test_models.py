@@ -1,6 +1,6 @@
 """Each model must beat a simple baseline on later rows, without having seen their outcomes."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 
 import numpy as np
 import pandas as pd
@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from handover import model
 from handover.models import outcomes, queries
 from handover.models.clusters import cluster_practices
+from handover.models.effects import EffectsModel
 from handover.models.forecast import forecast_volumes
 from handover.models.queries import SPLIT
 from handover.models.triage import suggest_reasons
 from handover.sources.tables import Tables
-from tests.builders import LATE, PENDING, transfers, values
+from tests.builders import LATE, PENDING, frame, transfers, values
 
 SHARES = ["share_3_days", "share_8_days", "share_late", "share_pending"]
 
@@ -136,6 +137,32 @@ def test_later_requests_change_no_forecast(spark, awkward_data):
     assert sum(row[-1] for row in forecast) > 0
 
 
+def test_a_single_surge_is_not_forecast_to_return(spark):
+    mondays = [datetime(2024, 1, 1, 9) + timedelta(weeks=week) for week in range(9)]
+    usual = [{"date_requested": monday} for monday in mondays for _ in range(30)]
+    surge = [{"date_requested": datetime(2024, 2, 17, 3)}] * 1000
+    forecast = forecast_volumes(transfers(spark, *usual, *surge), date(2024, 3, 4), weeks=1)
+    busy = values(forecast.where("forecast_count > 1"), "hour_start", "forecast_count")
+    assert busy == [(datetime(2024, 3, 4, 9), pytest.approx(30, abs=2))]
+
+
+def test_a_second_fit_corrects_the_first(spark):
+    def rates(**by_practice):
+        rows = [
+            {"practice": practice, "failed": number < 100 * rate}
+            for practice, rate in by_practice.items()
+            for number in range(100)
+        ]
+        return frame(spark, rows, "practice string, failed boolean")
+
+    first = EffectsModel(rate=True).fit(rates(a=0.1, b=0.5, c=0.3), "failed", [["practice"]])
+    second = first.fit(rates(a=0.8, b=0.5), "failed", [["practice"]])
+    asked = rates(a=0, b=0, c=0, unseen=0).select("practice").distinct()
+    assert dict(second.predict(asked).collect()) == pytest.approx(
+        {"a": 0.8, "b": 0.5, "c": 0.3, "unseen": 0.3}, abs=0.02
+    )
+
+
 def test_models_answer_without_any_training_rows(spark):
     april = {"file_date": date(2024, 4, 1), "date_requested": datetime(2024, 4, 1)}
     rows = transfers(spark, april, april | {"status": model.UNCLASSIFIED_FAILURE})
