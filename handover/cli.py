@@ -17,6 +17,9 @@ from handover.plans.windows import ReportWindow
 
 log = logging.getLogger("handover")
 
+# The event name that alert rules match on.
+_FAILURE = {"event": "FAILED_TO_RUN_MAIN"}
+
 
 class JsonLines(logging.Formatter):
     """One JSON object per log record, with the record's `fields`, for log-based alerts."""
@@ -40,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         options.pop("command")(**options)
     except Exception as error:
-        log.exception("%s", error, extra={"fields": {"event": "FAILED_TO_RUN_MAIN"}})
+        log.exception("%s", error, extra={"fields": _FAILURE})
         return 1
     return 0
 

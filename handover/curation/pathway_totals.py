@@ -9,7 +9,6 @@ from handover.operators.aggregates import sums
 from handover.operators.deliveries import DELIVERY
 from handover.operators.joins import join_groups
 from handover.operators.shares import with_share
-from handover.storage.folder import unique_name
 from handover.storage.table_store import TableStore
 
 _GROUP = (*PATHWAY, "status")
@@ -36,7 +35,7 @@ class PathwayTotals:
             F.count("*").alias("row_count"),
             F.count("conversation_id").alias("number_of_transfers"),
         )
-        with self._store.load(unique_name()) as load:
+        with self._store.load() as load:
             recorded = load.read(_DAYS, like=counts)
             unseen = load.stage(join_groups(counts, recorded.select(DELIVERY), DELIVERY, "anti"))
             known = recorded.unionByName(unseen)

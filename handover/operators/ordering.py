@@ -55,8 +55,11 @@ def with_nearest(
     )
     columns = sort_columns([*on, *order, "_is_probe"])
     in_slice = Window.partitionBy("_slice").orderBy(*columns)
+    # Left to itself, the window would hash the slice numbers and put several slices in one task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scanned = (
         _in_slices(rows, columns)
+        .repartitionById(tasks, "_slice")
         .withColumn("_candidate", F.when(~F.col("_is_probe"), F.struct(*candidates.columns)))
         .withColumn("earlier", F.expr("lag(_candidate) IGNORE NULLS").over(in_slice))
         .withColumn("later", F.expr("lead(_candidate) IGNORE NULLS").over(in_slice))
@@ -82,10 +85,7 @@ def with_nearest(
 
 def _in_slices(frame: DataFrame, columns: Sequence[Column]) -> DataFrame:
     """Number the slices. Their borders are sampled, so materialize before using them twice."""
-    sliced = frame.repartitionByRange(*columns).withColumn("_slice", F.spark_partition_id())
-    # Left to itself, a window would hash the slice numbers and put several slices in one task.
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return sliced.repartitionById(partitions, "_slice")
+    return frame.repartitionByRange(*columns).withColumn("_slice", F.spark_partition_id())
 
 
 def _count_per_slice(sliced: DataFrame, column: str) -> list[int]:

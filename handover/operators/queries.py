@@ -16,12 +16,12 @@ from handover.storage.scratch import materialize
 
 def filter_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """The technical and unclassified failures."""
-    return rows.failed(Tables(spark, data_dir).transfers)
+    return rows.flatten(rows.failed(Tables(spark, data_dir).transfers))
 
 
 def filter_received(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers whose record arrived."""
-    return rows.received(Tables(spark, data_dir).transfers)
+    return rows.flatten(_received(spark, data_dir))
 
 
 def hour_label(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +97,7 @@ def count_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def totals_by_practice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per requesting practice, the records received and how soon they were integrated."""
     counts = aggregates.named(aggregates.integration_counts())
-    return filter_received(spark, data_dir).groupBy(REQUESTER).agg(*counts)
+    return _received(spark, data_dir).groupBy(REQUESTER).agg(*counts)
 
 
 def percentage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +108,7 @@ def percentage_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_seen_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The name and location under which each practice first received a record."""
-    return aggregates.first_seen(filter_received(spark, data_dir), REQUESTER, REQUESTER_ATTRIBUTES)
+    return aggregates.first_seen(_received(spark, data_dir), REQUESTER, REQUESTER_ATTRIBUTES)
 
 
 def failure_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +116,9 @@ def failure_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return aggregates.failure_metrics(Tables(spark, data_dir).transfers)
 
 
+def _received(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rows.received(Tables(spark, data_dir).transfers)
+
+
 def _transfers(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     return Tables(spark, data_dir).transfers.select("source_row", *columns)

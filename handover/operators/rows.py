@@ -68,6 +68,11 @@ def with_indicators(frame: DataFrame, conditions: Mapping[str, Column]) -> DataF
     )
 
 
+def flatten(transfers: DataFrame) -> DataFrame:
+    """Turn the code lists into JSON text like `[30,null,6]`, for outputs that can't hold lists."""
+    return transfers.withColumns({codes: F.to_json(codes) for codes in model.CODE_LISTS})
+
+
 def select_as(frame: DataFrame, names: Mapping[str, str]) -> DataFrame:
     """Keep the given columns, in that order, under their new names."""
     return frame.select(*names).toDF(*names.values())

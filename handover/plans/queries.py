@@ -26,7 +26,8 @@ def filter_custom_window(
     spark: SparkSession, data_dir: str, window: ReportWindow = CUSTOM_WINDOW
 ) -> DataFrame:
     """The settled transfers that were filed within a window."""
-    return rows.filed_between(Tables(spark, data_dir).transfers, window.start_date, window.end_date)
+    transfers = Tables(spark, data_dir).transfers
+    return rows.flatten(rows.filed_between(transfers, window.start_date, window.end_date))
 
 
 def filter_trailing_days(
@@ -87,11 +88,16 @@ def resolve_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def request_failure_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The run metrics of every requested report, each over its own window and cutoff."""
     tables = Tables(spark, data_dir)
-    transfers = rows.stack_cutoffs(tables.transfers, tables.early_transfers)
-    return requests.metrics_per_request(tables.report_requests, transfers)
+    return requests.metrics_per_request(tables.report_requests, tables.all_data_sets)
 
 
 def missing_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily files that requested reports need and the store lacks."""
     tables = Tables(spark, data_dir)
     return requests.missing_files(tables.report_requests, tables.input_files)
+
+
+def outdated_report_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The requested reports that should be run again, because their input was redelivered."""
+    tables = Tables(spark, data_dir)
+    return requests.outdated_by(tables.report_requests, tables.redelivered_transfers)

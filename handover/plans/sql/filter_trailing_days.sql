@@ -1,2 +1,8 @@
 -- The 90 days that have settled by 2024-04-22.
-SELECT * FROM transfers WHERE file_date BETWEEN DATE '2024-01-09' AND DATE '2024-04-07'
+SELECT * REPLACE (
+    CAST(to_json(final_error_codes) AS VARCHAR) AS final_error_codes,
+    CAST(to_json(sender_error_codes) AS VARCHAR) AS sender_error_codes,
+    CAST(to_json(intermediate_error_codes) AS VARCHAR) AS intermediate_error_codes
+)
+FROM transfers
+WHERE file_date BETWEEN DATE '2024-01-09' AND DATE '2024-04-07'

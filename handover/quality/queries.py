@@ -24,6 +24,11 @@ def late_arrival_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.late_arrivals(Tables(spark, data_dir).transfers)
 
 
+def reconcile_report_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the totals of the four reports and their metadata differ, month by month."""
+    return audits.reconcile_reports(Tables(spark, data_dir).transfers)
+
+
 def redelivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The conversations that redelivered files add, drop or change."""
     tables = Tables(spark, data_dir)

@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from handover.model import CODE_LISTS, SOURCE_ORDER
+from handover.model import SOURCE_ORDER
+from handover.operators.rows import flatten
 from handover.sinks.csv_files import read_csv, write_csv
 from handover.sinks.location_export import export_late_integrations
 from handover.sources.tables import Tables
@@ -10,9 +11,9 @@ from handover.storage.scratch import scratch_uri
 
 
 def csv_sink(spark: SparkSession, data_dir: str, uri: str | None = None) -> DataFrame:
-    """Write the flat columns of all settled transfers as CSV, in source order."""
+    """Write all settled transfers as CSV, in source order."""
     uri = uri or scratch_uri(spark, "csv")
-    flat = Tables(spark, data_dir).transfers.drop(*CODE_LISTS)
+    flat = flatten(Tables(spark, data_dir).transfers)
     write_csv(flat, uri, {column: column for column in flat.columns}, SOURCE_ORDER)
     return read_csv(spark, [uri], flat.schema)
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from handover.model import SETTLED_CUTOFF
-from handover.operators.rows import stack_cutoffs
+from handover.operators.rows import flatten
 from handover.sources.completeness import absent_files, days_between
 from handover.sources.daily_files import DailyFiles
 from handover.sources.inventory import describe_days
@@ -17,13 +17,12 @@ from handover.storage.scratch import scratch_uri
 
 def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     """The settled transfers, checked against the declared schema."""
-    return Tables(spark, data_dir).transfers
+    return flatten(Tables(spark, data_dir).transfers)
 
 
 def union_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily files of every cutoff as one table, repeats included."""
-    tables = Tables(spark, data_dir)
-    return stack_cutoffs(tables.transfers, tables.early_transfers)
+    return flatten(Tables(spark, data_dir).all_data_sets)
 
 
 def scan_daily_partitions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -31,13 +30,13 @@ def scan_daily_partitions(spark: SparkSession, data_dir: str, root: str | None =
     files = DailyFiles(spark, root or scratch_uri(spark, "daily-files"))
     settled = Tables(spark, data_dir).data_set(SETTLED_CUTOFF)
     dates = [day.file_date for day in files.write(settled)]
-    return files.scan(SETTLED_CUTOFF, dates).drop("source_row")
+    return flatten(files.scan(SETTLED_CUTOFF, dates)).drop("source_row")
 
 
 def store_daily_files(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store every data set as daily files, and describe each day from what was stored."""
     files = DailyFiles(spark, root or scratch_uri(spark, "daily-files"))
-    everything = union_partitions(spark, data_dir)
+    everything = Tables(spark, data_dir).all_data_sets
     scans = [
         files.scan(cutoff, [day.file_date for day in days]).withColumn("cutoff_days", F.lit(cutoff))
         for cutoff, days in groupby(files.write(everything), lambda day: day.cutoff_days)
@@ -47,7 +46,8 @@ def store_daily_files(spark: SparkSession, data_dir: str, root: str | None = Non
 
 def missing_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days between each data set's first and last rows for which the store lists no file."""
-    spans = union_partitions(spark, data_dir).groupBy("cutoff_days")
+    tables = Tables(spark, data_dir)
+    spans = tables.all_data_sets.groupBy("cutoff_days")
     dates = days_between(F.min("file_date"), F.date_add(F.max("file_date"), 1)).alias("dates")
     needed = spans.agg(dates).select("cutoff_days", F.explode("dates").alias("file_date"))
-    return absent_files(needed, Tables(spark, data_dir).input_files)
+    return absent_files(needed, tables.input_files)

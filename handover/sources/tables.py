@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from handover import model
 from handover.operators.code_book import CodeBook
+from handover.operators.rows import stack_cutoffs
 from handover.sources.parquet import read_parquet
 
 
@@ -48,6 +49,11 @@ class Tables:
         """The wording in the `error_codes` table."""
         return CodeBook.from_table(self._read("error_codes", model.ERROR_CODES_SCHEMA))
 
+    @property
+    def all_data_sets(self) -> DataFrame:
+        """The settled and the early transfers together, with `cutoff_days`."""
+        return stack_cutoffs(self.transfers, self.early_transfers)
+
     def data_set(self, cutoff_days: int) -> DataFrame:
         """The transfers as seen after one cutoff, settled or early, with `cutoff_days`."""
         if cutoff_days == model.SETTLED_CUTOFF:

@@ -1,12 +1,14 @@
 """Parquet tables that a job updates load by load, exactly once.
 
 A load writes new folders and changes no old ones. It takes effect when a small commit file, which
-names the current folders and the loads applied so far, is moved into place. A stop before that
+names the current folders and what has been applied so far, is moved into place. A stop before that
 leaves the earlier state readable, and a repeat after it is recognised. Use one writer per store.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,10 +16,20 @@ from pyspark.sql.types import StructType
 
 from handover.storage.folder import Folder, unique_name
 
-_COMMITS = "commits"
 _DATA = "data"
 
 
+@dataclass
+class _Commit:
+    """The whole state of a store after one load."""
+
+    number: int = 0
+    load_ids: list[str] = field(default_factory=list)
+    notes: dict[str, Any] = field(default_factory=dict)
+    folders: dict[str, list[str]] = field(default_factory=dict)
+    schemas: dict[str, dict] = field(default_factory=dict)
+
+
 class TableStore:
     """Named tables below one root that always change together."""
 
@@ -25,68 +37,76 @@ class TableStore:
         self.spark = spark
         self.folder = Folder(spark, root)
 
+    @property
+    def notes(self) -> dict[str, Any]:
+        """Small values that loads have committed along with the tables."""
+        return self._latest_commit().notes
+
     def has_applied(self, load_id: str) -> bool:
         """Whether a load with this id has been committed."""
-        return load_id in self._latest_commit()["loads"]
+        return load_id in self._latest_commit().load_ids
 
     def read(self, name: str) -> DataFrame:
         """The committed rows of a table."""
-        tables = self._latest_commit()["tables"]
-        if name not in tables:
+        commit = self._latest_commit()
+        if name not in commit.folders:
             raise LookupError(f"no table {name!r} has been committed to {self.folder.root}")
-        return self.scan(tables[name]["folders"], StructType.fromJson(tables[name]["schema"]))
+        return self.scan(commit.folders[name], StructType.fromJson(commit.schemas[name]))
 
     def scan(self, keys: list[str], schema: StructType) -> DataFrame:
         """The rows in some of the store's folders."""
         return self.spark.read.schema(schema).parquet(*map(self.folder.uri, keys))
 
     @contextmanager
-    def load(self, load_id: str) -> Iterator["Load"]:
+    def load(self, load_id: str | None = None) -> Iterator["Load"]:
         """Gather changes, and commit them together if the block ends without an error."""
         commit = self._latest_commit()
-        if load_id in commit["loads"]:
+        if load_id in commit.load_ids:
             raise ValueError(f"load {load_id!r} has already been applied")
+        if load_id is not None:
+            commit.load_ids.append(load_id)
+        commit.number += 1
         with self.folder.staging() as staging:
-            load = Load(self, commit, staging)
-            yield load
-            commit["loads"].append(load_id)
-            self._commit(commit, staging)
+            yield Load(self, commit, staging)
+            self.folder.write_json(f"{staging}/commit.json", asdict(commit))
+            self.folder.move(f"{staging}/commit.json", _commit_key(commit.number))
 
     def compact(self, name: str) -> None:
         """Rewrite a table that many loads have appended to as one folder of larger files."""
-        with self.load(f"compaction-{unique_name()}") as load:
+        with self.load() as load:
             load.replace(name, self.read(name))
 
     def obsolete_folders(self) -> list[str]:
         """Addresses of data that the latest commit no longer uses, for a retention job."""
-        tables = self._latest_commit()["tables"].values()
-        current = {key for table in tables for key in table["folders"]}
+        current = {key for keys in self._latest_commit().folders.values() for key in keys}
         return sorted(map(self.folder.uri, set(self.folder.children(_DATA)) - current))
 
-    def _latest_commit(self) -> dict[str, Any]:
-        latest = max(self.folder.children(_COMMITS), default=None)
-        return self.folder.read_json(latest) if latest else {"loads": [], "tables": {}, "notes": {}}
+    def _latest_commit(self) -> _Commit:
+        """Commits are numbered from 1 without gaps, so the last is found without listing them."""
 
-    def _commit(self, commit: dict[str, Any], staging: str) -> None:
-        self.folder.write_json(f"{staging}/commit.json", commit)
-        self.folder.move(f"{staging}/commit.json", f"{_COMMITS}/{len(commit['loads']):010d}.json")
+        def is_free(number: int) -> bool:
+            return not self.folder.exists(_commit_key(number))
+
+        beyond = 1
+        while not is_free(beyond):
+            beyond *= 2
+        latest = bisect_left(range(1, beyond), True, key=is_free)
+        return _Commit(**self.folder.read_json(_commit_key(latest))) if latest else _Commit()
 
 
 class Load:
     """Changes to a store that are not committed yet. Reads see the changes made so far."""
 
-    def __init__(self, store: TableStore, commit: dict[str, Any], staging: str):
+    def __init__(self, store: TableStore, commit: _Commit, staging: str):
         self._store = store
-        self._tables = commit["tables"]
+        self._commit = commit
         self._staging = staging
-        self.notes: dict[str, Any] = commit["notes"]
+        self.notes = commit.notes
 
     def read(self, name: str, like: DataFrame) -> DataFrame:
-        """A table's rows. Before its first load it is empty, with the columns of `like`."""
-        if name not in self._tables:
-            return like.limit(0)
-        table = self._tables[name]
-        return self._store.scan(table["folders"], StructType.fromJson(table["schema"]))
+        """A table's rows in the columns of `like`. Before its first load there are none."""
+        folders = self._commit.folders.get(name)
+        return self._store.scan(folders, like.schema) if folders else like.limit(0)
 
     def stage(self, rows: DataFrame) -> DataFrame:
         """Compute rows that the load needs more than once. They last until it ends."""
@@ -94,18 +114,20 @@ class Load:
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole content of a table, and return them as written."""
-        return self._add(name, rows, kept=[])
+        self._commit.folders.pop(name, None)
+        return self.append(name, rows)
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add `rows` to a table without rewriting it, and return them as written."""
-        return self._add(name, rows, kept=self._tables.get(name, {}).get("folders", []))
-
-    def _add(self, name: str, rows: DataFrame, kept: list[str]) -> DataFrame:
         key = f"{_DATA}/{name}-{unique_name()}"
-        written = self._write(key, rows)
-        self._tables[name] = {"schema": rows.schema.jsonValue(), "folders": [*kept, key]}
-        return written
+        self._commit.folders.setdefault(name, []).append(key)
+        self._commit.schemas[name] = rows.schema.jsonValue()
+        return self._write(key, rows)
 
     def _write(self, key: str, rows: DataFrame) -> DataFrame:
         rows.write.parquet(self._store.folder.uri(key))
         return self._store.scan([key], rows.schema)
+
+
+def _commit_key(number: int) -> str:
+    return f"commits/{number:010d}.json"

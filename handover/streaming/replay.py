@@ -13,6 +13,9 @@ from handover.storage.scratch import scratch_uri
 
 BATCHES = 3
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_ROWS_PER_PARTITION = 1_000_000
+
 
 def file_stream(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below a folder."""
@@ -31,19 +34,20 @@ def replay(
 
     Each stretch is moved into the streams' folders in turn, and the job is restarted to catch up.
     """
-    spark = tables[0].sparkSession
-    folder = Folder(spark, scratch_uri(spark, "replay"))
     dates = reduce(DataFrame.union, (table.select("file_date") for table in tables))
-    first, last = dates.agg(F.min("file_date"), F.max("file_date")).first()
-    days = (last - first).days + 1 if first else 1
-    stretch = F.floor(F.date_diff("file_date", F.lit(first)) * batches / days)
+    rows, first, last = dates.agg(F.count("*"), F.min("file_date"), F.max("file_date")).first()
+    spark = _session_sized_for(dates.sparkSession, rows)
+    folder = Folder(spark, scratch_uri(dates.sparkSession, "replay"))
 
     streams = []
     for number, table in enumerate(tables):
         held = folder.uri(f"held/{number}")
-        if first:
-            table.withColumn("stretch", stretch).write.partitionBy("stretch").parquet(held)
+        if rows:
+            day_no, days = F.date_diff("file_date", F.lit(first)), (last - first).days + 1
+            stretches = table.withColumn("stretch", F.floor(day_no * batches / days))
+            stretches.write.partitionBy("stretch").parquet(held)
         else:
+            # An empty file still makes a batch, in which the job creates its empty tables.
             table.write.parquet(f"{held}/stretch=0")
         folder.make(f"arrived/{number}")
         streams.append(file_stream(spark, folder.uri(f"arrived/{number}"), table.schema))
@@ -54,3 +58,17 @@ def replay(
             if folder.exists(f"held/{number}/stretch={batch}"):
                 folder.move(f"held/{number}/stretch={batch}", f"arrived/{number}/{batch}")
         catch_up(writer)
+
+
+def _session_sized_for(spark: SparkSession, rows: int) -> SparkSession:
+    """A session like the caller's, with no more shuffle partitions than the rows call for.
+
+    A stateful stream saves every partition after every batch, and can't merge the small ones.
+    """
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+            session.conf.set(name, value)
+    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
+    session.conf.set(_PARTITIONS, min(needed, int(spark.conf.get(_PARTITIONS))))
+    return session

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from handover.operators.joins import replace_groups
 from handover.storage.table_store import Load, TableStore
 
+_LAST_BATCH = "last_batch"
+
 
 def into_store(
     stream: DataFrame, store: TableStore, apply: Callable[[Load, DataFrame], None]
@@ -19,12 +21,16 @@ def into_store(
     """
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        load_id = f"batch-{batch_id}"
-        if store.has_applied(load_id):
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last_query_id, last_batch_id = store.notes.get(_LAST_BATCH, (query_id, -1))
+        if query_id != last_query_id:
+            raise RuntimeError(f"checkpoint and tables disagree in {store.folder.root}")
+        if batch_id <= last_batch_id:
             # The batch must still run, so that Spark saves any aggregation state behind it.
             batch.write.format("noop").mode("append").save()
             return
-        with store.load(load_id) as load:
+        with store.load() as load:
+            load.notes[_LAST_BATCH] = query_id, batch_id
             apply(load, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(commit)

@@ -70,6 +70,13 @@ def test_a_day_with_other_columns_is_rejected_even_if_empty(files, tmp_path, alt
         files.scan(14, [MONDAY, TUESDAY])
 
 
+def test_a_day_whose_parts_have_no_order_is_rejected(files, tmp_path):
+    part = tmp_path / daily_file_key(14, MONDAY) / "some-rows.parquet"
+    write_parquet(part, arrow_table(complete([{}]), model.DAILY_FILE_SCHEMA))
+    with pytest.raises(ValueError, match="not a numbered part"):
+        files.scan(14, [MONDAY])
+
+
 def test_signed_and_unsigned_durations_can_be_mixed(files, tmp_path):
     table = arrow_table(complete([{}] * 3), model.DAILY_FILE_SCHEMA).drop_columns("sla_duration")
     unsigned = table.append_column("sla_duration", pa.array([None, 2**40, 2**64 - 1], pa.uint64()))

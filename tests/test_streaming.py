@@ -64,6 +64,14 @@ def test_a_batch_that_is_stopped_counts_exactly_once(settled, store, monkeypatch
     assert values(store.read(totals.HOURS)) == [(None, 2, 0, 0), ("2024-01-10 09:00", 3, 1, 0)]
 
 
+def test_a_stream_that_starts_over_cannot_count_its_files_twice(settled, store, tmp_path):
+    job = failures.keep_failure_bursts(settled.stream, store)
+    settled.deliver(job, TECHNICAL, TECHNICAL)
+    with pytest.raises(StreamingQueryException, match="checkpoint and tables disagree"):
+        catch_up(job.option("checkpointLocation", str(tmp_path / "fresh")))
+    assert values(store.read(failures.BURSTS), "failures") == [(2,)]
+
+
 def test_an_alert_is_withdrawn_when_late_rows_clear_it(settled, store):
     job = totals.keep_failure_rate_alerts(settled.stream, store)
     settled.deliver(job, TECHNICAL, TECHNICAL, *[{}] * 6)
