@@ -17,8 +17,7 @@ _TABLE = "conversations"
 
 def with_strength(transfers: DataFrame, settled: bool) -> DataFrame:
     """Give settled or early transfers all the `STRENGTH` columns."""
-    # Never null on either side, so streaming state has one schema whichever side a batch holds.
-    cutoff_days = F.lit(SETTLED_CUTOFF) if settled else F.coalesce("cutoff_days", F.lit(0))
+    cutoff_days = F.lit(SETTLED_CUTOFF) if settled else F.col("cutoff_days")
     return transfers.withColumns({"settled": F.lit(settled), "cutoff_days": cutoff_days})
 
 

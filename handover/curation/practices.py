@@ -45,6 +45,7 @@ class PracticeDirectory:
         for month in months:
             self._merge(f"month-{month:%Y-%m}", monthly.where(F.col("month_start") == month))
         if not months:
+            # Without any transfers there should still be an empty directory to read.
             self._merge("no-months", monthly)
 
     def read(self) -> DataFrame:

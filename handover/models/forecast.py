@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from handover.analysis.volumes import fill_hours, supplier_hours
 from handover.functions.clock import WEEK_HOURS, first_hour_of, hour_start
+from handover.operators.aggregates import sum_where
 from handover.operators.shares import overall
 from handover.storage.scratch import materialize
 
@@ -29,7 +30,7 @@ def forecast_volumes(transfers: DataFrame, start: date, weeks: int = 2) -> DataF
     past = materialize(_without_surges(counts.where(hour < first), first))
 
     weeks_seen = F.least(F.max("weeks_seen"), F.lit(_LEVEL_WEEKS))
-    recent = F.sum(F.when(hour >= first - _LEVEL_WEEKS * WEEK_HOURS, count).otherwise(0))
+    recent = sum_where(hour >= first - _LEVEL_WEEKS * WEEK_HOURS, "transfer_count")
     suppliers = past.groupBy("sending_supplier").agg(
         (recent / weeks_seen).alias("level"), F.sum(count).alias("own_total")
     )

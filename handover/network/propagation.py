@@ -10,7 +10,7 @@ from handover.storage.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
-_STEPS_PER_CUT = 5
+_STEPS_PER_CUT = 10
 _POOL = -1
 
 

@@ -71,7 +71,7 @@ class DailyReports:
             for day, metadata in self._stored_metadata(list(delivered_at)).items()
             if _DELIVERED_AT in metadata
         }
-        days = sorted(d for d, at in delivered_at.items() if d not in applied or at > applied[d])
+        days = [day for day in delivered_at if delivered_at[day] > applied.get(day, datetime.min)]
         if days:
             rows = deliveries.rows_of(redelivered.where(F.col("file_date").isin(days)), latest)
             self.files.write(rows.withColumn("cutoff_days", F.lit(self._cutoff_days)))
@@ -107,7 +107,8 @@ class DailyReports:
 
         with folder.staging() as staging:
             tasks = min(len(days), transfers.sparkSession.sparkContext.defaultParallelism)
-            hours = count_by_hour(transfers, "file_date").repartition(tasks, "file_date")
+            hours = count_by_hour(transfers, "file_date")
+            hours = hours.repartitionById(tasks, F.unix_date("file_date"))
             write_csv_per_group(hours, folder.uri(f"{staging}/days"), headings, order, "file_date")
             if len(metrics) < len(days):
                 write_csv(self._no_hours(), folder.uri(f"{staging}/header"), headings, order)

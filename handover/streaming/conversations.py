@@ -7,14 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from handover import model
 from handover.curation.latest_state import STRENGTH, with_strength
 from handover.functions.outcomes import has_status
+from handover.operators.aggregates import sums
 from handover.operators.rows import identified, technical_failures
 from handover.operators.shares import overall
 from handover.storage.table_store import Load, TableStore
-from handover.streaming.sink import into_store, upsert_into
+from handover.streaming.sink import into_store
 
 WORKLIST = "worklist"
 SETTLEMENTS = "settlements"
 
+_VIEWS = "conversation_views"
 _EARLY = "early_failures"
 _SETTLED = "settled_outcomes"
 
@@ -24,26 +26,36 @@ def keep_pending_worklist(
 ) -> DataStreamWriter:
     """Keep in `worklist` the conversations whose best-informed row still awaits integration.
 
-    A few fields are remembered for every conversation, closed ones too, so that a weaker row can't
-    reopen one. That state grows with the data: use Spark's RocksDB state store on a cluster.
+    Each batch logs its best view of each conversation, closed ones too, so that a weaker row can't
+    reopen one. The log is a table because it grows with the data, which streaming state shouldn't.
+    Only conversations that are on the list or newly seen as pending are looked up in it.
     """
-    views = with_strength(early_transfers, settled=False).unionByName(
-        with_strength(transfers, settled=True)
-    )
     pending = has_status(model.PROCESS_FAILURE) & (F.col("failure_reason") == model.NOT_INTEGRATED)
-    view = F.struct("date_requested", model.REQUESTER, "cutoff_days", pending.alias("pending"))
-    conversations = (
-        identified(views)
-        .groupBy("conversation_id")
-        .agg(F.max_by(view, F.struct(*STRENGTH)).alias("best"), F.count("*").alias("observations"))
-        .select("conversation_id", "best.*", "observations")
+    view = F.struct(*STRENGTH, "date_requested", model.REQUESTER, pending.alias("pending"))
+    views = (
+        with_strength(early_transfers, settled=False)
+        .unionByName(with_strength(transfers, settled=True))
+        .transform(identified)
+        .select("conversation_id", view.alias("view"), F.lit(1).alias("observations"))
     )
-    return upsert_into(conversations, store, WORKLIST, ["conversation_id"], keep=F.col("pending"))
+
+    def best(rows: DataFrame) -> DataFrame:
+        strongest = F.max("view").alias("view")
+        return rows.groupBy("conversation_id").agg(strongest, *sums("observations"))
+
+    def update_worklist(load: Load, batch: DataFrame) -> None:
+        arrived = load.append(_VIEWS, best(batch))
+        maybe_pending = load.read(WORKLIST, like=arrived).unionByName(arrived.where("view.pending"))
+        history = load.read(_VIEWS, like=arrived).join(maybe_pending, "conversation_id", "semi")
+        load.replace(WORKLIST, best(history).where("view.pending"))
+
+    return into_store(views, store, update_worklist)
 
 
 def read_pending_worklist(store: TableStore) -> DataFrame:
     """The records that await integration, as of the last batch."""
-    return store.read(WORKLIST).drop("pending")
+    shown = [f"view.{name}" for name in ("date_requested", model.REQUESTER, "cutoff_days")]
+    return store.read(WORKLIST).select("conversation_id", *shown, "observations")
 
 
 def keep_failure_settlements(
