@@ -5,6 +5,7 @@ import json
 import logging
 from collections.abc import Sequence
 from datetime import UTC, date, datetime
+from typing import NoReturn
 
 from pyspark.sql import SparkSession
 
@@ -13,7 +14,7 @@ from handover.plans.daily import DailyReports
 from handover.plans.job import run_reports
 from handover.plans.reports import REPORTS
 from handover.plans.settings import RunSettings
-from handover.plans.windows import ReportWindow
+from handover.plans.windows import InvalidSettingsError, ReportWindow
 
 log = logging.getLogger("handover")
 
@@ -28,19 +29,29 @@ class JsonLines(logging.Formatter):
         entry = {
             "time": datetime.fromtimestamp(record.created, UTC).isoformat(),
             "level": record.levelname,
-            "message": super().format(record),
+            "message": record.getMessage(),
         }
+        if record.exc_info:
+            entry["traceback"] = self.formatException(record.exc_info)
         return json.dumps(entry | getattr(record, "fields", {}))
 
 
+class _Parser(argparse.ArgumentParser):
+    """Raises on bad arguments, so that a misconfigured run is logged like any other failure."""
+
+    def error(self, message: str) -> NoReturn:
+        self.print_usage()
+        raise InvalidSettingsError(message)
+
+
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. An error is logged and gives 1."""
-    options = vars(_parser().parse_args(arguments))
     handler = logging.StreamHandler()
     handler.setFormatter(JsonLines())
     logging.basicConfig(handlers=[handler])
     log.setLevel(logging.INFO)
     try:
+        options = vars(_parser().parse_args(arguments))
         options.pop("command")(**options)
     except Exception as error:
         log.exception("%s", error, extra={"fields": _FAILURE})
@@ -84,7 +95,7 @@ def _parser() -> argparse.ArgumentParser:
     store.add_argument("--cutoff-days", required=True, type=int, help="which data set to read")
     store.add_argument("--build-tag", required=True, help="code version, kept in the metadata")
 
-    parser = argparse.ArgumentParser(prog="handover", description=__doc__)
+    parser = _Parser(prog="handover", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
     publish = commands.add_parser(

@@ -36,7 +36,8 @@ def with_rank(frame: DataFrame, order: Order, name: str = "sort_rank") -> DataFr
     """Add 1 plus the number of rows in the whole frame that sort strictly earlier."""
     columns = sort_columns(order)
     rank_in_slice = F.rank().over(Window.partitionBy("_slice").orderBy(*columns))
-    ranked = materialize(_in_slices(frame, columns).withColumn(name, rank_in_slice))
+    sliced = _number_slices(frame.repartitionByRange(*columns))
+    ranked = materialize(sliced.withColumn(name, rank_in_slice))
     rows_before = _per_slice(list(accumulate(_count_per_slice(ranked, "*"), initial=0)))
     return ranked.withColumn(name, rows_before + F.col(name)).drop("_slice")
 
@@ -55,10 +56,11 @@ def with_nearest(
     )
     columns = sort_columns([*on, *order, "_is_probe"])
     in_slice = Window.partitionBy("_slice").orderBy(*columns)
-    # Left to itself, the window would hash the slice numbers and put several slices in one task.
+    # One task per slice. Left alone, Spark would merge the well-compressed slices of a hot key, and
+    # the window would hash several more into the same task.
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     scanned = (
-        _in_slices(rows, columns)
+        _number_slices(rows.repartitionByRange(tasks, *columns))
         .repartitionById(tasks, "_slice")
         .withColumn("_candidate", F.when(~F.col("_is_probe"), F.struct(*candidates.columns)))
         .withColumn("earlier", F.expr("lag(_candidate) IGNORE NULLS").over(in_slice))
@@ -83,9 +85,9 @@ def with_nearest(
     )
 
 
-def _in_slices(frame: DataFrame, columns: Sequence[Column]) -> DataFrame:
-    """Number the slices. Their borders are sampled, so materialize before using them twice."""
-    return frame.repartitionByRange(*columns).withColumn("_slice", F.spark_partition_id())
+def _number_slices(ranges: DataFrame) -> DataFrame:
+    """Add `_slice`. The borders are sampled, so materialize before using the result twice."""
+    return ranges.withColumn("_slice", F.spark_partition_id())
 
 
 def _count_per_slice(sliced: DataFrame, column: str) -> list[int]:

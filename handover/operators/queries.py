@@ -11,7 +11,6 @@ from handover.model import CODE_LISTS, PATHWAY, REQUESTER, REQUESTER_ATTRIBUTES
 from handover.operators import aggregates, rows
 from handover.operators.shares import with_share
 from handover.sources.tables import Tables
-from handover.storage.scratch import materialize
 
 
 def filter_failures(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,19 +71,19 @@ def count_by_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outcome as a percentage of all transfers."""
-    counts = materialize(count_by_outcome(spark, data_dir))
+    counts = count_by_outcome(spark, data_dir)
     return with_share(counts, "number_of_transfers", "pct_of_transfers")
 
 
 def share_of_pathway(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each outcome as a percentage of its supplier pathway."""
-    counts = materialize(count_by_outcome(spark, data_dir))
+    counts = count_by_outcome(spark, data_dir)
     return with_share(counts, "number_of_transfers", "pct_of_supplier_pathway", within=PATHWAY)
 
 
 def share_of_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each technical failure outcome as a percentage of all technical failures."""
-    counts = materialize(count_by_outcome(spark, data_dir))
+    counts = count_by_outcome(spark, data_dir)
     technical = outcomes.is_technical_failure()
     return with_share(counts, "number_of_transfers", "pct_of_technical_failures", among=technical)
 

@@ -1,7 +1,8 @@
 """Each row's part of a total.
 
 Totals are aggregated and attached, not summed over a window, so no task has to hold a whole group.
-The frame is read once more for each total: pass one that is small or materialized.
+Each total reads the frame again. Spark reuses the shuffle of a frame whose only aggregate is the
+one being totalled; materialize any other that is costly.
 """
 
 from collections.abc import Sequence

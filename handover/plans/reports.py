@@ -11,7 +11,6 @@ from handover.operators import aggregates, rows
 from handover.operators.code_book import STANDARD_CODES, CodeBook
 from handover.operators.ordering import Descending, Order, sort_columns
 from handover.operators.shares import with_share
-from handover.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -45,8 +44,11 @@ class Report:
 
 
 def pathway_outcomes(transfers: DataFrame, codes: CodeBook = STANDARD_CODES) -> DataFrame:
-    """How often each outcome and set of errors occurs between each pair of suppliers."""
-    return with_outcome_shares(materialize(aggregates.count_by_outcome(transfers, codes)))
+    """How often each outcome and set of errors occurs between each pair of suppliers.
+
+    The totals behind the shares reuse the shuffle of the counts, so transfers are scanned once.
+    """
+    return codes.label_sets(with_outcome_shares(aggregates.count_by_code_sets(transfers)))
 
 
 def with_outcome_shares(counts: DataFrame) -> DataFrame:

@@ -6,6 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from handover.analysis.queries import slowest_practices_per_location
+from handover.operators.queries import (
+    count_by_outcome,
+    share_of_failures,
+    share_of_pathway,
+    share_of_total,
+)
 from handover.operators.shares import with_total
 from handover.plans import queries
 from handover.sketches.queries import failure_audit_sample
@@ -32,6 +38,20 @@ def test_the_hourly_report_reads_three_columns(spark, medium_data):
     assert "struct<conversation_id:string,date_requested:timestamp_ntz,status:string>" in plan
 
 
+@pytest.mark.parametrize(
+    "query", [queries.report_pathway_outcomes, share_of_total, share_of_pathway, share_of_failures]
+)
+def test_counts_and_their_totals_come_from_one_scan(spark, medium_data, query):
+    def bytes_read(run):
+        result = run(spark, medium_data)
+        statistics = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics()
+        before = statistics.get("file").getLong("bytesRead")
+        result.collect()
+        return statistics.get("file").getLong("bytesRead") - before
+
+    assert bytes_read(query) == bytes_read(count_by_outcome) > 0
+
+
 @pytest.mark.parametrize(
     "query, condition",
     [
