@@ -16,6 +16,9 @@ from handover.storage.scratch import materialize
 
 Factor = Sequence[str]
 
+# Fitted values are cut to this precision, so the order in which tasks add up can't change a score.
+_DECIMALS = 7
+
 
 @dataclass(frozen=True)
 class EffectsModel:
@@ -38,7 +41,7 @@ class EffectsModel:
             return self
         mean = total / rows
         variance = squares / rows - mean**2
-        model = self if self.effects else replace(self, mean=mean)
+        model = self if self.effects else replace(self, mean=round(mean, _DECIMALS))
         if variance > 0:
             noise = variance / mean if self.rate else variance
             for factor in factors:
@@ -82,4 +85,4 @@ class EffectsModel:
         scatter = F.sum(F.try_divide(residual * residual, exposure) - noise)
         spread = overall(levels, F.greatest(F.try_divide(scatter, F.sum(exposure)), F.lit(0.0)))
         shrunk = F.try_divide(residual, exposure + F.try_divide(F.lit(noise), spread))
-        return levels.select(*factor, shrunk.alias("_effect"))
+        return levels.select(*factor, F.round(shrunk, _DECIMALS).alias("_effect"))

@@ -123,9 +123,9 @@ def test_later_outcomes_change_no_prediction(
     rows = Tables(spark, awkward_data).transfers
     rewritten = F.when(F.col("file_date") >= SPLIT, changed).otherwise(F.col(outcome))
     before = by_row(predict(rows, SPLIT))[prediction]
-    after = by_row(predict(rows.withColumn(outcome, rewritten), SPLIT))[prediction]
+    after = by_row(predict(rows.withColumn(outcome, rewritten).repartition(5), SPLIT))[prediction]
     assert len(before) and np.isfinite(before).all() and (before >= 0).all()
-    assert after[before.index].to_numpy() == pytest.approx(before.to_numpy(), rel=1e-9)
+    assert after[before.index].equals(before)
 
 
 def test_later_requests_change_no_forecast(spark, awkward_data):
