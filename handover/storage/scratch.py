@@ -28,6 +28,18 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(uri)
 
 
+def checkpoint(frame: DataFrame) -> DataFrame:
+    """Compute a frame now, as a reliable checkpoint in the shared folder, and read that instead.
+
+    It suits the steps of a loop. With `spark.cleaner.referenceTracking.cleanCheckpoints` on, Spark
+    removes the files once nothing refers to them.
+    """
+    context = frame.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(_shared_folder(frame.sparkSession))
+    return frame.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
