@@ -54,6 +54,36 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     return join_groups(salted, copies, [key, salt], "left").drop(salt)
 
 
+def bounded_sample(rows: DataFrame, key: str, size: int, total: int | None = None) -> DataFrame:
+    """The `size` rows whose `key` has the lowest hash, in that order; or all, if there are fewer.
+
+    The rows are thinned out first, so that the merge doesn't get `size` of them from every task.
+    That takes their `total`, which is counted unless it is given.
+    """
+    share = (2 * size + 100) / max(rows.count() if total is None else total, 1)
+    return rows.where(lot(key) < share).orderBy(lot(key), key).limit(size)
+
+
+def lot(key: str) -> Column:
+    """A number from 0 to 1 that looks random, but is always the same for one value of `key`."""
+    return F.shiftrightunsigned(F.xxhash64(key), 11) / float(2**53)
+
+
+def within_bytes(sample: DataFrame, key: str, text: str, max_bytes: int) -> DataFrame:
+    """The whole rows of a bounded sample that fit in `max_bytes` of `text`, taken by their lots.
+
+    The sample is read twice, so pass one that is stored.
+    """
+    sizes = sample.groupBy(lot(key)).agg(F.sum(F.octet_length(or_empty(text)))).collect()
+    too_much = []
+    for drawn, size in sorted(sizes):
+        if size > max_bytes:
+            too_much.append(drawn)
+        else:
+            max_bytes -= size
+    return sample.where(~lot(key).isin(too_much))
+
+
 def checkpoint_and_free_shuffles(frame: DataFrame) -> DataFrame:
     """Checkpoint a frame to the shared folder, and have Spark drop the shuffles that led to it.
 

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from handover.llm.bit_votes import as_hex
 from handover.llm.frames import or_empty, read_table
+from handover.llm.main_text import extract_main_text, fit_weights, label_by_markup
 from handover.llm.mixing import mix_sources, repetition_rates
 from handover.llm.near_duplicates import near_duplicate_classes
 from handover.llm.packing import pack_best_fit
+from handover.llm.posting_index import nearest_neighbours
 from handover.llm.repeated_passages import find_repeats, kept_bytes
 from handover.llm.tokens import token_pieces, tokenizer_file
+from handover.llm.toxicity import DEFAULT_THRESHOLD, is_held_out, judge_toxicity
 from handover.llm.web_archives import read_archives, resolve_revisits, write_archives
 from handover.storage.scratch import scratch_uri
 
@@ -29,6 +32,29 @@ def source_mixing(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix_sources(documents, repetition_rates(documents))
 
 
+def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, by weights learnt from the pages that mark their article."""
+    pages = read_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_weights(label_by_markup(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learnt from four fifths of the labels.
+
+    `predicted` cuts the scores at one half, and `rejected` at the threshold of the language.
+    """
+    labels = read_table(spark, data_dir, "labels").where(~is_held_out())
+    return judge_toxicity(read_table(spark, data_dir, "documents"), labels).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= DEFAULT_THRESHOLD).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when strings of 50 bytes that earlier ones have are removed."""
     no_bytes = F.lit(0).cast("long")
@@ -41,6 +67,12 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def approximate_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for each one whose id is divisible by 20."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
 def warc_revisits(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write the pages as deduplicated archives, and describe each from what is read back."""
     root = root or scratch_uri(spark, "archives")

@@ -24,7 +24,13 @@ from pyspark.sql import functions as F
 
 from handover.llm.arrays import run_bounds
 from handover.llm.fragments import Fragmenter
-from handover.llm.frames import checkpoint_and_free_shuffles, or_empty, shuffle_partitions
+from handover.llm.frames import (
+    all_columns,
+    checkpoint_and_free_shuffles,
+    or_empty,
+    shuffle_partitions,
+    unused_name,
+)
 from handover.llm.suffix_array import sort_suffixes
 from handover.storage.scratch import materialize
 
@@ -104,9 +110,17 @@ def kept_bytes(whole_characters: bool = False) -> Column:
 
 
 def remove_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
-    """The documents with the spans of `find_repeats` cut out of `text`. Null stays null."""
+    """The documents, in their own columns, with the spans of `find_repeats` cut out of `text`.
+
+    Characters are kept whole. A document that loses all its text is dropped, while a null or empty
+    text stays as it is.
+    """
+    own = unused_name(documents, "own_repeats")
+    marked = find_repeats(documents.withColumnRenamed("repeats", own), min_bytes)
+    covers_all = F.exists("repeats", lambda s: (s.start == 0) & (s.end >= F.octet_length("text")))
     shorter = F.when(F.col("text").isNotNull(), kept_bytes(whole_characters=True).cast("string"))
-    return find_repeats(documents, min_bytes).withColumn("text", shorter)
+    left = marked.where(~covers_all.eqNullSafe(True)).withColumn("text", shorter)
+    return left.drop("repeats").withColumnRenamed(own, "repeats").select(*all_columns(documents))
 
 
 @dataclass(frozen=True)

@@ -19,6 +19,12 @@ def prose(rng: random.Random, count: int) -> str:
     return " ".join(words(rng, count))
 
 
+def insulting(rng: random.Random, count: int) -> str:
+    """Prose with a few forms of an invented insult in it."""
+    mixed = words(rng, count) + [f"grumx{ending}" for ending in words(rng, 3)]
+    return " ".join(rng.sample(mixed, len(mixed)))
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]) -> DataFrame:
     return spark.createDataFrame(list(rows), "doc_id long, text string")
 
