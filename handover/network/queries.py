@@ -1,26 +1,36 @@
 """Network analyses of the settled transfers of a data folder."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from handover.network import practices
 from handover.sources.tables import Tables
+from handover.storage.scratch import keep_only_result
 
 
 def failure_linked_practice_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Practices tied together by repeated failures, so that a shared fault is looked into once."""
-    return practices.failure_linked_groups(Tables(spark, data_dir).transfers)
+    return _analyse(spark, data_dir, practices.failure_linked_groups)
 
 
 def practice_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly the flow of records leads to each practice."""
-    return practices.flow_rank(Tables(spark, data_dir).transfers)
+    return _analyse(spark, data_dir, practices.flow_rank)
 
 
 def practice_exchange_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The community that each practice really exchanges records with, beside its location."""
-    return practices.exchange_communities(Tables(spark, data_dir).transfers)
+    return _analyse(spark, data_dir, practices.exchange_communities)
 
 
 def failure_side_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each practice's own part in technical failures, apart from that of its partners."""
-    return practices.side_attribution(Tables(spark, data_dir).transfers)
+    return _analyse(spark, data_dir, practices.side_attribution)
+
+
+def _analyse(
+    spark: SparkSession, data_dir: str, analysis: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Run an iterative analysis, and release the tables that its steps wrote."""
+    return keep_only_result(spark, lambda: analysis(Tables(spark, data_dir).transfers))

@@ -1,19 +1,38 @@
 """Intermediate results, kept where every executor can reach them."""
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from tempfile import TemporaryDirectory
 
 from pyspark.sql import DataFrame, SparkSession
 
-from handover.storage.folder import unique_name
+from handover.storage.folder import Folder, unique_name
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def scratch_uri(spark: SparkSession, purpose: str) -> str:
     """A new, unused address inside the cluster's shared checkpoint folder."""
-    application = spark.sparkContext.applicationId
-    return f"{_shared_folder(spark)}/handover-{application}/{purpose}-{unique_name()}"
+    return f"{_short_lived_folder.get() or _application_folder(spark)}/{purpose}-{unique_name()}"
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, whatever this thread has put in the scratch folder during it.
+
+    Frames that were made in the block can't be used afterwards.
+    """
+    folder = Folder(spark, _application_folder(spark))
+    with folder.staging() as own:
+        token = _short_lived_folder.set(folder.uri(own))
+        try:
+            yield
+        finally:
+            _short_lived_folder.reset(token)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -22,17 +41,21 @@ def materialize(frame: DataFrame) -> DataFrame:
     Use it where a result feeds several branches or iterations. The input is scanned once, the
     result outlives any executor, and Spark plans later joins from its true size.
     """
-    spark = frame.sparkSession
-    uri = scratch_uri(spark, "step")
-    frame.write.parquet(uri)
-    return spark.read.schema(frame.schema).parquet(uri)
+    return _write_and_read(frame, scratch_uri(frame.sparkSession, "step"))
+
+
+def keep_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what a job of many steps returns, and remove its other tables."""
+    uri = scratch_uri(spark, "result")
+    with short_lived_scratch(spark):
+        return _write_and_read(compute(), uri)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute a frame now, as a reliable checkpoint in the shared folder, and read that instead.
 
-    It suits the steps of a loop. With `spark.cleaner.referenceTracking.cleanCheckpoints` on, Spark
-    removes the files once nothing refers to them.
+    With `spark.cleaner.referenceTracking.cleanCheckpoints` on, Spark removes the files once nothing
+    refers to them.
     """
     context = frame.sparkSession.sparkContext
     if not context.getCheckpointDir():
@@ -40,6 +63,15 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def _write_and_read(frame: DataFrame, uri: str) -> DataFrame:
+    frame.write.parquet(uri)
+    return frame.sparkSession.read.schema(frame.schema).parquet(uri)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{_shared_folder(spark)}/handover-{spark.sparkContext.applicationId}"
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

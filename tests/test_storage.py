@@ -1,11 +1,17 @@
 """Moving output into place, the table store, and the shared scratch folder."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from handover.storage.folder import Folder
-from handover.storage.scratch import SHARED_FOLDER_SETTING, materialize, scratch_uri
+from handover.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    keep_only_result,
+    materialize,
+    scratch_uri,
+)
 from handover.storage.table_store import TableStore
 from tests.builders import values
 
@@ -20,6 +26,19 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert all(shared in file for file in materialize(spark.range(3)).inputFiles())
 
 
+def test_a_job_releases_its_own_steps_and_nothing_else(spark):
+    steps = [materialize(spark.range(3))]
+
+    def job():
+        steps.append(materialize(steps[0].selectExpr("id * 2 AS id")))
+        return steps[1]
+
+    result = keep_only_result(spark, job)
+    files = [Path(step.inputFiles()[0].removeprefix("file:")) for step in steps]
+    assert [file.exists() for file in files] == [True, False]
+    assert values(result) == [(0,), (2,), (4,)]
+
+
 def test_only_a_single_machine_may_use_a_temporary_folder():
     assert scratch_uri(session_without_shared_folder("local[2]"), "x").startswith("file:///")
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
