@@ -1,7 +1,7 @@
 """Putting error codes into words."""
 
-from abc import ABC, abstractmethod
 from collections.abc import Mapping
+from dataclasses import dataclass
 from itertools import chain
 
 from pyspark.sql import Column, DataFrame
@@ -9,28 +9,31 @@ from pyspark.sql import functions as F
 
 from handover.functions.codes import LABEL_SEPARATOR, code_label, code_set, or_unknown
 from handover.model import CODE_LABELS, ERROR_DESCRIPTIONS
-from handover.storage.scratch import materialize
 
-MAX_INLINE_CODES = 500
+MAX_CODES = 2000
 
 
-class CodeBook(ABC):
-    """A dictionary of error codes. Use `STANDARD_CODES`, or `from_table` for other wording."""
+@dataclass(frozen=True)
+class CodeBook:
+    """A dictionary of error codes, carried in the plan as a map so that it costs no join.
 
-    @staticmethod
-    def from_table(error_codes: DataFrame, max_inline: int = MAX_INLINE_CODES) -> "CodeBook":
-        """Read unique `code`s and their `description`s.
+    Use `STANDARD_CODES`, or `from_table` for other wording.
+    """
 
-        A small table becomes a literal in the plan and costs no join. A larger one is joined.
-        """
-        entries = error_codes.select("code", "description")
-        head = entries.take(max_inline + 1)
-        return InlineCodeBook(dict(head)) if len(head) <= max_inline else JoinedCodeBook(entries)
+    descriptions: Mapping[int, str]
+
+    @classmethod
+    def from_table(cls, error_codes: DataFrame, max_codes: int = MAX_CODES) -> "CodeBook":
+        """Read unique `code`s and their `description`s. More than `max_codes` are an error."""
+        entries = error_codes.select("code", "description").take(max_codes + 1)
+        if len(entries) > max_codes:
+            raise ValueError(f"the table of error codes has more than {max_codes} rows")
+        return cls(dict(entries))
 
     def describe(self, frame: DataFrame, code: str = "code") -> DataFrame:
         """Add a code's `description` and whether it `is_known`. A null code gets no description."""
-        description = F.col("description")
-        return self._look_up(frame, code).withColumns(
+        description = F.try_element_at(self._map(), F.col(code))
+        return frame.withColumns(
             {
                 "description": F.when(F.isnotnull(code), or_unknown(description)),
                 "is_known": description.isNotNull(),
@@ -45,26 +48,8 @@ class CodeBook(ABC):
         sets = frame.withColumns({codes: code_set(F.col(codes)) for codes in labels})
         return self.label_sets(sets, labels)
 
-    @abstractmethod
     def label_sets(self, frame: DataFrame, labels: Mapping[str, str] = CODE_LABELS) -> DataFrame:
         """`label` for lists that have already been through `code_set`."""
-
-    @abstractmethod
-    def flag_unlisted(self, frame: DataFrame, codes: Column, name: str) -> DataFrame:
-        """Add a column that says whether a `code_set` has a code that the book lacks."""
-
-    @abstractmethod
-    def _look_up(self, frame: DataFrame, code: str) -> DataFrame:
-        """Add `description`, which is null for a code that isn't listed."""
-
-
-class InlineCodeBook(CodeBook):
-    """A few codes, carried in the plan as a map."""
-
-    def __init__(self, descriptions: Mapping[int, str]):
-        self._descriptions = descriptions
-
-    def label_sets(self, frame: DataFrame, labels: Mapping[str, str] = CODE_LABELS) -> DataFrame:
         wording = self._map()
 
         def in_words(code: Column) -> Column:
@@ -76,51 +61,14 @@ class InlineCodeBook(CodeBook):
         return labelled.withColumnsRenamed(dict(labels))
 
     def flag_unlisted(self, frame: DataFrame, codes: Column, name: str) -> DataFrame:
+        """Add a column that says whether a `code_set` has a code that the book lacks."""
         unlisted = F.array_except(name, F.map_keys(self._map()))
         flag = (F.array_size(name) > 0) & (F.array_size(unlisted) > 0)
         return frame.withColumn(name, codes).withColumn(name, flag)
 
-    def _look_up(self, frame: DataFrame, code: str) -> DataFrame:
-        return frame.withColumn("description", F.try_element_at(self._map(), F.col(code)))
-
     def _map(self) -> Column:
-        entries = map(F.lit, chain.from_iterable(self._descriptions.items()))
+        entries = map(F.lit, chain.from_iterable(self.descriptions.items()))
         return F.create_map(*entries).cast("map<bigint,string>")
 
 
-class JoinedCodeBook(CodeBook):
-    """Any number of codes. Each distinct set of codes is put into words once and joined back."""
-
-    def __init__(self, entries: DataFrame):
-        self._entries = entries
-
-    def label_sets(self, frame: DataFrame, labels: Mapping[str, str] = CODE_LABELS) -> DataFrame:
-        members = self._members(frame.select(F.explode(F.array(*labels)).alias("_set")))
-        member = F.struct("code", code_label(F.col("code"), F.col("description")).alias("words"))
-        in_order = F.sort_array(F.collect_list(member))["words"]
-        wording = materialize(
-            members.groupBy("_set").agg(F.array_join(in_order, LABEL_SEPARATOR).alias("_label"))
-        )
-        for codes in labels:
-            label = F.when(F.isnotnull(codes), F.coalesce("_label", F.lit("")))
-            joined = frame.join(wording, F.col(codes) == F.col("_set"), "left")
-            frame = joined.withColumn(codes, label).drop("_set", "_label")
-        return frame.withColumnsRenamed(dict(labels))
-
-    def flag_unlisted(self, frame: DataFrame, codes: Column, name: str) -> DataFrame:
-        members = self._members(frame.select(codes.alias("_set")))
-        flagged = materialize(members.where(F.isnull("description")).select("_set").distinct())
-        joined = frame.join(flagged, codes == F.col("_set"), "left")
-        return joined.withColumn(name, F.isnotnull("_set")).drop("_set")
-
-    def _members(self, sets: DataFrame) -> DataFrame:
-        """One row for each code of each distinct `_set`, with its description."""
-        members = sets.distinct().select("_set", F.explode("_set").alias("code"))
-        return self._look_up(members, "code")
-
-    def _look_up(self, frame: DataFrame, code: str) -> DataFrame:
-        entries = self._entries.withColumnRenamed("code", "_listed")
-        return frame.join(entries, F.col(code) == F.col("_listed"), "left").drop("_listed")
-
-
-STANDARD_CODES = InlineCodeBook(ERROR_DESCRIPTIONS)
+STANDARD_CODES = CodeBook(ERROR_DESCRIPTIONS)

@@ -50,18 +50,14 @@ def with_nearest(
     A candidate must equal the probe in the `on` columns, where null matches nothing. `earlier` is
     the last one at or before the probe in `order`, and `later` the first one strictly after it.
     Either is null if there is none. `order` should tell the candidates of one key apart.
+
+    Probes with a null in `on` or `order`, and candidates whose key no probe has, are never sorted.
     """
-    rows = probes.withColumn("_is_probe", F.lit(True)).unionByName(
-        candidates.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
-    )
-    columns = sort_columns([*on, *order, "_is_probe"])
-    in_slice = Window.partitionBy("_slice").orderBy(*columns)
-    # One task per slice. Left alone, Spark would merge the well-compressed slices of a hot key, and
-    # the window would hash several more into the same task.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    probes = materialize(probes)
+    can_match = reduce(and_, map(F.isnotnull, [*on, *order]))
+    in_slice = Window.partitionBy("_slice").orderBy(*sort_columns([*on, *order, "_is_probe"]))
     scanned = (
-        _number_slices(rows.repartitionByRange(tasks, *columns))
-        .repartitionById(tasks, "_slice")
+        slice_together(probes.where(can_match), candidates, on, order)
         .withColumn("_candidate", F.when(~F.col("_is_probe"), F.struct(*candidates.columns)))
         .withColumn("earlier", F.expr("lag(_candidate) IGNORE NULLS").over(in_slice))
         .withColumn("later", F.expr("lead(_candidate) IGNORE NULLS").over(in_slice))
@@ -82,9 +78,28 @@ def with_nearest(
         .transform(_borrow, "earlier", last_of_slice, _lenders(counts, slices))
         .transform(_borrow, "later", first_of_slice, _lenders(counts, slices[::-1]))
         .select(*probes.columns, if_same_key("earlier"), if_same_key("later"))
+        .unionByName(probes.where(~can_match), allowMissingColumns=True)
     )
 
 
+def slice_together(
+    probes: DataFrame, candidates: DataFrame, on: Sequence[str], order: Sequence[str]
+) -> DataFrame:
+    """The probes and the candidates of their keys, each `_slice` of the order in a task of its own.
+
+    Probes that tie in the order are spread by a hash of their other columns.
+    """
+    wanted = candidates.join(materialize(probes.select(*on).distinct()), list(on), "left_semi")
+    rows = probes.withColumn("_is_probe", F.lit(True)).unionByName(
+        wanted.withColumn("_is_probe", F.lit(False)), allowMissingColumns=True
+    )
+    # Left alone, Spark would merge the well-compressed slices of a hot key, and a window over
+    # `_slice` would hash several more into the same task.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranges = rows.repartitionByRange(tasks, *on, *order, "_is_probe", F.xxhash64(*probes.columns))
+    return _number_slices(ranges).repartitionById(tasks, "_slice")
+
+
 def _number_slices(ranges: DataFrame) -> DataFrame:
     """Add `_slice`. The borders are sampled, so materialize before using the result twice."""
     return ranges.withColumn("_slice", F.spark_partition_id())

@@ -13,23 +13,39 @@ from pyspark.sql import functions as F
 from handover import model
 from handover.functions.codes import code_set
 from handover.operators import aggregates, rows
-from handover.operators.code_book import STANDARD_CODES, CodeBook, JoinedCodeBook
+from handover.operators.code_book import STANDARD_CODES, CodeBook
 from handover.operators.itemsets import frequent_sets
 from handover.operators.joins import replace_groups
-from handover.operators.ordering import Descending, with_nearest, with_rank
+from handover.operators.ordering import Descending, slice_together, with_nearest, with_rank
 from handover.operators.quantiles import exact_percentiles
 from handover.operators.shares import with_share
 from tests.builders import frame, transfers, values
 
 
-@pytest.fixture(params=["inline", "joined"])
+@pytest.fixture(params=["standard", "from a table"])
 def codes(spark, request):
-    if request.param == "inline":
+    if request.param == "standard":
         return STANDARD_CODES
     entries = [{"code": c, "description": d} for c, d in model.ERROR_DESCRIPTIONS.items()]
-    book = CodeBook.from_table(frame(spark, entries, model.ERROR_CODES_SCHEMA), max_inline=5)
-    assert isinstance(book, JoinedCodeBook)
-    return book
+    return CodeBook.from_table(frame(spark, entries, model.ERROR_CODES_SCHEMA))
+
+
+def test_too_many_codes_are_refused(spark):
+    with pytest.raises(ValueError, match="more than 5 rows"):
+        CodeBook.from_table(spark.range(6).selectExpr("id AS code", "'x' AS description"), 5)
+
+
+def test_the_standard_wording_of_every_code(spark):
+    described = STANDARD_CODES.describe(spark.range(120).toDF("code")).where("is_known")
+    entries = values(described, "code", "description")
+    assert "; ".join(f"{code} {words}" for code, words in entries) == (
+        "6 Not at surgery; 7 GP2GP disabled; 9 Unexpected EHR; 10 Failed to generate; "
+        "11 Failed to integrate; 12 Duplicate EHR; 13 Config issue; 14 Req not LM compliant; "
+        "15 ABA suppressed; 17 ABA wrong patient; 18 Req malformed; 19 Unauthorised req; "
+        "20 Spine error; 21 Extract malformed; 23 Sender not LM compliant; 24 SDS lookup; "
+        "25 Timeout; 26 Filed as attachment; 28 Wrong patient; 29 LM reassembly; "
+        "30 LM general failure; 31 Missing LM; 99 Unexpected"
+    )
 
 
 def test_code_lists_become_sorted_distinct_labels(spark, codes):
@@ -133,6 +149,25 @@ def test_nearest_candidates_are_found_across_slices(spark, many_partitions, cand
     assert Counter(found) == Counter(map(nearest, probes))
 
 
+def test_probes_of_one_key_and_instant_are_spread_and_unasked_keys_left_out(spark):
+    probes = spark.range(4000).selectExpr("'hot' AS key", "5L AS at", "id")
+    candidates = spark.range(4000).selectExpr("IF(id < 100, 'hot', string(id)) AS key", "id AS at")
+    sizes = values(slice_together(probes, candidates, ["key"], ["at"]).groupBy("_slice").count())
+    assert len(sizes) == 8 and max(size for _, size in sizes) < 1000
+    assert sum(size for _, size in sizes) == 4100
+
+
+def test_status_flags_are_exact_and_null_without_a_status(spark):
+    statuses = [model.TECHNICAL_FAILURE, model.UNCLASSIFIED_FAILURE, "technical failure", None]
+    flagged = rows.with_status_flags(transfers(spark, *({"status": status} for status in statuses)))
+    assert values(flagged, "source_row", "is_technical_failure", "is_unclassified_failure") == [
+        (0, True, False),
+        (1, False, True),
+        (2, False, False),
+        (3, None, None),
+    ]
+
+
 def test_percentiles_are_exact_for_dense_tied_and_huge_values(spark, many_partitions):
     draw = Random(3)
     groups = {
