@@ -22,7 +22,6 @@ _SHARES = {
     "share_late": "integrated_late",
     "share_pending": "not_integrated_within_14_days",
 }
-_MAX_PASSES = 200
 _SETTLED_FRACTION = 0.005
 
 Centres = Sequence[Sequence[float]]
@@ -61,22 +60,22 @@ def _practice_shares(transfers: DataFrame, min_received: int) -> DataFrame:
 def _fit(points: DataFrame, size: int, clusters: int) -> tuple[Centres, Centres]:
     """Centres that assign the points, and the means of the clusters that they make.
 
-    It stops once the means would move hardly any point to another cluster.
+    It stops once the means would move hardly any point to another cluster. Every pass that
+    moves a point lowers the sum of squared distances, so it always gets there.
     """
     assignment = F.expr(f"(sort_rank - 1) * {clusters} DIV {size}")
     centres = [group.mean for group in _describe(points, assignment, assignment, F.lit(0.0))]
     previous: Centres = []
-    for _ in range(_MAX_PASSES):
+    while True:
         distances = _distances(centres)
         before, assignment = assignment, _nearest(distances)
         groups = _describe(points, assignment, before, F.array_min(distances))
         if previous and sum(group.moved for group in groups) <= _SETTLED_FRACTION * size:
-            break
+            return previous, centres
         previous, centres = centres, [group.mean for group in groups]
         if len(centres) < clusters:
             # A cluster has emptied. The point that fits its own worst starts a new one.
             previous, centres = [], [*centres, max(group.farthest for group in groups).point]
-    return previous or centres, centres
 
 
 def _describe(points: DataFrame, cluster: Column, before: Column, distance: Column) -> list[Row]:

@@ -1,14 +1,14 @@
 """A model of an overall mean and one effect per value of each factor, such as the practice.
 
-Factors are fitted in turn, each to what the earlier ones leave unexplained. Effects are shrunk
-towards nothing by an amount that is estimated from the data (empirical Bayes). So a practice with
-three transfers stays near the mean, and a factor that is mere noise drops out.
+The leading factor is fitted first, and each of the others to what that one leaves unexplained.
+Effects are shrunk towards nothing by an amount that is estimated from the data (empirical Bayes).
+So a practice with three transfers stays near the mean, and a factor that is mere noise drops out.
 """
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from handover.operators.shares import overall
@@ -24,8 +24,8 @@ _DECIMALS = 7
 class EffectsModel:
     """Effects are added to the mean or, for a `rate` from 0 to 1, scale it. Unfitted, it says 0.
 
-    `correlation` is how alike the outcomes of rows that agree in all factors are taken to be. Many
-    such rows weigh no more than `1 / correlation`, so a flood of repeats can't dominate the fit.
+    `correlation` is how alike the outcomes of the rows in one cell are taken to be. Many such rows
+    weigh no more than `1 / correlation`, so a flood of repeats can't dominate the fit.
     """
 
     rate: bool = False
@@ -36,44 +36,70 @@ class EffectsModel:
     def fit(self, training: DataFrame, target: str, factors: Sequence[Factor]) -> "EffectsModel":
         """A model that adds to this one what it learns from one scan of the training rows."""
         cells = materialize(self._cells(training, target, factors))
-        rows, total, squares = cells.groupBy().sum("rows", "total", "squares").first()
+        first_view = cells.where(F.col("factor_no") == min(len(factors) - 1, 1))
+        rows, total, squares = first_view.groupBy().sum("rows", "total", "squares").first()
         if not rows:
             return self
         mean = total / rows
         variance = squares / rows - mean**2
         model = self if self.effects else replace(self, mean=round(mean, _DECIMALS))
-        if variance > 0:
-            noise = variance / mean if self.rate else variance
-            for factor in factors:
-                effects = materialize(model._fit_factor(cells, factor, noise))
-                model = replace(model, effects=(*model.effects, (factor, effects)))
-        return model
+        if variance <= 0:
+            return model
+        noise = variance / mean if self.rate else variance
+        known = F.col("prediction") if self.effects else F.lit(model.mean)
+        first_view, cells = (each.withColumn("prediction", known) for each in (first_view, cells))
+        leading = factors[0], materialize(self._fit_factor(first_view, factors[0], noise))
+        rest = self._apply(cells, [leading], "prediction")
+        others = [
+            (factor, materialize(self._fit_factor(rest.where(f"factor_no = {n}"), factor, noise)))
+            for n, factor in enumerate(factors[1:], 1)
+        ]
+        return replace(model, effects=(*model.effects, leading, *others))
 
     def predict(self, rows: DataFrame, name: str = "prediction") -> DataFrame:
         """Add the prediction. A null or unseen value of a factor has no effect."""
-        rows = rows.withColumn(name, F.lit(self.mean))
+        return self._apply(rows.withColumn(name, F.lit(self.mean)), self.effects, name)
+
+    def _apply(
+        self, rows: DataFrame, effects: Sequence[tuple[Factor, DataFrame]], name: str
+    ) -> DataFrame:
         so_far, effect = F.col(name), F.zeroifnull("_effect")
         updated = F.least(so_far * (effect + 1), F.lit(1.0)) if self.rate else so_far + effect
-        for factor, effects in self.effects:
-            joined = rows.join(effects, list(factor), "left")
-            rows = joined.withColumn(name, updated).drop("_effect")
+        for factor, table in effects:
+            rows = rows.join(table, list(factor), "left").withColumn(name, updated).drop("_effect")
         return rows
 
     def _cells(self, training: DataFrame, target: str, factors: Sequence[Factor]) -> DataFrame:
-        """The weight, and the weighted sums of the target, of each combination of the factors."""
+        """Weighted sums for each value of each factor, within each value of the leading one.
+
+        There are about as many of these cells as factor values, however many rows there are.
+        """
         value, count = F.col(target).cast("double"), F.count("*")
         weight = count / ((count - 1) * self.correlation + 1)
         columns = dict.fromkeys(column for factor in factors for column in factor)
-        return training.groupBy(*columns).agg(
-            weight.alias("rows"),
-            (weight * F.avg(value)).alias("total"),
-            (weight * F.avg(value * value)).alias("squares"),
+
+        def view(number: int) -> Column:
+            kept = {*factors[0], *factors[number]}
+            values = (F.when(F.lit(name in kept), F.col(name)).alias(name) for name in columns)
+            return F.struct(F.lit(number).alias("factor_no"), *values)
+
+        views = F.inline(F.array(*map(view, range(1, len(factors)) or [0])))
+        return (
+            self.predict(training)
+            .select(views, target, "prediction")
+            .groupBy("factor_no", *columns)
+            .agg(
+                weight.alias("rows"),
+                (weight * F.avg(value)).alias("total"),
+                (weight * F.avg(value * value)).alias("squares"),
+                F.avg("prediction").alias("prediction"),
+            )
         )
 
     def _fit_factor(self, cells: DataFrame, factor: Factor, noise: float) -> DataFrame:
         predicted = F.col("rows") * F.col("prediction")
         levels = (
-            self.predict(cells.dropna(subset=list(factor)))
+            cells.dropna(subset=list(factor))
             .groupBy(*factor)
             .agg(
                 F.sum(F.col("total") - predicted).alias("residual"),

@@ -1,64 +1,44 @@
-"""Forecasting each sending supplier's hourly volume as a weekly level times a weekly shape."""
+"""Forecasting each sending supplier's hourly volume from the same hour of earlier weeks."""
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handover.analysis.volumes import fill_hours, supplier_hours
 from handover.functions.clock import WEEK_HOURS, first_hour_of, hour_start
-from handover.operators.aggregates import sum_where
-from handover.operators.shares import overall
 from handover.storage.scratch import materialize
 
-_LEVEL_WEEKS = 4
-_SURGE_FACTOR = 5
-# A supplier's own shape outweighs the one shared by all once it rests on this many requests.
-_SHARED_SHAPE_ROWS = 20_000
 
-
-def forecast_volumes(transfers: DataFrame, start: date, weeks: int = 2) -> DataFrame:
+def forecast_volumes(
+    transfers: DataFrame, start: date, weeks: int = 2, history_weeks: int = 8
+) -> DataFrame:
     """The forecast and the actual count of every hour from `start`, learned from earlier requests.
 
-    The level is the supplier's mean over its last four weeks. The shape is the share of each hour
-    of the week in all of its history. The forecast is the median of a Poisson count with that
-    mean, which is the value with the least absolute error.
+    The forecast is the median of that hour of the week over the last `history_weeks`, or over as
+    many of them as the supplier has been active. A median has the least absolute error, and a
+    one-off surge or outage doesn't move it.
     """
-    first, hour, count = first_hour_of(start), F.col("hour"), F.col("transfer_count")
+    first, hour, supplier = first_hour_of(start), F.col("hour"), "sending_supplier"
     slot = F.pmod(hour, WEEK_HOURS).alias("slot")
     counts = materialize(supplier_hours(transfers))
-    past = materialize(_without_surges(counts.where(hour < first), first))
-
-    weeks_seen = F.least(F.max("weeks_seen"), F.lit(_LEVEL_WEEKS))
-    recent = sum_where(hour >= first - _LEVEL_WEEKS * WEEK_HOURS, "transfer_count")
-    suppliers = past.groupBy("sending_supplier").agg(
-        (recent / weeks_seen).alias("level"), F.sum(count).alias("own_total")
+    weeks_ago = F.ceil((first - hour) / WEEK_HOURS)
+    weeks_seen = F.max(weeks_ago).alias("weeks_seen")
+    suppliers = counts.where(hour < first).groupBy(supplier).agg(weeks_seen)
+    usual = (
+        fill_hours(suppliers, counts, first - history_weeks * WEEK_HOURS, first)
+        .where(weeks_ago <= F.col("weeks_seen"))
+        .groupBy(supplier, slot)
+        .agg(F.median("transfer_count").alias("forecast_count"))
     )
-    own_slots = past.groupBy("sending_supplier", slot).agg(F.sum(count).alias("own"))
-    shared_slots = past.groupBy(slot).agg(F.sum(count).alias("shared"))
-
-    shared_shape = F.zeroifnull("shared") / overall(past, F.sum(count))
-    blended = F.zeroifnull("own") + shared_shape * _SHARED_SHAPE_ROWS
-    mean = F.col("level") * blended / (F.col("own_total") + _SHARED_SHAPE_ROWS)
     return (
         fill_hours(suppliers, counts, first, first + weeks * WEEK_HOURS)
         .select("*", slot)
-        .join(own_slots, ["sending_supplier", "slot"], "left")
-        .join(shared_slots, "slot", "left")
+        .join(usual, [supplier, "slot"])
         .select(
-            "sending_supplier",
+            supplier,
             hour_start(hour).alias("hour_start"),
-            count.alias("actual_count"),
-            F.floor(mean + 1 / 3).cast("double").alias("forecast_count"),
+            F.col("transfer_count").alias("actual_count"),
+            "forecast_count",
         )
     )
-
-
-def _without_surges(past: DataFrame, end: int) -> DataFrame:
-    """Hold each hour to a multiple of the same hour in other weeks, so one-offs aren't learned."""
-    count, supplier = F.col("transfer_count"), "sending_supplier"
-    weeks_seen = F.ceil((end - F.min("hour").over(Window.partitionBy(supplier))) / WEEK_HOURS)
-    same_slot = Window.partitionBy(supplier, F.pmod("hour", WEEK_HOURS))
-    usual = F.try_divide(F.sum(count).over(same_slot) - count, F.col("weeks_seen") - 1)
-    held = F.least(count, (usual + 1) * _SURGE_FACTOR)
-    return past.withColumn("weeks_seen", weeks_seen).withColumn("transfer_count", held)

@@ -13,7 +13,7 @@ from handover.operators.joins import join_groups
 from handover.operators.rows import identified, received, timed
 from handover.storage.scratch import materialize
 
-_RISK_MODEL = EffectsModel(rate=True, correlation=0.02)
+_RISK_MODEL = EffectsModel(rate=True, correlation=0.002)
 
 
 def failure_risk(transfers: DataFrame, split: date) -> DataFrame:
@@ -55,7 +55,8 @@ def breach_risk(transfers: DataFrame, early_transfers: DataFrame, split: date) -
         (F.col("cutoff_days") == 3) & (F.col("failure_reason") == model.NOT_INTEGRATED)
     )
     breached = F.coalesce(missed_target(), F.lit(False))
-    conversations = identified(transfers).groupBy("conversation_id")
+    ids = materialize(identified(pending).select("conversation_id").distinct())
+    conversations = transfers.join(ids, "conversation_id", "left_semi").groupBy("conversation_id")
     verdicts = conversations.agg(F.max(breached).alias("breached"))
     columns = ["source_row", "conversation_id", "file_date", REQUESTER, *PATHWAY, "breached"]
     labelled = join_groups(pending, verdicts, ["conversation_id"], "left")
