@@ -10,11 +10,15 @@ from typing import NoReturn
 from pyspark.sql import SparkSession
 
 from handover.catalog import all_queries
+from handover.model import ERROR_CODES_SCHEMA
+from handover.operators.code_book import STANDARD_CODES, CodeBook
 from handover.plans.daily import DailyReports
 from handover.plans.job import run_reports
 from handover.plans.reports import REPORTS
 from handover.plans.settings import RunSettings
 from handover.plans.windows import InvalidSettingsError, ReportWindow
+from handover.sources.parquet import read_parquet
+from handover.storage.scratch import short_lived_scratch
 
 log = logging.getLogger("handover")
 
@@ -33,7 +37,7 @@ class JsonLines(logging.Formatter):
         }
         if record.exc_info:
             entry["traceback"] = self.formatException(record.exc_info)
-        return json.dumps(entry | getattr(record, "fields", {}))
+        return json.dumps(entry | getattr(record, "fields", {}), default=str)
 
 
 class _Parser(argparse.ArgumentParser):
@@ -50,18 +54,22 @@ def main(arguments: Sequence[str] | None = None) -> int:
     handler.setFormatter(JsonLines())
     logging.basicConfig(handlers=[handler])
     log.setLevel(logging.INFO)
+    options = {}
     try:
         options = vars(_parser().parse_args(arguments))
         options.pop("command")(**options)
     except Exception as error:
-        log.exception("%s", error, extra={"fields": _FAILURE})
+        log.exception("%s", error, extra={"fields": _FAILURE | {"settings": options}})
         return 1
     return 0
 
 
-def _publish(reports: Sequence[str], **given) -> None:
-    settings = RunSettings(**given)
-    run_reports(_session(), settings, [REPORTS[name] for name in dict.fromkeys(reports)])
+def _publish(reports: Sequence[str], error_codes: str | None = None, **given) -> None:
+    settings, spark, codes = RunSettings(**given), _session(), STANDARD_CODES
+    if error_codes:
+        codes = CodeBook.from_table(read_parquet(spark, [error_codes], ERROR_CODES_SCHEMA))
+    with short_lived_scratch(spark):
+        run_reports(spark, settings, [REPORTS[name] for name in dict.fromkeys(reports)], codes)
 
 
 def _backfill(start: date, end: date, **store) -> None:
@@ -71,11 +79,13 @@ def _backfill(start: date, end: date, **store) -> None:
 
 
 def _query(name: str, data_dir: str, output: str | None) -> None:
-    result = all_queries()[name](_session(), data_dir)
-    if output:
-        result.write.parquet(output)
-    else:
-        result.show()
+    spark = _session()
+    with short_lived_scratch(spark):
+        result = all_queries()[name](spark, data_dir)
+        if output:
+            result.write.parquet(output)
+        else:
+            result.show()
 
 
 def _list() -> None:
@@ -108,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     publish.add_argument("--number-of-days", type=int, help="trailing days, before the cutoff")
     publish.add_argument("--number-of-months", type=int, help="whole months before this one")
     publish.add_argument("--run-date", type=date.fromisoformat, help="today in UTC by default")
+    publish.add_argument("--error-codes", help="Parquet table of codes and their descriptions")
     publish.add_argument("--alert-enabled", action=argparse.BooleanOptionalAction)
     publish.add_argument("--send-email-notification", action=argparse.BooleanOptionalAction)
 

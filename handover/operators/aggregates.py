@@ -71,10 +71,10 @@ def failure_metrics(transfers: DataFrame, *keys: str) -> DataFrame:
     return as_run_metrics(count_failures(transfers, *keys))
 
 
-def count_by_code_sets(transfers: DataFrame) -> DataFrame:
+def count_by_code_sets(transfers: DataFrame, *keys: str) -> DataFrame:
     """Count transfers with an id per pathway, status, reason and three sets of error codes."""
     sets = [code_set(F.col(codes)).alias(codes) for codes in model.CODE_LISTS]
-    return transfers.groupBy(*OUTCOME, *sets).agg(
+    return transfers.groupBy(*keys, *OUTCOME, *sets).agg(
         F.count("conversation_id").alias("number_of_transfers")
     )
 
@@ -128,11 +128,24 @@ def first_seen(
     and variant of the attributes. Only those are sorted.
     """
     counts = counts or {}
-    variants = transfers.groupBy(key, *attributes).agg(
-        F.min(source_position()).alias("position"), *named(counts)
-    )
+    variants = count_variants(transfers, [key, *attributes], counts)
+    return first_variant(variants, [key], attributes, list(counts))
+
+
+def count_variants(
+    transfers: DataFrame, columns: Sequence[str], counts: Mapping[str, Column]
+) -> DataFrame:
+    """Per combination of the columns, the `position` of its first row and the `counts`."""
+    position = F.min(source_position()).alias("position")
+    return transfers.groupBy(*columns).agg(position, *named(counts))
+
+
+def first_variant(
+    variants: DataFrame, keys: Sequence[str], attributes: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Roll the result of `count_variants` up to the keys, with the attributes that came first."""
     first = F.min_by(F.struct(*attributes), "position").alias("first")
-    return variants.groupBy(key).agg(first, *sums(*counts)).select(key, "first.*", *counts)
+    return variants.groupBy(*keys).agg(first, *sums(*counts)).select(*keys, "first.*", *counts)
 
 
 def last_per_key(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from handover.functions.literals import array_literal
 from handover.functions.paths import report_start
 from handover.model import SETTLED_CUTOFF
 from handover.operators import deliveries
@@ -17,7 +18,7 @@ from handover.operators.aggregates import count_by_hour, failure_metrics
 from handover.plans.job import summarize
 from handover.plans.reports import HOURLY_VOLUMES
 from handover.plans.settings import RunMetrics, RunSettings
-from handover.sinks.csv_files import write_csv, write_csv_per_group
+from handover.sinks.csv_files import write_csv_per_group
 from handover.sinks.report_store import Metadata, ReportStore
 from handover.sources.daily_files import DailyFiles
 from handover.storage.folder import concurrently
@@ -106,21 +107,18 @@ class DailyReports:
         folder, headings, order = self.store.folder, HOURLY_VOLUMES.headings, HOURLY_VOLUMES.order
 
         with folder.staging() as staging:
-            tasks = min(len(days), transfers.sparkSession.sparkContext.defaultParallelism)
             hours = count_by_hour(transfers, "file_date")
-            hours = hours.repartitionById(tasks, F.unix_date("file_date"))
-            write_csv_per_group(hours, folder.uri(f"{staging}/days"), headings, order, "file_date")
-            if len(metrics) < len(days):
-                write_csv(self._no_hours(), folder.uri(f"{staging}/header"), headings, order)
+            dates = array_literal([day.isoformat() for day in days], "date")
+            every_day = self.files.spark.range(1).select(F.explode(dates).alias("file_date"))
+            uri = folder.uri(f"{staging}/days")
+            write_csv_per_group(hours, uri, headings, order, every_day, in_parts=False)
 
             def install(day: date) -> None:
                 staged = f"{staging}/days/file_date={day}"
-                if day not in metrics:
-                    folder.copy(folder.file_or_parts(f"{staging}/header"), staged)
                 figures = metrics.get(day, RunMetrics())
                 metadata = self._settings(day).metadata(HOURLY_VOLUMES.name, figures)
                 metadata.update(extra_metadata.get(day, {}))
-                folder.install(self.store.prepare(self.key(day), staged, metadata))
+                folder.install(self.store.prepare(self.key(day), staged, metadata, in_parts=False))
 
             concurrently(install, days)
 

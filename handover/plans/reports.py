@@ -18,7 +18,8 @@ class Report:
     """A report that the jobs can publish. Make another one to add a report of your own.
 
     `build` turns transfers into rows, and `headings` picks and titles their columns. Rows are
-    sorted by `order`, and `tie_breakers` make the file the same on every run.
+    sorted by `order`, and `tie_breakers` make the file the same on every run. A report whose rows
+    grow with the transfers should be `in_parts`: always a folder of ordered parts, never one file.
     """
 
     name: str
@@ -26,6 +27,7 @@ class Report:
     headings: Mapping[str, str]
     order: Order
     tie_breakers: Order = ()
+    in_parts: bool = False
 
     @property
     def full_order(self) -> Order:
@@ -51,13 +53,16 @@ def pathway_outcomes(transfers: DataFrame, codes: CodeBook = STANDARD_CODES) ->
     return codes.label_sets(with_outcome_shares(aggregates.count_by_code_sets(transfers)))
 
 
-def with_outcome_shares(counts: DataFrame) -> DataFrame:
-    """Add each outcome's share of all transfers, of all technical failures and of its pathway."""
+def with_outcome_shares(counts: DataFrame, *keys: str) -> DataFrame:
+    """Add each outcome's share of all transfers, of all technical failures and of its pathway.
+
+    With `keys`, the rows that agree on them are a report of their own.
+    """
     count = "number_of_transfers"
     return (
-        counts.transform(with_share, count, "pct_of_transfers")
-        .transform(with_share, count, "pct_of_technical_failures", among=is_technical_failure())
-        .transform(with_share, count, "pct_of_supplier_pathway", within=PATHWAY)
+        counts.transform(with_share, count, "pct_of_transfers", keys)
+        .transform(with_share, count, "pct_of_technical_failures", keys, is_technical_failure())
+        .transform(with_share, count, "pct_of_supplier_pathway", (*keys, *PATHWAY))
     )
 
 
@@ -72,13 +77,22 @@ def integration_times(transfers: DataFrame) -> DataFrame:
     A practice appears under the name and location of its first received transfer. The buckets
     need not add up: an on-time transfer without a duration is in none of them.
     """
-    counts = aggregates.integration_counts()
-    whole, *buckets = counts
-    received = rows.received(transfers)
+    return integration_totals(integration_variants(transfers))
+
+
+def integration_variants(transfers: DataFrame, *keys: str) -> DataFrame:
+    """The first half of `integration_times`: counts that can still be added up over the `keys`."""
+    columns, counts = [*keys, REQUESTER, *REQUESTER_ATTRIBUTES], aggregates.integration_counts()
+    return aggregates.count_variants(rows.received(transfers), columns, counts)
+
+
+def integration_totals(variants: DataFrame, *keys: str) -> DataFrame:
+    """The second half of `integration_times`, giving a report for each group of the `keys`."""
+    whole, *buckets = counts = list(aggregates.integration_counts())
     totals = (
-        aggregates.first_seen(received, REQUESTER, REQUESTER_ATTRIBUTES, counts)
-        .select(*REQUESTER_ATTRIBUTES, REQUESTER, *counts)
-        .toDF("location_name", "location_code", "practice_name", "practice_code", *counts)
+        aggregates.first_variant(variants, [*keys, REQUESTER], REQUESTER_ATTRIBUTES, counts)
+        .select(*keys, *REQUESTER_ATTRIBUTES, REQUESTER, *counts)
+        .toDF(*keys, "location_name", "location_code", "practice_name", "practice_code", *counts)
     )
     return aggregates.with_percentages(totals, buckets, whole)
 
@@ -125,6 +139,7 @@ FAILURE_DETAILS = Report(
         "unique_intermediate_errors": "unique intermediate errors",
     },
     order=SOURCE_ORDER,
+    in_parts=True,
 )
 
 INTEGRATION_TIMES = Report(

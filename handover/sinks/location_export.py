@@ -38,9 +38,8 @@ def export_late_integrations(transfers: DataFrame, root: str) -> DataFrame:
     rows = materialize(late.select(_location_folder(), "file_date", *_HEADINGS))
     folder = Folder(spark, root)
     with folder.staging() as staging:
-        spread = rows.repartitionByRange("location", *SOURCE_ORDER)
-        staged = f"{staging}/{EXPORT}"
-        write_csv_per_group(spread, folder.uri(staged), _HEADINGS, SOURCE_ORDER, "location")
+        staged, no_others = f"{staging}/{EXPORT}", rows.select("location").limit(0)
+        write_csv_per_group(rows, folder.uri(staged), _HEADINGS, SOURCE_ORDER, no_others)
         folder.install({EXPORT: staged})
     return read_csv(spark, [folder.uri(EXPORT)], select_as(rows, _HEADINGS).schema)
 

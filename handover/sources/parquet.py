@@ -1,19 +1,38 @@
 """Reading Parquet with a declared schema, after checking that the files really have it.
 
 Given a schema, Spark fills absent columns with nulls. A renamed column upstream would then turn
-into a plausible but wrong report, so names and types are compared first.
+into a plausible but wrong report, so the names and types of every file are compared first.
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DecimalType, LongType, StructField, StructType
+
+from handover.storage.folder import concurrently
 
 # How Spark sees Parquet's unsigned 64-bit integers.
 _UNSIGNED = DecimalType(20, 0)
 _GREATEST_LONG = 2**63 - 1
 
+# For each type, a value that real rows are unlikely to have.
+_MARKERS = {
+    "boolean": "true",
+    "int": "-2147483647",
+    "bigint": "-9223372036854775807L",
+    "decimal(20,0)": "CAST(-999999999999999999 AS DECIMAL(20, 0))",
+    "string": "'\U0010ffff'",
+    "date": "DATE '9999-12-30'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 00:00:00'",
+    "array<bigint>": "array(-9223372036854775807L)",
+}
+
 
 class SchemaMismatchError(ValueError):
     """Input has other columns or types than it should."""
@@ -35,11 +54,17 @@ def check_schema(found: StructType, declared: StructType, source: str) -> None:
 
 
 def read_parquet(spark: SparkSession, uris: Sequence[str], declared: StructType) -> DataFrame:
-    """Scan files or folders that share one layout, which is checked on the first of them."""
-    rows = spark.read.parquet(uris[0])
-    check_schema(rows.schema, declared, uris[0])
-    unsigned = _unsigned_columns(rows.schema)
-    if len(uris) > 1:
+    """Scan files or folders. Raises `SchemaMismatchError`, naming the file, if one differs."""
+    rows = spark.read.parquet(*uris)
+    files = rows.inputFiles()
+    if len(files) > 1:
+        schemas = _schemas_of(spark, uris, [files[0], *_suspect_files(rows, uris, files)])
+    else:
+        schemas = {uris[0]: rows.schema}
+    for source, schema in schemas.items():
+        check_schema(schema, declared, source)
+    unsigned = sorted({name for schema in schemas.values() for name in _unsigned_columns(schema)})
+    if unsigned:
         rows = spark.read.schema(allow_unsigned(declared, unsigned)).parquet(*uris)
     return as_signed(rows, unsigned).select(declared.names)
 
@@ -51,13 +76,71 @@ def allow_unsigned(declared: StructType, columns: Sequence[str]) -> StructType:
 
 
 def as_signed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Undo `allow_unsigned`. A value too large to be signed becomes the greatest signed one."""
+    """Undo `allow_unsigned` on a scan. Reading a value too large to be signed is an error."""
     for name in columns:
         value = F.col(name)
-        signed = F.when(value > _GREATEST_LONG, _GREATEST_LONG).otherwise(value.cast("long"))
-        rows = rows.withColumn(name, signed)
+        complaint = F.format_string(f"%s: {name} is beyond 63 bits", "_metadata.file_path")
+        checked = F.when(value > _GREATEST_LONG, F.raise_error(complaint))
+        rows = rows.withColumn(name, checked.otherwise(value.cast("long")))
     return rows
 
 
+def _suspect_files(rows: DataFrame, uris: Sequence[str], files: Sequence[str]) -> Sequence[str]:
+    """The files that the executors can't show to have the schema of `rows`. Usually there are none.
+
+    Merging all footers reveals a further or retyped column, but hides a missing one. So the files
+    are also scanned for markers, which as column defaults stand in for missing columns. Statistics
+    skip the row groups of complete files, and only lists are really read. An empty file shows
+    nothing either way.
+    """
+    spark = rows.sparkSession
+    markers = {field.name: _MARKERS.get(field.dataType.simpleString()) for field in rows.schema}
+    if None in markers.values():
+        return files
+    marked = [
+        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": markers[field.name]})
+        for field in rows.schema
+    ]
+    scan = spark.read.schema(StructType(marked)).parquet(*uris)
+    in_scalars, in_lists = (
+        reduce(or_, (F.col(name) == F.expr(markers[name]) for name in names), F.lit(False))
+        for names in (
+            [field.name for field in marked if not isinstance(field.dataType, ArrayType)],
+            [field.name for field in marked if isinstance(field.dataType, ArrayType)],
+        )
+    )
+    path = F.col("_metadata.file_path")
+    sightings = scan.select(path, in_lists.alias("marked"))
+    sightings = sightings.union(scan.where(in_scalars).select(path, F.lit(True)))
+    try:
+        if set(spark.read.parquet(*uris, mergeSchema=True).dtypes) != set(rows.dtypes):
+            return files
+        verdicts = sightings.groupBy("file_path").agg(F.bool_or("marked")).collect()
+    except (PySparkException, Py4JJavaError):
+        # Files of conflicting types can't be merged or scanned together.
+        return files
+    cleared = {urlsplit(file).path for file, is_marked in verdicts if not is_marked}
+    return [file for file in files if urlsplit(file).path not in cleared]
+
+
+def _schemas_of(
+    spark: SparkSession, uris: Sequence[str], files: Sequence[str]
+) -> dict[str, StructType]:
+    """The schema of one file for each column layout among the files' footers."""
+    apache, conf = spark._jvm.org.apache, spark._jsparkSession.sessionState().newHadoopConf()
+    as_path, read_footer = apache.hadoop.fs.Path, apache.parquet.hadoop.ParquetFileReader.readFooter
+    schema_only = apache.parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
+
+    def layout(file: str) -> str:
+        footer = read_footer(conf, as_path(file), schema_only)
+        return footer.getFileMetaData().getSchema().toString()
+
+    files = list(map(unquote, files))
+    examples = dict(zip(concurrently(layout, files), files, strict=True))
+    # A table may keep some of its columns in the names of its subfolders.
+    options = {"basePath": uris[0]} if len(uris) == 1 else {}
+    return {file: spark.read.options(**options).parquet(file).schema for file in examples.values()}
+
+
 def _unsigned_columns(schema: StructType) -> list[str]:
     return [field.name for field in schema if field.dataType == _UNSIGNED]

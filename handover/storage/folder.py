@@ -8,8 +8,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, datetime
-from functools import cached_property
-from itertools import islice
 from typing import Any, TypeVar
 from uuid import uuid4
 
@@ -53,6 +51,10 @@ class Folder:
         """Whether there is a file or a folder at the key."""
         return self._fs.exists(self._path(key))
 
+    def is_file(self, key: str) -> bool:
+        """Whether there is a file at the key."""
+        return self._fs.isFile(self._path(key))
+
     def make(self, key: str) -> None:
         """Create a folder and its parents, unless they exist."""
         self._fs.mkdirs(self._path(key))
@@ -66,15 +68,6 @@ class Folder:
                 if not name.startswith(("_", ".")):
                     yield f"{key}/{name}"
 
-    def file_or_parts(self, key: str) -> str:
-        """The only part in a folder that Spark wrote, or the folder itself if it has several."""
-        parts = list(islice(self.children(key), 2))
-        return parts[0] if len(parts) == 1 else key
-
-    def parquet_layout(self, key: str) -> str:
-        """The column layout in a Parquet file's footer, as text. No rows are read."""
-        return self._read_footer(self._path(key)).getFileMetaData().getSchema().toString()
-
     def read_json(self, key: str) -> Any:
         """Load a small JSON document."""
         stream = self._fs.open(self._path(key))
@@ -91,6 +84,10 @@ class Folder:
         finally:
             stream.close()
 
+    def set_modified(self, key: str, epoch_millis: int) -> None:
+        """Set the time by which file streams order a file."""
+        self._fs.setTimes(self._path(key), epoch_millis, -1)
+
     def copy(self, source: str, target: str) -> None:
         """Copy a small file."""
         file_util = self._apache.hadoop.fs.FileUtil
@@ -135,12 +132,5 @@ class Folder:
         finally:
             self._fs.delete(self._path(key), True)
 
-    @cached_property
-    def _read_footer(self) -> Callable:
-        parquet = self._apache.parquet
-        read = parquet.hadoop.ParquetFileReader.readFooter
-        schema_only = parquet.format.converter.ParquetMetadataConverter.SKIP_ROW_GROUPS
-        return lambda path: read(self._conf, path, schema_only)
-
     def _path(self, key: str):
         return self._hadoop_path(self.uri(key))

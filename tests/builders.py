@@ -102,3 +102,11 @@ def values(result: DataFrame, *columns: str) -> list[tuple]:
     """Some or all columns of a result as tuples, sorted with nulls first."""
     rows = (result.select(*columns) if columns else result).collect()
     return sorted(map(tuple, rows), key=lambda row: [(cell is not None, cell) for cell in row])
+
+
+def csv_lines(report: Path) -> list[str]:
+    """The lines of a CSV file, or of a folder of parts that must all have the same header."""
+    files = sorted(report.glob("part-*.csv")) if report.is_dir() else [report]
+    parts = [file.read_bytes().decode().split("\n")[:-1] for file in files]
+    [header] = {part[0] for part in parts}
+    return [header, *(line for part in parts for line in part[1:])]

@@ -1,14 +1,14 @@
 """One Spark session for all tests, and the folders of sample tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_data import awkward_tables
-from tests.builders import write_tables
+from tests.builders import complete, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
@@ -45,16 +45,33 @@ def many_partitions(spark: SparkSession) -> Iterator[None]:
 @pytest.fixture(scope="session")
 def medium_data() -> str:
     """Sample tables with about ten thousand transfers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return _sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_data() -> str:
     """Sample tables with about a hundred thousand transfers."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.1"))
+    return _sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def awkward_data(tmp_path_factory: pytest.TempPathFactory) -> str:
     """Small made-up tables full of nulls, repeats, ties and hot keys."""
     return write_tables(tmp_path_factory.mktemp("awkward"), **awkward_tables(seed=1))
+
+
+@pytest.fixture
+def run(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Runs a ready-made query on one ordinary transfer per set of changes, and any other tables."""
+
+    def run_query(query: Callable, *changes: dict, **tables: list[dict]) -> DataFrame:
+        data_dir = tmp_path_factory.mktemp("tables")
+        return query(spark, write_tables(data_dir, transfers=complete(changes), **tables))
+
+    return run_query
+
+
+def _sample_folder(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], name))

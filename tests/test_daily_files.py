@@ -2,6 +2,7 @@
 
 from datetime import date, datetime
 from random import Random
+from unittest.mock import Mock
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -10,8 +11,10 @@ from pyspark.sql import functions as F
 
 from handover import model
 from handover.functions.paths import daily_file_key
+from handover.sources import parquet
 from handover.sources.daily_files import DailyFiles, Day, MissingDaysError
 from handover.sources.parquet import SchemaMismatchError
+from handover.sources.tables import Tables
 from handover.streaming.replay import catch_up
 from tests.builders import arrow_table, complete, transfers, values, write_daily_file, write_parquet
 
@@ -51,47 +54,104 @@ def test_every_missing_day_is_named(files, tmp_path):
     assert error.value.uris == [f"{tmp_path}/{daily_file_key(14, d)}" for d in (MONDAY, WEDNESDAY)]
 
 
-@pytest.mark.parametrize(
-    "alter, complaint",
-    [
-        (lambda table: table.drop_columns("status"), "status is missing"),
-        (lambda table: table.append_column("note", table["status"]), "note is unexpected"),
-        (
-            lambda table: table.set_column(0, "conversation_id", table["sla_duration"]),
-            "conversation_id is bigint, not string",
-        ),
-    ],
-)
-def test_a_day_with_other_columns_is_rejected_even_if_empty(files, tmp_path, alter, complaint):
+ALTERATIONS = {
+    "status is missing": lambda table: table.drop_columns("status"),
+    "sla_duration is missing": lambda table: table.drop_columns("sla_duration"),
+    "date_requested is missing": lambda table: table.drop_columns("date_requested"),
+    "final_error_codes is missing": lambda table: table.drop_columns("final_error_codes"),
+    "state is unexpected": lambda table: table.rename_columns({"status": "state"}),
+    "conversation_id is bigint, not string": lambda table: table.set_column(
+        table.column_names.index("conversation_id"), "conversation_id", table["sla_duration"]
+    ),
+}
+
+
+def write_parts(folder, *tables):
+    for number, table in enumerate(tables):
+        write_parquet(folder / f"part-{number:05}.parquet", table)
+
+
+def with_unsigned(durations):
+    table = arrow_table(complete([{}] * len(durations)), model.DAILY_FILE_SCHEMA)
+    unsigned = pa.array(durations, pa.uint64())
+    return table.drop_columns("sla_duration").append_column("sla_duration", unsigned)
+
+
+@pytest.mark.parametrize("complaint", ["status is missing", "state is unexpected"])
+def test_a_day_with_other_columns_is_rejected_even_if_empty(files, tmp_path, complaint):
     write_daily_file(tmp_path, MONDAY, {})
-    odd_day = alter(arrow_table([], model.DAILY_FILE_SCHEMA))
+    odd_day = ALTERATIONS[complaint](with_unsigned([]))
     write_parquet(tmp_path / daily_file_key(14, TUESDAY), odd_day)
     with pytest.raises(SchemaMismatchError, match=f"2024-01-02-transfers.parquet: {complaint}"):
         files.scan(14, [MONDAY, TUESDAY])
 
 
-def test_a_day_whose_parts_have_no_order_is_rejected(files, tmp_path):
-    part = tmp_path / daily_file_key(14, MONDAY) / "some-rows.parquet"
-    write_parquet(part, arrow_table(complete([{}]), model.DAILY_FILE_SCHEMA))
+@pytest.mark.parametrize("complaint", ALTERATIONS)
+def test_any_part_with_other_columns_is_rejected(files, tmp_path, complaint):
+    good = arrow_table(complete([{}]), model.DAILY_FILE_SCHEMA)
+    write_parts(
+        tmp_path / daily_file_key(14, MONDAY), good, good, ALTERATIONS[complaint](good), good
+    )
+    with pytest.raises(SchemaMismatchError, match=f"part-00002.parquet: {complaint}"):
+        files.scan(14, [MONDAY])
+
+
+def test_executors_clear_the_sound_files_of_a_table(spark, tmp_path, monkeypatch):
+    good, folder = arrow_table(
+        complete([{}]), model.TRANSFERS_SCHEMA
+    ), tmp_path / "transfers.parquet"
+    write_parts(folder, *[good] * 20)
+    monkeypatch.setattr(parquet, "concurrently", spy := Mock(wraps=parquet.concurrently))
+    assert Tables(spark, str(tmp_path)).transfers.count() == 20
+    assert len(spy.call_args.args[1]) == 1
+
+    write_parquet(folder / "part-00013.parquet", good.drop_columns("file_date"))
+    with pytest.raises(SchemaMismatchError, match="part-00013.parquet: file_date is missing"):
+        Tables(spark, str(tmp_path)).transfers.count()
+    assert len(spy.call_args.args[1]) == 2
+
+
+def test_a_table_may_keep_its_dates_in_folder_names(spark, tmp_path):
+    rows = transfers(spark, {"file_date": MONDAY}, {"file_date": TUESDAY})
+    rows.write.partitionBy("file_date").parquet(str(tmp_path / "my tables" / "transfers.parquet"))
+    assert values(Tables(spark, str(tmp_path / "my tables")).transfers) == values(rows)
+
+
+@pytest.mark.parametrize("names", [["some-rows"], ["part-00000-a-c000", "part-00000-b-c000"]])
+def test_a_day_whose_parts_have_no_order_is_rejected(files, tmp_path, names):
+    for name in names:
+        write_parquet(tmp_path / daily_file_key(14, MONDAY) / f"{name}.parquet", with_unsigned([1]))
     with pytest.raises(ValueError, match="not a numbered part"):
         files.scan(14, [MONDAY])
 
 
+def test_the_files_that_one_task_rolled_are_read_in_order(spark, files, tmp_path):
+    rows = transfers(spark, *({"conversation_id": letter} for letter in "abcdefg")).coalesce(1)
+    writer = rows.select(model.DAILY_FILE_SCHEMA.names).write.option("maxRecordsPerFile", 3)
+    writer.parquet(str(tmp_path / daily_file_key(14, MONDAY)))
+    scan = files.scan(14, [MONDAY])
+    assert ids_in_order(scan) == list("abcdefg") and len(set(values(scan, "source_row"))) == 7
+
+
 def test_signed_and_unsigned_durations_can_be_mixed(files, tmp_path):
-    table = arrow_table(complete([{}] * 3), model.DAILY_FILE_SCHEMA).drop_columns("sla_duration")
-    unsigned = table.append_column("sla_duration", pa.array([None, 2**40, 2**64 - 1], pa.uint64()))
-    write_parquet(tmp_path / daily_file_key(14, MONDAY), unsigned)
     signed = arrow_table(complete([{"sla_duration": -1}]), model.DAILY_FILE_SCHEMA)
-    write_parquet(tmp_path / daily_file_key(14, TUESDAY), signed)
+    write_parquet(tmp_path / daily_file_key(14, MONDAY), with_unsigned([None, 2**40]))
+    write_parts(tmp_path / daily_file_key(14, TUESDAY), signed, with_unsigned([2**63 - 1]))
 
     scan = files.scan(14, [MONDAY, TUESDAY])
     assert values(scan, "sla_duration") == [(None,), (-1,), (2**40,), (2**63 - 1,)]
 
 
+def test_a_duration_too_large_to_be_signed_names_its_file(files, tmp_path):
+    write_parquet(tmp_path / daily_file_key(14, MONDAY), with_unsigned([2**63]))
+    with pytest.raises(Exception, match="2024-01-01-transfers.parquet: sla_duration is beyond"):
+        files.scan(14, [MONDAY]).collect()
+
+
 def test_a_stream_of_the_store_has_the_rows_of_a_scan(spark, files, tmp_path):
     unsigned = write_daily_file(tmp_path, MONDAY, {}, {"sla_duration": 2**40})
     signed = settled(spark, *[{"file_date": TUESDAY, "sla_duration": -1}] * 4)
-    files.write(signed, max_rows_per_file=2)
+    files.write(signed)
     for stray in ("2024-01-09-transfers.parquet", f"{unsigned.name}.tmp", "part-0.parquet"):
         unsigned.with_name(stray).write_bytes(unsigned.read_bytes())
 
@@ -101,7 +161,7 @@ def test_a_stream_of_the_store_has_the_rows_of_a_scan(spark, files, tmp_path):
     assert values(streamed) == values(files.scan(14, [MONDAY, TUESDAY]))
 
 
-def test_a_stored_day_is_one_plain_file_in_source_order(spark, files, tmp_path):
+def test_a_stored_day_is_a_folder_of_plain_parts_in_source_order(spark, files, tmp_path):
     skipped_hour = datetime(2024, 3, 31, 1, 30, 0, 7)
     numbers = Random(1).sample(range(100), 100)
     rows = [
@@ -112,20 +172,22 @@ def test_a_stored_day_is_one_plain_file_in_source_order(spark, files, tmp_path):
     unordered.drop("cutoff_days").write.parquet(str(tmp_path / "table"))
     files.write(spark.read.parquet(str(tmp_path / "table")).withColumn("cutoff_days", F.lit(14)))
 
-    stored = pq.ParquetFile(tmp_path / daily_file_key(14, MONDAY)).read()
+    [part] = (tmp_path / daily_file_key(14, MONDAY)).glob("part-*")
+    stored = pq.ParquetFile(part).read()
     assert stored.column_names == model.DAILY_FILE_SCHEMA.names
     assert stored["conversation_id"].to_pylist() == [f"{n:02}" for n in range(0, 100, 2)]
     assert set(stored["date_requested"].to_pylist()) == {skipped_hour}
 
 
-def test_a_large_day_is_split_into_parts_that_keep_its_order(spark, files, tmp_path):
+def test_a_large_day_is_spread_over_parts_in_order(spark, files, tmp_path, many_partitions):
     rows = [
         {"source_row": n, "conversation_id": f"{n:03}", "file_date": MONDAY if n < 280 else TUESDAY}
         for n in Random(2).sample(range(300), 300)
     ]
-    files.write(settled(spark, *rows), max_rows_per_file=25)
+    files.write(settled(spark, *rows))
 
-    assert len(list((tmp_path / daily_file_key(14, MONDAY)).glob("part-*"))) > 10
+    assert len(list((tmp_path / daily_file_key(14, MONDAY)).glob("part-*"))) == 8
+    assert (tmp_path / daily_file_key(14, TUESDAY)).is_dir()
     assert ids_in_order(files.scan(14, [MONDAY, TUESDAY])) == [f"{n:03}" for n in range(300)]
 
 
@@ -136,3 +198,4 @@ def test_writing_replaces_whole_days_and_leaves_the_others(spark, files):
 
     assert files.write(again, [Day(14, WEDNESDAY)]) == [Day(14, TUESDAY), Day(14, WEDNESDAY)]
     assert ids_in_order(files.scan(14, [MONDAY, TUESDAY, WEDNESDAY])) == ["old", "new"]
+    assert not files.folder.is_file(daily_file_key(14, WEDNESDAY))

@@ -45,7 +45,7 @@ def test_each_day_gets_a_report_and_an_empty_day_just_a_header(daily, tmp_path):
         (DAYS[2], 1, 1, 0, 0.0),
         (DAYS[3], 1, 1, 0, 0.0),
     ]
-    assert (tmp_path / daily.key(DAYS[1])).read_text().startswith("Date/Time,")
+    assert (tmp_path / daily.key(DAYS[1])).read_text().startswith('"Date/Time",')
 
 
 def test_a_resumed_backfill_ends_like_an_unbroken_one(spark, daily, tmp_path, monkeypatch):
