@@ -13,6 +13,7 @@ STRENGTH = ("settled", "cutoff_days", *SOURCE_ORDER)
 
 _STATE = ("date_requested", REQUESTER, "status", "failure_reason", "sla_duration")
 _TABLE = "conversations"
+_LOADS = "loads"
 
 
 def with_strength(transfers: DataFrame, settled: bool) -> DataFrame:
@@ -22,21 +23,31 @@ def with_strength(transfers: DataFrame, settled: bool) -> DataFrame:
 
 
 class LatestState:
-    """A stored table with one row per conversation. The order of loads doesn't matter."""
+    """A stored table with one row per conversation. Loads may come in any order, and repeat.
 
-    def __init__(self, spark: SparkSession, root: str):
+    A load stores only its own winners, so it costs what it brings. Reading picks the strongest row
+    of each conversation, and so does a compaction after every `loads_per_compaction` loads.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, loads_per_compaction: int = 32):
         self._store = TableStore(spark, root)
+        self._loads_per_compaction = loads_per_compaction
 
-    def merge(self, load_id: str, transfers: DataFrame, settled: bool) -> None:
+    def merge(self, transfers: DataFrame, settled: bool) -> None:
         """Insert new conversations, and update those for which the load has a stronger row."""
-        if self._store.has_applied(load_id):
-            return
         arrived = with_strength(identified(transfers), settled)
         arrived = arrived.select("conversation_id", *STRENGTH, *_STATE)
-        with self._store.load(load_id) as load:
-            contenders = load.read(_TABLE, like=arrived).unionByName(arrived)
-            load.replace(_TABLE, last_per_key(contenders, ["conversation_id"], STRENGTH))
+        with self._store.load() as load:
+            load.notes[_LOADS] = load.notes.get(_LOADS, 0) + 1
+            if load.notes[_LOADS] % self._loads_per_compaction:
+                load.append(_TABLE, _winners(arrived))
+            else:
+                load.replace(_TABLE, _winners(load.read(_TABLE, arrived).unionByName(arrived)))
 
     def read(self) -> DataFrame:
         """The state after the last finished merge."""
-        return self._store.read(_TABLE).drop("source_row")
+        return _winners(self._store.read(_TABLE)).drop("source_row")
+
+
+def _winners(rows: DataFrame) -> DataFrame:
+    return last_per_key(rows, ["conversation_id"], STRENGTH)

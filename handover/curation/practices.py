@@ -1,9 +1,12 @@
 """What the transfers say about the practices themselves, now and over time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from handover.functions.clock import month_start
+from handover.functions.literals import array_literal
 from handover.functions.positions import source_position
 from handover.model import REQUESTER, REQUESTER_LOCATION, REQUESTER_NAME, SOURCE_ORDER
 from handover.operators.aggregates import last_per_key, sums
@@ -19,6 +22,7 @@ _ATTRIBUTES = {
     "practice_sicbl_name": "location_name",
 }
 _TABLE = "practices"
+_MERGED_DAYS = "merged_days"
 
 
 class PracticeDirectory:
@@ -31,34 +35,29 @@ class PracticeDirectory:
     def __init__(self, spark: SparkSession, root: str):
         self._store = TableStore(spark, root)
 
-    def merge(self, load_id: str, transfers: DataFrame) -> None:
-        """Merge both sides of some transfers, unless a load with this id was merged before."""
-        self._merge(load_id, _entries(transfers))
-
-    def merge_months(self, transfers: DataFrame) -> None:
-        """Merge complete months of files, one load each, skipping months merged before.
+    def merge(self, transfers: DataFrame) -> None:
+        """Merge whole daily files, one load per month, skipping the days that were merged before.
 
-        The transfers are scanned once, however many months they cover.
+        A month needn't be complete. The transfers are scanned once, however many months they cover.
         """
-        monthly = materialize(_entries(transfers))
-        months = sorted(month for (month,) in monthly.select("month_start").distinct().collect())
-        for month in months:
-            self._merge(f"month-{month:%Y-%m}", monthly.where(F.col("month_start") == month))
-        if not months:
-            # Without any transfers there should still be an empty directory to read.
-            self._merge("no-months", monthly)
+        merged_days = self._store.notes.get(_MERGED_DAYS, [])
+        is_new = ~F.array_contains(array_literal(merged_days, "date"), F.col("file_date"))
+        monthly = materialize(_entries(transfers.where(is_new)))
+        days_by_month = monthly.groupBy("month_start").agg(F.bit_or("days")).collect()
+        # Without any transfers there should still be an empty directory to read.
+        for month, days in sorted(days_by_month) or [(date.min, 0)] * (not merged_days):
+            entries = monthly.where(F.col("month_start") == month.isoformat())
+            entries = entries.drop("month_start", "days")
+            with self._store.load() as load:
+                merged_days += [str(month.replace(day=n)) for n in range(32) if days >> n & 1]
+                load.notes[_MERGED_DAYS] = merged_days
+                load.replace(_TABLE, _combine(load.read(_TABLE, entries).unionByName(entries)))
 
     def read(self) -> DataFrame:
         """The directory after the last finished load."""
         values = {name: F.col(name)["value"] for name in _ATTRIBUTES.values()}
         return self._store.read(_TABLE).withColumns(values)
 
-    def _merge(self, load_id: str, entries: DataFrame) -> None:
-        if not self._store.has_applied(load_id):
-            entries = entries.drop("month_start")
-            with self._store.load(load_id) as load:
-                load.replace(_TABLE, _combine(load.read(_TABLE, entries).unionByName(entries)))
-
 
 def attribute_history(transfers: DataFrame) -> DataFrame:
     """The numbered, dated versions of each requesting practice's name and location.
@@ -93,7 +92,10 @@ def attribute_history(transfers: DataFrame) -> DataFrame:
 
 
 def _entries(transfers: DataFrame) -> DataFrame:
-    """A directory entry for each practice, month and variant of the attributes."""
+    """A directory entry for each practice, month and variant of the attributes.
+
+    Bit n of `days` says that the entry has rows from the n-th of its month.
+    """
     attributes = list(_ATTRIBUTES.values())
     requesting = F.col("side") == "requesting"
     # Within one row the requesting side counts as the later sighting.
@@ -104,6 +106,7 @@ def _entries(transfers: DataFrame) -> DataFrame:
         .groupBy(month_start(), "practice_code", *attributes)
         .agg(
             F.max(position).alias("position"),
+            F.expr("bit_or(1L << day(file_date))").alias("days"),
             F.min("file_date").alias("first_seen"),
             F.max("file_date").alias("last_seen"),
             F.count_if(requesting).alias("times_requesting"),

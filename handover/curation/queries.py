@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from handover.curation.latest_state import LatestState
 from handover.curation.pathway_totals import PathwayTotals
 from handover.curation.practices import PracticeDirectory, attribute_history
+from handover.curation.revisions import revision_history
 from handover.curation.transfers import deduplicate, enrich, recover_sender_codes
 from handover.sinks.parquet_tables import publish_by_day, publish_table
 from handover.sources.tables import Tables
@@ -44,8 +45,8 @@ def merge_latest_transfer_state(
     """Merge the early and then the settled transfers into one state per conversation."""
     tables = Tables(spark, data_dir)
     state = LatestState(spark, root or scratch_uri(spark, "latest-state"))
-    state.merge(f"early transfers of {data_dir}", tables.early_transfers, settled=False)
-    state.merge(f"settled transfers of {data_dir}", tables.transfers, settled=True)
+    state.merge(tables.early_transfers, settled=False)
+    state.merge(tables.transfers, settled=True)
     return state.read()
 
 
@@ -65,7 +66,7 @@ def practice_directory_upsert(
 ) -> DataFrame:
     """Build the directory of practices month by month."""
     directory = PracticeDirectory(spark, root or scratch_uri(spark, "practice-directory"))
-    directory.merge_months(Tables(spark, data_dir).transfers)
+    directory.merge(Tables(spark, data_dir).transfers)
     return directory.read()
 
 
@@ -75,3 +76,12 @@ def practice_attribute_history(
     """Store the dated history of each practice's name and location."""
     history = attribute_history(Tables(spark, data_dir).transfers)
     return publish_table(history, root or scratch_uri(spark, "curated"), "practice_history")
+
+
+def report_revision_history(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
+    """Store every edition of the monthly integration figures, as redeliveries restated them."""
+    tables = Tables(spark, data_dir)
+    history = revision_history(tables.transfers, tables.redelivered_transfers)
+    return publish_table(history, root or scratch_uri(spark, "curated"), "report_revisions")

@@ -11,20 +11,23 @@ from handover.curation import queries
 from handover.curation.latest_state import LatestState
 from handover.curation.pathway_totals import PathwayTotals
 from handover.curation.practices import PracticeDirectory
+from handover.curation.revisions import figures_as_of
 from handover.curation.transfers import deduplicate
 from handover.operators.code_book import STANDARD_CODES
+from handover.plans.reports import integration_times
 from handover.quality.validation import validate
 from handover.sources.parquet import SchemaMismatchError
 from handover.sources.tables import Tables
-from tests.builders import PENDING, TECHNICAL, transfers, values
+from tests.awkward_data import awkward_tables
+from tests.builders import LATE, PENDING, TECHNICAL, complete, transfers, values, write_tables
 from tests.comparison import assert_same_rows, run_sql
 
 
 def test_latest_state_does_not_depend_on_the_order_of_loads(spark, awkward_data, tmp_path):
     tables, state = Tables(spark, awkward_data), LatestState(spark, str(tmp_path))
-    state.merge("settled", tables.transfers, settled=True)
-    state.merge("early", tables.early_transfers, settled=False)
-    state.merge("early, sent again", tables.early_transfers, settled=False)
+    state.merge(tables.transfers, settled=True)
+    state.merge(tables.early_transfers, settled=False)
+    state.merge(tables.early_transfers, settled=False)
     expected = run_sql(equivalent_sql(queries.merge_latest_transfer_state), awkward_data)
     assert_same_rows(state.read().toArrow(), expected)
 
@@ -32,15 +35,15 @@ def test_latest_state_does_not_depend_on_the_order_of_loads(spark, awkward_data,
 def test_a_failed_merge_leaves_the_earlier_state_and_can_be_run_again(spark, tmp_path):
     state = LatestState(spark, str(tmp_path))
     early = transfers(spark, PENDING | {"cutoff_days": 0}, schema=model.EARLY_TRANSFERS_SCHEMA)
-    state.merge("early", early, settled=False)
+    state.merge(early, settled=False)
     settled = transfers(spark, {}).repartition(2)
 
     unreadable = settled.withColumn("status", F.raise_error("status").cast("string"))
     with pytest.raises(Exception, match="USER_RAISED_EXCEPTION"):
-        state.merge("settled", unreadable, settled=True)
+        state.merge(unreadable, settled=True)
     assert values(state.read(), "status") == [(model.PROCESS_FAILURE,)]
 
-    state.merge("settled", settled, settled=True)
+    state.merge(settled, settled=True)
     assert values(state.read(), "status") == [(model.ON_TIME,)]
 
 
@@ -63,19 +66,19 @@ def test_pathway_totals_follow_the_newest_delivery_of_each_day(spark, tmp_path):
 def test_directory_does_not_depend_on_how_loads_are_split(spark, awkward_data, tmp_path):
     rows, directory = Tables(spark, awkward_data).transfers, PracticeDirectory(spark, str(tmp_path))
     is_recent = F.col("file_date") >= date(2024, 3, 10)
-    directory.merge("recent", rows.where(is_recent))
-    directory.merge("older", rows.where(~is_recent))
-    directory.merge("recent", rows.where(is_recent))
+    directory.merge(rows.where(is_recent))
+    directory.merge(rows.where(~is_recent))
+    directory.merge(rows.where(is_recent))
     expected = run_sql(equivalent_sql(queries.practice_directory_upsert), awkward_data)
     assert_same_rows(directory.read().toArrow(), expected)
 
 
-def test_directory_skips_finished_months_and_keeps_known_values(spark, tmp_path):
+def test_directory_skips_merged_days_and_keeps_known_values(spark, tmp_path):
     january = {"requesting_practice_name": "Known"}
     february = {"file_date": date(2024, 2, 1), "requesting_practice_name": None}
     directory = PracticeDirectory(spark, str(tmp_path))
-    directory.merge_months(transfers(spark, january))
-    directory.merge_months(transfers(spark, january, february))
+    directory.merge(transfers(spark, january))
+    directory.merge(transfers(spark, january, february))
     requester = directory.read().where("practice_code = 'R1'")
     assert values(requester, "practice_name", "times_requesting") == [("Known", 2)]
 
@@ -105,3 +108,68 @@ def test_validation_checks_the_columns_before_writing(spark, tmp_path):
     with pytest.raises(SchemaMismatchError, match="sla_duration is string, not bigint"):
         validate(rows, STANDARD_CODES, str(tmp_path))
     assert list(tmp_path.iterdir()) == []
+
+
+@pytest.mark.parametrize(
+    "query", [queries.practice_directory_upsert, queries.merge_latest_transfer_state]
+)
+def test_a_second_run_takes_in_what_the_same_folder_has_gained(spark, tmp_path, query):
+    tables, root = awkward_tables(seed=1), str(tmp_path / "root")
+    partial = {
+        name: [row for row in tables[name] if row["file_date"] < date(2024, 3, 20)]
+        for name in ("transfers", "early_transfers")
+    }
+    query(spark, write_tables(tmp_path, **partial), root)
+    data_dir = write_tables(tmp_path, **tables)
+    assert_same_rows(
+        query(spark, data_dir, root).toArrow(), run_sql(equivalent_sql(query), data_dir)
+    )
+
+
+def test_a_small_merge_writes_only_its_own_rows_until_it_is_time_to_compact(spark, tmp_path):
+    state = LatestState(spark, str(tmp_path), loads_per_compaction=3)
+    for load in ([{}] * 50, [TECHNICAL | {"source_row": 99}], []):
+        state.merge(transfers(spark, *load), settled=True)
+    sizes = [spark.read.parquet(str(folder)).count() for folder in (tmp_path / "data").iterdir()]
+    assert sorted(sizes) == [1, 50, 50]
+    assert values(state.read().groupBy("status").count(), "count") == [(1,), (49,)]
+
+
+def test_a_name_that_returns_starts_a_new_version(run):
+    names = [(1, "Old"), (2, "New"), (2, "Old"), (5, "old"), (6, None), (9, "Old")]
+    rows = [
+        {"file_date": date(2024, 1, day), "requesting_practice_name": name} for day, name in names
+    ]
+    history = run(queries.practice_attribute_history, *rows)
+    assert values(history.drop("practice_code", "location_code")) == [
+        (1, "Old", date(2024, 1, 1), date(2024, 1, 5), 2),
+        (2, "old", date(2024, 1, 5), date(2024, 1, 9), 1),
+        (3, "Old", date(2024, 1, 9), None, 1),
+    ]
+
+
+def test_figures_get_a_new_version_only_when_a_delivery_changes_them(run):
+    deliveries = [(1, {"sla_duration": 5}), (2, LATE), (3, TECHNICAL), (4, LATE)]
+    again = complete(
+        change | {"delivered_at": datetime(2024, 2, day)} for day, change in deliveries
+    )
+    history = run(queries.report_revision_history, {}, redelivered_transfers=again)
+    assert values(history.drop("month_start", "practice_code")) == [
+        (1, None, datetime(2024, 2, 2), 1, 1, 0, 0, 0),
+        (2, datetime(2024, 2, 2), datetime(2024, 2, 3), 1, 0, 0, 1, 0),
+        (3, datetime(2024, 2, 4), None, 1, 0, 0, 1, 0),
+    ]
+
+
+def test_every_stored_edition_equals_a_recount(spark, awkward_data):
+    tables, history = awkward_tables(seed=1), queries.report_revision_history(spark, awkward_data)
+    current = tables["transfers"]
+    for moment in sorted({row["delivered_at"] for row in tables["redelivered_transfers"]}):
+        delivery = [row for row in tables["redelivered_transfers"] if row["delivered_at"] == moment]
+        days = {row["file_date"] for row in delivery}
+        current = [row for row in current if row["file_date"] not in days] + delivery
+        edition = figures_as_of(history, moment).where("month_start = '2024-03-01'")
+        edition = edition.drop("month_start")
+        march = [row for row in current if str(row["file_date"]).startswith("2024-03")]
+        recount = integration_times(transfers(spark, *march))
+        assert values(edition) == values(recount, *edition.columns)
