@@ -7,16 +7,27 @@ from pyspark.sql.streaming import DataStreamWriter
 from handover import model
 from handover.curation.latest_state import STRENGTH, with_strength
 from handover.functions.outcomes import has_status
-from handover.operators.aggregates import sums
 from handover.operators.rows import identified, technical_failures
 from handover.operators.shares import overall
 from handover.storage.table_store import Load, TableStore
-from handover.streaming.sink import into_store
+from handover.streaming.sink import into_store, upsert_into
 
 WORKLIST = "worklist"
 SETTLEMENTS = "settlements"
 
-_VIEWS = "conversation_views"
+# Session settings that keep streaming state in RocksDB, and save only what each batch changes.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Every field is nullable, so that the state's schema doesn't change while one stream has no files.
+_VIEW = (
+    "struct<settled: boolean, cutoff_days: int, file_date: date, source_row: bigint,"
+    f" date_requested: timestamp_ntz, {model.REQUESTER}: string, pending: boolean>"
+)
 _EARLY = "early_failures"
 _SETTLED = "settled_outcomes"
 
@@ -26,30 +37,20 @@ def keep_pending_worklist(
 ) -> DataStreamWriter:
     """Keep in `worklist` the conversations whose best-informed row still awaits integration.
 
-    Each batch logs its best view of each conversation, closed ones too, so that a weaker row can't
-    reopen one. The log is a table because it grows with the data, which streaming state shouldn't.
-    Only conversations that are on the list or newly seen as pending are looked up in it.
+    The stream's state has the best view of every conversation, closed ones too, so that a weaker
+    row can't reopen one, and a batch touches only its own conversations. That state grows with the
+    data, so start the stream in a session with the settings `STATE_ON_DISK`.
     """
     pending = has_status(model.PROCESS_FAILURE) & (F.col("failure_reason") == model.NOT_INTEGRATED)
-    view = F.struct(*STRENGTH, "date_requested", model.REQUESTER, pending.alias("pending"))
+    view = F.struct(*STRENGTH, "date_requested", model.REQUESTER, pending).cast(_VIEW)
     views = (
         with_strength(early_transfers, settled=False)
         .unionByName(with_strength(transfers, settled=True))
         .transform(identified)
-        .select("conversation_id", view.alias("view"), F.lit(1).alias("observations"))
+        .groupBy("conversation_id")
+        .agg(F.max(view).alias("view"), F.count("*").alias("observations"))
     )
-
-    def best(rows: DataFrame) -> DataFrame:
-        strongest = F.max("view").alias("view")
-        return rows.groupBy("conversation_id").agg(strongest, *sums("observations"))
-
-    def update_worklist(load: Load, batch: DataFrame) -> None:
-        arrived = load.append(_VIEWS, best(batch))
-        maybe_pending = load.read(WORKLIST, like=arrived).unionByName(arrived.where("view.pending"))
-        history = load.read(_VIEWS, like=arrived).join(maybe_pending, "conversation_id", "semi")
-        load.replace(WORKLIST, best(history).where("view.pending"))
-
-    return into_store(views, store, update_worklist)
+    return upsert_into(views, store, WORKLIST, ["conversation_id"], keep=F.col("view.pending"))
 
 
 def read_pending_worklist(store: TableStore) -> DataFrame:
@@ -92,10 +93,13 @@ def keep_failure_settlements(
 
 
 def _pairs(early: DataFrame, settled: DataFrame, within_days: int) -> DataFrame:
+    """Rows meet only in neighbouring blocks of days, so a long-lived id forms no distant pairs."""
+    block = F.floor(F.unix_date("file_date") / max(within_days, 1))
+    early = early.withColumn("block", F.explode(F.sequence(block - 1, block + 1)))
     confirmed = F.equal_null("settled.status", F.lit(model.TECHNICAL_FAILURE))
     return (
         early.alias("early")
-        .join(settled.alias("settled"), "conversation_id")
+        .join(settled.withColumn("block", block).alias("settled"), ["conversation_id", "block"])
         .where(F.abs(F.date_diff("early.file_date", "settled.file_date")) <= within_days)
         .withColumn("confirmed", confirmed)
         .selectExpr(

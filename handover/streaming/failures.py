@@ -1,6 +1,6 @@
 """Failures for support teams: each one once, and grouped into bursts."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,8 +14,8 @@ from handover.storage.table_store import Load, TableStore
 from handover.streaming.sink import into_store
 
 FEED = "feed"
-BURSTS = "bursts"
 
+_BURSTS = "burst_changes"
 _SLOTS = "failure_slots"
 _FEED_COLUMNS = (
     "conversation_id",
@@ -50,17 +50,26 @@ def keep_failure_feed(
 
 
 def keep_failure_bursts(
-    transfers: DataFrame, store: TableStore, gap_hours: int = 2, min_failures: int = 2
+    transfers: DataFrame, store: TableStore, gap_hours: int = 2
 ) -> DataStreamWriter:
-    """Keep in `bursts` each sending system's runs of technical failures at most a gap apart.
+    """Keep each sending system's runs of technical failures that are at most a gap apart.
 
     Failures are stored as counts per slot of the gap's length. All failures of a slot belong to
-    one burst, so bursts are chains of slots however many failures there are. A batch rebuilds the
-    bursts of the senders that it touches, which lets a late row join two of them.
+    one burst, so bursts are chains of slots however many failures there are. A batch withdraws
+    the bursts next to its own slots and stores them rebuilt, which lets a late row join two of
+    them. The rest of the history is neither rebuilt nor rewritten.
     """
 
+    def slot_of(timestamp: str) -> Column:
+        return F.floor(hour_number(timestamp) / gap_hours)
+
+    def reaching_into(slots: DataFrame, first: str, last: str) -> Column:
+        """A filter by which Parquet skips the stored files that are older or newer than slots."""
+        earliest, latest = (overall(slots, bound("slot")) for bound in (F.min, F.max))
+        return (F.col(last) >= earliest) & (F.col(first) <= latest)
+
     def update_bursts(load: Load, batch: DataFrame) -> None:
-        slot = F.floor(hour_number() / gap_hours).alias("slot")
+        key, slot = [SENDER_SYSTEM, "slot"], slot_of("date_requested").alias("slot")
         arrived = load.append(
             _SLOTS,
             batch.groupBy(SENDER_SYSTEM, slot, REQUESTER_SYSTEM).agg(
@@ -69,17 +78,39 @@ def keep_failure_bursts(
                 F.count("*").alias("failures"),
             ),
         )
-        senders = arrived.select(SENDER_SYSTEM).distinct()
-        slots = load.read(_SLOTS, like=arrived).join(senders, SENDER_SYSTEM, "semi")
-        rebuilt = _chain_slots(slots, gap_hours).where(F.col("failures") >= min_failures)
-        untouched = load.read(BURSTS, like=rebuilt).join(senders, SENDER_SYSTEM, "anti")
-        load.replace(BURSTS, untouched.unionByName(rebuilt))
+        added = {
+            "slot_before": slot_of("first_failure") - 1,
+            "slot_after": slot_of("last_failure") + 1,
+            "change": F.lit(1),
+        }
+        stored = load.read(_BURSTS, like=_chain_slots(arrived, gap_hours).withColumns(added))
+        nearby = _standing(stored.where(reaching_into(arrived, "slot_before", "slot_after")))
+        reach = nearby.withColumn("slot", F.explode(F.sequence("slot_before", "slot_after")))
+        touched = load.stage(reach.join(arrived, key, "semi").drop("slot").distinct())
+
+        inside = F.explode(F.sequence(F.col("slot_before") + 1, F.col("slot_after") - 1))
+        needed = touched.select(SENDER_SYSTEM, inside.alias("slot")).union(arrived.select(key))
+        slots = load.read(_SLOTS, like=arrived).where(reaching_into(needed, "slot", "slot"))
+        rebuilt = _chain_slots(slots.join(needed, key, "semi"), gap_hours).withColumns(added)
+        load.append(_BURSTS, rebuilt.unionByName(touched.withColumn("change", F.lit(-1))))
 
     placed = technical_failures(transfers).dropna(subset=[SENDER_SYSTEM, "date_requested"])
     failures = placed.select(SENDER_SYSTEM, REQUESTER_SYSTEM, "date_requested")
     return into_store(failures, store, update_bursts)
 
 
+def read_failure_bursts(store: TableStore, min_failures: int = 2) -> DataFrame:
+    """The bursts as of the last batch, each with its span, its failures and its requesters."""
+    large = store.read(_BURSTS).where(F.col("failures") >= min_failures)
+    return _standing(large).drop("slot_before", "slot_after")
+
+
+def _standing(changes: DataFrame) -> DataFrame:
+    """The bursts that were stored more often than withdrawn."""
+    bursts = changes.groupBy(*changes.drop("change").columns).agg(F.sum("change").alias("change"))
+    return bursts.where("change > 0").drop("change")
+
+
 def _chain_slots(slots: DataFrame, gap_hours: int) -> DataFrame:
     """Join each sender's slots into bursts. Its window sees one row per slot, not per failure."""
     span = (

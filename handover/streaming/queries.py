@@ -1,84 +1,109 @@
 """Each streaming job, replayed over the tables of a data folder. Returns what the job has stored.
 
-A replay copies its input into arriving files, so it is given only the columns that the job reads.
+The job's inbox, checkpoint and tables lie below `root`, or else in the scratch folder. Called again
+with the same `root`, it carries on where it stopped. A replay copies its input into arriving files,
+so it is given only the columns that the job reads.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from handover.model import CODE_LISTS, PATHWAY, REQUESTER, REQUESTER_SYSTEM, SENDER, SENDER_SYSTEM
+from handover import model
+from handover.model import CODE_LISTS, PATHWAY, REQUESTER, SOURCE_ORDER
 from handover.sources.tables import Tables
 from handover.storage.scratch import scratch_uri
 from handover.storage.table_store import TableStore
-from handover.streaming import closed_days, conversations, failures, totals
-from handover.streaming.replay import replay
+from handover.streaming import closed_days, conversations, failures, releases, totals
+from handover.streaming.replay import Feed, replay
 
-_EVENT = ("file_date", "date_requested", "status")
+Root = str | None
+
+_EVENT = (*SOURCE_ORDER, "date_requested", "status")
 _OUTCOME = (*_EVENT, "conversation_id", "failure_reason")
 
 
-def stream_hourly_volumes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_hourly_volumes(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The hourly report, with past hours corrected as their late rows arrive."""
-    transfers = Tables(spark, data_dir).transfers.select(*_EVENT, "conversation_id")
-    return _replay(totals.keep_hourly_volumes, transfers).read(totals.HOURS)
+    feed = Feed(Tables(spark, data_dir).transfers.select(*_EVENT, "conversation_id"))
+    return _replay(totals.keep_hourly_volumes, root, feed).read(totals.HOURS)
 
 
-def stream_pathway_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pathway_outcomes(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The pathway report, from counts that every batch updates."""
     tables = Tables(spark, data_dir)
-    transfers = tables.transfers.select(*_OUTCOME, *PATHWAY, *CODE_LISTS)
-    store = _replay(totals.keep_pathway_outcomes, transfers)
+    feed = Feed(tables.transfers.select(*_OUTCOME, *PATHWAY, *CODE_LISTS))
+    store = _replay(totals.keep_pathway_outcomes, root, feed)
     return totals.read_pathway_outcomes(store, tables.code_book)
 
 
-def stream_failure_rate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_rate_alerts(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The pathways and six-hour windows in which a quarter or more of the transfers failed."""
-    transfers = Tables(spark, data_dir).transfers.select(*_EVENT, *PATHWAY)
-    return _replay(totals.keep_failure_rate_alerts, transfers).read(totals.ALERTS)
+    feed = Feed(Tables(spark, data_dir).transfers.select(*_EVENT, *PATHWAY))
+    return _replay(totals.keep_failure_rate_alerts, root, feed).read(totals.ALERTS)
 
 
-def stream_closed_day_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_day_metrics(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The failure metrics of each day of requests whose cutoff has passed."""
-    transfers = Tables(spark, data_dir).transfers
-    return _replay(closed_days.keep_closed_day_metrics, transfers).read(closed_days.CLOSED_DAYS)
+    feed = Feed(Tables(spark, data_dir).transfers)
+    return _replay(closed_days.keep_closed_day_metrics, root, feed).read(closed_days.CLOSED_DAYS)
 
 
-def stream_failure_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_failure_feed(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """Every distinct failure once, with its errors in words."""
     tables = Tables(spark, data_dir)
-    transfers = tables.transfers.select(*_OUTCOME, *PATHWAY, REQUESTER, SENDER, *CODE_LISTS)
+    feed = Feed(tables.transfers.select(*_OUTCOME, *PATHWAY, REQUESTER, model.SENDER, *CODE_LISTS))
     job = partial(failures.keep_failure_feed, codes=tables.code_book)
-    return _replay(job, transfers).read(failures.FEED)
+    return _replay(job, root, feed).read(failures.FEED)
 
 
-def stream_sender_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_sender_failure_bursts(
+    spark: SparkSession, data_dir: str, root: Root = None
+) -> DataFrame:
     """Each sending system's bursts of technical failures: one incident, one row."""
-    transfers = Tables(spark, data_dir).transfers.select(*_EVENT, SENDER_SYSTEM, REQUESTER_SYSTEM)
-    return _replay(failures.keep_failure_bursts, transfers).read(failures.BURSTS)
+    systems = model.SENDER_SYSTEM, model.REQUESTER_SYSTEM
+    feed = Feed(Tables(spark, data_dir).transfers.select(*_EVENT, *systems))
+    return failures.read_failure_bursts(_replay(failures.keep_failure_bursts, root, feed))
 
 
-def stream_pending_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_pending_worklist(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
     """The records that still await integration according to their best-informed row."""
-    store = _replay(conversations.keep_pending_worklist, *_both_views(spark, data_dir))
+    feeds, settings = _both_views(spark, data_dir), conversations.STATE_ON_DISK
+    store = _replay(conversations.keep_pending_worklist, root, *feeds, settings=settings)
     return conversations.read_pending_worklist(store)
 
 
-def stream_early_failure_settlement(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_early_failure_settlement(
+    spark: SparkSession, data_dir: str, root: Root = None
+) -> DataFrame:
     """Each early technical failure with how it settled: confirmed, or a false alarm."""
-    store = _replay(conversations.keep_failure_settlements, *_both_views(spark, data_dir))
+    store = _replay(conversations.keep_failure_settlements, root, *_both_views(spark, data_dir))
     return store.read(conversations.SETTLEMENTS)
 
 
-def _both_views(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    tables, columns = Tables(spark, data_dir), [*_OUTCOME, "source_row", REQUESTER]
-    return tables.early_transfers.select(*columns, "cutoff_days"), tables.transfers.select(columns)
-
-
-def _replay(job: Callable[..., DataStreamWriter], *tables: DataFrame) -> TableStore:
-    spark = tables[0].sparkSession
-    store = TableStore(spark, scratch_uri(spark, "stream"))
-    replay(tables, partial(job, store=store))
+def stream_request_release(spark: SparkSession, data_dir: str, root: Root = None) -> DataFrame:
+    """When each report request had all its daily files, or how many it is still waiting for."""
+    tables = Tables(spark, data_dir)
+    requests = Feed(tables.report_requests, ["request_id"], ["requested_at", "request_id"])
+    listing = Feed(tables.input_files, ["object_key"], ["modified_at", "object_key"])
+    return releases.read_requests(_replay(releases.keep_request_releases, root, requests, listing))
+
+
+def _both_views(spark: SparkSession, data_dir: str) -> tuple[Feed, Feed]:
+    tables, columns = Tables(spark, data_dir), [*_OUTCOME, REQUESTER]
+    early = tables.early_transfers.select(*columns, "cutoff_days")
+    return Feed(early, unit=["cutoff_days", "file_date"]), Feed(tables.transfers.select(columns))
+
+
+def _replay(
+    job: Callable[..., DataStreamWriter],
+    root: Root,
+    *feeds: Feed,
+    settings: Mapping[str, str] | None = None,
+) -> TableStore:
+    spark = feeds[0].rows.sparkSession
+    store = TableStore(spark, root or scratch_uri(spark, "stream"))
+    replay(feeds, job, store, settings)
     return store

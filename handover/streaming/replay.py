@@ -1,15 +1,17 @@
-"""Feeding stored tables to a streaming job as files in date order, to backfill or to check it."""
+"""Feeding stored tables to a streaming job as files, to backfill it or to keep it up to date."""
 
-from collections.abc import Callable, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
+from math import ceil
+from time import time_ns
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from handover.storage.folder import Folder
-from handover.storage.scratch import scratch_uri
+from handover.model import SOURCE_ORDER
+from handover.storage.folder import Folder, unique_name
+from handover.storage.table_store import TableStore
 
 BATCHES = 3
 
@@ -17,9 +19,17 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _ROWS_PER_PARTITION = 1_000_000
 
 
-def file_stream(spark: SparkSession, uri: str, schema: StructType) -> DataFrame:
+class Feed(NamedTuple):
+    """A table to stream: its rows arrive in `order`, and those that agree on `unit` all at once."""
+
+    rows: DataFrame
+    unit: Sequence[str] = ("file_date",)
+    order: Sequence[str] = SOURCE_ORDER
+
+
+def file_stream(spark: SparkSession, uri: str, schema: StructType, **options: int) -> DataFrame:
     """The rows of the Parquet files that arrive anywhere below a folder."""
-    return spark.readStream.schema(schema).parquet(uri, recursiveFileLookup=True)
+    return spark.readStream.schema(schema).options(**options).parquet(uri, recursiveFileLookup=True)
 
 
 def catch_up(writer: DataStreamWriter) -> None:
@@ -28,47 +38,55 @@ def catch_up(writer: DataStreamWriter) -> None:
 
 
 def replay(
-    tables: Sequence[DataFrame], job: Callable[..., DataStreamWriter], batches: int = BATCHES
+    feeds: Sequence[Feed],
+    job: Callable[..., DataStreamWriter],
+    store: TableStore,
+    settings: Mapping[str, str] | None = None,
+    batches: int = BATCHES,
 ) -> None:
-    """Run a job, given one stream per table, over equal stretches of `file_date` one by one.
+    """Run a job, which takes one stream per feed and the store, until it has seen all their rows.
 
-    Each stretch is moved into the streams' folders in turn, and the job is restarted to catch up.
+    The streams read the store's `inbox`, to which each unit of a feed is delivered once. So a call
+    after a stop resumes, one after the tables have grown adds the new units, and any other changes
+    nothing. `settings` apply to the streams' session only.
     """
-    dates = reduce(DataFrame.union, (table.select("file_date") for table in tables))
-    rows, first, last = dates.agg(F.count("*"), F.min("file_date"), F.max("file_date")).first()
-    spark = _session_sized_for(dates.sparkSession, rows)
-    folder = Folder(spark, scratch_uri(dates.sparkSession, "replay"))
-
-    streams = []
-    for number, table in enumerate(tables):
-        held = folder.uri(f"held/{number}")
-        if rows:
-            day_no, days = F.date_diff("file_date", F.lit(first)), (last - first).days + 1
-            stretches = table.withColumn("stretch", F.floor(day_no * batches / days))
-            stretches.write.partitionBy("stretch").parquet(held)
-        else:
-            # An empty file still makes a batch, in which the job creates its empty tables.
-            table.write.parquet(f"{held}/stretch=0")
-        folder.make(f"arrived/{number}")
-        streams.append(file_stream(spark, folder.uri(f"arrived/{number}"), table.schema))
-
-    writer = job(*streams)
-    for batch in range(batches):
-        for number in range(len(tables)):
-            if folder.exists(f"held/{number}/stretch={batch}"):
-                folder.move(f"held/{number}/stretch={batch}", f"arrived/{number}/{batch}")
-        catch_up(writer)
-
-
-def _session_sized_for(spark: SparkSession, rows: int) -> SparkSession:
-    """A session like the caller's, with no more shuffle partitions than the rows call for.
-
-    A stateful stream saves every partition after every batch, and can't merge the small ones.
+    rows = sum(feed.rows.count() for feed in feeds)
+    # A stateful stream saves every partition after every batch, and can't merge the small ones.
+    needed = max(store.spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
+    partitions = min(needed, int(store.spark.conf.get(_PARTITIONS)))
+    spark = _session_like(store.spark, {_PARTITIONS: str(partitions), **(settings or {})})
+    files_per_batch, streams = ceil(partitions / batches), []
+    for number, feed in enumerate(feeds):
+        inbox = f"inbox/{number}"
+        _deliver(feed, store.folder, inbox, files_per_batch * batches)
+        uri, schema = store.folder.uri(inbox), feed.rows.schema
+        streams.append(file_stream(spark, uri, schema, maxFilesPerTrigger=files_per_batch))
+    catch_up(job(*streams, store))
+
+
+def _deliver(feed: Feed, folder: Folder, inbox: str, files: int) -> None:
+    """Put the units that an inbox lacks into it, with one move.
+
+    The first delivery is made even without rows, so that the job runs and creates its tables.
     """
+    rows = feed.rows
+    if any(folder.children(inbox)):
+        reader = rows.sparkSession.read.schema(rows.schema)
+        delivered = reader.parquet(folder.uri(inbox), recursiveFileLookup=True).select(*feed.unit)
+        rows = rows.join(delivered.distinct(), list(feed.unit), "left_anti")
+        if rows.isEmpty():
+            return
+    with folder.staging() as staging:
+        rows.repartitionByRange(files, *feed.order).write.parquet(folder.uri(f"{staging}/files"))
+        parts = sorted(folder.children(f"{staging}/files"), key=lambda part: (len(part), part))
+        for millis, part in enumerate(parts, time_ns() // 1_000_000):
+            folder.set_modified(part, millis)
+        folder.move(f"{staging}/files", f"{inbox}/{unique_name()}")
+
+
+def _session_like(spark: SparkSession, changes: Mapping[str, str]) -> SparkSession:
     session = spark.newSession()
-    for name, value in spark.conf.getAll.items():
-        if spark.conf.isModifiable(name) or not name.startswith("spark."):
+    for name, value in {**spark.conf.getAll, **changes}.items():
+        if name in changes or spark.conf.isModifiable(name) or not name.startswith("spark."):
             session.conf.set(name, value)
-    needed = max(spark.sparkContext.defaultParallelism, rows // _ROWS_PER_PARTITION)
-    session.conf.set(_PARTITIONS, min(needed, int(spark.conf.get(_PARTITIONS))))
     return session

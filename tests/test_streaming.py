@@ -7,11 +7,22 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from handover import model
+from handover.catalog import equivalent_sql
+from handover.functions.paths import daily_file_key
 from handover.storage.folder import Folder
 from handover.storage.table_store import TableStore
-from handover.streaming import closed_days, conversations, failures, totals
+from handover.streaming import closed_days, conversations, failures, queries, releases, totals
 from handover.streaming.replay import catch_up, file_stream
-from tests.builders import PENDING, TECHNICAL, arrow_table, complete, values, write_parquet
+from tests.builders import (
+    PENDING,
+    TECHNICAL,
+    arrow_table,
+    complete,
+    values,
+    write_parquet,
+    write_tables,
+)
+from tests.comparison import assert_same_rows, run_sql
 
 NOON = datetime(2024, 1, 10, 12)
 
@@ -69,7 +80,7 @@ def test_a_stream_that_starts_over_cannot_count_its_files_twice(settled, store,
     settled.deliver(job, TECHNICAL, TECHNICAL)
     with pytest.raises(StreamingQueryException, match="checkpoint and tables disagree"):
         catch_up(job.option("checkpointLocation", str(tmp_path / "fresh")))
-    assert values(store.read(failures.BURSTS), "failures") == [(2,)]
+    assert values(failures.read_failure_bursts(store), "failures") == [(2,)]
 
 
 def test_an_alert_is_withdrawn_when_late_rows_clear_it(settled, store):
@@ -121,14 +132,24 @@ def test_a_late_failure_joins_two_bursts(settled, store):
     columns = "sending_practice_asid", "first_failure", "failures", "requesters"
     job = failures.keep_failure_bursts(settled.stream, store)
     settled.deliver(job, *map(failure, (0, 1, 5, 7, 9.001)), failure(0, "9"), failure(0, "9", None))
-    assert values(store.read(failures.BURSTS), *columns) == [
+    assert values(failures.read_failure_bursts(store), *columns) == [
         ("002", NOON, 2, 1),
         ("002", NOON + timedelta(hours=5), 2, 1),
         ("9", NOON, 2, 1),
     ]
 
     settled.deliver(job, failure(3, requester="other"))
-    assert values(store.read(failures.BURSTS), *columns) == [("002", NOON, 5, 2), ("9", NOON, 2, 1)]
+    joined = [("002", NOON, 5, 2), ("9", NOON, 2, 1)]
+    assert values(failures.read_failure_bursts(store), *columns) == joined
+
+
+def test_a_batch_rewrites_only_the_bursts_beside_it(settled, store):
+    daily = [TECHNICAL | {"date_requested": NOON + timedelta(days=days)} for days in range(30)]
+    job = failures.keep_failure_bursts(settled.stream, store)
+    settled.deliver(job, *daily)
+    settled.deliver(job, daily[3], daily[25])
+    assert store.read("burst_changes").count() == 30 + 2 * 2
+    assert values(failures.read_failure_bursts(store), "failures") == [(2,), (2,)]
 
 
 def test_a_weaker_row_neither_reopens_nor_closes_a_conversation(early, settled, store):
@@ -162,3 +183,65 @@ def test_each_pair_is_settled_once_whichever_side_comes_first(early, settled, st
         (2, 13, True),
         (2, 14, False),
     ]
+
+
+def test_a_request_is_released_once_when_its_last_file_arrives(spark, store, tmp_path):
+    def request(number, days):
+        return {
+            "request_id": number,
+            "requested_at": NOON,
+            "cutoff_days": 0,
+            "number_of_days": days,
+        }
+
+    def file(day, hours):
+        key = daily_file_key(0, date(2024, 1, day))
+        return {"object_key": key, "modified_at": NOON + timedelta(hours=hours, microseconds=5)}
+
+    requests = Inbox(spark, tmp_path / "requests", model.REPORT_REQUESTS_SCHEMA)
+    listing = Inbox(spark, tmp_path / "listing", model.INPUT_FILES_SCHEMA)
+    job = releases.keep_request_releases(requests.stream, listing.stream, store)
+    no_days = dict.fromkeys(["start_datetime", "end_datetime"], datetime(2024, 1, 1))
+    listing.deliver(job, file(9, -3), file(7, 0) | {"object_key": file(7, 0)["object_key"].upper()})
+    requests.deliver(job, *(request(n, n) for n in (0, 1, 1, 2, 3)), request(4, 0) | no_days)
+    assert values(store.read(releases.WAITING), "request_id", "files_missing") == [(2, 1), (3, 2)]
+
+    listing.deliver(job, file(8, 1))
+    requests.deliver(job, request(2, 2), request(3, 3))
+    assert values(releases.read_requests(store)) == [
+        (1, 1, 0, NOON, 0.0),
+        (2, 2, 0, file(8, 1)["modified_at"], 3600.000005),
+        (3, 3, 1, None, None),
+        (4, 0, 0, NOON, 0.0),
+    ]
+
+
+@pytest.mark.parametrize("name", [name for name in vars(queries) if name.startswith("stream_")])
+def test_a_ready_made_stream_resumes_after_a_stop(spark, awkward_data, tmp_path, monkeypatch, name):
+    query, root, move = getattr(queries, name), str(tmp_path), Folder.move
+
+    def stop_after_one_batch(folder, source, target):
+        if target.endswith("02.json"):
+            raise OSError("stopped")
+        move(folder, source, target)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(Folder, "move", stop_after_one_batch)
+        query(spark, awkward_data, root)
+    sql = equivalent_sql(query)
+    unbroken = run_sql(sql, awkward_data) if sql else query(spark, awkward_data).toArrow()
+    assert_same_rows(query(spark, awkward_data, root).toArrow(), unbroken)
+
+    commits = sorted(tmp_path.glob("commits/*"))
+    assert_same_rows(query(spark, awkward_data, root).toArrow(), unbroken)
+    assert sorted(tmp_path.glob("commits/*")) == commits
+
+
+def test_a_ready_made_stream_takes_in_new_days_and_moves_all_shares(spark, tmp_path):
+    first, later = [{}, TECHNICAL], [{"file_date": date(2024, 1, 11)}] * 2
+    for changes in (first, first + later):
+        data_dir = write_tables(tmp_path, transfers=complete(changes))
+        outcomes = queries.stream_pathway_outcomes(spark, data_dir, str(tmp_path / "root"))
+    columns = "status", "number_of_transfers", "pct_of_transfers", "pct_of_technical_failures"
+    expected = [(model.ON_TIME, 3, 75.0, None), (model.TECHNICAL_FAILURE, 1, 25.0, 100.0)]
+    assert values(outcomes, *columns) == expected
