@@ -24,11 +24,26 @@ TECHNICAL_FAILURE = "Technical failure"
 UNCLASSIFIED_FAILURE = "Unclassified failure"
 RECEIVED_STATUSES = (ON_TIME, PROCESS_FAILURE)
 FAILED_STATUSES = (TECHNICAL_FAILURE, UNCLASSIFIED_FAILURE)
+STATUSES = (*RECEIVED_STATUSES, *FAILED_STATUSES)
 
 # The failure reasons of a record that arrived but missed the 8-day target.
 INTEGRATED_LATE = "Integrated late"
 NOT_INTEGRATED = "Transferred, not integrated"
 
+# All the failure reasons that the upstream job gives.
+FAILURE_REASONS = (
+    INTEGRATED_LATE,
+    NOT_INTEGRATED,
+    "Final error",
+    "Request not acknowledged",
+    "Core extract not sent",
+    "Contains fatal sender error",
+    "COPC(s) not sent",
+    "COPC(s) not acknowledged",
+    "Transferred, not integrated, with error",
+    "Ambiguous COPC messages",
+)
+
 # The standard wording of the error codes.
 ERROR_DESCRIPTIONS = {
     6: "Not at surgery",

@@ -45,3 +45,14 @@ def cutoff_failure_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gap between early and settled failure percentages, per day and sending supplier."""
     tables = Tables(spark, data_dir)
     return cutoffs.failure_drift(tables.transfers, tables.early_transfers)
+
+
+def audit_outcome_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The statuses and reasons in every data set, with new or misspelt ones flagged."""
+    return audits.outcome_vocabulary(Tables(spark, data_dir).all_data_sets)
+
+
+def audit_input_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray objects, files without rows, rows without a file, and how late each file came."""
+    tables = Tables(spark, data_dir)
+    return audits.reconcile_store(tables.input_files, tables.all_data_sets)

@@ -56,7 +56,7 @@ def _rules() -> dict[str, Column]:
     """Conditions that are true for a row with the problem. Null counts as false."""
     status, seconds = F.col("status"), F.col("sla_duration")
     practice, requested = F.col(model.REQUESTER), F.col("date_requested")
-    known_status = status.isin(*model.RECEIVED_STATUSES, *model.FAILED_STATUSES)
+    known_status = status.isin(*model.STATUSES)
     not_on_time = F.isnotnull("failure_reason") | seconds.isNull() | (seconds > model.EIGHT_DAYS)
     final, sender, intermediate = map(F.isnull, model.CODE_LISTS)
     return {
