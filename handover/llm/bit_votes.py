@@ -16,11 +16,12 @@ def shingles(texts: DataFrame, keys: Sequence[str], words: Column, size: int) ->
     A text with fewer words has one shingle of them all, which is empty if there are none.
     """
     count = F.greatest(F.size("words") - size + 1, F.lit(1))
-    shifted = [F.slice("words", shift + 1, count).alias(f"word_{shift}") for shift in range(size)]
+    names = [f"word_{shift}" for shift in range(size)]
+    shifted = [F.slice("words", start, count).alias(name) for start, name in enumerate(names, 1)]
     return (
         texts.select(*keys, words.alias("words"))
         .select(*keys, F.inline_outer(F.arrays_zip(*shifted)))
-        .select(*keys, F.concat_ws(" ", *(f"word_{shift}" for shift in range(size))).alias("shingle"))
+        .select(*keys, F.concat_ws(" ", *names).alias("shingle"))
     )
 
 

@@ -33,9 +33,12 @@ class Centroids:
             points = _unit(points)
         # The edge to the next centroid makes sure that every one can be reached.
         following = (np.arange(count) + 1) % count
-        return cls(points, np.column_stack([_nearest(points, points, degree + 1)[0], following]), max_norm)
+        nearest, _ = _nearest(points, points, degree + 1)
+        return cls(points, np.column_stack([nearest, following]), max_norm)
 
-    def assign(self, vectors: np.ndarray, replicas: int, slack: float) -> tuple[np.ndarray, np.ndarray]:
+    def assign(
+        self, vectors: np.ndarray, replicas: int, slack: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """Each vector's `replicas` nearest centroids, nearest first, and which of them it joins.
 
         A vector on a boundary joins those within 1 + `slack` times the distance of the nearest,

@@ -58,7 +58,8 @@ class Fragmenter:
         counts = fragments["length"] - self.window + 1
         parent, shift = np.repeat(np.arange(len(fragments)), counts), ranges(0, counts)
         starts = parent * self.dtype.itemsize + shift
-        windows = self._copy_out(fragments.view(np.uint8), starts, np.full(len(starts), self.window))
+        lengths = np.full(len(starts), self.window)
+        windows = self._copy_out(fragments.view(np.uint8), starts, lengths)
         windows["anchor"] = -1
         windows["start"] = fragments["start"][parent] + shift
         windows["doc_id"] = fragments["doc_id"][parent]
@@ -84,17 +85,17 @@ class Fragmenter:
         return doc_ids > first_ids[codes]
 
     def pack(self, fragments: np.ndarray) -> bytes:
-        """Fragments as compressed bytes: the texts first, then the rest one byte column at a time."""
-        rows = self._rows(fragments)
-        return zstandard.compress(rows[:, : self.width].tobytes() + rows[:, self.width :].T.tobytes(), 1)
+        """Fragments as compressed bytes: the texts, and then the rest column by column."""
+        texts, rest = np.hsplit(self._rows(fragments), [self.width])
+        return zstandard.compress(texts.tobytes() + rest.T.tobytes(), level=1)
 
     def unpack(self, packed: bytes) -> np.ndarray:
         """The opposite of `pack`."""
         data = np.frombuffer(zstandard.decompress(packed), np.uint8)
         count = len(data) // self.dtype.itemsize
         texts, rest = np.split(data, [count * self.width])
-        rows = np.hstack([texts.reshape(count, self.width), rest.reshape(-1, count).T])
-        return rows.ravel().view(self.dtype)
+        columns = rest.reshape(self.dtype.itemsize - self.width, count)
+        return np.hstack([texts.reshape(count, self.width), columns.T]).ravel().view(self.dtype)
 
     def _anchors(self, chunk: np.ndarray, count: int) -> np.ndarray:
         """Where the anchor of each of the first `count` windows starts."""

@@ -6,12 +6,12 @@ such as a menu, an advert or the comments, scores only as its tags and is never
 """
 
 from collections import Counter
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, field, replace
 from math import log
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from handover.llm.frames import bounded_sample, within_bytes
@@ -66,7 +66,7 @@ class TokenWeights:
 
 
 def best_subsequence(scores: Iterable[float]) -> range:
-    """The contiguous stretch with the highest sum: the first of equals, and empty if none is above 0."""
+    """The first stretch with the highest sum, or an empty one if no sum is above 0."""
     best, best_sum, start, running = range(0), 0.0, 0, 0.0
     for end, score in enumerate(scores, 1):
         running += score
@@ -85,7 +85,7 @@ def main_text(html: str | None, weights: TokenWeights) -> str:
 
 
 def label_by_markup(pages: DataFrame) -> DataFrame:
-    """Labelled pages for free: `text` is that of a page's <article>, and null if it has none."""
+    """Labelled pages for free: `text` is what a page marks as its article, or else null."""
 
     def article_text(html: str | None) -> str | None:
         tokens = [token for token in scan_page(html) if token.place == INSIDE]
@@ -94,13 +94,16 @@ def label_by_markup(pages: DataFrame) -> DataFrame:
     return pages.withColumn("text", _per_page(article_text)("html"))
 
 
-def fit_weights(labelled: DataFrame, max_pages: int = 1000, max_bytes: int = 8 << 20) -> TokenWeights:
+def fit_weights(
+    labelled: DataFrame, max_pages: int = 1000, max_bytes: int = 8 << 20
+) -> TokenWeights:
     """Learn the weights from pages (`page_id`, `html`) whose main `text` is known.
 
     At most `max_pages` whole pages, of `max_bytes` in all, are collected. Pages with a null text
     are skipped, and with no page left the weights are the prior's.
     """
-    drawn = materialize(bounded_sample(labelled.select("page_id", "html", "text"), "page_id", max_pages))
+    pages = labelled.select("page_id", "html", "text")
+    drawn = materialize(bounded_sample(pages, "page_id", max_pages))
     sample = within_bytes(drawn.dropna(subset="text"), "page_id", "html", max_bytes).collect()
     counted = TokenWeights()
     for page in sample:
@@ -131,7 +134,7 @@ def extract_main_text(pages: DataFrame, weights: TokenWeights) -> DataFrame:
     return pages.withColumn("text", _per_page(lambda html: main_text(html, weights))("html"))
 
 
-def _per_page(function):
+def _per_page(function: Callable[[str | None], str | None]) -> Callable[[str], Column]:
     @F.arrow_udf("string")
     def over_batch(pages: pa.Array) -> pa.Array:
         return pa.array([function(html.as_py()) for html in pages], pa.string())
@@ -159,6 +162,6 @@ def _overlap(one: range, other: range) -> bool:
 
 def _prior(place: str, kind: str) -> float:
     if place != UNMARKED:
-        return 0.95 if place == INSIDE else 0.05
+        return 0.05 if place == BESIDE else 0.95
     of_other_tags = 0.7 if kind in _PROSE_TAGS else 0.2
     return {WORD: 0.9, LINK_WORD: 0.5, TAG_IN_SENTENCE: 0.7}.get(kind, of_other_tags)

@@ -11,8 +11,11 @@ from html import unescape
 from itertools import accumulate
 
 WORD, LINK_WORD, TAG_IN_SENTENCE = "#word", "#link", "#inline"
-# Where a token lies: in the page's <article>, outside whatever holds its main part, or neither.
-INSIDE, BESIDE, UNMARKED = "inside", "beside", "unmarked"
+# Where a token lies: in what the page calls its article, outside whatever holds its main part,
+# between the title and the first paragraph of a main part without a name, or anywhere else.
+INSIDE, BESIDE, LEAD_IN, UNMARKED = "inside", "beside", "lead-in", "unmarked"
+
+_PARAGRAPH_WORDS = 12
 
 # Tags that end a line of text, and tags without content.
 BLOCK_TAGS = frozenset(
@@ -28,11 +31,15 @@ _FURNITURE_TAGS = frozenset(
 )
 _FURNITURE_NAMES = frozenset(
     """ad ads advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion
-    disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo recommended related replies reply respond share sharing sidebar signup
-    social sponsor sponsored subscribe toolbar topbar widget""".split()
+    commentlist comments complementary consent contentinfo cookie cookies copyright dialog
+    discussion disqus footer gdpr header masthead menu modal nav navbar navigation newsletter notice
+    pager pagination popup promo recommended related replies reply respond share sharing sidebar
+    signup social sponsor sponsored subscribe toolbar topbar widget""".split()
 )
+# Tags and words that mark content, within which a header holds the title rather than furniture.
+_ARTICLE_NAMES = frozenset("article entry post story".split())
+_CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
+_HEADER_NAMES = frozenset("banner header masthead".split())
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -130,7 +137,8 @@ def _tokens_and_elements(html: str) -> tuple[list[Token], list[_Element]]:
                 close_through(name)
             continue
         block = stack[stack[-1].block_depth].name
-        if name in BLOCK_TAGS and name != "br" and (block == "p" or block == name in _ENDED_BY_SIBLING):
+        ends_paragraph = block == "p" and name in BLOCK_TAGS and name != "br"
+        if ends_paragraph or (block == name and name in _ENDED_BY_SIBLING):
             close_through(block)
         if name not in _VOID_TAGS and (name in BLOCK_TAGS or not attributes.endswith("/")):
             depth = len(stack) if name in BLOCK_TAGS else stack[-1].block_depth
@@ -166,32 +174,43 @@ def _mark_furniture(tokens: list[Token], elements: list[_Element]) -> None:
     words = _Tally(token.words for token in tokens)
     link_words = _Tally(token.words * (token.kind == LINK_WORD) for token in tokens)
     links = _Tally(token.kind == LINK_WORD for token in tokens)
-    landmarks = _Tally(token.kind in ("h1", "main") for token in tokens)
-    titles = _Tally(token.kind in ("h1", "h2") for token in tokens)
+    headlines = _Tally(token.kind == "h1" for token in tokens)
+    headings = _Tally(token.kind in ("h1", "h2") for token in tokens)
+    articles = _Tally(token.kind == "article" for token in tokens)
+    mains = _Tally(token.kind == "main" for token in tokens)
+
+    def wraps_article(element: _Element, hints: set[str]) -> bool:
+        share = words(element) / max(words.total, 1)
+        if mains(element) or not headlines(element):
+            return mains(element) > 0 or (element.name == "form" and share > 0.5)
+        return articles(element) > 0 or share > (0.5 if hints & _HEADER_NAMES else 0.2)
+
+    def is_menu(element: _Element) -> bool:
+        if links(element) < 3:
+            only_links = 0 < link_words(element) == words(element)
+            return element.name == "div" and only_links and not headings(element)
+        has_prose = words(element) - link_words(element) >= _PARAGRAPH_WORDS
+        return element.name != "p" and not has_prose and 2 * link_words(element) > words(element)
+
     marked_until = content_until = 0
     for element in elements:
         if element.start < marked_until or element.name in ("html", "body"):
             continue
-        names = _furniture_names(element)
-        wraps_article = 2 * words(element) > words.total and (landmarks(element) or names == {"form"})
-        holds_title = names == {"header"} and element.start < content_until and titles(element)
-        is_menu = links(element) >= 3 and 10 * link_words(element) >= 9 * words(element)
-        if (names or is_menu and element.name != "p") and not (wraps_article or holds_title):
+        names = _names_in(element.attributes)
+        hints = names & _FURNITURE_NAMES | {element.name} & _FURNITURE_TAGS
+        if element.name in _CONTENT_NAMES or (names & _CONTENT_NAMES and not hints):
+            content_until = max(content_until, element.end)
+        if element.start < content_until and headings(element):
+            hints.discard("header")
+        is_suspect = hints or _HIDING.search(element.attributes) or is_menu(element)
+        if is_suspect and not wraps_article(element, hints):
             marked_until = element.end
             for token in tokens[element.start : element.end]:
                 token.is_furniture = True
-        elif element.name in ("article", "main"):
-            content_until = max(content_until, element.end)
 
 
-def _furniture_names(element: _Element) -> set[str]:
-    names = {element.name} & _FURNITURE_TAGS
-    if element.attributes:
-        parts = _NAME_PART.findall(" ".join(_NAMING.findall(element.attributes)))
-        names |= _FURNITURE_NAMES.intersection(map(str.lower, parts))
-        if _HIDING.search(element.attributes):
-            names.add("hidden")
-    return names
+def _names_in(attributes: str) -> set[str]:
+    return {part.lower() for part in _NAME_PART.findall(" ".join(_NAMING.findall(attributes)))}
 
 
 def _mark_places(tokens: list[Token], elements: list[_Element]) -> range:
@@ -202,11 +221,19 @@ def _mark_places(tokens: list[Token], elements: list[_Element]) -> range:
     main = max(articles, key=lambda each: (titles(each) > 0, words(each)), default=None)
     if main and not titles(main) and 3 * words(main) <= words.total:
         main = None
-    place = INSIDE if main else UNMARKED
     holders = [each for each in elements if titles(each) or each.name == "main"]
-    main = main or next(
-        (each for each in holders[::-1] if each.name != "h1" and 2 * words(each) > words.total), None
-    )
-    for i, token in enumerate(tokens if main else ()):
-        token.place = place if main.start <= i < main.end else BESIDE
-    return range(main.start, main.end) if main else range(0)
+    large = (each for each in holders[::-1] if each.name != "h1" and 2 * words(each) > words.total)
+    if not (main := main or next(large, None)):
+        return range(0)
+
+    span = range(main.start, main.end)
+    if main.name != "body" and {main.name, *_names_in(main.attributes)} & _ARTICLE_NAMES:
+        places = dict.fromkeys(span, INSIDE)
+    else:
+        title = next((i for i in span if tokens[i].kind == "h1"), main.end)
+        paragraphs = (i for i in range(title + 2, main.end) if tokens[i].words >= _PARAGRAPH_WORDS)
+        places = dict.fromkeys(span, UNMARKED)
+        places |= dict.fromkeys(range(title, next(paragraphs, title)), LEAD_IN)
+    for i, token in enumerate(tokens):
+        token.place = places.get(i, BESIDE)
+    return span

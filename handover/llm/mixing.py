@@ -30,7 +30,8 @@ def repetition_rates(
     Without them a source weighs its size to the power 1 / `temperature`, so 1 keeps the mix and
     higher values even it out. A source without any text has rate 0.
     """
-    if temperature <= 0 or not all(isfinite(x) and x >= 0 for x in (epochs, *(weights or {}).values())):
+    amounts = epochs, *(weights or {}).values()
+    if temperature <= 0 or not all(isfinite(amount) and amount >= 0 for amount in amounts):
         raise ValueError("temperature must be positive, and weights and epochs not negative")
     size = F.col("size")
     wanted = F.pow(size, 1 / temperature) if weights is None else _weight_of_source(weights)
@@ -53,7 +54,8 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
     """
     documents = documents.drop("copy", "shuffle_key")
     rate, copies = unused_name(documents, "rate"), unused_name(documents, "copies")
-    rated = look_up(documents, rates.select("source", F.col("rate").alias(rate)), "source", "doc_id")
+    rates = rates.select("source", F.col("rate").alias(rate))
+    rated = look_up(documents, rates, "source", "doc_id")
     chance = (_random_bits(seed, "doc_id") + 0.5) / 2**_RANDOM_BITS
     drawn = rated.withColumn(copies, poisson_quantile(chance, F.zeroifnull(rate)))
     numbers = F.slice(F.sequence(F.lit(0), copies), 1, F.col(copies))
@@ -70,7 +72,8 @@ def poisson_quantile(chance: Column, mean: Column) -> Column:
 
     def add_mass(state: Column, k: Column) -> Column:
         total = state.total + F.exp(state.log_mass)
-        return _summed(state.log_mass + F.log(mean / k), total, state.k + (total < chance).cast("int"))
+        falls_short = (total < chance).cast("int")
+        return _summed(state.log_mass + F.log(mean / k), total, state.k + falls_short)
 
     steps = F.sequence(F.lit(1), F.ceil(mean + 10 * F.sqrt(mean) + 10).cast("int"))
     found = F.aggregate(steps, _summed(-mean.cast("double"), F.lit(0.0), F.lit(0)), add_mass)

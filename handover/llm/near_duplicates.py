@@ -50,9 +50,8 @@ def near_duplicate_classes(
     columns are ignored, and no documents give no rows.
     """
     members = materialize(simhash(documents, shingle_words))
-    distinct = materialize(
-        members.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("n"))
-    )
+    first_id = F.min("doc_id").alias("first_id")
+    distinct = materialize(members.groupBy("fingerprint").agg(first_id, F.count("*").alias("n")))
     labels = connected_components(pivot_links(distinct, max_distance)).toDF("fingerprint", "label")
     in_company = materialize(
         distinct.join(labels, "fingerprint", "left")
@@ -75,8 +74,8 @@ def pivot_links(
     references = np.random.default_rng(0).integers(0, 2**64, pivots, np.uint64)
 
     def link(shard: pa.Table) -> pa.Table:
-        fingerprints = shard["fingerprint"].to_numpy()
-        roots = _roots(fingerprints.view(np.uint64), shard["cell"].to_numpy(), references, max_distance)
+        fingerprints, cells = shard["fingerprint"].to_numpy(), shard["cell"].to_numpy()
+        roots = _roots(fingerprints.view(np.uint64), cells, references, max_distance)
         linked = fingerprints[roots] != fingerprints
         return pa.table({"source": fingerprints[linked], "target": fingerprints[roots[linked]]})
 

@@ -73,24 +73,25 @@ def pack_best_fit(
     if min(capacity, open_bins, pieces_per_shard) < 1:
         raise ValueError("capacity, open_bins and pieces_per_shard must be positive")
     pieces = materialize(_number_copies(pieces.drop("copy", "sequence_id", "offset")))
-    total, fitting = pieces.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    fits = F.col("length").between(1, capacity)
+    total, fitting = pieces.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < total:
         raise ValueError(f"{total - fitting} piece(s) don't have a length from 1 to {capacity}")
-    lot, shard = unused_name(pieces, "lot"), unused_name(pieces, "shard")
 
-    def pack(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("length", "descending"), (lot, "ascending")])
+    def pack(shard: pa.Table) -> pa.Table:
+        shard = shard.sort_by([("length", "descending"), ("lot", "ascending")])
         bins = OpenBins(capacity, open_bins)
-        numbers, offsets = np.array([bins.place(size) for size in rows["length"].to_pylist()]).T
-        sequence_ids = (rows[shard][0].as_py() << 32) + numbers
-        placed = rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
-        return placed.drop_columns([lot, shard])
+        numbers, offsets = np.array([bins.place(size) for size in shard["length"].to_pylist()]).T
+        sequence_ids = (shard["shard"][0].as_py() << 32) + numbers
+        return pa.table({"row": shard["row"], "sequence_id": sequence_ids, "offset": offsets})
 
+    row = F.struct(*all_columns(pieces))
+    rows = pieces.select(row.alias("row"), "length", F.xxhash64(row).alias("lot"))
     return (
-        pieces.withColumn(lot, F.xxhash64(*all_columns(pieces)))
-        .withColumn(shard, F.pmod(lot, F.lit(max(ceil(total / pieces_per_shard), 1))))
-        .groupBy(shard)
-        .applyInArrow(pack, StructType([*pieces.schema, *_PLACE]))
+        rows.withColumn("shard", F.pmod("lot", F.lit(max(ceil(total / pieces_per_shard), 1))))
+        .groupBy("shard")
+        .applyInArrow(pack, StructType([rows.schema["row"], *_PLACE]))
+        .select("row.*", "sequence_id", "offset")
     )
 
 

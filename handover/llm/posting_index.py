@@ -1,4 +1,4 @@
-"""Approximate nearest neighbours by inner product, with balanced posting lists (Chen and others, 2021).
+"""Approximate nearest neighbours with balanced posting lists (Chen and others, 2021).
 
 Only the centroids are held in memory. Every vector is posted to its nearest centroid's list, and
 one on a boundary to several. A query finds near centroids in their graph, prunes them by the ratio
@@ -87,7 +87,8 @@ class PostingIndex:
         def lists_of(embeddings: pa.Array) -> pa.Array:
             matrix = embeddings.flatten().to_numpy().reshape(len(embeddings), -1).astype(np.float64)
             lists, joins = centroids.assign(matrix, replicas, slack)
-            return pa.ListArray.from_arrays(offsets_of(joins.sum(axis=1)).astype(np.int32), lists[joins])
+            offsets = offsets_of(joins.sum(axis=1)).astype(np.int32)
+            return pa.ListArray.from_arrays(offsets, lists[joins])
 
         postings = materialize(vectors.withColumn("lists", lists_of("embedding")))
         per_list = postings.select(F.posexplode("lists")).groupBy("col")
@@ -116,14 +117,18 @@ class PostingIndex:
         rank, ratio = np.quantile(needs, (1 + recall) / 2, axis=0, method="higher")
         return Probing(int(rank) + 1, float(ratio))
 
-    def search(self, queries: DataFrame, k: int, probing: Probing, shard_size: int = 8192) -> DataFrame:
-        """Each query's k nearest found: `query_id`, `rank` from 1, `vec_id` and the exact `score`."""
+    def search(
+        self, queries: DataFrame, k: int, probing: Probing, shard_size: int = 8192
+    ) -> DataFrame:
+        """Each query's k nearest found: `query_id`, `rank` from 1, `vec_id` and `score`."""
         offsets, tasks = offsets_of(self.sizes), shuffle_partitions(queries)
         router = _Router(self.centroids, offsets, self.home_sizes, shard_size, probing, k)
         number, bounds = F.col("list"), F.lit(offsets)
         place = bounds[number] + F.pmod(F.xxhash64("vec_id"), bounds[number + 1] - bounds[number])
-        posted = self.postings.withColumn("list", F.explode("lists")).select(
-            "vec_id", "embedding", F.array(number).alias("lists"), F.floor(place / shard_size).alias("shard")
+        posted = (
+            self.postings.withColumn("list", F.explode("lists"))
+            .withColumns({"lists": F.array(number), "shard": F.floor(place / shard_size)})
+            .drop("list")
         )
         asked = self._comparable(queries).repartition(tasks, "vec_id").distinct()
         probes = asked.mapInArrow(router.route, posted.schema)
@@ -150,12 +155,12 @@ class PostingIndex:
 def nearest_neighbours(
     rows: DataFrame, queries: DataFrame, k: int = 20, recall: float = 0.95
 ) -> DataFrame:
-    """Index `rows`, tune the probing to reach `recall`, and search for the `queries`.
+    """Index `rows`, tune the probing to reach `recall`, and search by largest inner product.
 
-    Both have a `vec_id` and an `embedding`; other columns are ignored. A query is never matched
-    with its own id, gets all candidates if there are fewer than k, and ties go to the smaller id.
-    Rows take no part if the id is null, or the vector is null, zero, not of the most common length
-    or has a null or non-finite component. Repeated rows count once.
+    Rows and queries have a `vec_id` and an `embedding`; other columns are ignored. A query is never
+    matched with its own id, gets all candidates if there are fewer than k, and ties go to the
+    smaller id. Rows take no part if the id is null, or the vector is null, zero, not of the most
+    common length or has a null or non-finite component. Repeated rows count once.
     """
     index = PostingIndex.build(rows)
     if index is None:
@@ -206,15 +211,16 @@ def _search_shard(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.Reco
     postings = pa.Table.from_batches([first, *side])
     posted = Vectors.of(postings)
     rows, column_of_row = posted.contenders(k)
-    lists = pc.list_flatten(postings["lists"]).to_numpy()
-    candidates, members = posted.take(rows), _by_list(lists[column_of_row >= 0], column_of_row[column_of_row >= 0])
+    lists, contends = pc.list_flatten(postings["lists"]).to_numpy(), column_of_row >= 0
+    candidates, members = posted.take(rows), _by_list(lists[contends], column_of_row[contends])
     for batch in in_blocks(chain.from_iterable(sides), _QUERIES_AT_ONCE):
         queries, probed = Vectors.of(batch), batch["lists"]
         askers = np.repeat(np.arange(len(batch)), probed.value_lengths().to_numpy())
         products = np.full((len(batch), len(rows)), -np.inf)
         for number, asking in _by_list(probed.flatten().to_numpy(), askers).items():
             if (columns := members.get(number)) is not None:
-                products[np.ix_(asking, columns)] = queries.matrix[asking] @ candidates.matrix[columns].T
+                of_list = queries.matrix[asking] @ candidates.matrix[columns].T
+                products[np.ix_(asking, columns)] = of_list
         yield best_hits(queries, candidates, products, k)
 
 

@@ -36,7 +36,8 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of every page, by weights learnt from the pages that mark their article."""
     pages = read_table(spark, data_dir, "pages")
     extracted = extract_main_text(pages, fit_weights(label_by_markup(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +58,11 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when strings of 50 bytes that earlier ones have are removed."""
-    no_bytes = F.lit(0).cast("long")
+    removed = F.aggregate("repeats", F.expr("0L"), lambda n, span: n + span.end - span.start)
     return find_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
         "doc_id",
         F.octet_length(or_empty("text")).cast("long").alias("n_bytes"),
-        F.aggregate("repeats", no_bytes, lambda n, span: n + span.end - span.start).alias("n_removed"),
+        removed.alias("n_removed"),
         F.size("repeats").cast("long").alias("n_spans"),
         F.sha2(kept_bytes(), 256).alias("kept_sha256"),
     )

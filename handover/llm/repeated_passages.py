@@ -70,13 +70,14 @@ def find_repeats(
         for spans in _search_bucket(parcels, fragmenter):
             yield pa.record_batch(list(spans), ["doc_id", "start", "end"])
 
-    def spans_of(wave: _Wave) -> DataFrame:
+    def spans_of_wave(number: int) -> DataFrame:
+        wave = _Wave(fragmenter, number, waves, buckets, hot_keys)
         parcels = texts.mapInArrow(wave.deal, "bucket int, fragments binary, settled binary")
         by_bucket = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
         spans = by_bucket.applyInArrow(search, "doc_id long, start long, end long")
         return checkpoint_and_free_shuffles(_merge_spans(spans))
 
-    found = [spans_of(_Wave(fragmenter, number, waves, buckets, hot_keys)) for number in range(waves)]
+    found = [spans_of_wave(number) for number in range(waves)]
     repeats = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
     per_document = _merge_spans(reduce(DataFrame.union, found)).groupBy("doc_id").agg(repeats)
     marked = documents.drop("repeats").join(materialize(per_document), "doc_id", "left")
@@ -152,13 +153,12 @@ class _Wave:
     def _parcels(self, fragments: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
         buckets = self.fragmenter.keys(fragments) % self.buckets
         order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
-        bounds = run_bounds(buckets[order])
-        packed = [self.fragmenter.pack(fragments.take(order[a:b])) for a, b in pairwise(bounds)]
+        shares = np.split(order, run_bounds(buckets[order])[1:-1])
         return pa.record_batch(
             {
-                "bucket": buckets[order[bounds[:-1]]].astype(np.int32),
-                "fragments": packed,
-                "settled": [some.tobytes() for some in np.array_split(settled, len(packed), 1)],
+                "bucket": np.array([buckets[share].max(initial=0) for share in shares], np.int32),
+                "fragments": [self.fragmenter.pack(fragments.take(share)) for share in shares],
+                "settled": [some.tobytes() for some in np.array_split(settled, len(shares), 1)],
             }
         )
 
@@ -180,6 +180,7 @@ def _search_bucket(
         held, copies = _settle_copies(np.concatenate([held, fragments]), fragmenter)
         yield np.hstack([copies, *settled])
         settled.clear()
+    yield from settled
     for rivals in _rival_fragments(held, fragmenter):
         yield _repeated_windows(rivals, fragmenter.window)
 
@@ -198,7 +199,9 @@ def _hot_anchors(texts: DataFrame, fragmenter: Fragmenter, limit: int) -> np.nda
     return np.array([row.key for row in hot.take(_MAX_SPLIT_ANCHORS)], np.int64)
 
 
-def _all_fragments(batches: Iterable[pa.RecordBatch], fragmenter: Fragmenter) -> Iterator[np.ndarray]:
+def _all_fragments(
+    batches: Iterable[pa.RecordBatch], fragmenter: Fragmenter
+) -> Iterator[np.ndarray]:
     for batch in batches:
         yield from fragmenter.cut(batch["doc_id"].to_numpy(), batch["text"])
 

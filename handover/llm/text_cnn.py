@@ -1,7 +1,8 @@
 """A convolutional text classifier (Kim, 2014) in NumPy.
 
 A word's vector is the sum of the embeddings of its hashes. Filters of several widths slide over
-the vectors, each filter's maximum over the whole text is kept, and a logistic unit weighs the maxima.
+the vectors, each filter's maximum over the whole text is kept, and a logistic unit weighs the
+maxima.
 """
 
 from collections.abc import Sequence
@@ -104,9 +105,8 @@ def train_cnn(
     filters = rng.normal(0, 0.3, (max(widths), dimensions, count))
     filters[:, 0] = rng.uniform(0.5, 1.5, (max(widths), count))
     odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1.5)
-    model = TextCnn(
-        buckets, embeddings, filters * in_reach, rng.uniform(-1, 0.1, count), np.zeros(count), np.log([odds])
-    )
+    filter_bias, weights = rng.uniform(-1, 0.1, count), np.zeros(count)
+    model = TextCnn(buckets, embeddings, filters * in_reach, filter_bias, weights, np.log([odds]))
     if not 0 < labels.sum() < len(labels):
         return model
 
@@ -180,7 +180,8 @@ def _evidence(hashed: HashedWords, labels: np.ndarray) -> tuple[np.ndarray, np.n
     seen = np.concatenate([np.empty(0, np.int32), *per_text])
     seen_labels = np.repeat(labels, np.array([len(hashes) for hashes in per_text], int))
     buckets, texts = np.unique(seen, return_counts=True)
-    positives = np.bincount(np.searchsorted(buckets, seen[seen_labels == 1]), minlength=len(buckets))
+    in_positives = np.searchsorted(buckets, seen[seen_labels == 1])
+    positives = np.bincount(in_positives, minlength=len(buckets))
     usual, square = (positives.sum() + 1) / (len(seen) + 2), _STANDARD_ERRORS**2
     spread = np.sqrt(square * positives * (texts - positives) / texts + square**2 / 4)
     lowest = (positives + square / 2 - spread) / (texts + square)

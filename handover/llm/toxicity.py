@@ -30,7 +30,10 @@ def is_held_out() -> Column:
 
 
 def fit_classifier(
-    documents: DataFrame, labels: DataFrame, rows_per_label: int = 3000, bytes_per_label: int = 8 << 20
+    documents: DataFrame,
+    labels: DataFrame,
+    rows_per_label: int = 3000,
+    bytes_per_label: int = 8 << 20,
 ) -> TextCnn:
     """Fit the classifier to a sample of the documents that `labels` marks as `toxic` 0 or 1.
 
@@ -47,7 +50,8 @@ def fit_classifier(
     drawn = materialize(texts.join(F.broadcast(clean.union(toxic)), "doc_id"))
     samples = []
     for label in totals:
-        sample = within_bytes(drawn.where(F.col("toxic") == label), "doc_id", "text", bytes_per_label)
+        of_label = drawn.where(F.col("toxic") == label)
+        sample = within_bytes(of_label, "doc_id", "text", bytes_per_label)
         samples.append(sample.toArrow()["text"].unique().sort())
     sizes = [len(sample) for sample in samples]
     model = train_cnn(pa.concat_arrays(samples), np.repeat([0, 1], sizes))
@@ -68,7 +72,9 @@ def with_scores(documents: DataFrame, model: TextCnn) -> DataFrame:
     return documents.withColumn("score", score("text"))
 
 
-def calibrate_thresholds(scored: DataFrame, labels: DataFrame, reluctance: float = 10.0) -> DataFrame:
+def calibrate_thresholds(
+    scored: DataFrame, labels: DataFrame, reluctance: float = 10.0
+) -> DataFrame:
     """Per `lang`, the `threshold` at which the fewest of its labelled documents are misjudged.
 
     Moving it by d from one half counts as `reluctance` times d errors, which settles ties and keeps

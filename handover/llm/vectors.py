@@ -58,7 +58,9 @@ def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.Recor
     return (batch.slice(start, rows) for batch in batches for start in range(0, len(batch), rows))
 
 
-def best_hits(queries: Vectors, candidates: Vectors, products: np.ndarray, k: int) -> pa.RecordBatch:
+def best_hits(
+    queries: Vectors, candidates: Vectors, products: np.ndarray, k: int
+) -> pa.RecordBatch:
     """Each query's k best candidates but itself, given their `products`, or -inf where unknown.
 
     The last digits of a matrix product depend on where a row lies. So all that come close to the
@@ -72,11 +74,11 @@ def best_hits(queries: Vectors, candidates: Vectors, products: np.ndarray, k: in
     losses = np.zeros(len(rows))
     for of_queries, of_candidates in zip(queries.matrix.T, candidates.matrix.T, strict=True):
         losses -= of_queries[rows] * of_candidates[columns]
-    counts = np.bincount(rows, minlength=len(queries.ids))
-    best = np.lexsort([candidates.ids[columns], losses, rows])[ranges(0, counts) < k]
-    hits = pa.StructArray.from_arrays([losses[best], candidates.ids[columns[best]]], ["loss", "vec_id"])
-    offsets = offsets_of(np.minimum(counts, k)).astype(np.int32)
-    return pa.record_batch({"query_id": queries.ids, "hits": pa.ListArray.from_arrays(offsets, hits)})
+    ids, counts = candidates.ids[columns], np.bincount(rows, minlength=len(queries.ids))
+    best = np.lexsort([ids, losses, rows])[ranges(0, counts) < k]
+    hits = pa.StructArray.from_arrays([losses[best], ids[best]], ["loss", "vec_id"])
+    lists = pa.ListArray.from_arrays(offsets_of(np.minimum(counts, k)).astype(np.int32), hits)
+    return pa.record_batch({"query_id": queries.ids, "hits": lists})
 
 
 def merge_hits(hits: DataFrame, k: int, copies: int = 1) -> DataFrame:
@@ -89,17 +91,21 @@ def merge_hits(hits: DataFrame, k: int, copies: int = 1) -> DataFrame:
     best = F.slice(F.array_distinct(leading), 1, k).alias("hits")
     partly = hits.withColumn("part", F.floor(F.spark_partition_id() / _PARTITIONS_PER_MERGE))
     merged = partly.groupBy("query_id", "part").agg(best).groupBy("query_id").agg(best)
-    return merged.select("query_id", F.posexplode("hits")).select(
-        "query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", (0 - F.col("col.loss")).alias("score")
-    )
+    ranked = merged.select("query_id", F.posexplode("hits"))
+    return ranked.selectExpr("query_id", "pos + 1 AS rank", "col.vec_id", "0 - col.loss AS score")
 
 
 def exact_neighbours(vectors: DataFrame, queries: Vectors, k: int) -> DataFrame:
     """Brute force: a few queries against all usable vectors of their length, block by block."""
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        leaders, hits = queries.take([]), None
         for block in map(Vectors.of, in_blocks(batches, _CANDIDATES_AT_ONCE)):
-            block = block.take(block.contenders(k)[0])
-            yield best_hits(queries, block, queries.matrix @ block.matrix.T, k)
+            field = Vectors(*map(np.concatenate, zip(leaders, block)))
+            field = field.take(field.contenders(k)[0])
+            hits = best_hits(queries, field, queries.matrix @ field.matrix.T, k)
+            leaders = field.take(np.isin(field.ids, hits["hits"].values.field("vec_id")))
+        if hits is not None:
+            yield hits
 
     return merge_hits(vectors.select("vec_id", "embedding").mapInArrow(scan, HITS_SCHEMA), k)

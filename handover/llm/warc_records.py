@@ -56,8 +56,9 @@ def http_header(payload_bytes: int) -> bytes:
 
 
 def gzip_record(fields: Mapping[str, object], block: bytes, level: int) -> bytes:
-    """A compressed record with these fields, less the null ones, and its block's digest and size."""
-    fields = {**fields, "WARC-Block-Digest": f"sha1:{sha1_base32(block)}", "Content-Length": len(block)}
+    """A compressed record with the fields that aren't null, and its block's digest and size."""
+    digest = f"sha1:{sha1_base32(block)}"
+    fields = {**fields, "WARC-Block-Digest": digest, "Content-Length": len(block)}
     lines = [f"{name}: {value}".encode() for name, value in fields.items() if value is not None]
     record = _LINE_END.join([VERSION, *lines]) + _BLANK_LINE + block + _BLANK_LINE
     return gzip.compress(record, level, mtime=0)

@@ -135,12 +135,14 @@ def resolve_revisits(records: DataFrame, inherit: Sequence[str] = ("payload",))
     inherited = {name: F.col("original")[name] for name in inherit}
     resolved = look_up(revisits, originals, digest, "record_id")
     resolved = resolved.withColumns({**inherited, "refers_to": F.col("original.page_id")})
-    return records.where(~is_revisit).unionByName(resolved.drop("original"), allowMissingColumns=True)
+    others = records.where(~is_revisit)
+    return others.unionByName(resolved.drop("original"), allowMissingColumns=True)
 
 
 def _payloads(pages: DataFrame) -> DataFrame:
     payload = or_empty("html").cast("binary")
-    return pages.select("page_id", "url", payload.alias("payload"), F.unhex(F.sha1(payload)).alias("digest"))
+    digest = F.unhex(F.sha1(payload)).alias("digest")
+    return pages.select("page_id", "url", payload.alias("payload"), digest)
 
 
 def _record_of(page: dict, date: str, level: int) -> bytes:

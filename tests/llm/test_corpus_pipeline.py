@@ -20,13 +20,24 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     rng = random.Random(11)
     passage = prose(rng, 60)
     clean = {i: prose(rng, 80) for i in range(200)}
-    clean |= {200: prose(rng, 20_000), 201: f"{prose(rng, 80)}.{passage}.", 202: None, None: "no id"}
+    clean |= {
+        200: prose(rng, 20_000),
+        201: f"{prose(rng, 80)}.{passage}.",
+        202: None,
+        None: "no id",
+    }
     toxic = {i: insulting(rng, 80) for i in range(300, 360)}
     copies = {400: clean[0], 401: f"{clean[200]} more", 402: ""}
     quoting = {500: f"Before <{passage}> after", 501: passage}
     texts = clean | toxic | copies | quoting
     rows = [
-        (i, text, rng.choice(["en", None]), rng.choice(["web"] * 8 + ["books", None]), len(text or ""))
+        (
+            i,
+            text,
+            rng.choice(["en", None]),
+            rng.choice(["web"] * 8 + ["books", None]),
+            len(text or ""),
+        )
         for i, text in texts.items()
     ]
     labels = [(i, int(i in toxic)) for i in [*range(150), *range(300, 345)]]

@@ -6,7 +6,9 @@ from handover.llm.frames import bounded_sample, look_up, within_bytes
 from tests.comparison import physical_plan
 
 
-def test_a_hot_key_is_spread_when_its_table_cannot_be_broadcast(spark, no_broadcasts, many_partitions):
+def test_a_hot_key_is_spread_when_its_table_cannot_be_broadcast(
+    spark, no_broadcasts, many_partitions
+):
     rows = spark.range(8000).selectExpr("id", "IF(id < 7000, NULL, id) AS key", "1 AS salt")
     table = spark.createDataFrame([(None, "hot"), (7000, "rare")], "key long, name string")
     joined = look_up(rows, table, "key", "id")
@@ -21,4 +23,6 @@ def test_samples_are_repeatable_and_keep_to_their_bounds(spark):
     sample = bounded_sample(rows, "id", 100)
     assert sample.count() == 100
     assert sample.collect() == bounded_sample(rows.repartition(7), "id", 100).collect()
-    assert [row.text for row in within_bytes(sample, "id", "text", 205).collect()] == ["x" * 10] * 20
+    assert [
+        row.text for row in within_bytes(sample, "id", "text", 205).collect()
+    ] == ["x" * 10] * 20

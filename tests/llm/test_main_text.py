@@ -21,14 +21,17 @@ from tests.llm.corpus import prose, with_clashing
 SCHEMA = "page_id long, url string, html string"
 
 LAYOUTS = {
-    "semantic": """<header><h1>{short}</h1><nav>{menu}</nav></header><div>{short}</div><main><article>
-        <header><h1>{title}</h1></header>{first}<aside>{short}</aside><div class="ad-slot">{short}</div>
-        {rest}<footer>{short}</footer></article><section>{comments}</section></main><footer>{short}""",
+    "semantic": """<header><h1>{short}</h1><nav>{menu}</nav></header><div>{short}</div><main>
+        <article><header><h1>{title}</h1></header>{first}<aside>{short}</aside>
+        <div class="ad-slot">{short}</div>{rest}<footer>{short}</footer></article>
+        <section>{comments}</section></main><footer>{short}""",
     "named": """<div id="topNav">{menu}</div><div class="page has-sidebar"><div class="post">
-        <h1>{title}</h1>{first}<form><label>{short}</label></form>{rest}</div><div class="sidebar">
-        <p>{long}</p></div></div><div id="comments">{comments}</div><p class='cookie-notice'>{long}""",
-    "opaque": """<div class="x1">{menu}</div><div class="x2"><div>{short}</div></div><div class="x3">
-        <h1>{title}</h1>{first}{rest}</div><div class="x4">{menu}</div><div class="x5">{comments}</div>""",
+        <div class="post-header"><h1>{title}</h1></div>{first}<form><label>{short}</label></form>
+        {rest}</div><div class="sidebar"><p>{long}</p></div></div>
+        <div id="comments">{comments}</div><p class='cookie-notice'>{long}""",
+    "opaque": """<div class="x1">{menu}</div><div class="x2"><div>{short}</div></div>
+        <div class="x3"><h1>{title}</h1>{first}{rest}</div><div class="x4">{menu}</div>
+        <div class="x5">{comments}</div>""",
     "table": """<table><tr><td>{menu}</td><td><h2>{title}</h2>{first}{rest}</td></tr>
         <tr><td><a href="/">{short}</a></td><td><font>{short}</font></td></tr></table>""",
 }
@@ -43,7 +46,9 @@ def page(rng, layout):
         first=f"<p>{lines[0]}</p>",
         rest="".join(f"<p>{line}</p>\n" for line in lines[1:]),
         menu="<ul>" + "".join(f"<li><a href='/'>{prose(rng, 2)}</a>" for _ in range(6)) + "</ul>",
-        comments="".join(comment.format(prose(rng, 1), prose(rng, 25)) for _ in range(rng.randint(0, 4))),
+        comments="".join(
+            comment.format(prose(rng, 1), prose(rng, 25)) for _ in range(rng.randint(0, 4))
+        ),
         short=prose(rng, 6),
         long=prose(rng, 50),
     )
@@ -63,7 +68,10 @@ def test_the_scan_finds_the_highest_sum(scores):
         ("<nav>only a menu</nav>", ""),
         ("no markup, 1 < 2", "no markup, 1 < 2"),
         ("<p> a\n\t b&nbsp;&amp;amp; &#x1F642;&eacute;&lt;i&gt; </p>", "a b &amp; 🙂é<i>"),
-        ("<p>un<b>bro</b>ken <a title='a>b' href=x>link</a><br>next<p>last", "unbroken link\nnext\nlast"),
+        (
+            "<p>un<b>bro</b>ken <a title='a>b' href=x>link</a><br>next<p>last",
+            "unbroken link\nnext\nlast",
+        ),
         ("<title>t</title><SCRIPT>'</p>x'</SCRIPT><style>p{}</style><p>a<!-- <p>b -->c", "ac"),
         ("<p class=ad>buy<p>story<p hidden>no<p style='display: none'>no", "story"),
         ("<form><h1>Title</h1><p>All in one form</p></form>", "Title\nAll in one form"),
@@ -95,7 +103,9 @@ def test_hand_labels_change_what_is_extracted(spark):
         (i, f"<p>{a}</p><div>{b}</div><div>{c}</div><hr><pre>{d}</pre>", f"{a}\n{b}\n{c}")
         for i, (a, b, c, d) in enumerate(lines)
     ]
-    weights = fit_weights(spark.createDataFrame(pages[:30], "page_id long, html string, text string"))
+    weights = fit_weights(
+        spark.createDataFrame(pages[:30], "page_id long, html string, text string")
+    )
     for _, html, text in pages[30:]:
         assert main_text(html, weights) == text != main_text(html, TokenWeights())
 

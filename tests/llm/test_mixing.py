@@ -22,9 +22,12 @@ def corpus(spark):
 def test_quantiles_invert_the_distribution(spark):
     def quantile(chance, mean):
         masses = (exp(k * log(mean) - mean - lgamma(k + 1)) for k in count())
-        return next(k for k, total in enumerate(accumulate(masses)) if total >= chance) if mean else 0
+        enough = (k for k, total in enumerate(accumulate(masses)) if total >= chance)
+        return next(enough) if mean else 0
 
-    cases = [(c, m) for c in (1e-9, 0.1, 0.5, 0.93, 1 - 1e-7) for m in (0.0, 0.01, 1.0, 7.5, 3000.0)]
+    cases = [
+        (c, m) for c in (1e-9, 0.1, 0.5, 0.93, 1 - 1e-7) for m in (0.0, 0.01, 1.0, 7.5, 3000.0)
+    ]
     frame = spark.createDataFrame(cases, "chance double, mean double")
     found = frame.select(poisson_quantile(frame.chance, F.col("mean"))).collect()
     assert [k for (k,) in found] == [quantile(*case) for case in cases]
@@ -45,7 +48,8 @@ def test_sources_reach_their_weights_with_poisson_counts(corpus):
 
 
 def test_temperature_evens_out_the_sources(corpus):
-    assert [row.rate for row in repetition_rates(corpus, temperature=1).collect()] == pytest.approx([1] * 3)
+    unchanged = repetition_rates(corpus, temperature=1).collect()
+    assert [row.rate for row in unchanged] == pytest.approx([1] * 3)
     weights = {row.source: row.weight for row in repetition_rates(corpus).collect()}
     assert weights["web"] == pytest.approx(4 * weights[None])
 
@@ -63,7 +67,9 @@ def test_order_is_global_and_the_same_however_the_job_runs(corpus, request):
 def test_odd_rows_and_clashing_columns(spark):
     long_text = "x" * 1_000_000
     rows = [(1, long_text, "a"), (2, None, "a"), (2, None, "a"), (None, "", "a"), (3, "", "blank")]
-    frame = with_clashing(spark.createDataFrame([*rows, (4, "y", "b")], SCHEMA), "rate", "copies", "copy")
+    frame = with_clashing(
+        spark.createDataFrame([*rows, (4, "y", "b")], SCHEMA), "rate", "copies", "copy"
+    )
     mixed = mix_sources(frame, repetition_rates(frame, {"a": 1, "blank": 1}, epochs=12)).collect()
     drawn = Counter(row[:3] for row in mixed)
     assert set(drawn) == set(rows[:4]) and drawn[2, None, "a"] % 2 == 0

@@ -66,7 +66,9 @@ def test_query_matches_brute_force(spark, tmp_path, no_broadcasts):
 def test_links_connect_exactly_what_all_pairs_connect(crowded, radius, max_cell):
     values, frame = crowded
     number = {value: i for i, value in enumerate(values.view(np.int64).tolist())}
-    links = [(number[a], number[b]) for a, b in pivot_links(frame, radius, max_cell=max_cell).collect()]
+    links = [
+        (number[a], number[b]) for a, b in pivot_links(frame, radius, max_cell=max_cell).collect()
+    ]
     nodes = range(len(values))
     assert smallest_linked(nodes, links) == smallest_linked(nodes, close_pairs(values, radius))
 

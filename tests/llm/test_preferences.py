@@ -41,7 +41,12 @@ def test_random_and_odd_pairs_match_plain_python(spark):
         roles, texts = ["user", "assistant", "assistant", None], ["a", "é🙂", "", None, "<|im_end|>"]
         return [(rng.choice(roles), rng.choice(texts)) for _ in range(rng.randint(0, 3))]
 
-    pairs = [(None, None), ([], None), ([None], [("user", "x")]), ([("assistant", "x" * 10**6)], [])]
+    pairs = [
+        (None, None),
+        ([], None),
+        ([None], [("user", "x")]),
+        ([("assistant", "x" * 10**6)], []),
+    ]
     pairs += [(start + turns(), start + turns()) for start in (turns() for _ in range(300))]
     rows = [(i, *pair) for i, pair in enumerate(pairs)] * 2
     result = format_preferences(with_clashing(spark.createDataFrame(rows, PAIRS), "prompt", "role"))
@@ -61,7 +66,13 @@ def test_random_and_odd_pairs_match_plain_python(spark):
 
 
 def test_turns_are_gathered_in_order_without_repeats(spark):
-    turns = [(1, 2, "b", "z"), (1, 2, "b", "z"), (1, 2, "a", None), (1, 0, None, "x"), (1, None, "c", "")]
+    turns = [
+        (1, 2, "b", "z"),
+        (1, 2, "b", "z"),
+        (1, 2, "a", None),
+        (1, 0, None, "x"),
+        (1, None, "c", ""),
+    ]
     frame = spark.createDataFrame([*turns, (None, 0, "a", "lost")], TURNS)
     expected = [("c", ""), (None, "x"), ("a", None), ("b", "z")]
     assert gather_messages(with_clashing(frame, "messages")).collect() == [(1, expected)]

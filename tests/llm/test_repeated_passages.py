@@ -62,7 +62,9 @@ def test_suffixes_are_sorted_and_bucketed_to_the_depth(strings, depth):
 
 @pytest.mark.parametrize("window", [16, 17, 50, 101])
 def test_fragments_hold_each_window_once_and_give_equal_windows_one_key(rows, window):
-    fragmenter, texts = Fragmenter(window), [(text or "").encode()[:70_000] for _, text in rows[:40]]
+    fragmenter, texts = Fragmenter(window), [
+        (text or "").encode()[:70_000] for _, text in rows[:40]
+    ]
     fragments = np.concatenate(list(fragmenter.cut(np.arange(len(texts)), pa.array(texts))))
     fragments = fragmenter.unpack(fragmenter.pack(fragments))
     windows = fragmenter.single_windows(fragments)
@@ -89,6 +91,12 @@ def test_spans_match_brute_force(spark, rows, options):
     }
 
 
+def test_documents_of_nothing_but_a_hot_anchor_lose_no_span(spark):
+    rows = [(doc_id, "-" * 60) for doc_id in range(1000)]
+    found = find_repeats(documents(spark, rows), waves=1, hot_anchor_fragments=0)
+    assert [row.repeats for row in sorted(found.collect())] == [[]] + [[(0, 60)]] * 999
+
+
 def test_query_reports_what_is_left(spark, rows, tmp_path):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     masks, expected = repeated_bytes(rows, 50), set()
@@ -104,7 +112,9 @@ def test_removal_keeps_characters_whole_and_odd_rows_as_they_are(spark):
     # "é" and "è" share their first byte, and "é" and "ũ" their last.
     first, second = f"é{shared}é", f"ũ{shared}è"
     rows = [(1, first), (1, first), (2, second), (2, second), (3, None), (4, ""), (None, first)]
-    kept = remove_repeats(with_clashing(documents(spark, rows), "repeats", "start", "bucket")).collect()
+    kept = remove_repeats(
+        with_clashing(documents(spark, rows), "repeats", "start", "bucket")
+    ).collect()
     expected = [(1, first), (1, first), (2, "ũè"), (2, "ũè"), (3, None), (4, ""), (None, first)]
     assert sorted(((row.doc_id, row.text) for row in kept), key=repr) == sorted(expected, key=repr)
     assert {(row.start, row.bucket) for row in kept} == {("mine", "mine")}

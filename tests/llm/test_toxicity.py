@@ -94,7 +94,11 @@ def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
 
 @pytest.mark.parametrize("labels", [[], [(1, 0), (1, 0), (2, None), (3, 7), (None, 1), (99, 1)]])
 def test_odd_rows_are_scored_and_nothing_is_rejected_without_toxic_labels(spark, labels):
-    rows = [*((i, text, None) for i, text in enumerate(ODD_TEXTS)), (1, "", None), (None, "x", "en")]
+    rows = [
+        *((i, text, None) for i, text in enumerate(ODD_TEXTS)),
+        (1, "", None),
+        (None, "x", "en"),
+    ]
     frame = with_clashing(spark.createDataFrame(rows, DOCUMENTS), "score", "toxic", "threshold")
     judged = judge_toxicity(frame, spark.createDataFrame(labels, LABELS)).collect()
     assert len(judged) == len(rows)

@@ -33,7 +33,13 @@ def members(folder):
 
 def test_query_reports_revisits_of_the_largest_id(spark, tmp_path, no_broadcasts):
     rng = random.Random(8)
-    bodies = [*ODD_TEXTS, *ODD_TEXTS, DECOY, *["<p>common</p>"] * 50, *(prose(rng, 9) for _ in range(50))]
+    bodies = [
+        *ODD_TEXTS,
+        *ODD_TEXTS,
+        DECOY,
+        *["<p>common</p>"] * 50,
+        *(prose(rng, 9) for _ in range(50)),
+    ]
     rng.shuffle(bodies)
     pages = [(i, f"http://example.org/{i}", html) for i, html in enumerate(bodies)]
     spark.createDataFrame(pages, SCHEMA).write.parquet(str(tmp_path / "pages.parquet"))
@@ -46,7 +52,13 @@ def test_query_reports_revisits_of_the_largest_id(spark, tmp_path, no_broadcasts
 
 
 def test_payloads_of_odd_rows_survive_the_round_trip(spark, tmp_path):
-    pages = [(1, "a", DECOY), (1, "a", DECOY), (2, None, DECOY), (2, None, DECOY), (None, "é\r\n x", DECOY)]
+    pages = [
+        (1, "a", DECOY),
+        (1, "a", DECOY),
+        (2, None, DECOY),
+        (2, None, DECOY),
+        (None, "é\r\n x", DECOY),
+    ]
     pages += [(3, "", None), (4, "big", "é" * (9 << 20))]
     uri = str(tmp_path / "archives")
     write_archives(with_clashing(spark.createDataFrame(pages, SCHEMA), "digest", "payload"), uri)
@@ -62,7 +74,9 @@ def test_payloads_of_odd_rows_survive_the_round_trip(spark, tmp_path):
 
 
 def test_files_hold_one_standard_record_per_gzip_member(spark, tmp_path):
-    pages = [(i, f"http://example.org/{i}", html) for i, html in enumerate(["long", "long", "s", "s"])]
+    pages = [
+        (i, f"http://example.org/{i}", html) for i, html in enumerate(["long", "long", "s", "s"])
+    ]
     folder, moment = tmp_path / "archives", datetime(2024, 5, 6, 7, 8, 9, tzinfo=UTC)
     frame = spark.createDataFrame(pages, SCHEMA).coalesce(1)
     write_archives(frame, str(folder), min_bytes=4, captured_at=moment, records_per_archive=2)
