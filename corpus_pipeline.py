@@ -4,6 +4,8 @@ Every stage takes the session, the documents that the stage before it kept and t
 but the last return the columns that they were given.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from handover.llm.repeated_passages import remove_repeats
 from handover.llm.tokens import token_pieces, tokenizer_file
 from handover.llm.toxicity import is_held_out, judge_toxicity
 from handover.operators.joins import join_groups
-from handover.storage.scratch import materialize
+from handover.storage.scratch import keep_only_result, materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +35,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     firsts = _without(docs, classes.where("doc_id IS DISTINCT FROM component_id"))
     number = unused_name(docs, "number")
     same_id = Window.partitionBy("doc_id").orderBy("text", "lang", "source")
-    return firsts.withColumn(number, F.row_number().over(same_id)).where(F.col(number) == 1).drop(number)
+    numbered = firsts.withColumn(number, F.row_number().over(same_id))
+    return numbered.where(F.col(number) == 1).drop(number)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,7 +48,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw one shuffled epoch in which a source weighs the root of its size. Copies keep their id."""
+    """Draw a shuffled epoch in which a source weighs the root of its size. Copies keep the id."""
     whole = docs.select("doc_id", "source", F.struct(*all_columns(docs)).alias("document"))
     return mix_sources(whole, repetition_rates(docs, temperature=2.0)).select("document.*")
 
@@ -69,7 +72,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to `documents`, storing each result as Parquet in the shared folder."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = keep_only_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
 
 
