@@ -1,7 +1,8 @@
 """Exact removal of passages that an earlier document already has, with a sharded suffix array.
 
 1. Texts are cut into fragments, which are shuffled into buckets by their anchors. All suffixes
-   that agree in their first `min_bytes` meet in one bucket.
+   that agree in their first `min_bytes` meet in one bucket. Fragments travel in compressed
+   parcels; to keep those large, very many buckets are reached in several hops.
 2. Whole fragments that repeat are settled as soon as they meet, before and after the shuffle, so
    only one copy of a common passage travels from each batch. Fragments whose anchor is still too
    common are split up, and their windows dealt out one by one.
@@ -13,7 +14,7 @@ Hashes only route the fragments. Every match is decided on the bytes themselves.
 
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 from math import ceil
 
@@ -22,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from handover.llm.arrays import run_bounds
+from handover.llm.arrays import run_bounds, sorted_groups
 from handover.llm.fragments import Fragmenter
 from handover.llm.frames import (
     all_columns,
@@ -34,6 +35,7 @@ from handover.llm.frames import (
 from handover.llm.suffix_array import sort_suffixes
 from handover.storage.scratch import materialize
 
+_PARCELS = "bucket int, fragments binary, settled binary"
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _FRAGMENTS_PER_BATCH = 1 << 18
 _FRAGMENTS_PER_SORT = 1 << 11
@@ -44,7 +46,11 @@ _MAX_SPLIT_ANCHORS = 1 << 16
 
 
 def find_repeats(
-    documents: DataFrame, min_bytes: int = 50, waves: int = 2, hot_anchor_fragments: int = 1 << 16
+    documents: DataFrame,
+    min_bytes: int = 50,
+    waves: int = 2,
+    hot_anchor_fragments: int = 1 << 16,
+    fan_out: int = 4096,
 ) -> DataFrame:
     """Add `repeats`: the maximal byte spans [`start`, `end`) of the UTF-8 `text` that are repeats.
 
@@ -52,29 +58,37 @@ def find_repeats(
     smaller `doc_id`. Strings never cross documents, and repeats within one document stay.
 
     The buckets are worked off in `waves`. Each reads the texts again and frees its shuffle files,
-    so more waves need less disk. An anchor with over `hot_anchor_fragments` is split.
+    so more waves need less disk. An anchor with over `hot_anchor_fragments` is split, and one hop
+    divides a batch into at most `fan_out` parcels. None of the three changes the result.
 
     Null, empty and short texts have no spans, and neither has a row without an id, which takes no
     part. Rows that share an id are not earlier than each other, and all get the spans found in any
     of them. Other columns are kept, except that one named `repeats` is replaced.
     """
-    if not 16 <= min_bytes <= 4096 or waves < 1:
-        raise ValueError("min_bytes must be from 16 to 4096, and waves positive")
+    if not 16 <= min_bytes <= 4096 or waves < 1 or fan_out < 2:
+        raise ValueError("min_bytes must be from 16 to 4096, waves at least 1 and fan_out 2")
     texts = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
     fragmenter, tasks = Fragmenter(min_bytes), shuffle_partitions(documents)
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 1
     buckets = tasks * ceil(size / _TEXT_BYTES_PER_BUCKET / waves / tasks)
     hot_keys = _hot_anchors(texts, fragmenter, hot_anchor_fragments)
 
-    def search(parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for spans in _search_bucket(parcels, fragmenter):
-            yield pa.record_batch(list(spans), ["doc_id", "start", "end"])
+    strides = [1]
+    while strides[0] * fan_out < buckets:
+        strides.insert(0, strides[0] * fan_out)
+
+    def by_bucket(parcels: DataFrame) -> DataFrame:
+        stamped = parcels.withColumn("stamp", F.xxhash64("fragments", "settled"))
+        return stamped.repartitionById(tasks, "bucket").sortWithinPartitions("bucket", "stamp")
 
     def spans_of_wave(number: int) -> DataFrame:
         wave = _Wave(fragmenter, number, waves, buckets, hot_keys)
-        parcels = texts.mapInArrow(wave.deal, "bucket int, fragments binary, settled binary")
-        by_bucket = parcels.repartitionById(tasks, "bucket").groupBy("bucket")
-        spans = by_bucket.applyInArrow(search, "doc_id long, start long, end long")
+        # Every step reads sorted rows, so a task that is run again sends the very same parcels.
+        in_order = texts.sortWithinPartitions("doc_id", "text")
+        parcels = in_order.mapInArrow(partial(wave.deal, strides[0]), _PARCELS)
+        for stride in strides[1:]:
+            parcels = by_bucket(parcels).mapInArrow(partial(wave.relay, stride), _PARCELS)
+        spans = by_bucket(parcels).mapInArrow(wave.search, "doc_id long, start long, end long")
         return checkpoint_and_free_shuffles(_merge_spans(spans))
 
     found = [spans_of_wave(number) for number in range(waves)]
@@ -126,7 +140,10 @@ def remove_repeats(documents: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 @dataclass(frozen=True)
 class _Wave:
-    """One share of the anchors, and how their fragments are dealt to buckets."""
+    """The steps that the fragments of one share of the anchors go through.
+
+    A hop with a `stride` takes a fragment to any bucket in the block of that many around its own.
+    """
 
     fragmenter: Fragmenter
     number: int
@@ -134,55 +151,81 @@ class _Wave:
     buckets: int
     hot_keys: np.ndarray
 
-    def deal(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Parcels of fragments for the buckets, each with a share of the spans already settled."""
+    def deal(self, stride: int, texts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Cut the texts, and send the wave's fragments on their first hop."""
         fragmenter = self.fragmenter
         own = (
             some.compress((fragmenter.keys(some) >> 40) % self.waves == self.number)
-            for some in _all_fragments(batches, fragmenter)
+            for some in _all_fragments(texts, fragmenter)
         )
         for fragments in _in_batches(own):
             fragments, settled = _settle_copies(fragments, fragmenter)
             is_hot = np.isin(fragmenter.keys(fragments), self.hot_keys)
-            yield self._parcels(fragments.compress(~is_hot), settled)
+            yield self._parcels(stride, fragments.compress(~is_hot), settled)
             hot = fragments.compress(is_hot)
             cuts = range(_FRAGMENTS_PER_SORT, len(hot), _FRAGMENTS_PER_SORT)
             for windows in _in_batches(map(fragmenter.single_windows, np.split(hot, cuts))):
-                yield self._parcels(*_settle_copies(windows, fragmenter))
-
-    def _parcels(self, fragments: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
-        buckets = self.fragmenter.keys(fragments) % self.buckets
-        order = np.sort(buckets << 32 | np.arange(len(buckets))) & 0xFFFFFFFF
-        shares = np.split(order, run_bounds(buckets[order])[1:-1])
+                yield self._parcels(stride, *_settle_copies(windows, fragmenter))
+
+    def relay(self, stride: int, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Settle the copies that have met, and send the rest a hop nearer to their buckets."""
+        for bucket in sorted_groups(parcels, "bucket"):
+            for fragments, settled in self._contents(bucket):
+                fragments, copies = _settle_copies(fragments, self.fragmenter)
+                yield self._parcels(stride, fragments, np.hstack([settled, copies]))
+
+    def search(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The repeated spans of each bucket."""
+        for bucket in sorted_groups(parcels, "bucket"):
+            for spans in self._search_bucket(bucket):
+                yield pa.record_batch(list(spans), ["doc_id", "start", "end"])
+
+    def _search_bucket(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+        held = np.empty(0, self.fragmenter.dtype)
+        for fragments, settled in self._contents(parcels):
+            held, copies = _settle_copies(np.concatenate([held, fragments]), self.fragmenter)
+            yield np.hstack([settled, copies])
+        for rivals in _rival_fragments(held, self.fragmenter):
+            yield _repeated_windows(rivals, self.fragmenter.window)
+
+    def _parcels(self, stride: int, fragments: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
+        """A parcel for each block of buckets, each with a share of the spans already settled."""
+        keys = self.fragmenter.keys(fragments)
+        blocks = keys % self.buckets // stride
+        order = np.sort(blocks << 32 | np.arange(len(blocks))) & 0xFFFFFFFF
+        shares = np.split(order, run_bounds(blocks[order])[1:-1])
+        buckets = [
+            blocks[share].max(initial=0) * stride + (keys[share] >> 32).sum() % stride
+            for share in shares
+        ]
         return pa.record_batch(
             {
-                "bucket": np.array([buckets[share].max(initial=0) for share in shares], np.int32),
+                "bucket": np.array(buckets, np.int32),
                 "fragments": [self.fragmenter.pack(fragments.take(share)) for share in shares],
                 "settled": [some.tobytes() for some in np.array_split(settled, len(shares), 1)],
             }
         )
 
-
-def _search_bucket(
-    parcels: Iterable[pa.RecordBatch], fragmenter: Fragmenter
-) -> Iterator[np.ndarray]:
-    """The repeated spans in one bucket. Copies are settled whenever they begin to pile up."""
-    settled = []
-
-    def arriving() -> Iterator[np.ndarray]:
-        for batch in parcels:
-            for packed, spans in zip(batch["fragments"], batch["settled"]):
+    def _contents(
+        self, parcels: Iterator[pa.RecordBatch]
+    ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The fragments and the settled spans in some parcels, a bounded batch at a time."""
+        fragments, settled, count = [], [], 0
+
+        def take_batch() -> tuple[np.ndarray, np.ndarray]:
+            batch = np.concatenate(fragments), np.hstack(settled)
+            del fragments[:], settled[:]
+            return batch
+
+        for some in parcels:
+            for packed, spans in zip(some["fragments"], some["settled"]):
+                if count >= _FRAGMENTS_PER_BATCH:
+                    yield take_batch()
+                    count = 0
+                fragments.append(self.fragmenter.unpack(packed.as_py()))
                 settled.append(np.frombuffer(spans.as_py(), np.int64).reshape(3, -1))
-                yield fragmenter.unpack(packed.as_py())
-
-    held = np.empty(0, fragmenter.dtype)
-    for fragments in _in_batches(arriving()):
-        held, copies = _settle_copies(np.concatenate([held, fragments]), fragmenter)
-        yield np.hstack([copies, *settled])
-        settled.clear()
-    yield from settled
-    for rivals in _rival_fragments(held, fragmenter):
-        yield _repeated_windows(rivals, fragmenter.window)
+                count += len(fragments[-1]) + settled[-1].shape[1]
+        yield take_batch()
 
 
 def _hot_anchors(texts: DataFrame, fragmenter: Fragmenter, limit: int) -> np.ndarray:

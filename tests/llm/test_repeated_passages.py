@@ -80,8 +80,8 @@ def test_fragments_hold_each_window_once_and_give_equal_windows_one_key(rows, wi
 
 @pytest.mark.parametrize(
     "options",
-    [{}, {"min_bytes": 21, "waves": 1}, {"waves": 3, "hot_anchor_fragments": 0}],
-    ids=["defaults", "short windows", "split anchors"],
+    [{}, {"min_bytes": 21, "waves": 1, "fan_out": 2}, {"waves": 3, "hot_anchor_fragments": 0}],
+    ids=["defaults", "short windows in three hops", "split anchors"],
 )
 def test_spans_match_brute_force(spark, rows, options):
     found = find_repeats(documents(spark, rows), **options).select("doc_id", "repeats").collect()
