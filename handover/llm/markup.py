@@ -47,7 +47,7 @@ _MARKUP = re.compile(
       | <[!?][^>]*>?
       | <(?P<end>/?)(?P<name>[a-z][^\s/>]*+)
         (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+)>?""",
-    re.VERBOSE | re.DOTALL | re.IGNORECASE,
+    re.VERBOSE | re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _NAMING = re.compile(r"""\s(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z0-9]+")
@@ -80,12 +80,16 @@ class _Element:
 def scan_page(html: str | None) -> list[Token]:
     """The tokens of a page, without scripts, styles, the title and markup comments.
 
-    Furniture that interrupts the page's main part is left out too.
+    Furniture that interrupts the page's main part is left out too, but for its line breaks.
     """
     tokens, elements = _tokens_and_elements(html or "")
     _mark_furniture(tokens, elements)
     main = _mark_places(tokens, [each for each in elements if not tokens[each.start].is_furniture])
-    tokens = [t for i, t in enumerate(tokens) if not (t.is_furniture and i in main)]
+    tokens[main.start : main.stop] = [
+        Token("br", place=INSIDE) if token.is_furniture else token
+        for token in tokens[main.start : main.stop]
+        if token.kind in BLOCK_TAGS or not token.is_furniture
+    ]
     for span in _spans_of_blocks(tokens):
         block = tokens[span.start : span.stop]
         if sum(t.words if t.kind == WORD else -t.words for t in block) > 1:
@@ -192,12 +196,17 @@ def _mark_furniture(tokens: list[Token], elements: list[_Element]) -> None:
         has_prose = words(element) - link_words(element) >= _PARAGRAPH_WORDS
         return element.name != "p" and not has_prose and 2 * link_words(element) > words(element)
 
-    marked_until = content_until = 0
+    marked_until = content_until = article_until = 0
     for element in elements:
         if element.start < marked_until or element.name in ("html", "body"):
             continue
         names = _names_in(element.attributes)
         hints = names & _FURNITURE_NAMES | {element.name} & _FURNITURE_TAGS
+        if element.name == "article":
+            # By the HTML standard, an article within an article is a comment on it.
+            if element.start < article_until:
+                hints.add("comment")
+            article_until = max(article_until, element.end)
         if element.name in _CONTENT_NAMES or (names & _CONTENT_NAMES and not hints):
             content_until = max(content_until, element.end)
         if element.start < content_until and headings(element):

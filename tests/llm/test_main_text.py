@@ -76,6 +76,7 @@ def test_the_scan_finds_the_highest_sum(scores):
         ("<p class=ad>buy<p>story<p hidden>no<p style='display: none'>no", "story"),
         ("<form><h1>Title</h1><p>All in one form</p></form>", "Title\nAll in one form"),
         ("<article><h1>T</h1><ul><li>a<li>b</ul></article><div>other words here</div>", "T\na\nb"),
+        ("<article>one<aside>no</aside>two<article>a reply</article></article>", "one\ntwo"),
         ("<div>first</div><div>equal</div>", "first"),
         ("</div></b><p>cut off <a href='", "cut off"),
         (f"<p>&#{'9' * 5000};</p>", "�"),
