@@ -44,8 +44,10 @@ class PracticeDirectory:
         is_new = ~F.array_contains(array_literal(merged_days, "date"), F.col("file_date"))
         monthly = materialize(_entries(transfers.where(is_new)))
         days_by_month = monthly.groupBy("month_start").agg(F.bit_or("days")).collect()
-        # Without any transfers there should still be an empty directory to read.
-        for month, days in sorted(days_by_month) or [(date.min, 0)] * (not merged_days):
+        if not days_by_month and not merged_days:
+            # Without any transfers there should still be an empty directory to read.
+            days_by_month = [(date.min, 0)]
+        for month, days in sorted(days_by_month):
             entries = monthly.where(F.col("month_start") == month.isoformat())
             entries = entries.drop("month_start", "days")
             with self._store.load() as load:
