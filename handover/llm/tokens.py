@@ -2,6 +2,7 @@
 
 import json
 import os
+import re
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -18,8 +19,8 @@ PIECES_SCHEMA = "doc_id long, piece int, start long, length long, ids binary"
 
 _ID = np.dtype("<u4")
 _BYTES_AT_ONCE = 4 << 20
-_CACHED_WORDS = 1 << 19
-_WORDS_PER_CALL = 512
+_CACHED_WORDS = 1 << 20
+_WORDS_PER_CALL = 128
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json", folder: str | None = None) -> str:
@@ -57,8 +58,8 @@ def token_pieces(
 class WordCachingTokenizer:
     """Gives the ids that the tokenizer gives, but asks it about each distinct word only once.
 
-    No byte-level token reaches from a visible character into the white space after it, so texts
-    can be cut there and the words, each with its leading white space, encoded on their own.
+    No byte-level token reaches from a visible character into the white space after it, or from a
+    letter into a full stop or comma. So texts can be cut there, and the parts encoded on their own.
     """
 
     def __init__(self, definition: str):
@@ -90,16 +91,20 @@ class WordCachingTokenizer:
         return entries
 
     def _learn(self, words: pa.Array) -> None:
-        strings, ids = words.cast(pa.string()), []
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = strings[start : start + _WORDS_PER_CALL].to_pylist()
-            ids += self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False).ids
-        ids = np.array(ids, _ID)
+        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False)
+        calls = np.array_split(strings, len(words) // _WORDS_PER_CALL + 1)
+        ids = np.concatenate([self._ids_of(some) for some in calls])
         first_tokens = np.searchsorted(offsets_of(self._token_bytes[ids]), flat_bytes(words)[1])
         self._words = pa.concat_arrays([self._words, words])
         self._ids = np.concatenate([self._ids, ids])
         self._lengths = np.concatenate([self._lengths, np.diff(first_tokens)])
 
+    def _ids_of(self, words: np.ndarray) -> np.ndarray:
+        [encoded] = self._tokenizer.encode_batch_fast(
+            [words.tolist()], is_pretokenized=True, add_special_tokens=False
+        )
+        return np.array(encoded.ids, _ID)
+
     def _forget(self) -> None:
         self._words = pa.array([], pa.binary())
         self._ids = np.empty(0, _ID)
@@ -107,12 +112,14 @@ class WordCachingTokenizer:
 
 
 def _word_offsets(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """Cuts between texts, and before each space or line feed that follows a visible character."""
+    """Cuts between texts, after a visible character before a space, and after a word's letters."""
     # Visible for certain are ASCII graphics and the two-byte characters from U+00C0 on.
     visible = (data > 0x20) & (data < 0x7F)
     visible[1:] |= (data[:-1] >= 0xC3) & (data[:-1] <= 0xDF)
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = visible[:-1] & ((data[1:] == 0x20) | (data[1:] == 0x0A))
+    is_letter = (data >= ord("a")) & (data <= ord("z"))
+    is_cut[1:-1] |= is_letter[:-1] & ((data[1:] == ord(".")) | (data[1:] == ord(",")))
     is_cut[text_offsets] = True
     return np.flatnonzero(is_cut)
 
@@ -139,8 +146,8 @@ def _require_byte_level(definition: dict) -> None:
     splits_words = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = definition["normalizer"] or splitter.get("add_prefix_space")
     odd_tokens = any(
-        token["lstrip"] or token["rstrip"] or not all("!" <= c <= "~" for c in token["content"])
+        token["lstrip"] or token["rstrip"] or re.search("[^!-~]|[.,]", token["content"])
         for token in definition["added_tokens"]
     )
     if not splits_words or alters_text or odd_tokens:
-        raise ValueError("only byte-level BPE tokenizers that leave the text as it is are supported")
+        raise ValueError("the tokenizer must be byte-level BPE and leave the text as it is")
