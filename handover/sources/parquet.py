@@ -5,33 +5,24 @@ into a plausible but wrong report, so the names and types of every file are comp
 """
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import or_
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DecimalType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DecimalType, LongType, StructField, StructType
 
 from handover.storage.folder import concurrently
 
 # How Spark sees Parquet's unsigned 64-bit integers.
 _UNSIGNED = DecimalType(20, 0)
 _GREATEST_LONG = 2**63 - 1
-
-# For each type, a value that real rows are unlikely to have.
-_MARKERS = {
-    "boolean": "true",
-    "int": "-2147483647",
-    "bigint": "-9223372036854775807L",
-    "decimal(20,0)": "CAST(-999999999999999999 AS DECIMAL(20, 0))",
-    "string": "'\U0010ffff'",
-    "date": "DATE '9999-12-30'",
-    "timestamp_ntz": "TIMESTAMP_NTZ '9999-12-30 00:00:00'",
-    "array<bigint>": "array(-9223372036854775807L)",
-}
+_AFTER_ALL_TEXT = "\U0010ffff"
+_VECTORIZED_READER = (
+    "spark.sql.parquet.enableVectorizedReader",
+    "spark.sql.parquet.enableNestedColumnVectorizedReader",
+)
 
 
 class SchemaMismatchError(ValueError):
@@ -58,7 +49,7 @@ def read_parquet(spark: SparkSession, uris: Sequence[str], declared: StructType)
     rows = spark.read.parquet(*uris)
     files = rows.inputFiles()
     if len(files) > 1:
-        schemas = _schemas_of(spark, uris, [files[0], *_suspect_files(rows, uris, files)])
+        schemas = _schemas_of(spark, uris, files[:1] if _all_files_agree(rows, uris) else files)
     else:
         schemas = {uris[0]: rows.schema}
     for source, schema in schemas.items():
@@ -85,42 +76,37 @@ def as_signed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
-def _suspect_files(rows: DataFrame, uris: Sequence[str], files: Sequence[str]) -> Sequence[str]:
-    """The files that the executors can't show to have the schema of `rows`. Usually there are none.
+def _all_files_agree(rows: DataFrame, uris: Sequence[str]) -> bool:
+    """Whether the executors can show, from the footers alone, that all files have one schema.
 
-    Merging all footers reveals a further or retyped column, but hides a missing one. So the files
-    are also scanned for markers, which as column defaults stand in for missing columns. Statistics
-    skip the row groups of complete files, and only lists are really read. An empty file shows
-    nothing either way.
+    Merging the footers reveals a further or retyped column, but hides a missing one. So each file
+    is also opened with a filter that skips all its rows, and with column defaults that the
+    vectorized reader can't supply. That fails exactly if the file lacks a column.
     """
     spark = rows.sparkSession
-    markers = {field.name: _MARKERS.get(field.dataType.simpleString()) for field in rows.schema}
-    if None in markers.values():
-        return files
-    marked = [
-        StructField(field.name, field.dataType, metadata={"EXISTS_DEFAULT": markers[field.name]})
-        for field in rows.schema
-    ]
-    scan = spark.read.schema(StructType(marked)).parquet(*uris)
-    in_scalars, in_lists = (
-        reduce(or_, (F.col(name) == F.expr(markers[name]) for name in names), F.lit(False))
-        for names in (
-            [field.name for field in marked if not isinstance(field.dataType, ArrayType)],
-            [field.name for field in marked if isinstance(field.dataType, ArrayType)],
-        )
-    )
-    path = F.col("_metadata.file_path")
-    sightings = scan.select(path, in_lists.alias("marked"))
-    sightings = sightings.union(scan.where(in_scalars).select(path, F.lit(True)))
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    if not texts or any(spark.conf.get(name).lower() != "true" for name in _VECTORIZED_READER):
+        return False
+
+    def probe(text: str) -> DataFrame:
+        fields = [each if each.name == text else _must_be_stored(each) for each in rows.schema]
+        scan = spark.read.schema(StructType(fields)).option("ignoreCorruptFiles", False)
+        return scan.parquet(*uris).where(F.col(text) == _AFTER_ALL_TEXT).select(F.hash("*"))
+
     try:
         if set(spark.read.parquet(*uris, mergeSchema=True).dtypes) != set(rows.dtypes):
-            return files
-        verdicts = sightings.groupBy("file_path").agg(F.bool_or("marked")).collect()
+            return False
+        # Each of the two probes covers the column that the other one filters on.
+        return not probe(texts[0]).union(probe(texts[-1])).distinct().count()
     except (PySparkException, Py4JJavaError):
-        # Files of conflicting types can't be merged or scanned together.
-        return files
-    cleared = {urlsplit(file).path for file, is_marked in verdicts if not is_marked}
-    return [file for file in files if urlsplit(file).path not in cleared]
+        return False
+
+
+def _must_be_stored(field: StructField) -> StructField:
+    is_list = isinstance(field.dataType, ArrayType)
+    kind = ArrayType(BinaryType()) if is_list else BinaryType()
+    default = "array(X'00')" if is_list else "X'00'"
+    return StructField(field.name, kind, metadata={"EXISTS_DEFAULT": default})
 
 
 def _schemas_of(

@@ -1,6 +1,7 @@
 """The input tables in a data folder, each a Parquet file or folder called `<name>.parquet`."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,37 +20,37 @@ class Tables:
     spark: SparkSession
     data_dir: str
 
-    @property
+    @cached_property
     def transfers(self) -> DataFrame:
         """The daily files of the settled data set, one after another."""
         return self._read("transfers", model.TRANSFERS_SCHEMA)
 
-    @property
+    @cached_property
     def early_transfers(self) -> DataFrame:
         """The same conversations as they looked after a shorter `cutoff_days`."""
         return self._read("early_transfers", model.EARLY_TRANSFERS_SCHEMA)
 
-    @property
+    @cached_property
     def redelivered_transfers(self) -> DataFrame:
         """Settled files that were sent again. Each `delivered_at` replaces its whole day."""
         return self._read("redelivered_transfers", model.REDELIVERED_TRANSFERS_SCHEMA)
 
-    @property
+    @cached_property
     def report_requests(self) -> DataFrame:
         """The settings of scheduled and ad hoc report runs. Null means not set."""
         return self._read("report_requests", model.REPORT_REQUESTS_SCHEMA)
 
-    @property
+    @cached_property
     def input_files(self) -> DataFrame:
         """A listing of the store of daily files."""
         return self._read("input_files", model.INPUT_FILES_SCHEMA)
 
-    @property
+    @cached_property
     def code_book(self) -> CodeBook:
         """The wording in the `error_codes` table."""
         return CodeBook.from_table(self._read("error_codes", model.ERROR_CODES_SCHEMA))
 
-    @property
+    @cached_property
     def all_data_sets(self) -> DataFrame:
         """The settled and the early transfers together, with `cutoff_days`."""
         return stack_cutoffs(self.transfers, self.early_transfers)
