@@ -8,8 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_SPLIT_ROUNDS = 8
-_SETTLING_ROUNDS = 3
+_SPLIT_PASSES = 8
+_SETTLING_PASSES = 3
 _ROWS_AT_ONCE = 512
 _ENTRY_POINTS = 16
 _LEAST_BEAM = 48
@@ -28,7 +28,7 @@ class Centroids:
         """Cut a sample into `count` clusters of equal size, and link each to its nearest."""
         lifted = _lift(sample, max_norm)
         points = np.array(_balanced_centres(lifted, count, np.random.default_rng(0)))
-        for _ in range(_SETTLING_ROUNDS):
+        for _ in range(_SETTLING_PASSES):
             np.add.at(points, _nearest(lifted, points, 1)[0][:, 0], lifted)
             points = _unit(points)
         # The edge to the next centroid makes sure that every one can be reached.
@@ -81,7 +81,7 @@ def _balanced_centres(rows: np.ndarray, count: int, rng: np.random.Generator) ->
         return [_unit(rows.sum(axis=0))]
     cut = len(rows) * (count // 2) // count
     direction = rng.normal(size=rows.shape[1])
-    for _ in range(_SPLIT_ROUNDS):
+    for _ in range(_SPLIT_PASSES):
         rows = rows[np.argpartition(rows @ direction, cut)]
         direction = rows[cut:].mean(axis=0) - rows[:cut].mean(axis=0)
     halves = (rows[:cut], count // 2), (rows[cut:], count - count // 2)

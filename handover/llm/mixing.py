@@ -23,19 +23,24 @@ def repetition_rates(
     temperature: float = 2.0,
     epochs: float = 1.0,
 ) -> DataFrame:
-    """Per `source`: its `size` in bytes of text, its target `weight` and its repetition `rate`.
+    """Per `source`: its `size` in bytes, its target `weight` and its repetition `rate`.
 
     The weights are shares of the output's bytes, which are `epochs` times the input's. They are
     scaled to sum to 1 over the sources that have text; a source that they don't name gets 0.
     Without them a source weighs its size to the power 1 / `temperature`, so 1 keeps the mix and
-    higher values even it out. A source without any text has rate 0.
+    higher values even it out.
+
+    A document counts one byte more than its text, for the marker that will end it, so that empty
+    ones aren't repeated for free. A source without any text has size and rate 0.
     """
     amounts = epochs, *(weights or {}).values()
     if temperature <= 0 or not all(isfinite(amount) and amount >= 0 for amount in amounts):
         raise ValueError("temperature must be positive, and weights and epochs not negative")
     size = F.col("size")
     wanted = F.pow(size, 1 / temperature) if weights is None else _weight_of_source(weights)
-    sizes = documents.groupBy("source").agg(F.sum(F.octet_length(or_empty("text"))).alias("size"))
+    text_bytes = F.sum(F.octet_length(or_empty("text")))
+    with_ends = F.when(text_bytes > 0, text_bytes + F.count("*")).otherwise(0)
+    sizes = documents.groupBy("source").agg(with_ends.alias("size"))
     sizes = materialize(sizes.withColumn("weight", F.when(size > 0, wanted).otherwise(0.0)))
     total_size, total_weight = sizes.agg(F.sum("size"), F.sum("weight")).first()
     weight = F.col("weight") / (total_weight or 1.0)
