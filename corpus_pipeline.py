@@ -32,11 +32,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies, and one row of it."""
     classes = near_duplicate_classes(docs, shingle_words=3, max_distance=2)
-    firsts = _without(docs, classes.where("doc_id IS DISTINCT FROM component_id"))
-    number = unused_name(docs, "number")
-    same_id = Window.partitionBy("doc_id").orderBy("text", "lang", "source")
+    # A struct of the id matches null too, and lets the join and the window share one shuffle.
+    key, number = unused_name(docs, "key"), unused_name(docs, "number")
+    later = classes.where("doc_id IS DISTINCT FROM component_id")
+    later = materialize(later.select(F.struct("doc_id").alias(key)))
+    firsts = docs.withColumn(key, F.struct("doc_id")).join(later, key, "left_anti")
+    same_id = Window.partitionBy(key).orderBy("text", "lang", "source")
     numbered = firsts.withColumn(number, F.row_number().over(same_id))
-    return numbered.where(F.col(number) == 1).drop(number)
+    return numbered.where(F.col(number) == 1).drop(key, number)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
