@@ -4,6 +4,7 @@ Given a schema, Spark fills absent columns with nulls. A renamed column upstream
 into a plausible but wrong report, so the names and types of every file are compared first.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from urllib.parse import unquote
 
@@ -49,7 +50,7 @@ def read_parquet(spark: SparkSession, uris: Sequence[str], declared: StructType)
     rows = spark.read.parquet(*uris)
     files = rows.inputFiles()
     if len(files) > 1:
-        schemas = _schemas_of(spark, uris, files[:1] if _all_files_agree(rows, uris) else files)
+        schemas = _schemas_of(spark, uris, _representatives(spark, uris, files))
     else:
         schemas = {uris[0]: rows.schema}
     for source, schema in schemas.items():
@@ -76,28 +77,43 @@ def as_signed(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows
 
 
-def _all_files_agree(rows: DataFrame, uris: Sequence[str]) -> bool:
+def _representatives(spark: SparkSession, uris: Sequence[str], files: Sequence[str]) -> list[str]:
+    """Files whose footers speak for all: those alone at their path, and one of all the others.
+
+    If those others don't agree, each has to speak for itself.
+    """
+    by_path = defaultdict(list)
+    for file in files:
+        by_path[uris[0] if len(uris) == 1 else unquote(file.rpartition("/")[0])].append(file)
+    alone = [parts[0] for parts in by_path.values() if len(parts) == 1]
+    folders = [path for path, parts in by_path.items() if len(parts) > 1]
+    if folders and _all_files_agree(spark, folders):
+        return [*alone, by_path[folders[0]][0]]
+    return list(files)
+
+
+def _all_files_agree(spark: SparkSession, folders: Sequence[str]) -> bool:
     """Whether the executors can show, from the footers alone, that all files have one schema.
 
-    Merging the footers reveals a further or retyped column, but hides a missing one. So each file
-    is also opened with a filter that skips all its rows, and with column defaults that the
-    vectorized reader can't supply. That fails exactly if the file lacks a column.
+    Merging the footers fails on a retyped column, but hides a missing one. So each file is also
+    opened with a filter that skips all its rows, and with column defaults that the vectorized
+    reader can't supply. That fails exactly if the file lacks a column.
     """
-    spark = rows.sparkSession
-    texts = [name for name, kind in rows.dtypes if kind == "string"]
-    if not texts or any(spark.conf.get(name).lower() != "true" for name in _VECTORIZED_READER):
-        return False
 
-    def probe(text: str) -> DataFrame:
-        fields = [each if each.name == text else _must_be_stored(each) for each in rows.schema]
+    def probe(merged: StructType, text: str) -> DataFrame:
+        fields = [each if each.name == text else _must_be_stored(each) for each in merged]
         scan = spark.read.schema(StructType(fields)).option("ignoreCorruptFiles", False)
-        return scan.parquet(*uris).where(F.col(text) == _AFTER_ALL_TEXT).select(F.hash("*"))
+        return scan.parquet(*folders).where(F.col(text) == _AFTER_ALL_TEXT).select(F.hash("*"))
 
+    if any(spark.conf.get(name).lower() != "true" for name in _VECTORIZED_READER):
+        return False
     try:
-        if set(spark.read.parquet(*uris, mergeSchema=True).dtypes) != set(rows.dtypes):
+        merged = spark.read.parquet(*folders, mergeSchema=True)
+        if not (texts := [name for name, kind in merged.dtypes if kind == "string"]):
             return False
         # Each of the two probes covers the column that the other one filters on.
-        return not probe(texts[0]).union(probe(texts[-1])).distinct().count()
+        first, last = (probe(merged.schema, text) for text in (texts[0], texts[-1]))
+        return not first.union(last).distinct().count()
     except (PySparkException, Py4JJavaError):
         return False
 
