@@ -163,5 +163,5 @@ def _overlap(one: range, other: range) -> bool:
 def _prior(place: str, kind: str) -> float:
     if place != UNMARKED:
         return 0.05 if place == BESIDE else 0.95
-    of_other_tags = 0.7 if kind in _PROSE_TAGS else 0.2
-    return {WORD: 0.9, LINK_WORD: 0.5, TAG_IN_SENTENCE: 0.7}.get(kind, of_other_tags)
+    by_kind = {WORD: 0.9, LINK_WORD: 0.5, TAG_IN_SENTENCE: 0.7, "div": 0.01}
+    return by_kind.get(kind, 0.7 if kind in _PROSE_TAGS else 0.2)

@@ -12,8 +12,8 @@ from itertools import accumulate
 
 WORD, LINK_WORD, TAG_IN_SENTENCE = "#word", "#link", "#inline"
 # Where a token lies: in what the page calls its article, outside whatever holds its main part,
-# between the title and the first paragraph of a main part without a name, or anywhere else.
-INSIDE, BESIDE, LEAD_IN, UNMARKED = "inside", "beside", "lead-in", "unmarked"
+# in the running text of a main part without a name, or anywhere else.
+INSIDE, BESIDE, RUNNING, UNMARKED = "inside", "beside", "running", "unmarked"
 
 _PARAGRAPH_WORDS = 12
 
@@ -24,6 +24,7 @@ BLOCK_TAGS = frozenset(
     nav ol p pre section summary table tbody td tfoot th thead tr ul""".split()
 )
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_LISTS_AND_TABLES = frozenset("dl figure ol table ul".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 # Tags, and words in a class, id or role, that mark the furniture of a site.
 _FURNITURE_TAGS = frozenset(
@@ -225,13 +226,13 @@ def _names_in(attributes: str) -> set[str]:
 def _mark_places(tokens: list[Token], elements: list[_Element]) -> range:
     """Find the main part: the article, or the smallest element with the title and most words."""
     words = _Tally(t.words * (t.kind == WORD and not t.is_furniture) for t in tokens)
-    titles = _Tally(t.kind == "h1" and not t.is_furniture for t in tokens)
+    titles = _Tally(is_title := _titles(tokens))
     articles = [each for each in elements if each.name == "article"]
     main = max(articles, key=lambda each: (titles(each) > 0, words(each)), default=None)
     if main and not titles(main) and 3 * words(main) <= words.total:
         main = None
-    holders = [each for each in elements if titles(each) or each.name == "main"]
-    large = (each for each in holders[::-1] if each.name != "h1" and 2 * words(each) > words.total)
+    holders = [e for e in elements if e.name == "main" or (titles(e) and not is_title[e.start])]
+    large = (each for each in holders[::-1] if 2 * words(each) > words.total)
     if not (main := main or next(large, None)):
         return range(0)
 
@@ -239,10 +240,44 @@ def _mark_places(tokens: list[Token], elements: list[_Element]) -> range:
     if main.name != "body" and {main.name, *_names_in(main.attributes)} & _ARTICLE_NAMES:
         places = dict.fromkeys(span, INSIDE)
     else:
-        title = next((i for i in span if tokens[i].kind == "h1"), main.end)
-        paragraphs = (i for i in range(title + 2, main.end) if tokens[i].words >= _PARAGRAPH_WORDS)
         places = dict.fromkeys(span, UNMARKED)
-        places |= dict.fromkeys(range(title, next(paragraphs, title)), LEAD_IN)
+        title = next((i for i in span if is_title[i]), main.end)
+        for stretch in _running_text(tokens, elements, main, title):
+            places |= dict.fromkeys(stretch, RUNNING)
     for i, token in enumerate(tokens):
         token.place = places.get(i, BESIDE)
     return span
+
+
+def _titles(tokens: list[Token]) -> list[bool]:
+    """Which tokens are tags of an <h1> outside furniture or, without any, the first <h2>."""
+    kinds = [None if token.is_furniture else token.kind for token in tokens]
+    stand_in = kinds.index("h2") if "h2" in kinds and "h1" not in kinds else None
+    return [kind == "h1" or i == stand_in for i, kind in enumerate(kinds)]
+
+
+def _running_text(
+    tokens: list[Token], elements: list[_Element], main: _Element, title: int
+) -> Iterator[range]:
+    """Stretches of a main part whose tags only lay its text out, and don't fence anything off.
+
+    They are the way from the title to the first paragraph, and the plain blocks, lists and tables
+    beside that paragraph, up to the last one of its kind.
+    """
+    paragraphs = (i for i in range(title + 2, main.end) if tokens[i].words >= _PARAGRAPH_WORDS)
+    if (paragraph := next(paragraphs, None)) is None:
+        return
+    yield range(title, paragraph)
+    around = [each for each in elements if main.start < each.start < paragraph < each.end]
+    *_, parent, first = [main, main, *(each for each in around if each.name in BLOCK_TAGS)]
+    block_tags = _Tally(token.kind in BLOCK_TAGS and token.kind != "br" for token in tokens)
+    boxes = _Tally(token.kind in ("div", "p") for token in tokens)
+    position, plain = max(parent.start + 1, title), []
+    for child in elements:
+        if position <= child.start < parent.end:
+            position = child.end
+            if block_tags(child) <= 2 or (child.name in _LISTS_AND_TABLES and not boxes(child)):
+                plain.append(range(child.start, child.end))
+            if child.name == first.name:
+                yield from plain
+                plain = []

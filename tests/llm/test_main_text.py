@@ -20,6 +20,9 @@ from tests.llm.corpus import prose, with_clashing
 
 SCHEMA = "page_id long, url string, html string"
 
+TAGS = ["a", "article", "b", "br", "div", "h1", "h2", "li", "main", "nav", "p", "script", "ul"]
+SCRAPS = ["word ", "many words " * 8, "\n", "<", "&", "<!--", "-->", "<div class='post"]
+
 LAYOUTS = {
     "semantic": """<header><h1>{short}</h1><nav>{menu}</nav></header><div>{short}</div><main>
         <article><header><h1>{title}</h1></header>{first}<aside>{short}</aside>
@@ -86,6 +89,21 @@ def test_small_pages_worked_out_by_hand(html, text):
     assert main_text(html, TokenWeights()) == text
 
 
+@pytest.mark.parametrize(
+    "middle", ["<ul><li>a<li>b</ul>", "<table><tr><td>a<td>b</table>", "<div>a</div><div>b</div>"]
+)
+def test_dense_markup_does_not_split_an_article_without_a_name(middle):
+    first, last = prose(random.Random(1), 30), prose(random.Random(2), 4)
+    html = f"<div>Buy now</div><div><h1>T</h1><p>{first}</p>{middle}<p>{last}</p></div><div>Bye"
+    assert main_text(html, TokenWeights()) == f"T\n{first}\na\nb\n{last}"
+
+
+@given(st.lists(st.sampled_from([*SCRAPS, *(f"<{end}{t}>" for t in TAGS for end in ("", "/"))])))
+def test_any_tag_soup_gives_trimmed_lines(parts):
+    text = main_text("".join(parts * 3), TokenWeights())
+    assert all(line and line == " ".join(line.split()) for line in text.splitlines())
+
+
 def test_weights_learnt_from_marked_articles_carry_over_to_other_sites(spark, tmp_path):
     rng = random.Random(3)
     pages = [(layout, *page(rng, layout)) for layout in LAYOUTS for _ in range(50)]
