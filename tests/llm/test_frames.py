@@ -23,6 +23,5 @@ def test_samples_are_repeatable_and_keep_to_their_bounds(spark):
     sample = bounded_sample(rows, "id", 100)
     assert sample.count() == 100
     assert sample.collect() == bounded_sample(rows.repartition(7), "id", 100).collect()
-    assert [
-        row.text for row in within_bytes(sample, "id", "text", 205).collect()
-    ] == ["x" * 10] * 20
+    fitting = within_bytes(sample, "id", "text", 205).collect()
+    assert [row.text for row in fitting] == ["x" * 10] * 20
