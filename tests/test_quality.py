@@ -56,9 +56,8 @@ def test_rows_count_on_the_day_of_their_file_and_of_their_request(run):
 def test_reconciliation_accounts_for_every_row(run):
     twice = {"failure_reason": model.INTEGRATED_LATE, "conversation_id": None}
     rows = [{}, LATE, twice, {"sla_duration": None}, TECHNICAL, {"status": None}]
-    assert values(
-        run(queries.reconcile_report_totals, *rows)
-    ) == [(january(1), 6, 1, 1, 4, 1, 1, 1)]
+    totals = run(queries.reconcile_report_totals, *rows)
+    assert values(totals) == [(january(1), 6, 1, 1, 4, 1, 1, 1)]
 
 
 def test_only_the_latest_delivery_is_compared_with_the_original(run):
