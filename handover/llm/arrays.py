@@ -24,11 +24,18 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
+def releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same batches. After each, Arrow hands the memory that it no longer uses to the system."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+
+
 def slices_of_size(
     batches: Iterable[pa.RecordBatch], column: str, size: int
 ) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about `size` bytes of a text column, or one long row."""
-    for batch in batches:
+    for batch in releasing_memory(batches):
         lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy()
         for start, end in pairwise(run_bounds(offsets_of(lengths)[:-1] // size)):
             yield batch.slice(start, end - start)

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from handover.llm.arrays import run_bounds, sorted_groups
+from handover.llm.arrays import releasing_memory, run_bounds, sorted_groups
 from handover.llm.fragments import Fragmenter
 from handover.llm.frames import (
     all_columns,
@@ -37,7 +37,7 @@ from handover.storage.scratch import materialize
 
 _PARCELS = "bucket int, fragments binary, settled binary"
 _TEXT_BYTES_PER_BUCKET = 4 << 20
-_FRAGMENTS_PER_BATCH = 1 << 18
+_FRAGMENTS_PER_BATCH = 1 << 17
 _FRAGMENTS_PER_SORT = 1 << 11
 # The sample only balances the buckets, as that of a range partitioning does. No result depends on
 # which anchors it finds.
@@ -245,7 +245,7 @@ def _hot_anchors(texts: DataFrame, fragmenter: Fragmenter, limit: int) -> np.nda
 def _all_fragments(
     batches: Iterable[pa.RecordBatch], fragmenter: Fragmenter
 ) -> Iterator[np.ndarray]:
-    for batch in batches:
+    for batch in releasing_memory(batches):
         yield from fragmenter.cut(batch["doc_id"].to_numpy(), batch["text"])
 
 
