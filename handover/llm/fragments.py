@@ -73,16 +73,23 @@ class Fragmenter:
         keys[anchor < 0] = _hash_at(fragments.view(np.uint8), starts[anchor < 0], self.window)
         return keys
 
+    def number_contents(self, fragments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A number for each fragment's bytes, and for each number the smallest id that has them.
+
+        Equal bytes get equal numbers, which rise from 0 in the order of first appearance.
+        """
+        size = self.width + self.dtype["length"].itemsize
+        buffers = [None, pa.py_buffer(self._rows(fragments)[:, :size].ravel())]
+        coded = pa.Array.from_buffers(pa.binary(size), len(fragments), buffers).dictionary_encode()
+        numbers = coded.indices.to_numpy()
+        first_ids = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+        np.minimum.at(first_ids, numbers, fragments["doc_id"].copy())
+        return numbers, first_ids
+
     def are_later_copies(self, fragments: np.ndarray) -> np.ndarray:
         """Which fragments equal, byte for byte, one from a document with a smaller id."""
-        size = self.width + self.dtype["length"].itemsize
-        contents = pa.py_buffer(self._rows(fragments)[:, :size].ravel())
-        distinct = pa.Array.from_buffers(pa.binary(size), len(fragments), [None, contents])
-        codes = distinct.dictionary_encode().indices.to_numpy()
-        doc_ids = fragments["doc_id"].copy()
-        first_ids = np.full(len(codes), np.iinfo(np.int64).max)
-        np.minimum.at(first_ids, codes, doc_ids)
-        return doc_ids > first_ids[codes]
+        numbers, first_ids = self.number_contents(fragments)
+        return fragments["doc_id"] > first_ids[numbers]
 
     def pack(self, fragments: np.ndarray) -> bytes:
         """Fragments as compressed bytes: the texts, and then the rest column by column."""

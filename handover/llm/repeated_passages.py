@@ -6,8 +6,8 @@
 2. Whole fragments that repeat are settled as soon as they meet, before and after the shuffle, so
    only one copy of a common passage travels from each batch. Fragments whose anchor is still too
    common are split up, and their windows dealt out one by one.
-3. Each bucket sorts its suffixes by bucket-pointer refinement and reports those whose neighbours
-   in the suffix array come from an earlier document.
+3. Each bucket sorts the suffixes of its distinct fragments by bucket-pointer refinement, and reports
+   those whose neighbours in the suffix array come from an earlier document.
 
 Hashes only route the fragments. Every match is decided on the bytes themselves.
 """
@@ -36,6 +36,7 @@ from handover.llm.suffix_array import sort_suffixes
 from handover.storage.scratch import materialize
 
 _PARCELS = "bucket int, fragments binary, settled binary"
+_PLACE = np.dtype([("doc_id", "<i8"), ("start", "<i4"), ("row", "<i4")])
 _TEXT_BYTES_PER_BUCKET = 4 << 20
 _FRAGMENTS_PER_BATCH = 1 << 17
 _FRAGMENTS_PER_SORT = 1 << 11
@@ -181,12 +182,12 @@ class _Wave:
                 yield pa.record_batch(list(spans), ["doc_id", "start", "end"])
 
     def _search_bucket(self, parcels: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        held = np.empty(0, self.fragmenter.dtype)
+        bucket = _Bucket(self.fragmenter)
         for fragments, settled in self._contents(parcels):
-            held, copies = _settle_copies(np.concatenate([held, fragments]), self.fragmenter)
-            yield np.hstack([settled, copies])
-        for rivals in _rival_fragments(held, self.fragmenter):
-            yield _repeated_windows(rivals, self.fragmenter.window)
+            yield settled
+            bucket.add(fragments)
+            yield from bucket.settle_copies()
+        yield from bucket.repeated_spans()
 
     def _parcels(self, stride: int, fragments: np.ndarray, settled: np.ndarray) -> pa.RecordBatch:
         """A parcel for each block of buckets, each with a share of the spans already settled."""
@@ -228,6 +229,49 @@ class _Wave:
         yield take_batch()
 
 
+class _Bucket:
+    """Distinct fragments, each with its places in the first document that has it.
+
+    A text that repeats itself has many places for few fragments, which are held and sorted once.
+    """
+
+    def __init__(self, fragmenter: Fragmenter):
+        self._fragmenter = fragmenter
+        self._distinct = np.empty(0, fragmenter.dtype)
+        self._places: list[np.ndarray] = []
+
+    def add(self, fragments: np.ndarray) -> None:
+        """Take in a batch. Fragments that are already known keep their rows."""
+        known, both = len(self._distinct), np.concatenate([self._distinct, fragments])
+        rows, first_ids = self._fragmenter.number_contents(both)
+        self._distinct = both.take(run_bounds(np.maximum.accumulate(rows))[:-1])
+        self._distinct["doc_id"] = first_ids
+        places = np.empty(len(fragments), _PLACE)
+        places["doc_id"], places["start"] = fragments["doc_id"], fragments["start"]
+        places["row"] = rows[known:]
+        self._places.append(places)
+
+    def settle_copies(self) -> Iterator[np.ndarray]:
+        """Give up the places whose whole fragment an earlier document has, as spans."""
+        for number, places in enumerate(self._places):
+            is_later = places["doc_id"] > self._distinct["doc_id"][places["row"]]
+            if is_later.any():
+                self._places[number], later = places.compress(~is_later), places.compress(is_later)
+                ends = later["start"] + self._distinct["length"][later["row"]]
+                yield _join_neighbours(later["doc_id"], later["start"], ends)
+
+    def repeated_spans(self) -> Iterator[np.ndarray]:
+        """The spans, at the remaining places, of the windows that an earlier document has."""
+        begins, ends = np.zeros((2, len(self._distinct)), np.int32)
+        for rivals in _rival_rows(self._distinct, self._fragmenter):
+            found, *stretch = _repeated_stretches(self._distinct[rivals], self._fragmenter.window)
+            begins[rivals[found]], ends[rivals[found]] = stretch
+        for places in self._places:
+            hits = places.compress(ends[places["row"]] > 0)
+            starts, rows = hits["start"], hits["row"]
+            yield _join_neighbours(hits["doc_id"], starts + begins[rows], starts + ends[rows])
+
+
 def _hot_anchors(texts: DataFrame, fragmenter: Fragmenter, limit: int) -> np.ndarray:
     """The keys of the anchors that look set to bring over `limit` fragments to their bucket."""
 
@@ -268,8 +312,8 @@ def _settle_copies(fragments: np.ndarray, fragmenter: Fragmenter) -> tuple[np.nd
     return fragments.compress(~later), _join_neighbours(doc_ids, starts, starts + lengths)
 
 
-def _rival_fragments(fragments: np.ndarray, fragmenter: Fragmenter) -> Iterator[np.ndarray]:
-    """Small sets of whole anchors. An anchor that only one document has can match nothing."""
+def _rival_rows(fragments: np.ndarray, fragmenter: Fragmenter) -> Iterator[np.ndarray]:
+    """The rows of a few whole anchors at a time. One that only one document has matches nothing."""
     keys = fragmenter.keys(fragments)
     order = np.argsort(keys)
     keys, doc_ids = keys[order], fragments["doc_id"][order]
@@ -278,19 +322,22 @@ def _rival_fragments(fragments: np.ndarray, fragmenter: Fragmenter) -> Iterator[
     is_rival = np.repeat(shared, np.diff(bounds))
     order, bounds = order[is_rival], run_bounds(keys[is_rival])
     for start, end in pairwise(bounds[run_bounds(bounds[:-1] // _FRAGMENTS_PER_SORT)]):
-        yield fragments.take(order[start:end])
+        yield order[start:end]
+
 
+def _repeated_stretches(fragments: np.ndarray, window: int) -> tuple[np.ndarray, ...]:
+    """The rows with a window that an earlier document has, and where those begin and end in each.
 
-def _repeated_windows(fragments: np.ndarray, window: int) -> np.ndarray:
-    """The spans of the suffixes that share their bucket with one from an earlier document."""
+    All windows of a fragment overlap, so any of them make one stretch.
+    """
     width = fragments["text"].shape[1]
     room = fragments["length"][:, None] - np.arange(width, dtype=np.int16)
     suffixes, buckets = sort_suffixes(fragments["text"].ravel(), room.ravel(), window)
     doc_ids, bounds = fragments["doc_id"][suffixes // width], run_bounds(buckets)
     first_ids = np.repeat(np.minimum.reduceat(doc_ids, bounds[:-1]), np.diff(bounds))
     rows, shifts = np.divmod(np.sort(suffixes[doc_ids > first_ids]), width)
-    starts = fragments["start"][rows] + shifts
-    return _join_neighbours(fragments["doc_id"][rows], starts, starts + window)
+    bounds = run_bounds(rows)
+    return rows[bounds[:-1]], shifts[bounds[:-1]], shifts[bounds[1:] - 1] + window
 
 
 def _join_neighbours(doc_ids: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:

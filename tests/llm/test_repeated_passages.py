@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from hypothesis import strategies as st
 
 from handover.llm.fragments import Fragmenter
 from handover.llm.queries import suffix_array_dedup
-from handover.llm.repeated_passages import find_repeats, remove_repeats
+from handover.llm.repeated_passages import _Wave, find_repeats, remove_repeats
 from handover.llm.suffix_array import sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
 
@@ -34,6 +35,21 @@ def spans_of(mask):
     return list(zip(edges[::2], edges[1::2]))
 
 
+def search_one_bucket(rows, window):
+    """The repeated bytes, when each document comes from another task and all meet in one bucket."""
+    wave = _Wave(Fragmenter(window), number=0, waves=1, buckets=1, hot_keys=np.empty(0, np.int64))
+    tasks = (pa.record_batch({"doc_id": [doc_id], "text": [text]}) for doc_id, text in rows)
+    masks = {doc_id: np.zeros(len(text.encode()), bool) for doc_id, text in rows}
+    for spans in wave.search(parcels for task in tasks for parcels in wave.deal(1, [task])):
+        for span in spans.to_pylist():
+            masks[span["doc_id"]][span["start"] : span["end"]] = True
+    return masks
+
+
+def all_spans(masks):
+    return {doc_id: spans_of(mask) for doc_id, mask in masks.items()}
+
+
 @pytest.fixture(scope="module")
 def rows():
     rng = random.Random(6)
@@ -97,6 +113,28 @@ def test_documents_of_nothing_but_a_hot_anchor_lose_no_span(spark):
     assert [row.repeats for row in sorted(found.collect())] == [[]] + [[(0, 60)]] * 999
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.sampled_from(["a" * 9, "ab" * 7, "b", "é"]), max_size=20)), st.randoms())
+def test_texts_that_repeat_themselves_match_brute_force_in_any_order(texts, rng):
+    rows = rng.sample(list(enumerate(map("".join, texts))), len(texts))
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr("handover.llm.repeated_passages._FRAGMENTS_PER_BATCH", 8)
+        assert all_spans(search_one_bucket(rows, 16)) == all_spans(repeated_bytes(rows, 16))
+
+
+def test_a_long_run_of_one_character_is_held_and_sorted_once():
+    rivals = [(i, f"{i} rule {'a' * 45} ends at {i * 7919}") for i in range(2, 100)]
+    rows = [(1, "a" * 2_000_000), *rivals, (0, "a" * 50)]
+    tracemalloc.start()
+    try:
+        masks = search_one_bucket(rows, 50)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert masks[1].all() and not masks[0].any()
+    assert peak < 200 << 20
+
+
 def test_query_reports_what_is_left(spark, rows, tmp_path):
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     masks, expected = repeated_bytes(rows, 50), set()
