@@ -1,8 +1,9 @@
 """A convolutional text classifier (Kim, 2014) in NumPy.
 
 A word's vector is the sum of the embeddings of its hashes. Filters of several widths slide over
-the vectors, each filter's maximum over the whole text is kept, and a logistic unit weighs the
-maxima.
+the vectors, max pooling keeps each filter's few highest responses over the whole text (Kalchbrenner
+and others, 2014), and a logistic unit weighs these maxima. The highest alone could not tell a text
+with one unlucky word from one that is full of abuse.
 """
 
 from collections.abc import Sequence
@@ -12,15 +13,17 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 
-from handover.llm.arrays import offsets_of, ranges
+from handover.llm.arrays import offsets_of, ranges, run_bounds
 from handover.llm.hashed_words import HashedWords, hash_words
 
 _WINDOWS_AT_ONCE = 1 << 12
+_SAME_RESPONSE = 1e-9
 _TEXTS_PER_STEP = 32
+_LONG_TEXT_WORDS = 2048
 _DENSE_RATE = 0.01
 _EMBEDDING_RATE = 0.05
 _WEIGHT_DECAY = 1e-4
-_WORD_DROPOUT = 0.2
+_WORD_DROPOUT = 0.05
 _STANDARD_ERRORS = 3.0
 
 
@@ -30,7 +33,8 @@ class TextCnn:
 
     Of all hash buckets only the sorted `buckets` have an embedding; row 0 of `embeddings` is the
     zero vector of the others. `filters[i]` applies to the i-th word of a window, and is zero in the
-    columns of filters that are narrower than that.
+    columns of filters that are narrower than that. `weights` has a row for each filter, and a
+    column for each of its maxima.
     """
 
     buckets: np.ndarray
@@ -42,19 +46,22 @@ class TextCnn:
 
     def score(self, texts: pa.Array) -> np.ndarray:
         """The probability of label 1 for each whole text. Null counts as empty."""
-        hashed, width = hash_words(texts), len(self.filters)
+        if not len(texts):
+            return np.empty(0)
+        hashed, width, (count, ranks) = hash_words(texts), len(self.filters), self.weights.shape
         vectors = self.word_vectors(self.embedding_rows(hashed.hashes))
         words, bounds = _padded(hashed, np.arange(len(texts)), width)
-        maxima = np.full((len(self.weights), len(bounds)), -np.inf)
+        found, stretches = [], []
         for first in range(0, len(words) - width + 1, _WINDOWS_AT_ONCE):
             some = words[first : first + _WINDOWS_AT_ONCE + width - 1]
             responses = self.convolve(vectors.take(some, axis=0))
             low, high = np.searchsorted(bounds, [first, first + responses.shape[1] - 1], "right")
-            stretches = slice(low - 1, high)
-            found = np.maximum.reduceat(responses, np.maximum(bounds[stretches] - first, 0), axis=1)
-            np.maximum(maxima[:, stretches], found, out=maxima[:, stretches])
+            starts = np.maximum(bounds[low - 1 : high] - first, 0)
+            found.append(_pool(responses, starts, ranks).swapaxes(0, 1).reshape(count, -1))
+            stretches.append(np.arange(low - 1, high))
+        maxima = _pool(np.hstack(found), run_bounds(np.hstack(stretches))[:-1] * ranks, ranks)
         # Rounding hides the last digits, which depend on a text's place in its batch.
-        return self.classify(maxima[:, ::2].T)[1].round(10)
+        return self.classify(maxima[::2])[1].round(10)
 
     def embedding_rows(self, hashes: np.ndarray) -> np.ndarray:
         """The embeddings to sum for each word, and at the end for word -1, which is padding."""
@@ -76,8 +83,8 @@ class TextCnn:
 
     def classify(self, maxima: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The rectified maxima of each text, and its probability."""
-        hidden = np.maximum(maxima + self.filter_bias, 0)
-        return hidden, 0.5 + 0.5 * np.tanh((hidden @ self.weights + self.bias) / 2)
+        hidden = np.maximum(maxima + self.filter_bias[:, None], 0)
+        return hidden, 0.5 + 0.5 * np.tanh((np.tensordot(hidden, self.weights) + self.bias) / 2)
 
 
 def train_cnn(
@@ -85,6 +92,7 @@ def train_cnn(
     labels: np.ndarray,
     widths: Sequence[int] = (1, 2, 3),
     filters_per_width: int = 8,
+    maxima_per_filter: int = 3,
     dimensions: int = 8,
     steps: int = 500,
     seed: int = 0,
@@ -93,7 +101,8 @@ def train_cnn(
 
     Only hashes that occur in two texts get an embedding. Max pooling passes a gradient to few
     words, so the first dimension starts as the counted evidence for label 1, and the filters start
-    out looking at it. Unless both labels occur, every text gets their smoothed mean.
+    out looking at it. Very long texts are drawn less often, but whole, so that they can't take up
+    all the time. Unless both labels occur, every text gets their smoothed mean.
     """
     rng, hashed = np.random.default_rng(seed), hash_words(texts)
     buckets, evidence = _evidence(hashed, labels)
@@ -105,15 +114,16 @@ def train_cnn(
     filters = rng.normal(0, 0.3, (max(widths), dimensions, count))
     filters[:, 0] = rng.uniform(0.5, 1.5, (max(widths), count))
     odds = (labels.sum() + 0.5) / (len(labels) - labels.sum() + 1.5)
-    filter_bias, weights = rng.uniform(-1, 0.1, count), np.zeros(count)
+    filter_bias, weights = rng.uniform(-1, 0.1, count), np.zeros((count, maxima_per_filter))
     model = TextCnn(buckets, embeddings, filters * in_reach, filter_bias, weights, np.log([odds]))
     if not 0 < labels.sum() < len(labels):
         return model
 
     rows = model.embedding_rows(hashed.hashes)
     optimiser = _Adam([model.filters, model.filter_bias, model.weights, model.bias])
+    chances = 1 / np.maximum(np.diff(hashed.offsets), _LONG_TEXT_WORDS)
     for step in range(steps):
-        chosen = rng.integers(len(labels), size=_TEXTS_PER_STEP)
+        chosen = rng.choice(len(labels), _TEXTS_PER_STEP, p=chances / chances.sum())
         words, bounds = _padded(hashed, chosen, max(widths))
         words[rng.random(len(words)) < _WORD_DROPOUT] = -1
         dense, touched, sparse = _gradients(model, rows.take(words, axis=0), bounds, labels[chosen])
@@ -147,18 +157,36 @@ def _gradients(
     """Of the mean log loss: those of the dense layers, and some embedding rows with theirs."""
     vectors = model.word_vectors(rows)
     responses = model.convolve(vectors)
-    peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in bounds.reshape(-1, 2)])
-    hidden, scores = model.classify(np.take_along_axis(responses.T, peaks, axis=0))
+    maxima = _pool(responses, bounds, model.weights.shape[1])[::2]
+    peaks = [
+        start + (responses[:, None, start:end] == of_text[..., None]).argmax(axis=-1)
+        for (start, end), of_text in zip(bounds.reshape(-1, 2), maxima, strict=True)
+    ]
+    hidden, scores = model.classify(maxima)
     at_output = (scores - labels) / len(labels)
-    at_maxima = at_output[:, None] * model.weights * (hidden > 0)
-    places = peaks[..., None] + np.arange(len(model.filters))
-    at_filters = np.einsum("tf,tfwd->wdf", at_maxima, vectors[places])
-    at_words = np.einsum("tf,wdf->tfwd", at_maxima, model.filters)
-    dense = [at_filters, at_maxima.sum(axis=0), at_output @ hidden, at_output.sum(keepdims=True)]
-    known = np.nonzero(rows[places])
+    at_maxima = at_output[:, None, None] * model.weights * (hidden > 0)
+    places = np.array(peaks)[..., None] + np.arange(len(model.filters))
+    at_filters = np.einsum("tfr,tfrwd->wdf", at_maxima, vectors[places])
+    at_words = np.einsum("tfr,wdf->tfrwd", at_maxima, model.filters)
+    at_weights = np.tensordot(at_output, hidden, axes=1)
+    dense = [at_filters, at_maxima.sum(axis=(0, 2)), at_weights, at_output.sum(keepdims=True)]
+    known = np.nonzero(rows[places] * (hidden > 0)[..., None, None])
     return dense, rows[places][known], at_words[known[:-1]]
 
 
+def _pool(responses: np.ndarray, starts: np.ndarray, ranks: int) -> np.ndarray:
+    """By stretch of columns, filter and rank: the highest responses, or -inf if they run out.
+
+    Equal responses count once, so a line that a text repeats weighs no more for it.
+    """
+    lengths = np.diff(starts, append=responses.shape[1])
+    maxima = [np.maximum.reduceat(responses, starts, axis=1)]
+    while len(maxima) < ranks:
+        is_lower = responses < np.repeat(maxima[-1] - _SAME_RESPONSE, lengths, axis=1)
+        maxima.append(np.maximum.reduceat(np.where(is_lower, responses, -np.inf), starts, axis=1))
+    return np.array(maxima).T
+
+
 def _padded(hashed: HashedWords, chosen: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The chosen texts in a row, each between paddings, and where its own windows start and end."""
     starts = hashed.offsets[chosen]

@@ -62,6 +62,36 @@ def test_a_score_covers_the_whole_text_and_nothing_else(model):
     assert scores.tolist() == [model.score(pa.array([text], pa.string()))[0] for text in texts]
 
 
+def test_pooling_keeps_the_highest_different_responses_of_each_stretch():
+    responses = np.array([[1.0, 5, 5, 3, 2, 7, 7], [0, -1, -2, -3, 4, 1, 2]])
+    assert text_cnn._pool(responses, np.array([0, 5]), ranks=3).tolist() == [
+        [[5, 3, 2], [4, 0, -1]],
+        [[7, -np.inf, -np.inf], [2, 1, -np.inf]],
+    ]
+
+
+def test_scores_do_not_depend_on_where_the_windows_are_cut(model, examples, monkeypatch):
+    texts = pa.array([*examples[0][:40], *ODD_TEXTS])
+    whole = model.score(texts)
+    monkeypatch.setattr(text_cnn, "_WINDOWS_AT_ONCE", 7)
+    assert model.score(texts) == pytest.approx(whole, abs=1e-9)
+    assert model.score(texts[:0]).tolist() == []
+
+
+def test_one_suspicious_word_is_told_from_several():
+    rng = random.Random(7)
+    insults = [f"grumx{letter}" for letter in "abcdefghij"]  # Made up for the test.
+
+    def text(hits):
+        mixed = prose(rng, 40).split() + rng.sample(insults, hits)
+        return " ".join(rng.sample(mixed, len(mixed)))
+
+    hits = np.array(rng.choices([0, 1, 4], k=600))
+    texts, labels = pa.array(map(text, hits.tolist())), (hits > 1).astype(int)
+    model = text_cnn.train_cnn(texts[:400], labels[:400])
+    assert ((model.score(texts[400:]) >= 0.5) == labels[400:]).all()
+
+
 def test_held_out_labels_and_languages_never_reach_a_score(spark, examples, tmp_path):
     texts, labels = examples
     held_out = [zlib.crc32(str(i).encode()) % 5 == 0 for i in range(len(texts))]
@@ -81,7 +111,7 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, large_data):
     rows = toxicity_scores(spark, large_data).where("held_out").join(labels, "doc_id").collect()
     caught = sum(row.toxic and row.predicted for row in rows)
     assert caught >= 0.85 * sum(row.toxic for row in rows)
-    assert caught >= 0.85 * sum(row.predicted for row in rows)
+    assert caught >= 0.95 * sum(row.predicted for row in rows)
 
 
 def test_each_language_gets_the_threshold_with_the_fewest_errors(spark):
