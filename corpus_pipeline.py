@@ -52,7 +52,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw a shuffled epoch in which a source weighs the root of its size. Copies keep the id."""
-    whole = docs.select("doc_id", "source", F.struct(*all_columns(docs)).alias("document"))
+    whole = docs.select("doc_id", "text", "source", F.struct(*all_columns(docs)).alias("document"))
     return mix_sources(whole, repetition_rates(docs, temperature=2.0)).select("document.*")
 
 
