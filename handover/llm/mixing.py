@@ -53,19 +53,21 @@ def mix_sources(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFr
 
     Rows keep their columns and gain `copy`, from 0, and `shuffle_key`, by which the partitions and
     the rows in them are ordered. Draws are hashes of `seed` and `doc_id`, so a task that is run
-    again draws the same, and so do rows that share an id, null included. Null is a source like any
-    other, and a source without a rate is left out. Texts are never changed; an empty one is drawn
-    like the rest of its source. Input columns named like the two new ones are replaced.
+    again draws the same, and so do rows that share an id. A row without an id draws by its `text`.
+    Null is a source like any other, and a source without a rate is left out. Texts are never
+    changed; an empty one is drawn like the rest of its source. Input columns named like the two new
+    ones are replaced, and no documents give no rows.
     """
+    identity = F.col("doc_id"), F.when(F.isnull("doc_id"), F.col("text"))
     documents = documents.drop("copy", "shuffle_key")
     rate, copies = unused_name(documents, "rate"), unused_name(documents, "copies")
     rates = rates.select("source", F.col("rate").alias(rate))
     rated = look_up(documents, rates, "source", "doc_id")
-    chance = (_random_bits(seed, "doc_id") + 0.5) / 2**_RANDOM_BITS
+    chance = (_random_bits(seed, *identity) + 0.5) / 2**_RANDOM_BITS
     drawn = rated.withColumn(copies, poisson_quantile(chance, F.zeroifnull(rate)))
     numbers = F.slice(F.sequence(F.lit(0), copies), 1, F.col(copies))
     repeated = drawn.withColumn("copy", F.explode(numbers)).drop(rate, copies)
-    return _in_order(repeated.withColumn("shuffle_key", _random_bits(seed, "doc_id", "copy")))
+    return _in_order(repeated.withColumn("shuffle_key", _random_bits(seed, *identity, "copy")))
 
 
 def poisson_quantile(chance: Column, mean: Column) -> Column:
@@ -96,7 +98,7 @@ def _weight_of_source(weights: Mapping[str | None, float]) -> Column:
     return F.zeroifnull(F.when(F.isnull("source"), F.lit(weights.get(None))).otherwise(found))
 
 
-def _random_bits(seed: int, *columns: str) -> Column:
+def _random_bits(seed: int, *columns: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *columns), 64 - _RANDOM_BITS)
 
 

@@ -64,6 +64,15 @@ def test_order_is_global_and_the_same_however_the_job_runs(corpus, request):
     assert rows == mix_sources(corpus.repartition(3), rates).collect()
 
 
+def test_documents_without_ids_draw_on_their_own_and_are_spread_over_the_tasks(spark):
+    columns = "bigint(NULL) AS doc_id", "concat('text ', id) AS text", "'web' AS source"
+    nameless = spark.range(8000).selectExpr(*columns)
+    mixed = mix_sources(nameless, repetition_rates(nameless))
+    rows = mixed.select("text", F.spark_partition_id().alias("task")).collect()
+    assert len({row.text for row in rows}) == pytest.approx(8000 * (1 - exp(-1)), rel=0.04)
+    assert Counter(row.task for row in rows) == pytest.approx(dict.fromkeys(range(8), 1000), 0.15)
+
+
 def test_odd_rows_and_clashing_columns(spark):
     long_text = "x" * 1_000_000
     rows = [(1, long_text, "a"), (2, None, "a"), (2, None, "a"), (None, "", "a"), (3, "", "blank")]
