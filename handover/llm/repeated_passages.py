@@ -6,8 +6,8 @@
 2. Whole fragments that repeat are settled as soon as they meet, before and after the shuffle, so
    only one copy of a common passage travels from each batch. Fragments whose anchor is still too
    common are split up, and their windows dealt out one by one.
-3. Each bucket sorts the suffixes of its distinct fragments by bucket-pointer refinement, and reports
-   those whose neighbours in the suffix array come from an earlier document.
+3. Each bucket sorts the suffixes of its distinct fragments by bucket-pointer refinement, and
+   reports those whose neighbours in the suffix array come from an earlier document.
 
 Hashes only route the fragments. Every match is decided on the bytes themselves.
 """

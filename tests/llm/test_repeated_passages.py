@@ -16,6 +16,8 @@ from handover.llm.repeated_passages import _Wave, find_repeats, remove_repeats
 from handover.llm.suffix_array import sort_suffixes
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing
 
+PATTERNS = ["a" * 9, "ab" * 7, "b", "é"]
+
 
 def repeated_bytes(rows, window):
     seen, masks = set(), {}
@@ -114,7 +116,7 @@ def test_documents_of_nothing_but_a_hot_anchor_lose_no_span(spark):
 
 
 @settings(deadline=None)
-@given(st.lists(st.lists(st.sampled_from(["a" * 9, "ab" * 7, "b", "é"]), max_size=20)), st.randoms())
+@given(st.lists(st.lists(st.sampled_from(PATTERNS), max_size=20)), st.randoms())
 def test_texts_that_repeat_themselves_match_brute_force_in_any_order(texts, rng):
     rows = rng.sample(list(enumerate(map("".join, texts))), len(texts))
     with pytest.MonkeyPatch.context() as patch:
