@@ -8,11 +8,11 @@ from dataclasses import dataclass
 
 import numpy as np
 
+LEAST_BEAM = 48
+
 _SPLIT_PASSES = 8
 _SETTLING_PASSES = 3
 _ROWS_AT_ONCE = 512
-_ENTRY_POINTS = 16
-_LEAST_BEAM = 48
 
 
 @dataclass(frozen=True)
@@ -25,16 +25,18 @@ class Centroids:
 
     @classmethod
     def fit(cls, sample: np.ndarray, count: int, max_norm: float, degree: int = 16) -> "Centroids":
-        """Cut a sample into `count` clusters of equal size, and link each to its nearest."""
+        """Cut a sample into `count` clusters of equal size, and link them near and far."""
         lifted = _lift(sample, max_norm)
         points = np.array(_balanced_centres(lifted, count, np.random.default_rng(0)))
         for _ in range(_SETTLING_PASSES):
             np.add.at(points, _nearest(lifted, points, 1)[0][:, 0], lifted)
             points = _unit(points)
-        # The edge to the next centroid makes sure that every one can be reached.
-        following = (np.arange(count) + 1) % count
+        # In a large cluster no edge to a nearest centroid leads out. Centroids are numbered in the
+        # order of the halving, so steps of 1, 2, 4, ... both ways cross the cuts of every level.
+        steps = 1 << np.arange((count - 1).bit_length())
+        distant = (np.arange(count)[:, None] + np.concatenate([steps, -steps])) % count
         nearest, _ = _nearest(points, points, degree + 1)
-        return cls(points, np.column_stack([nearest, following]), max_norm)
+        return cls(points, np.column_stack([nearest, distant]), max_norm)
 
     def assign(
         self, vectors: np.ndarray, replicas: int, slack: float
@@ -54,20 +56,25 @@ class Centroids:
                 joins[:, later] &= ~(joins[:, earlier] & shadowed)
         return lists, joins
 
-    def search(self, query: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    def search(
+        self, query: np.ndarray, width: int, beam_width: int = LEAST_BEAM
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The `width` nearest centroids that a beam search of the graph finds, nearest first.
 
-        Each comes with the ratio of its distance to that of the first.
+        Each comes with the ratio of its distance to that of the first. The beam is at least `width`
+        wide and starts full of evenly spread centroids, so one that can hold them all is exact.
         """
+        count = len(self.points)
+        beam_width = min(max(width, beam_width), count)
         target = np.append(_unit(query), 0)
-        seen, expanded = np.zeros((2, len(self.points)), bool)
+        seen, expanded = np.zeros((2, count), bool)
         beam, distances = np.empty(0, int), np.empty(0)
-        fresh = np.arange(0, len(self.points), -(-len(self.points) // _ENTRY_POINTS))
+        fresh = np.arange(beam_width) * count // beam_width
         while len(fresh):
             seen[fresh] = True
             beam = np.concatenate([beam, fresh])
             distances = np.concatenate([distances, _distance(self.points[fresh] @ target)])
-            best = np.lexsort([beam, distances])[: max(width, _LEAST_BEAM)]
+            best = np.lexsort([beam, distances])[:beam_width]
             beam, distances = beam[best], distances[best]
             reached = self.edges[beam[~expanded[beam]]].ravel()
             expanded[beam] = True

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from handover.llm.arrays import offsets_of, ranges, run_bounds, sorted_groups
-from handover.llm.centroids import Centroids
+from handover.llm.centroids import LEAST_BEAM, Centroids
 from handover.llm.frames import bounded_sample, shuffle_partitions
 from handover.llm.vectors import (
     HITS_SCHEMA,
@@ -39,10 +39,14 @@ _QUERIES_AT_ONCE = 256
 
 
 class Probing(NamedTuple):
-    """How many centroids a query looks for, and the distance ratio beyond which it drops them."""
+    """How many centroids a query looks for, and the distance ratio beyond which it drops them.
+
+    `beam` is the width of the search for them, and the number of its entry points.
+    """
 
     lists: int
     ratio: float
+    beam: int = LEAST_BEAM
 
 
 @dataclass(frozen=True)
@@ -101,7 +105,9 @@ class PostingIndex:
         """The least probing that finds this share of the true neighbours of `trials` queries.
 
         The true neighbours come from a brute-force scan of the whole index. Half of the misses
-        allowed are spent on the number of lists, and half on the ratio.
+        allowed are spent on the number of lists, and half on the ratio. The trials are then routed
+        as `search` routes them, and the beam is doubled until they reach the recall and none loses
+        all its neighbours, or until it holds every centroid and so misses none.
         """
         sample = bounded_sample(self._comparable(queries), "vec_id", trials).toArrow()
         if not len(sample):
@@ -109,13 +115,20 @@ class PostingIndex:
         asked = Vectors.of(sample)
         truth = F.broadcast(exact_neighbours(self.postings, asked, k))
         homes = self.postings.join(truth, "vec_id").groupBy("query_id").agg(F.collect_list("lists"))
-        homes, needs = dict(homes.collect()), [(0, 1.0)]
-        for query_id, query in zip(*asked):
+        homes, needs = dict(homes.collect()), []
+        known = [(query, homes[query_id]) for query_id, query in zip(*asked) if query_id in homes]
+        for query, wanted in known:
             lists, ratios = self.centroids.search(query, len(self.sizes))
             ranks = np.argsort(lists)
-            needs += [(rank := ranks[home].min(), ratios[rank]) for home in homes.get(query_id, [])]
-        rank, ratio = np.quantile(needs, (1 + recall) / 2, axis=0, method="higher")
-        return Probing(int(rank) + 1, float(ratio))
+            needs += [(rank := ranks[home].min(), ratios[rank]) for home in wanted]
+        rank, ratio = np.quantile(needs or [(0, 1.0)], (1 + recall) / 2, axis=0, method="higher")
+        probing = Probing(int(rank) + 1, float(ratio), max(int(rank) + 1, LEAST_BEAM))
+        while probing.beam < len(self.sizes):
+            found = [self._reached(query, wanted, probing, k) for query, wanted in known]
+            if all(found) and sum(found) >= recall * len(needs):
+                break
+            probing = probing._replace(beam=min(2 * probing.beam, len(self.sizes)))
+        return probing
 
     def search(
         self, queries: DataFrame, k: int, probing: Probing, shard_size: int = 8192
@@ -146,6 +159,11 @@ class PostingIndex:
         )
         return merge_hits(hits, k, self.replicas)
 
+    def _reached(self, query: np.ndarray, homes: list[list[int]], probing: Probing, k: int) -> int:
+        """How many of some vectors, each given by the lists it is posted to, a query meets."""
+        probed = set(_probed_lists(self.centroids, self.home_sizes, query, probing, k).tolist())
+        return sum(not probed.isdisjoint(home) for home in homes)
+
     def _comparable(self, queries: DataFrame) -> DataFrame:
         embedding = F.col("embedding").cast(self.postings.schema["embedding"].dataType)
         usable = usable_vectors(queries.withColumn("embedding", embedding))
@@ -182,7 +200,10 @@ class _Router:
     def route(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """One row per query and shard, with the `lists` to search there."""
         for batch in in_blocks(batches, _QUERIES_AT_ONCE):
-            chosen = [self._lists(query) for query in Vectors.of(batch).matrix]
+            chosen = [
+                _probed_lists(self.centroids, self.home_sizes, query, self.probing, self.k)
+                for query in Vectors.of(batch).matrix
+            ]
             lists = np.concatenate(chosen)
             first = self.offsets[lists] // self.shard_size
             spans = (self.offsets[lists + 1] - 1) // self.shard_size - first + 1
@@ -193,13 +214,16 @@ class _Router:
             routed = batch.take(rows[bounds[:-1]]).append_column("lists", per_shard)
             yield routed.append_column("shard", pa.array(shards[bounds[:-1]]))
 
-    def _lists(self, query: np.ndarray) -> np.ndarray:
-        """The lists that survive pruning, and in any case enough to hold k other vectors."""
-        lists, ratios = self.centroids.search(query, self.probing.lists)
-        if self.home_sizes[lists].sum() <= self.k:
-            lists, ratios = self.centroids.search(query, len(self.home_sizes))
-        is_needed = offsets_of(self.home_sizes[lists])[:-1] <= self.k
-        return np.sort(lists[is_needed | (ratios <= self.probing.ratio)])
+
+def _probed_lists(
+    centroids: Centroids, home_sizes: np.ndarray, query: np.ndarray, probing: Probing, k: int
+) -> np.ndarray:
+    """The lists that survive pruning, and in any case enough to hold k other vectors."""
+    lists, ratios = centroids.search(query, probing.lists, probing.beam)
+    if home_sizes[lists].sum() <= k:
+        lists, ratios = centroids.search(query, len(home_sizes))
+    is_needed = offsets_of(home_sizes[lists])[:-1] <= k
+    return np.sort(lists[is_needed | (ratios <= probing.ratio)])
 
 
 def _search_shard(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:

@@ -1,6 +1,7 @@
 """The vector index: recall against brute force, exact scores, ties and odd vectors."""
 
 from collections import defaultdict
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -63,6 +64,27 @@ def test_clustered_vectors_get_even_lists_of_which_few_are_probed(spark):
     assert index.tune(frame, k=20, recall=0.95).lists <= len(index.sizes) / 5
 
 
+@pytest.mark.parametrize("has_edges", [True, False])
+def test_recall_holds_when_clusters_own_many_of_over_a_thousand_lists(spark, has_edges):
+    rng = np.random.default_rng(7)
+    vectors = 3 * rng.normal(size=(50, 32))[rng.integers(50, size=20_000)]
+    vectors += rng.normal(size=vectors.shape)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = vectors.astype(np.float32).astype(np.float64)
+    frame = frame_of(spark, vectors)
+    index, queries = PostingIndex.build(frame, list_size=16), frame.where("vec_id % 20 = 0")
+    assert len(index.sizes) > 1000
+    if not has_edges:
+        # In a graph that leads nowhere, only a tuner that sees the misses can reach the recall.
+        edges = index.centroids.edges[:, :0]
+        index = replace(index, centroids=replace(index.centroids, edges=edges))
+    probing = index.tune(queries, k=20, recall=0.95)
+    found = by_query(index.search(queries, 20, probing))
+    recalled = [len(set(found[i]) & set(brute_force(vectors, i))) for i in range(0, 20_000, 20)]
+    assert np.mean(recalled) >= 0.95 * 20 and min(recalled) > 0
+    assert (probing.beam < len(index.sizes) / 5) == has_edges
+
+
 def test_probing_every_list_is_exact_even_when_lists_span_shards(spark):
     vectors = vectors_of("a third equal")[:600]
     frame = frame_of(spark, vectors)
