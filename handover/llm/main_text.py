@@ -3,6 +3,9 @@
 Every word scores above zero and every tag below, by weights learnt from labelled pages, and one
 linear scan finds the contiguous stretch with the highest sum. Furniture that the markup names,
 such as a menu, an advert or the comments, scores only as its tags and is never part of the text.
+
+The weights are learnt per kind of token. Where the markup puts the main part is only a fixed hint,
+which enough prose elsewhere outweighs; labels made from that same markup can't strengthen it.
 """
 
 from collections import Counter
@@ -19,8 +22,8 @@ from handover.llm.markup import (
     BESIDE,
     INSIDE,
     LINK_WORD,
+    RUNNING,
     TAG_IN_SENTENCE,
-    UNMARKED,
     WORD,
     Token,
     blocks,
@@ -35,12 +38,13 @@ _PROSE_TAGS = frozenset(
 _PRIOR_TOKENS = 2
 _LEAST_WORD_SCORE = 1e-3
 _LEAST_TAG_COST = 1e-4
+_SHARE_BESIDE = 0.5
 _TAG_SCALES = (1, 2, 4, 8, 16)
 
 
 @dataclass(frozen=True)
 class TokenWeights:
-    """How often each (place, kind) of token was seen in and out of the main text.
+    """How often each kind of token was seen in and out of the main text.
 
     A weight is the log of those odds, held above zero for words and below for tags; tags count
     `tag_scale` times. The counts start from a weak prior, which alone decides for unseen tags.
@@ -51,12 +55,18 @@ class TokenWeights:
     tag_scale: float = 4
 
     def weight(self, place: str, kind: str) -> float:
-        """The score of one word or tag."""
-        prior = _prior(place, kind)
-        within = self.within[place, kind] + _PRIOR_TOKENS * prior
-        odds = log(within / (self.outside[place, kind] + _PRIOR_TOKENS * (1 - prior)))
+        """The score of one word or tag.
+
+        Words beside the main part count half, and tags that only lay it out cost next to nothing.
+        """
+        prior = _prior(kind)
+        within = self.within[kind] + _PRIOR_TOKENS * prior
+        odds = log(within / (self.outside[kind] + _PRIOR_TOKENS * (1 - prior)))
         if kind in (WORD, LINK_WORD):
-            return max(odds, _LEAST_WORD_SCORE if place == BESIDE or kind == LINK_WORD else 1)
+            score = max(odds, _LEAST_WORD_SCORE if kind == LINK_WORD else 1)
+            return score * _SHARE_BESIDE if place == BESIDE else score
+        if place in (INSIDE, RUNNING):
+            return -_LEAST_TAG_COST
         return min(odds * self.tag_scale, -_LEAST_TAG_COST)
 
     def best_stretch(self, tokens: Sequence[Token]) -> range:
@@ -110,8 +120,7 @@ def fit_weights(
         tokens, truth = _labelled_tokens(page.html, page.text)
         for i, token in enumerate(tokens):
             counts = counted.within if i in truth else counted.outside
-            for place in {token.place, UNMARKED}:
-                counts[place, token.kind] += token.words if token.text else 1
+            counts[token.kind] += token.words if token.text else 1
 
     # The scale matters on pages whose markup gives no hints, so it is chosen with the hints hidden.
     errors = Counter()
@@ -160,8 +169,6 @@ def _overlap(one: range, other: range) -> bool:
     return max(one.start, other.start) < min(one.stop, other.stop)
 
 
-def _prior(place: str, kind: str) -> float:
-    if place != UNMARKED:
-        return 0.05 if place == BESIDE else 0.95
+def _prior(kind: str) -> float:
     by_kind = {WORD: 0.9, LINK_WORD: 0.5, TAG_IN_SENTENCE: 0.7, "div": 0.01}
     return by_kind.get(kind, 0.7 if kind in _PROSE_TAGS else 0.2)

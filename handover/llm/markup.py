@@ -6,7 +6,7 @@ The scan is forgiving: unclosed and stray tags are handled roughly as browsers h
 import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html import unescape
 from itertools import accumulate
 
@@ -41,6 +41,11 @@ _FURNITURE_NAMES = frozenset(
 _ARTICLE_NAMES = frozenset("article entry post story".split())
 _CONTENT_NAMES = _ARTICLE_NAMES | {"content", "main"}
 _HEADER_NAMES = frozenset("banner header masthead".split())
+# Furniture that often has more words than the story itself.
+_WORDY_NAMES = frozenset(
+    """comment commentlist comments consent cookie cookies discussion disqus gdpr replies reply
+    respond""".split()
+)
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -76,6 +81,7 @@ class _Element:
     start: int
     end: int = 0
     block_depth: int = 0
+    parent_start: int = -1
 
 
 def scan_page(html: str | None) -> list[Token]:
@@ -116,7 +122,7 @@ def _spans_of_blocks(tokens: Sequence[Token]) -> Iterator[range]:
 
 def _tokens_and_elements(html: str) -> tuple[list[Token], list[_Element]]:
     tokens, elements = [], []
-    stack, open_names = [_Element("", "", 0)], Counter()
+    stack, open_names = [_Element("", "", -1)], Counter()
 
     def add_text(raw: str) -> None:
         if text := _decode(raw):
@@ -147,7 +153,7 @@ def _tokens_and_elements(html: str) -> tuple[list[Token], list[_Element]]:
             close_through(block)
         if name not in _VOID_TAGS and (name in BLOCK_TAGS or not attributes.endswith("/")):
             depth = len(stack) if name in BLOCK_TAGS else stack[-1].block_depth
-            stack.append(_Element(name, attributes, len(tokens), block_depth=depth))
+            stack.append(_Element(name, attributes, len(tokens), 0, depth, stack[-1].start))
             elements.append(stack[-1])
             open_names[name] += 1
         tokens.append(Token(name))
@@ -198,6 +204,7 @@ def _mark_furniture(tokens: list[Token], elements: list[_Element]) -> None:
         return element.name != "p" and not has_prose and 2 * link_words(element) > words(element)
 
     marked_until = content_until = article_until = 0
+    only_named = []
     for element in elements:
         if element.start < marked_until or element.name in ("html", "body"):
             continue
@@ -212,11 +219,87 @@ def _mark_furniture(tokens: list[Token], elements: list[_Element]) -> None:
             content_until = max(content_until, element.end)
         if element.start < content_until and headings(element):
             hints.discard("header")
-        is_suspect = hints or _HIDING.search(element.attributes) or is_menu(element)
-        if is_suspect and not wraps_article(element, hints):
+        is_evident = (
+            element.name in hints
+            or (element.name == "article" and "comment" in hints)
+            or _HIDING.search(element.attributes)
+            or is_menu(element)
+        )
+        if not (hints or is_evident) or wraps_article(element, hints):
+            continue
+        if is_evident:
             marked_until = element.end
-            for token in tokens[element.start : element.end]:
-                token.is_furniture = True
+            _discard(tokens, element)
+        else:
+            only_named.append(element)
+    _mark_by_name(tokens, elements, only_named)
+
+
+def _mark_by_name(tokens: list[Token], elements: list[_Element], named: list[_Element]) -> None:
+    """Mark what only a name calls furniture, except a box with most of the page's prose.
+
+    A name such as `has-sidebar` may well be on the story, so that box is furniture only if the page
+    has its story elsewhere: any paragraph beside comments, or a titled article beside another box.
+    """
+    wordy = [each for each in named if _names_in(each.attributes) & _WORDY_NAMES]
+    if boxes := _discard_minor(tokens, wordy):
+        stories = [*_titled_articles(tokens, elements), *_paragraphs_outside(tokens, wordy)]
+        _discard_beside(tokens, boxes, stories)
+    boxes = _discard_minor(tokens, named)
+    if boxes := [each for each in boxes if not _names_in(each.attributes) & _CONTENT_NAMES]:
+        _discard_beside(tokens, boxes, list(_titled_articles(tokens, elements)))
+
+
+def _discard(tokens: list[Token], element: _Element) -> None:
+    if not tokens[element.start].is_furniture:
+        for token in tokens[element.start : element.end]:
+            token.is_furniture = True
+
+
+def _discard_minor(tokens: list[Token], boxes: list[_Element]) -> list[_Element]:
+    """Discard the boxes that don't hold most of the prose, and return those that are left."""
+    if not boxes:
+        return []
+    prose = _Tally(map(_prose_words, tokens))
+    for box in boxes:
+        if prose(box) < _PARAGRAPH_WORDS or 2 * prose(box) <= prose.total:
+            _discard(tokens, box)
+    return [box for box in boxes if not tokens[box.start].is_furniture]
+
+
+def _discard_beside(tokens: list[Token], boxes: list[_Element], stories: list[range]) -> None:
+    """Discard the boxes that have one of the stories wholly before or after them."""
+    first_end = min((story.stop for story in stories), default=len(tokens))
+    last_start = max((story.start for story in stories), default=0)
+    for box in boxes:
+        if first_end <= box.start or box.end <= last_start:
+            _discard(tokens, box)
+
+
+def _titled_articles(tokens: list[Token], elements: list[_Element]) -> Iterator[range]:
+    """The elements called an article or the main part that have an <h1> and prose besides."""
+    prose = _Tally(map(_prose_words, tokens))
+    of_title = {each.start: prose(each) for each in elements if each.name == "h1"}
+    title_words = _Tally(of_title.get(i, 0) for i in range(len(tokens)))
+    for each in elements:
+        if 0 < title_words(each) < prose(each):
+            names = {each.name, *_names_in(each.attributes)}
+            if names & {"main", *_ARTICLE_NAMES} and not names & _HEADER_NAMES:
+                yield range(each.start, each.end)
+
+
+def _paragraphs_outside(tokens: list[Token], boxes: list[_Element]) -> Iterator[range]:
+    depths = [0] * (len(tokens) + 1)
+    for box in boxes:
+        depths[box.start] += 1
+        depths[box.end] -= 1
+    free = [0 if depth else _prose_words(token) for token, depth in zip(tokens, accumulate(depths))]
+    spans = _spans_of_blocks(tokens)
+    return (span for span in spans if sum(free[span.start : span.stop]) >= _PARAGRAPH_WORDS)
+
+
+def _prose_words(token: Token) -> int:
+    return token.words * (token.kind == WORD and not token.is_furniture)
 
 
 def _names_in(attributes: str) -> set[str]:
@@ -225,12 +308,13 @@ def _names_in(attributes: str) -> set[str]:
 
 def _mark_places(tokens: list[Token], elements: list[_Element]) -> range:
     """Find the main part: the article, or the smallest element with the title and most words."""
-    words = _Tally(t.words * (t.kind == WORD and not t.is_furniture) for t in tokens)
+    words = _Tally(map(_prose_words, tokens))
     titles = _Tally(is_title := _titles(tokens))
     articles = [each for each in elements if each.name == "article"]
     main = max(articles, key=lambda each: (titles(each) > 0, words(each)), default=None)
     if main and not titles(main) and 3 * words(main) <= words.total:
         main = None
+    main = main and _whole_story(tokens, elements, main)
     holders = [e for e in elements if e.name == "main" or (titles(e) and not is_title[e.start])]
     large = (each for each in holders[::-1] if 2 * words(each) > words.total)
     if not (main := main or next(large, None)):
@@ -249,6 +333,36 @@ def _mark_places(tokens: list[Token], elements: list[_Element]) -> range:
     return span
 
 
+def _whole_story(tokens: list[Token], elements: list[_Element], article: _Element) -> _Element:
+    """An article with the sibling articles that it runs on in, and the <h1> just before it.
+
+    A story has one <h1>, and an article that opens with a link is a teaser.
+    """
+    story = replace(article)
+    siblings = [e for e in elements if (e.name, e.parent_start) == ("article", story.parent_start)]
+    earlier = [e for e in elements if e.name == "h1" and e.end <= story.start]
+    if len(siblings) == 1 and not earlier:
+        return story
+    shown = [0 if token.is_furniture else token.words for token in tokens]
+    words = _Tally(shown)
+    headlines = _Tally(token.kind == "h1" and not token.is_furniture for token in tokens)
+
+    def adjoin(first: _Element, second: _Element) -> bool:
+        return first.end <= second.start and not words(_Element("", "", first.end, second.start))
+
+    def opens_with_prose(part: _Element) -> bool:
+        return next((tokens[i].kind for i in range(part.start, part.end) if shown[i]), "") == WORD
+
+    parts = list(filter(opens_with_prose, siblings))
+    for part in parts:
+        if adjoin(story, part) and not headlines(part):
+            story.end = part.end
+    for part in [*parts[::-1], *earlier[::-1]]:
+        if adjoin(part, story) and not headlines(story):
+            story.start = part.start
+    return story
+
+
 def _titles(tokens: list[Token]) -> list[bool]:
     """Which tokens are tags of an <h1> outside furniture or, without any, the first <h2>."""
     kinds = [None if token.is_furniture else token.kind for token in tokens]

@@ -115,6 +115,41 @@ def test_weights_learnt_from_marked_articles_carry_over_to_other_sites(spark, tm
     assert all(exact[layout] >= 45 for layout in LAYOUTS), exact
 
 
+@pytest.fixture(scope="module")
+def learnt(spark):
+    rng = random.Random(3)
+    rows = [(i, "", page(rng, "semantic")[0]) for i in range(100)]
+    return fit_weights(label_by_markup(spark.createDataFrame(rows, SCHEMA)))
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<div>Home</div>{title}<article>{one}{two}</article><div>Bye</div>",
+        "<article>{title}{one}</article><div class=ad>Buy</div><article>{two}</article>",
+        "{title}<article>{one}</article><article>{two}</article><article><a>Next</a> up</article>",
+        "{title}<div class='layout has-sidebar'>{one}{two}<div class=sidebar>Buy</div></div>",
+        "{title}<div class='text share-enabled'>{one}{two}</div><div id=comments>{more}</div>",
+        "{title}{one}{two}<div id=comments>{more}</div>",
+        "<article>{title}{one}{two}</article><div class=sidebar>{more}</div>",
+        "<div class=post>{title}{one}{two}</div><div class=sidebar>{more}</div>",
+    ],
+)
+def test_the_whole_story_is_kept_and_nothing_else(learnt, layout):
+    one, two, more = (prose(random.Random(n), n) for n in (30, 40, 300))
+    html = layout.format(
+        title="<h1>The title</h1>", one=f"<p>{one}</p>", two=f"<p>{two}</p>", more=f"<p>{more}</p>"
+    )
+    for weights in (TokenWeights(), learnt):
+        assert main_text(f"<body>{html}</body>", weights) == f"The title\n{one}\n{two}"
+
+
+def test_enough_prose_outweighs_what_a_page_calls_its_article(learnt):
+    story = prose(random.Random(1), 300)
+    html = f"<body><article><h1>The title</h1><p>In brief</p></article><p>{story}</p></body>"
+    assert story in main_text(html, learnt)
+
+
 def test_hand_labels_change_what_is_extracted(spark):
     rng = random.Random(3)
     lines = [[prose(rng, n) for n in (20, 2, 2, 2)] for _ in range(40)]
